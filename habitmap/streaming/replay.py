@@ -1,0 +1,44 @@
+"""Running a stored feed through a streaming job in the order in which it was sent.
+
+A job that learns as it goes would otherwise take a whole backlog in as one micro-batch.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from habitmap.storage import make_folder, matching_paths, move
+from habitmap.streaming.runner import read_stream
+
+_AT_ONCE = "0 seconds"
+
+
+def replay(
+    feed: DataFrame,
+    start: Callable[[DataFrame, str], StreamingQuery],
+    folder: str,
+    periods: int,
+) -> None:
+    """Deliver a whole feed to one running query, in a micro-batch per period of `sent_at`.
+
+    `start` gets the stream and a trigger interval. `folder` must be new.
+    """
+    spark = feed.sparkSession
+    sent = F.unix_seconds("sent_at")
+    first, last = feed.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
+    period = F.floor((sent - first) * periods / (last - first + 1))
+    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
+    feed.withColumn("period", period).write.partitionBy("period").parquet(waiting)
+
+    make_folder(spark, landing)
+    query = start(read_stream(spark, landing, feed.schema.toDDL()), _AT_ONCE)
+    try:
+        for number in range(periods):
+            for files in matching_paths(spark, f"{waiting}/period={number}"):
+                move(spark, files, f"{landing}/{number}")
+                query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
