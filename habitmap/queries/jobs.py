@@ -59,7 +59,7 @@ def events_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def per_account_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each account's own profile, from its own fences, components and clusters."""
     activity = read_table(spark, sf_dir, "login_activity")
-    return profile_accounts(activity, fresh_folder(spark, "account-profiles"))
+    return profile_accounts(activity, fresh_folder(spark, "per-account"))
 
 
 def train_and_score_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression costs several JVM calls each.
@@ -15,9 +13,7 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(name: str = "habitmap", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` and options given to spark-submit override the defaults."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. Master, resources and the shared folder are left to the cluster."""
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
