@@ -37,6 +37,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by keys without letting Spark merge small tasks, for groups that are much work."""
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(tasks, *keys)
+
+
 def require_columns(frame: DataFrame, expected: Mapping[str, type[DataType]]) -> None:
     """Stop unless every expected column exists and has the given kind of type."""
     found = {field.name: field.dataType for field in frame.schema}

@@ -5,6 +5,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -51,10 +52,22 @@ def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return distances
 
 
+def first_least(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each column, the first row that holds its least value, and that value."""
+    least = distances.min(axis=0)
+    # This takes a fifth of the time of `argmin`, which is not vectorized across columns.
+    countdown = np.arange(len(distances), dtype=np.uint16)[::-1, None]
+    return len(distances) - 1 - ((distances == least) * countdown).max(axis=0).astype(int), least
+
+
 def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre, the first on a tie, and its squared distance to it."""
-    distances = squared_distances(points, centers)
-    return distances.argmin(axis=0), distances.min(axis=0)
+    return first_least(squared_distances(points, centers))
+
+
+def project(points: np.ndarray, origin: ArrayLike, axes: ArrayLike) -> np.ndarray:
+    """Coordinates along each axis. Unlike a BLAS product, it gives equal points equal results."""
+    return np.einsum("ij,kj->ik", np.ascontiguousarray(points - origin), axes)
 
 
 def silhouettes(own: np.ndarray, neighbour: np.ndarray, alone: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ within one task, on inputs of bounded size: a sample, a summary or a small group
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -45,13 +46,13 @@ class Clustering:
     def cost(self) -> float:
         return float(self.costs.sum())
 
-    @property
+    @cached_property
     def means(self) -> np.ndarray:
         """Where one more iteration moves the centres. One without members stays."""
         members = self.members[:, None]
         return np.divide(self.totals[:, 2:], members, out=self.centers.copy(), where=members > 0)
 
-    @property
+    @cached_property
     def squared_shifts(self) -> np.ndarray:
         return np.square(self.means - self.centers).sum(axis=1)
 
@@ -88,11 +89,13 @@ def cluster_totals(
     return totals
 
 
-def squared_silhouette_sum(points: np.ndarray, clustering: Clustering) -> np.ndarray:
-    """The summed squared-Euclidean silhouettes of some of a clustering's points.
+def distances_to_members(
+    points: np.ndarray, clustering: Clustering
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each point's cluster, its mean squared distance to its fellows, and that to every cluster.
 
-    The mean squared distance from a point to a cluster's members is its squared distance to
-    their mean plus their spread, so no pairs are needed.
+    The last has a row per cluster and is infinite for the point's own. The mean squared distance
+    to a cluster's members is that to their mean plus their spread, so no pairs are needed.
     """
     labels, _ = nearest(points, clustering.centers)
     to_clusters = squared_distances(points, clustering.means) + clustering.spreads[:, None]
@@ -100,13 +103,26 @@ def squared_silhouette_sum(points: np.ndarray, clustering: Clustering) -> np.nda
     members = clustering.members[labels]
     own = to_clusters[own_cluster] * members / np.maximum(members - 1, 1)
     to_clusters[own_cluster] = np.inf
-    return silhouettes(own, to_clusters.min(axis=0), members == 1).sum()
+    return labels, own, to_clusters
+
+
+def squared_silhouette_sum(points: np.ndarray, clustering: Clustering) -> np.ndarray:
+    """The summed squared-Euclidean silhouettes of some of a clustering's points."""
+    labels, own, to_others = distances_to_members(points, clustering)
+    return silhouettes(own, to_others.min(axis=0), clustering.members[labels] == 1).sum()
 
 
 def in_lexicographic_order(vectors: np.ndarray) -> np.ndarray:
     return vectors[np.lexsort(vectors.T[::-1])]
 
 
+def distinct(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct points in lexicographic order, and how often each occurs."""
+    ordered = in_lexicographic_order(points)
+    firsts = np.flatnonzero(np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1)))
+    return np.asfortranarray(ordered[firsts]), np.diff(firsts, append=len(points)).astype(float)
+
+
 def spread_out(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
@@ -135,6 +151,35 @@ def settle_block(
     return clustering
 
 
+def settle_each_k(
+    points: np.ndarray, weights: np.ndarray, picks: np.ndarray, ks: list[int], tolerance: float
+) -> dict[int, Clustering]:
+    """`settle_block` from the first k picks, for every k at once.
+
+    On a few hundred points the time goes into the number of array operations, not their size.
+    """
+    slots = np.arange(len(picks))[:, None]
+    unused = np.where(slots >= np.array(ks)[:, None, None], np.inf, 0)
+    means = np.tile(picks, (len(ks), 1, 1))
+    for _ in range(MAX_ITERATIONS):
+        centers = means
+        distances = squared_distances(points, np.vstack(centers))
+        distances = distances.reshape(len(ks), len(picks), -1) + unused
+        membership = (distances.argmin(axis=1, keepdims=True) == slots) * weights
+        members, sums = membership.sum(axis=2, keepdims=True), membership @ points
+        costs = membership @ distances.min(axis=1)[:, :, None]
+        means = np.divide(sums, members, out=centers.copy(), where=members > 0)
+        savings = (members * np.square(means - centers)).sum(axis=(1, 2))
+        if np.all(savings <= tolerance * costs.sum(axis=(1, 2))):
+            break
+    fits, totals = {}, np.concatenate([members, costs, sums], axis=2)
+    for index, k in enumerate(ks):
+        fit = Clustering(centers[index, :k], totals[index, :k])
+        is_done = fit.is_settled(tolerance)
+        fits[k] = fit if is_done else settle_block(points, weights, picks[:k], tolerance)
+    return fits
+
+
 def iterate_block(
     points: np.ndarray, weights: np.ndarray | None, start: np.ndarray, iterations: int
 ) -> Clustering:

@@ -1,28 +1,23 @@
 """Numbers in columns and in text."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from habitmap.functions import sql
+
 # Spark's casts also take forms such as "1d", "0x1p3" or a leading tab, so text is matched first.
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+INTEGER_PATTERN = r"\A *+[+-]?[0-9]++ *+\z"
+DECIMAL_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(sql.quoted(name))
 
 
 def measure(name: str) -> Column:
-    """A numeric column as doubles, with NaN as null: Spark would rank NaN above every number."""
-    return F.nanvl(named(name).cast("double"), F.lit(None))
-
-
-def is_finite(value: Column) -> Column:
-    """Whether a number is neither null, NaN nor infinite. Never null itself."""
-    return value.isNotNull() & (F.abs(value.cast("double")) < math.inf)
+    """A numeric column as doubles, with NaN as null."""
+    return F.expr(sql.measure(name))
 
 
 def finite_or_null(value: Column) -> Column:
@@ -33,7 +28,7 @@ def finite_or_null(value: Column) -> Column:
 
 def is_decimal_text(text: Column) -> Column:
     """Whether text is ASCII digits with an optional sign, fraction, exponent and padding."""
-    return text.rlike(rf"\A *+{_DECIMAL} *+\z")
+    return text.rlike(DECIMAL_PATTERN)
 
 
 def parse_decimal(text: Column) -> Column:
@@ -43,7 +38,7 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """The 64-bit integer that text spells, with an optional sign and padding, otherwise null."""
-    return F.when(text.rlike(rf"\A *+{_INTEGER} *+\z"), text.try_cast("bigint"))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def nearest_integer(value: Column) -> Column:

@@ -1,12 +1,12 @@
 """Vector arithmetic on `array<double>` columns.
 
-Spark interprets `zip_with` and `aggregate` row by row, so formulas against a small constant
-matrix are written out term by term and compile to straight JVM code. Larger matrices would
-outgrow what the JVM compiles, and are applied to Arrow batches instead.
+Spark interprets `zip_with` and `aggregate` element by element, so formulas against a small
+constant matrix are written out term by term and compile to straight JVM code. Larger matrices
+would take too long to plan, and are applied to Arrow batches instead.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,36 +14,46 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitmap.functions import blocks
+from habitmap.functions import blocks, sql
 
 MAX_INLINE_TERMS = 160
 
 
-def is_vector(vector: Column, width: int) -> Column:
+def is_vector(column: str, width: int) -> Column:
     """Whether an array is exactly `width` finite numbers. Never null itself."""
+    vector = sql.quoted(column)
     # Looking for an absent value gives null, rather than false, if an element is null.
-    has_gap = F.array_contains(vector, math.nan)
-    bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
-    return F.coalesce((F.array_size(vector) == width) & ~has_gap & bounded, F.lit(False))
+    return F.expr(
+        f"""coalesce(
+            array_size({vector}) = {width}
+            AND NOT array_contains({vector}, {sql.double(math.nan)})
+            AND array_min({vector}) > {sql.double(-math.inf)}
+            AND array_max({vector}) < {sql.double(math.inf)},
+            false
+        )"""
+    )
 
 
 def constant_array(values: ArrayLike) -> Column:
-    """Finite numbers, or rows of them, as an array constant."""
-    return F.expr(_constant_sql(np.asarray(values, dtype=float)))
+    """Numbers, or rows of them, as an array constant."""
+    return F.expr(sql.doubles(values))
 
 
-def squared_gaps(left: Column, right: Column, width: int) -> list[Column]:
-    """The squared difference of two vectors along each axis."""
-    return [F.pow(F.get(left, axis) - F.get(right, axis), 2) for axis in range(width)]
+def squared_gaps(left: Column, right: Column) -> Column:
+    """The squared difference of two vectors along each axis. It is meant for few rows."""
+    return F.zip_with(left, right, lambda x, y: F.pow(x - y, 2))
 
 
-def squared_distance(left: Column, right: Column, width: int) -> Column:
-    return sum(squared_gaps(left, right, width), F.lit(0.0))
+def squared_distance(column: str, point: ArrayLike) -> Column:
+    """The squared distance from the vector in `column` to a fixed point."""
+    coordinates = [f"get({sql.quoted(column)}, {axis})" for axis in range(len(point))]
+    return F.expr(_squared_distance(coordinates, point))
 
 
-def mean_vector(vector: Column, width: int) -> Column:
+def mean_vector(column: str, width: int) -> Column:
     """Aggregate: the mean of a group's vectors."""
-    return F.array(*[F.avg(F.get(vector, axis)) for axis in range(width)])
+    means = (f"avg(get({sql.quoted(column)}, {axis}))" for axis in range(width))
+    return F.expr(f"array({', '.join(means)})")
 
 
 def with_squared_distances(
@@ -51,14 +61,10 @@ def with_squared_distances(
 ) -> DataFrame:
     """Add the array of squared distances from the vector in `column` to each centre."""
 
-    def formula(coordinates: Sequence[str], center: np.ndarray) -> str:
-        gaps = [f"({x} - {_constant_sql(c)})" for x, c in zip(coordinates, center)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
     def on_block(points: np.ndarray) -> np.ndarray:
         return blocks.squared_distances(points, centers).T
 
-    return _with_value_per_row(frame, column, centers, formula, on_block, output)
+    return _with_value_per_row(frame, column, centers, _squared_distance, on_block, output)
 
 
 def with_projection(
@@ -66,48 +72,46 @@ def with_projection(
 ) -> DataFrame:
     """Add the coordinates of the vector in `column`, seen from `origin`, along each axis."""
 
-    def formula(coordinates: Sequence[str], axis: np.ndarray) -> str:
+    def formula(coordinates: list[str], axis: np.ndarray) -> str:
         return " + ".join(
-            f"({x} - {_constant_sql(start)}) * {_constant_sql(weight)}"
+            f"({x} - {sql.double(start)}) * {sql.double(weight)}"
             for x, start, weight in zip(coordinates, origin, axis)
         )
 
     def on_block(points: np.ndarray) -> np.ndarray:
-        return (points - origin) @ axes.T
+        return blocks.project(points, origin, axes)
 
     return _with_value_per_row(frame, column, axes, formula, on_block, output)
 
 
+def _squared_distance(coordinates: list[str], point: ArrayLike) -> str:
+    return " + ".join(f"pow({x} - {sql.double(at)}, 2D)" for x, at in zip(coordinates, point))
+
+
 def _with_value_per_row(
     frame: DataFrame,
     column: str,
     matrix: np.ndarray,
-    formula: Callable[[Sequence[str], np.ndarray], str],
+    formula: Callable[[list[str], np.ndarray], str],
     on_block: Callable[[np.ndarray], np.ndarray],
     output: str,
 ) -> DataFrame:
     """Add one number per matrix row. Broken vectors get meaningless numbers but never fail."""
-    width = matrix.shape[1]
+    vector, width = sql.quoted(column), matrix.shape[1]
     if matrix.size > MAX_INLINE_TERMS:
 
         @F.arrow_udf("array<double>")
         def apply(vectors: pa.Array) -> pa.Array:
             return blocks.as_lists(on_block(blocks.as_matrix(vectors)))
 
-        vector = F.col(column)
-        usable = F.when(is_vector(vector, width), vector).otherwise(constant_array([0] * width))
-        return frame.withColumn(output, apply(usable))
+        usable = F.when(is_vector(column, width), F.col(vector))
+        return frame.withColumn(output, apply(usable.otherwise(constant_array([0] * width))))
 
     # Coordinates that cannot be null spare the generated code a null check in every term.
     coordinates = [f"_x{axis}" for axis in range(width)]
-    unpacked = frame.selectExpr(
-        "*", *[f"coalesce(get(`{column}`, {i}), 0D) AS {x}" for i, x in enumerate(coordinates)]
+    unpacked = [f"coalesce(get({vector}, {axis}), 0D) AS {x}" for axis, x in enumerate(coordinates)]
+    values = ", ".join(sql.own_method(formula(coordinates, row)) for row in matrix)
+    return frame.selectExpr("*", *unpacked).selectExpr(
+        f"* EXCEPT ({', '.join(coordinates)})",
+        f"cast(array({values}) AS array<double>) AS {output}",
     )
-    values = F.expr(f"array({', '.join(formula(coordinates, row) for row in matrix)})")
-    return unpacked.withColumn(output, values.cast("array<double>")).drop(*coordinates)
-
-
-def _constant_sql(value: np.ndarray) -> str:
-    if value.ndim:
-        return f"array({', '.join(map(_constant_sql, value))})"
-    return f"{float(value)!r}D"

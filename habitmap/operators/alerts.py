@@ -20,13 +20,11 @@ def worst_per_day(found: DataFrame, centers: Centers, count: int) -> DataFrame:
     """Each date's `count` largest `anomalies`, with the slot that adds most to the distance."""
     # Spark turns this rank filter into a limit per task, so a busy day is not shuffled whole.
     ranking = Window.partitionBy("login_date").orderBy(F.desc("excess"), "vector_id")
-    gaps = F.array(*squared_gaps(F.col("features"), F.col("center"), centers.width))
     return (
         found.where(F.col("login_date").isNotNull())
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= count)
-        .withColumn("center", centers.vector(F.col("center_id")))
-        .withColumn("gaps", gaps)
+        .withColumn("gaps", squared_gaps(F.col("features"), centers.vector()))
         .select(
             "login_date",
             "position",

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitmap.errors import SizeLimitError
-from habitmap.functions.vectors import constant_array, is_vector, with_squared_distances
+from habitmap.functions import sql
+from habitmap.functions.vectors import is_vector, with_squared_distances
 
 # The most centres that are read at once. It bounds every table with one row per centre.
 MAX_CENTERS = 10_000
@@ -45,17 +46,15 @@ class Centers:
     def width(self) -> int:
         return self.points.shape[1]
 
-    def id_array(self) -> Column:
-        return F.expr(f"array({', '.join(f'{id}L' for id in self.ids)})").cast("array<bigint>")
-
-    def position(self, center_id: Column) -> Column:
-        """Where the centre with this id stands in `ids`, from 0."""
-        return (F.array_position(self.id_array(), center_id) - 1).cast("int")
+    @property
+    def id_sql(self) -> str:
+        """The ids as SQL text for an array."""
+        return f"cast(array({', '.join(map(str, self.ids))}) AS array<bigint>)"
 
-    def vector(self, center_id: Column) -> Column:
-        """The coordinates of the centre with this id."""
-        vectors = constant_array(self.points).cast("array<array<double>>")
-        return F.get(vectors, self.position(center_id))
+    def vector(self, center_id: str = "center_id") -> Column:
+        """The coordinates of the centre whose id is in this column."""
+        vectors = f"cast({sql.doubles(self.points)} AS array<array<double>>)"
+        return F.expr(f"get({vectors}, int(array_position({self.id_sql}, {center_id})) - 1)")
 
 
 def collect_per_center(frame: DataFrame) -> list[dict]:
@@ -68,7 +67,7 @@ def collect_per_center(frame: DataFrame) -> list[dict]:
 
 def center_sets(table: DataFrame, width: int) -> dict[str, Centers]:
     """The usable centres in a table of `center_set`, `center_id` and `center`, by set name."""
-    rows = collect_per_center(table.where(is_vector(F.col("center"), width)))
+    rows = collect_per_center(table.where(is_vector("center", width)))
     rows.sort(key=lambda row: (row["center_set"], row["center_id"]))
     sets = {}
     for name, members in groupby(rows, lambda row: row["center_set"]):
@@ -85,7 +84,7 @@ def center_set(table: DataFrame, name: str, width: int) -> Centers:
 
 def valid_vectors(frame: DataFrame, width: int, column: str = "features") -> DataFrame:
     """The rows whose vector is exactly `width` finite numbers."""
-    return frame.where(is_vector(F.col(column), width))
+    return frame.where(is_vector(column, width))
 
 
 def with_nearest(
@@ -99,37 +98,42 @@ def with_nearest(
 
     `runner_up` adds `second_id` and `second_dist` too. Rows with a broken vector get nulls.
     """
-    usable = is_vector(F.col(column), centers.width)
-    return _with_nearest(frame, centers, column, squared, runner_up, usable)
+    checked = frame.withColumn("_usable", is_vector(column, centers.width))
+    return _with_nearest(checked, centers, column, squared, runner_up, "_usable").drop("_usable")
 
 
 def assign(
     frame: DataFrame, centers: Centers, column: str = "features", squared: bool = True
 ) -> DataFrame:
     """Like `with_nearest`, but only the rows that have a nearest centre."""
-    usable = valid_vectors(frame, centers.width, column).where(F.lit(len(centers) > 0))
-    return _with_nearest(usable, centers, column, squared, False, F.lit(True))
+    usable = valid_vectors(frame, centers.width, column) if centers else frame.where("false")
+    return _with_nearest(usable, centers, column, squared, runner_up=False, usable="true")
 
 
 def _with_nearest(
-    frame: DataFrame, centers: Centers, column: str, squared: bool, runner_up: bool, usable: Column
+    frame: DataFrame, centers: Centers, column: str, squared: bool, runner_up: bool, usable: str
 ) -> DataFrame:
     types = _NEAREST | (_RUNNER_UP if runner_up else {})
     if not centers:
         return frame.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
 
-    def in_unit(squared_distance: Column) -> Column:
-        return squared_distance if squared else F.sqrt(squared_distance)
-
-    distances, ids = F.col("_distances"), centers.id_array()
-    least = F.array_min(distances)
-    found = [F.get(ids, (F.array_position(distances, least) - 1).cast("int")), in_unit(least)]
+    helpers = {"_least": "array_min(_all)", "_first": "int(array_position(_all, _least))"}
+    ranked = [("_first", "_least")]
     if runner_up:
-        second = F.get(F.sort_array(F.arrays_zip(distances.alias("dist"), ids.alias("id"))), 1)
-        found += [second["id"], in_unit(second["dist"])]
-    result = F.struct(*[value.alias(name) for value, name in zip(found, types)])
+        helpers["_next"] = "get(sort_array(_all), 1)"
+        # On a tie, the runner-up is the next centre at that distance.
+        helpers["_skip"] = "if(_next = _least, _first, 0)"
+        later = f"slice(_all, _skip + 1, {len(centers)})"
+        ranked.append((f"_skip + int(array_position({later}, _next))", "_next"))
+    found = ", ".join(
+        f"get({centers.id_sql}, {place} - 1), {distance if squared else f'sqrt({distance})'}"
+        for place, distance in ranked
+    )
     # Emitting the result from a generator keeps later filters from being pushed below it,
     # where each of them would compute all distances again.
-    return with_squared_distances(frame, column, centers.points, "_distances").select(
-        "*", F.inline_outer(F.when(usable, F.array(result)))
-    ).drop("_distances")
+    result = f"inline_outer(if({usable}, array(struct({found})), NULL)) AS ({', '.join(types)})"
+    return (
+        with_squared_distances(frame, column, centers.points, "_all")
+        .selectExpr("*", *[f"{formula} AS {name}" for name, formula in helpers.items()])
+        .selectExpr(f"* EXCEPT (_all, {', '.join(helpers)})", result)
+    )

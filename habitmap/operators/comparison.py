@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitmap.functions.dates import week_start
-from habitmap.functions.vectors import mean_vector, squared_distance
+from habitmap.functions.vectors import mean_vector, squared_gaps
 from habitmap.operators.centers import Centers, assign
 
 
@@ -32,7 +32,7 @@ def overlap(vectors: DataFrame, old: Centers, new: Centers) -> DataFrame:
 
 def weekly_drift(recent: DataFrame, history: DataFrame, centers: Centers) -> DataFrame:
     """Per week and centre, how the share and mean of assigned rows differ from the history's."""
-    mean = mean_vector(F.col("features"), centers.width)
+    mean = mean_vector("features", centers.width)
     baseline = (
         history.groupBy("center_id")
         .agg(F.count("*").alias("members"), mean.alias("mean"))
@@ -45,7 +45,8 @@ def weekly_drift(recent: DataFrame, history: DataFrame, centers: Centers) -> Dat
         .agg(F.count("*").alias("members"), mean.alias("mean"))
         .transform(_with_shares, ["week_start"], centers)
     )
-    shift = F.sqrt(squared_distance(F.col("mean"), F.col("usual"), centers.width))
+    gaps = squared_gaps(F.col("mean"), F.col("usual"))
+    shift = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
     return weekly.join(F.broadcast(baseline), "center_id", "left").select(
         "week_start", "center_id", "members", "share", "history_share", shift.alias("mean_shift")
     )
@@ -59,7 +60,7 @@ def _with_shares(clusters: DataFrame, period: list[str], centers: Centers) -> Da
     return (
         clusters.groupBy(*period)
         .agg(F.map_from_entries(by_center).alias("clusters"), F.sum("members").alias("total"))
-        .withColumn("center_id", F.explode(centers.id_array()))
+        .withColumn("center_id", F.explode(F.expr(centers.id_sql)))
         .select(
             *period,
             "center_id",

@@ -4,16 +4,17 @@ The exact value takes time quadratic in the number of points, though no pair eve
 The estimate takes linear time and is the one to use on a long history.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitmap.frames import spread
 from habitmap.functions import blocks
 from habitmap.functions.lloyd import Clustering
-from habitmap.operators.points import Candidate, Points
+from habitmap.operators.points import Block, Candidate, Points
 from habitmap.operators.silhouette import is_scorable, silhouette
 from habitmap.storage import materialize
 
@@ -43,7 +44,7 @@ def exact_silhouettes(labelled: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
         .withColumn("block", F.pmod(F.xxhash64("point"), F.lit(count)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
         .withColumn("tile", F.least(block, partner) * count + F.greatest(block, partner))
-        .repartition(_tasks(labelled, count * (count + 1) // 2), "tile")
+        .transform(spread, "tile")
         .groupBy("tile")
         .applyInArrow(_tile_sums, "point bigint, label int, other int, total double, size bigint")
     )
@@ -81,13 +82,11 @@ def estimated_silhouettes(
     clusterings = list(scorable.values())
     radius_sums = list(points.evaluate(_radius_sums, scorable).values())
 
-    def draw_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, draws = blocks.as_matrix(batch["features"]), batch["draw"].to_numpy()
-            for number, clustering in enumerate(clusterings):
-                rows, panels = _panel_seats(vectors, draws, clustering)
-                seats = {"panel": number * PANELS + panels, "features": blocks.as_lists(vectors[rows])}
-                yield pa.record_batch(seats)
+    def draw_members(block: Block) -> dict:
+        seats = [_panel_seats(block.points, block.draws, clustering) for clustering in clusterings]
+        panels = [number * PANELS + panel for number, (_, panel) in enumerate(seats)]
+        members = block.points[np.concatenate([rows for rows, _ in seats])]
+        return {"panel": np.concatenate(panels), "features": blocks.as_lists(members)}
 
     def score_panel(panel: pa.Table) -> pa.Table:
         number = panel["panel"][0].as_py() // PANELS
@@ -96,8 +95,8 @@ def estimated_silhouettes(
         return pa.table({"fit": [number], "score": pa.array([score], pa.float64())})
 
     panels = (
-        points.frame.mapInArrow(draw_members, "panel bigint, features array<double>")
-        .repartition(_tasks(points.frame, len(clusterings) * PANELS), "panel")
+        points.map(draw_members, "panel bigint, features array<double>")
+        .transform(spread, "panel")
         .groupBy("panel")
         .applyInArrow(score_panel, "fit bigint, score double")
     )
@@ -105,10 +104,6 @@ def estimated_silhouettes(
     return dict.fromkeys(fits) | {c: scores.get(number) for number, c in enumerate(scorable)}
 
 
-def _tasks(frame: DataFrame, groups: int) -> int:
-    return min(groups, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _distance_sums(points: np.ndarray, others: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Each point's summed distance to the `others` of each label, in order of label."""
     order = np.argsort(labels, kind="stable")

@@ -4,6 +4,8 @@ A value is an outlier if it is strictly below q1 - factor * IQR or strictly abov
 q3 + factor * IQR. Null and NaN are gaps, never outliers; infinities are ordinary values.
 """
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -12,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitmap.frames import small_frame
-from habitmap.functions.numbers import finite_or_null, measure, named
+from habitmap.functions import sql
+from habitmap.functions.numbers import measure, named
 from habitmap.operators.quantiles import (
     QUARTILES,
     column_quantiles,
@@ -36,37 +39,42 @@ class Fence:
 
     feature: str
     n: int
-    q1: float | None
-    med: float | None
-    q3: float | None
+    q1: float | None = None
+    med: float | None = None
+    q3: float | None = None
     lo: float | None = None
     hi: float | None = None
 
-    def is_below(self) -> Column:
-        return lies_below(measure(self.feature), F.lit(self.lo))
+    @classmethod
+    def around(cls, feature: str, n: int, q1: float, med: float, q3: float, factor: float) -> Fence:
+        return cls(feature, n, q1, med, q3, **limits(q1, q3, factor)) if n else cls(feature, 0)
 
-    def is_above(self) -> Column:
-        return measure(self.feature) > F.lit(self.hi)
+    @property
+    def below(self) -> str:
+        """SQL for whether the feature lies below its fences."""
+        return _is_below(sql.quoted(self.feature), sql.double(self.lo))
 
-    def is_outside(self) -> Column:
-        return lies_outside(measure(self.feature), F.lit(self.lo), F.lit(self.hi))
+    @property
+    def above(self) -> str:
+        """SQL for whether the feature lies above its fences."""
+        return f"{sql.measure(self.feature)} > {sql.double(self.hi)}"
 
-    def cleaned(self) -> Column:
-        """The feature as doubles, with outliers turned into the median and NaN into null."""
-        return F.when(self.is_outside(), self.med).otherwise(measure(self.feature))
+    @property
+    def outside(self) -> str:
+        return f"({self.below} OR {self.above})"
 
 
-def lies_below(value: Column, lo: Column) -> Column:
+def _is_below(value: str, lo: str) -> str:
     # Two infinite quartiles make the limits NaN, which Spark ranks above every number.
-    return (value < lo) & ~F.isnan(lo)
+    return f"({value} < {lo} AND NOT isnan({lo}))"
 
 
-def lies_outside(value: Column, lo: Column, hi: Column) -> Column:
-    return lies_below(value, lo) | (value > hi)
+# For rows with a `value` that is not NaN, and the `lo` and `hi` of their group.
+_IS_OUTSIDE = f"({_is_below('value', 'lo')} OR value > hi)"
 
 
-def limits(q1, q3, factor: float = FENCE_FACTOR) -> dict:
-    """`lo` and `hi` for quartiles given as numbers, arrays or columns."""
+def limits(q1: float | Column, q3: float | Column, factor: float = FENCE_FACTOR) -> dict:
+    """`lo` and `hi` for quartiles given as numbers or as columns."""
     reach = (q3 - q1) * factor
     return {"lo": q1 - reach, "hi": q3 + reach}
 
@@ -80,7 +88,7 @@ def fit_fences(
 ) -> list[Fence]:
     """Exact fences of each feature over all rows."""
     fences = [
-        Fence(feature, **found, **(limits(found["q1"], found["q3"], factor) if found["n"] else {}))
+        Fence.around(feature, **found, factor=factor)
         for feature, found in column_quantiles(frame, features).items()
     ]
     if flat := zero_iqr_features(fences):
@@ -103,28 +111,42 @@ def load_fences(spark: SparkSession, path: str) -> list[Fence]:
 
 def replace_outliers(frame: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     """Clean every fenced feature. `replaced` counts and `replaced_features` names the changes."""
-    outside = {fence.feature: fence.is_outside() for fence in fences}
-    names = F.array_compact(F.array(*[F.when(test, name) for name, test in outside.items()]))
-    count = sum(F.when(test, 1).otherwise(0) for test in outside.values())
-    cleaned = {fence.feature: fence.cleaned() for fence in fences}
-    return frame.withColumns(cleaned | {"replaced": count, "replaced_features": names})
+    columns = {
+        fence.feature: f"if({fence.outside}, {sql.double(fence.med)}, {sql.measure(fence.feature)})"
+        for fence in fences
+    }
+    names = [f"if({fence.outside}, {sql.string(fence.feature)}, NULL)" for fence in fences]
+    columns["replaced"] = " + ".join(f"if({fence.outside}, 1, 0)" for fence in fences)
+    columns["replaced_features"] = f"array_compact(array({', '.join(names)}))"
+    return frame.withColumns({name: F.expr(formula) for name, formula in columns.items()})
+
+
+def clean_vector(fences: Sequence[Fence]) -> Column:
+    """A row's features as one vector, with the median in place of outliers and gaps alike."""
+
+    def cleaned(fence: Fence) -> str:
+        value = sql.quoted(fence.feature)
+        inside = f"{value} >= {sql.double(fence.lo)} AND {value} <= {sql.double(fence.hi)}"
+        return sql.own_method(f"if({inside}, {value}, {sql.double(fence.med)})")
+
+    return F.expr(f"array({', '.join(map(cleaned, fences))})")
 
 
 def count_breaches(
     frame: DataFrame, fences: Sequence[Fence], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per group and feature: `rows`, and how many values are `missing`, `below` and `above`."""
-    per_feature = [
-        F.struct(
-            F.lit(fence.feature).alias("feature"),
-            F.count("*").alias("rows"),
-            F.count_if(measure(fence.feature).isNull()).alias("missing"),
-            F.count_if(fence.is_below()).alias("below"),
-            F.count_if(fence.is_above()).alias("above"),
-        )
+    per_feature = ", ".join(
+        f"""struct(
+            {sql.string(fence.feature)} AS feature,
+            count(*) AS rows,
+            count(*) - count({sql.measure(fence.feature)}) AS missing,
+            count(*) FILTER (WHERE {fence.below}) AS below,
+            count(*) FILTER (WHERE {fence.above}) AS above
+        )"""
         for fence in fences
-    ]
-    counted = frame.groupBy(*keys).agg(F.array(*per_feature).alias("features"))
+    )
+    counted = frame.groupBy(*keys).agg(F.expr(f"array({per_feature}) AS features"))
     return counted.select(*keys, F.inline("features"))
 
 
@@ -147,20 +169,20 @@ def approximate_fences(
     The quartiles come from mergeable sketches and are off by at most `rank_error` times n places.
     """
     # Half of the allowed error is left for the difference between the two quantile rules.
-    accuracy = round(2 / rank_error)
-    values = {feature: finite_or_null(named(feature)) for feature in features}
-    per_feature = [
-        F.struct(
-            F.lit(feature).alias("feature"),
-            F.count(value).alias("n"),
-            F.percentile_approx(value, list(QUARTILES.values()), accuracy).alias("estimates"),
-        )
-        for feature, value in values.items()
-    ]
+    accuracy, levels = round(2 / rank_error), sql.doubles(list(QUARTILES.values()))
+    per_feature = ", ".join(
+        f"""struct(
+            {sql.string(name)} AS feature,
+            count(*) FILTER (WHERE {sql.is_finite(name)}) AS n,
+            percentile_approx(double({sql.quoted(name)}), {levels}, {accuracy})
+                FILTER (WHERE {sql.is_finite(name)}) AS estimates
+        )"""
+        for name in features
+    )
     rows = frame if frame.isStreaming else with_bounded_partials(frame)
     quartiles = (
         rows.groupBy(*keys)
-        .agg(F.array(*per_feature).alias("features"))
+        .agg(F.expr(f"array({per_feature}) AS features"))
         .select(*keys, F.inline("features"))
         .withColumns({name: F.get("estimates", index) for index, name in enumerate(QUARTILES)})
     )
@@ -179,7 +201,7 @@ def group_fences(
     A group of ordinary size is sorted where it lands after one shuffle. Larger groups go through
     the quantile search, which spreads them over all tasks.
     """
-    small, large = split_by_size(frame.where(F.col(key).isNotNull()), key, task_rows)
+    small, large, _ = split_by_size(frame.where(F.col(key).isNotNull()), key, task_rows)
     values = F.col("values")
     quartiles = (
         small.repartition(key)
@@ -190,7 +212,7 @@ def group_fences(
         .where(F.col("n") > 0)
         .withColumns({name: sorted_array_quantile(values, q) for name, q in QUARTILES.items()})
     )
-    outliers = F.filter(values, lambda value: lies_outside(value, F.col("lo"), F.col("hi")))
+    outliers = F.expr(f"filter(values, value -> {_IS_OUTSIDE})")
     fences = with_limits(quartiles, factor).select(
         key, *FENCE_COLUMNS, F.array_size(outliers).cast("bigint").alias("outside")
     )
@@ -222,7 +244,7 @@ def replace_group_outliers(
     """Add `replaced` and `clean_value`, judging each `value` by the fences of its own group."""
     fences = materialize(with_limits(group_quantiles(values, keys), factor))
     value = measure("value")
-    replaced = F.coalesce(lies_outside(value, F.col("lo"), F.col("hi")), F.lit(False))
+    replaced = value.isNotNull() & F.expr(_IS_OUTSIDE)
     return join_lookup(values, fences, keys, "left").select(
         *values.columns,
         replaced.alias("replaced"),
@@ -240,13 +262,12 @@ def _count_outside(
 ) -> DataFrame:
     """Each group of `values` with its fences, if any, and the values `judged` and `outside`."""
     fences = materialize(with_limits(quartiles, factor))
-    outside = lies_outside(F.col("value"), F.col("lo"), F.col("hi"))
     return (
         join_lookup(values, fences, keys, "left")
         .groupBy(*keys)
         .agg(
             *[F.first(name).alias(name) for name in fences.columns if name not in keys],
             F.count("value").alias("judged"),
-            F.count_if(outside).alias("outside"),
+            F.count_if(F.expr(_IS_OUTSIDE)).alias("outside"),
         )
     )

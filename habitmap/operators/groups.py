@@ -6,9 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitmap.frames import arrow_schema, small_frame
+from habitmap.frames import arrow_schema, small_frame, spread
 from habitmap.operators.skew import TASK_ROWS, split_by_size
-from habitmap.storage import fresh_folder, materialize
+from habitmap.storage import materialize, scratch_folder
 
 # About this many large groups are fitted at once; every task holds all of their models.
 GROUPS_PER_WAVE = 512
@@ -39,16 +39,14 @@ def fit_groups(
         label = {key: group[key][0].as_py()}
         return pa.Table.from_pylist([label | row for row in in_task(group)], result_type)
 
-    small, large = split_by_size(rows, key, task_rows)
-    # The cost is in the fits, not the bytes, so the shuffle must not be coalesced by size.
-    spread = small.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
-    fitted = spread.groupBy(key).applyInArrow(fit_small, keyed_schema)
+    small, large, large_keys = split_by_size(rows, key, task_rows)
+    fitted = spread(small, key).groupBy(key).applyInArrow(fit_small, keyed_schema)
     if large is None:
         return fitted
 
-    results = fresh_folder(spark, "large-groups")
-    for members in _waves(large, key, groups_per_wave):
-        labels = [row.asDict() for row in sorted(members.select(key).distinct().collect())]
+    results = scratch_folder(spark)
+    for keys, members in _waves(large_keys, large, groups_per_wave):
+        labels = [row.asDict() for row in sorted(keys.collect())]
         if not labels:
             continue
         numbered = [label | {"cohort": cohort} for cohort, label in enumerate(labels)]
@@ -59,9 +57,15 @@ def fit_groups(
     return fitted.unionByName(spark.read.schema(keyed_schema).parquet(results))
 
 
-def _waves(rows: DataFrame, key: str, groups_per_wave: int) -> Iterator[DataFrame]:
-    """Whole groups, a bounded number at a time, stored so that each wave reads only its own."""
-    count = -(-rows.select(key).distinct().count() // groups_per_wave)
-    stored = materialize(rows.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(count))), ["wave"])
+def _waves(
+    keys: DataFrame, rows: DataFrame, groups_per_wave: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """A bounded number of keys at a time, with their rows. Each wave reads only its own."""
+    count = -(-keys.count() // groups_per_wave)
+    if count == 1:
+        yield keys, rows
+        return
+    wave = F.pmod(F.xxhash64(*keys.columns), F.lit(count))
+    stored = materialize(rows.withColumn("wave", wave).hint("rebalance", "wave"), ["wave"])
     for number in range(count):
-        yield stored.where(F.col("wave") == number).drop("wave")
+        yield keys.where(wave == number), stored.where(F.col("wave") == number).drop("wave")

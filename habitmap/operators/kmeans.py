@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitmap.errors import ConvergenceError, EmptyInputError, TooFewPointsError
+from habitmap.errors import ConvergenceError, TooFewPointsError
 from habitmap.frames import arrow_schema, small_frame
 from habitmap.functions import lloyd
 from habitmap.functions.blocks import as_matrix
 from habitmap.functions.lloyd import Clustering
 from habitmap.operators.centers import Centers
 from habitmap.operators.groups import fit_groups
-from habitmap.operators.moments import vector_moments
+from habitmap.operators.moments import cohort_moments
 from habitmap.operators.points import Candidate, Points
 from habitmap.operators.sampling import SAMPLE_SIZE, Cloud, commonest, coreset, weighted_points
 from habitmap.operators.skew import TASK_ROWS
@@ -96,7 +96,7 @@ def iterate(
 
 def find_starts(
     points: Points,
-    clouds: Sequence[Cloud],
+    clouds: Mapping[int, Cloud],
     trials: Sequence[Trial],
     attempts: int = 1,
     surplus: int = 0,
@@ -127,12 +127,12 @@ def find_starts(
             for row in sample.groupBy("cohort").applyInArrow(on_sample, _START_SCHEMA).collect()
         }
 
-    if not trials:
+    if not trials or not clouds:
         return {}
     starts = starts_from(coreset(points, clouds))
     # A sample can miss rare points, so only all rows can show that a cohort has too few.
     largest = max(trials)
-    if doubtful := [c for c in range(len(clouds)) if Candidate(largest, c) not in starts]:
+    if doubtful := {cohort for cohort in clouds if Candidate(largest, cohort) not in starts}:
         starts = starts_from(commonest(points, doubtful, largest.k + surplus)) | starts
     return dict(sorted(starts.items()))
 
@@ -160,12 +160,9 @@ def settle_all(points: Points, starts: Mapping[Candidate, Start]) -> dict[Candid
     return {candidate: fits[candidate] for candidate in starts}
 
 
-def describe_cloud(points: Points) -> Cloud:
-    """The size, mean and scatter of points that form a single cohort."""
-    moments = vector_moments(points.frame)
-    if moments is None:
-        raise EmptyInputError("there are no usable vectors")
-    return Cloud.from_moments(moments)
+def describe_clouds(points: Points) -> dict[int, Cloud]:
+    """The size, mean and scatter of points that form a single cohort, if there are any."""
+    return {cohort: Cloud.from_moments(found) for cohort, found in cohort_moments(points).items()}
 
 
 def refine_centers(
@@ -197,8 +194,8 @@ def refine_on_sample(
         return pa.table({"centers": [fit.centers.tolist()]})
 
     points, centers = Points.of(vectors, keys), start.points
-    if moments := vector_moments(vectors):
-        sample = coreset(points, [Cloud.from_moments(moments)], sample_size).groupBy("cohort")
+    if clouds := describe_clouds(points):
+        sample = coreset(points, clouds, sample_size).groupBy("cohort")
         for fitted in sample.applyInArrow(on_sample, "centers array<array<double>>").collect():
             centers = np.array(fitted.centers)
     (clustering,) = assess(points, {Candidate("fitted"): centers}).values()
@@ -209,7 +206,7 @@ def refine_on_sample(
 def restarts(vectors: DataFrame, keys: Sequence[str], k: int, seeds: Sequence[int]) -> DataFrame:
     """One fit of k clusters per seed. `is_best` marks the lowest seed among the cheapest."""
     with Points.of(vectors, keys).cached() as points:
-        starts = find_starts(points, [describe_cloud(points)], [Trial(k, seed) for seed in seeds])
+        starts = find_starts(points, describe_clouds(points), [Trial(k, seed) for seed in seeds])
         if not starts:
             raise TooFewPointsError(f"fewer than {k} distinct vectors")
         fits = {candidate.name.seed: fit for candidate, fit in settle_all(points, starts).items()}

@@ -1,31 +1,29 @@
 """Gaps in the feature columns: finding, refusing, dropping and filling them."""
 
-import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitmap.errors import MissingValuesError
-from habitmap.functions.numbers import finite_or_null, is_finite, measure, named
+from habitmap.functions import sql
 from habitmap.operators.quantiles import column_quantiles
 
 
 def is_complete(features: Sequence[str]) -> Column:
     """Whether all of a row's features are finite."""
-    return reduce(operator.and_, [is_finite(named(name)) for name in features])
+    return F.expr(sql.is_finite(*features))
 
 
 def gap_names(features: Sequence[str]) -> Column:
     """The names of a row's features that are not finite."""
-    return F.array_compact(F.array(*[F.when(~is_finite(named(name)), name) for name in features]))
+    names = [f"if({sql.is_finite(name)}, NULL, {sql.string(name)})" for name in features]
+    return F.expr(f"array_compact(array({', '.join(names)}))")
 
 
 def require_complete(frame: DataFrame, features: Sequence[str]) -> None:
     """Stop, naming the features concerned, if any value is not finite."""
-    gaps = frame.agg(*[F.count_if(~is_finite(named(name))) for name in features]).first()
+    gaps = frame.selectExpr(*[f"count_if(NOT {sql.is_finite(name)})" for name in features]).first()
     if any(gaps):
         found = ", ".join(f"{name} ({count})" for name, count in zip(features, gaps) if count)
         raise MissingValuesError(f"features with gaps: {found}")
@@ -35,28 +33,28 @@ def audit_gaps(frame: DataFrame, features: Sequence[str], strict: bool = False)
     """One row per feature with its kinds of gap, its finite range and the rows it alone spoils."""
     if strict:
         require_complete(frame, features)
-    gaps = F.col("_gaps")
 
-    def audit(name: str) -> Column:
-        value = named(name).cast("double")
+    def audit(name: str) -> str:
+        value, is_finite = sql.quoted(name), sql.is_finite(name)
         # Integers keep their own type here, since neighbouring large ones are equal as doubles.
-        finite = F.when(is_finite(value), named(name))
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("total_rows"),
-            F.count_if(value.isNull()).alias("nulls"),
-            F.count_if(F.isnan(value)).alias("nans"),
-            F.count_if(F.abs(value) == math.inf).alias("infinities"),
-            F.count_if((gaps == 1) & finite_or_null(value).isNull()).alias("sole_gap_rows"),
-            F.count_if(gaps == 0).alias("complete_rows"),
-            F.min(finite).cast("double").alias("min_value"),
-            F.max(finite).cast("double").alias("max_value"),
-            F.min(finite).eqNullSafe(F.max(finite)).alias("is_constant"),
-        )
+        finite = f"if({is_finite}, {value}, NULL)"
+        return f"""struct(
+            {sql.string(name)} AS feature,
+            count(*) AS total_rows,
+            count(*) - count({value}) AS nulls,
+            count({value}) - count({sql.measure(name)}) AS nans,
+            count({sql.measure(name)}) - count({finite}) AS infinities,
+            count(*) FILTER (WHERE _gaps = 1 AND NOT {is_finite}) AS sole_gap_rows,
+            count(*) FILTER (WHERE _gaps = 0) AS complete_rows,
+            double(min({finite})) AS min_value,
+            double(max({finite})) AS max_value,
+            min({finite}) <=> max({finite}) AS is_constant
+        )"""
 
+    gaps = " + ".join(f"int(NOT {sql.is_finite(name)})" for name in features)
     return (
-        frame.withColumn("_gaps", sum((~is_finite(named(name))).cast("int") for name in features))
-        .agg(F.array(*map(audit, features)).alias("features"))
+        frame.withColumn("_gaps", F.expr(gaps))
+        .selectExpr(f"array({', '.join(map(audit, features))}) AS features")
         .select(F.inline("features"))
     )
 
@@ -64,6 +62,10 @@ def audit_gaps(frame: DataFrame, features: Sequence[str], strict: bool = False)
 def fill_with_medians(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace null and NaN by each feature's exact median. `filled` counts a row's changes."""
     found = column_quantiles(frame, features, {"median": 0.5})
-    filled = {name: F.coalesce(measure(name), F.lit(found[name]["median"])) for name in features}
-    changes = [measure(name).isNull().cast("int") for name in features if found[name]["n"]]
-    return frame.withColumns(filled | {"filled": sum(changes, F.lit(0))})
+    columns = {
+        name: f"coalesce({sql.measure(name)}, {sql.double(found[name]['median'])})"
+        for name in features
+    }
+    changes = [f"int({sql.measure(name)} IS NULL)" for name in features if found[name]["n"]]
+    columns["filled"] = " + ".join(changes) or "0"
+    return frame.withColumns({name: F.expr(formula) for name, formula in columns.items()})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from habitmap.errors import SizeLimitError
 from habitmap.frames import arrow_schema, small_frame
-from habitmap.functions.blocks import as_matrix, blocks_by_key
-from habitmap.operators.aggregate import aggregate_batches
+from habitmap.functions.blocks import blocks_by_key
+from habitmap.operators.points import Candidate, Points
 from habitmap.operators.skew import with_bounded_partials
 
 # Every task holds a square matrix of this width at most, which takes 8 MB.
@@ -72,14 +72,19 @@ def require_width(width: int) -> None:
         raise SizeLimitError(f"more than {MAX_WIDTH} dense features; use the sparse components")
 
 
-def vector_moments(vectors: DataFrame) -> Moments | None:
-    """The moments of a `features` column of equally long, finite arrays. None without rows."""
-    total = aggregate_batches(
-        vectors.select("features"),
-        lambda batch: tuple(Moments.of(as_matrix(batch["features"]))),
+def cohort_moments(points: Points, cohorts: Iterable[int] = (0,)) -> dict[int, Moments]:
+    """The moments of each of these cohorts that has points, from one pass."""
+    totals = points.evaluate(
+        lambda block, _: tuple(Moments.of(block)),
+        dict.fromkeys(Candidate("moments", cohort) for cohort in cohorts),
         lambda left, right: tuple(Moments(*left).merge(Moments(*right))),
     )
-    return total and Moments(*total)
+    return {candidate.cohort: Moments(*total) for candidate, total in totals.items()}
+
+
+def vector_moments(vectors: DataFrame) -> Moments | None:
+    """The moments of a `features` column of equally long, finite arrays. None without rows."""
+    return cohort_moments(Points.of(vectors)).get(0)
 
 
 def map_group_moments(

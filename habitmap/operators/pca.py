@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from habitmap.errors import EmptyInputError, NoVarianceError
 from habitmap.frames import small_frame
-from habitmap.functions.vectors import constant_array, squared_distance, with_projection
+from habitmap.functions.vectors import squared_distance, with_projection
 from habitmap.operators.moments import Moments, map_group_moments, vector_moments
 from habitmap.storage import read_document, write_document
 
@@ -77,8 +77,8 @@ class Components:
 
     def residual(self, column: str = "features") -> Column:
         """The squared distance between a projected vector and its reconstruction from `scores`."""
-        total = squared_distance(F.col(column), constant_array(self.mean), len(self.mean))
-        explained = squared_distance(F.col("scores"), constant_array([0] * self.kept), self.kept)
+        total = squared_distance(column, self.mean)
+        explained = squared_distance("scores", [0] * self.kept)
         return F.greatest(total - explained, F.lit(0.0))
 
     def rows(self) -> list[dict[str, Any]]:

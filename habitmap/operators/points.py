@@ -1,4 +1,4 @@
-"""The cached points that an iterative fit passes over again and again."""
+"""The points that a fit passes over again and again, as blocks of rows on the executors."""
 
 from __future__ import annotations
 
@@ -6,16 +6,15 @@ from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from habitmap.frames import cached
-from habitmap.functions.blocks import blocks_by_key
-from habitmap.functions.numbers import named
+from habitmap.frames import arrow_schema, cached
+from habitmap.functions import sql
+from habitmap.functions.blocks import as_matrix
 from habitmap.operators.aggregate import aggregate_batches
 
 Model = TypeVar("Model")
@@ -28,16 +27,23 @@ class Candidate(NamedTuple):
     cohort: int = 0
 
 
+class Block(NamedTuple):
+    """Up to one Arrow batch of a cohort's points, each with a number in [0, 1) to sample by."""
+
+    cohort: int
+    points: np.ndarray
+    draws: np.ndarray
+
+
 @dataclass(frozen=True)
 class Points:
-    """Rows of `features`, `cohort` and `draw`.
+    """A DataFrame of vectors, and the way in which a task reads its batches as blocks.
 
     Cohorts are independent populations that are fitted side by side; often there is just one.
-    `draw` lies in [0, 1) and is a hash of the row's keys, so that samples taken by it do not
-    depend on row order, partitioning or task retries.
     """
 
     frame: DataFrame
+    read: Callable[[pa.RecordBatch], Iterator[Block]]
 
     @classmethod
     def of(
@@ -48,48 +54,91 @@ class Points:
         seed: int = 1,
         by_cohort: bool = False,
     ) -> Points:
-        """The finite, equally long vectors in `column`, as one cohort or by a `cohort` column."""
-        identity = F.xxhash64(F.lit(seed), *[named(name) for name in keys or [column]])
-        return cls(
-            frame.select(
-                F.col(column).alias("features"),
-                F.col("cohort") if by_cohort else F.lit(0).alias("cohort"),
-                (F.shiftrightunsigned(identity, 11) / 2.0**53).alias("draw"),
-            )
+        """The finite, equally long vectors in `column`, as one cohort or by a `cohort` column.
+
+        A point's draw is a hash of its keys, so samples do not depend on row order, partitioning
+        or task retries.
+        """
+        identity = f"xxhash64({seed}, {', '.join(map(sql.quoted, keys or [column]))})"
+        rows = frame.selectExpr(
+            f"{sql.quoted(column)} AS features",
+            "cohort" if by_cohort else "0 AS cohort",
+            f"shiftrightunsigned({identity}, 11) / {sql.double(2**53)} AS draw",
+        )
+        return cls(rows.sortWithinPartitions("cohort") if by_cohort else rows, _read_rows)
+
+    def transformed(self, function: Callable[[Block], np.ndarray]) -> Points:
+        """These points with the new coordinates that `function` gives each block."""
+        read = self.read
+        return Points(
+            self.frame,
+            lambda batch: (block._replace(points=function(block)) for block in read(batch)),
         )
 
     @contextmanager
     def cached(self) -> Iterator[Points]:
-        with cached(self.frame):
-            yield self
+        """These points kept on the executors, one row per block, so a pass converts no rows."""
+        with cached(self.map(_packed, "cohort int, points binary, draws binary")) as packed:
+            yield Points(packed, _read_packed)
+
+    def map(self, function: Callable[[Block], dict[str, Any]], schema: str) -> DataFrame:
+        """The rows whose columns `function` makes of each block."""
+        read, result_type = self.read, arrow_schema(schema)
+
+        def map_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                for block in read(batch):
+                    yield pa.RecordBatch.from_pydict(function(block), result_type)
+
+        return self.frame.mapInArrow(map_task, schema)
 
     def evaluate(
         self,
-        measure: Callable[[np.ndarray, Model], np.ndarray],
+        measure: Callable[[np.ndarray, Model], Any],
         models: Mapping[Candidate, Model],
-        merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
-    ) -> dict[Candidate, np.ndarray]:
+        merge: Callable[[Any, Any], Any] = np.add,
+    ) -> dict[Candidate, Any]:
         """Measure every model against its cohort's points, all in a single pass.
 
         `measure` sees one block of points at a time and `merge` combines its results. Models
         whose cohort has no points are left out.
         """
-        candidates = list(models)
+        read, candidates = self.read, list(models)
         by_cohort = defaultdict(list)
         for number, candidate in enumerate(candidates):
             by_cohort[candidate.cohort].append((number, models[candidate]))
 
-        def summarize(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
-            return {
-                number: measure(block, model)
-                for cohort, block in blocks_by_key(batch, "cohort")
-                for number, model in by_cohort[cohort]
-            }
+        def summarize(batch: pa.RecordBatch) -> dict[int, Any]:
+            totals = {}
+            for cohort, points, _ in read(batch):
+                add(totals, {number: measure(points, model) for number, model in by_cohort[cohort]})
+            return totals
 
-        def merge_all(left: dict, right: dict) -> dict:
-            return left | right | {n: merge(left[n], right[n]) for n in left.keys() & right.keys()}
+        def add(totals: dict[int, Any], more: dict[int, Any]) -> dict[int, Any]:
+            for number, found in more.items():
+                totals[number] = merge(totals[number], found) if number in totals else found
+            return totals
 
         if not candidates:
             return {}
-        totals = aggregate_batches(self.frame.select("features", "cohort"), summarize, merge_all)
-        return {candidates[number]: total for number, total in sorted((totals or {}).items())}
+        totals = aggregate_batches(self.frame, summarize, add) or {}
+        return {candidates[number]: totals[number] for number in sorted(totals)}
+
+
+def _read_rows(batch: pa.RecordBatch) -> Iterator[Block]:
+    points = as_matrix(batch["features"])
+    cohorts, draws = batch["cohort"].to_numpy(), batch["draw"].to_numpy()
+    starts = np.flatnonzero(np.diff(cohorts, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(points)]):
+        yield Block(int(cohorts[start]), points[start:end], draws[start:end])
+
+
+def _packed(block: Block) -> dict[str, list]:
+    points, draws = block.points.tobytes(order="F"), block.draws.tobytes()
+    return {"cohort": [block.cohort], "points": [points], "draws": [draws]}
+
+
+def _read_packed(batch: pa.RecordBatch) -> Iterator[Block]:
+    for cohort, *packed in zip(batch["cohort"].to_pylist(), batch["points"], batch["draws"]):
+        coordinates, draws = (np.frombuffer(value.as_buffer()) for value in packed)
+        yield Block(cohort, coordinates.reshape(len(draws), -1, order="F"), draws)

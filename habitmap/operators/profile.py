@@ -6,11 +6,14 @@ The functions here take *assigned* rows, which have a `center_id` and a `dist` t
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitmap.frames import pinned
+from habitmap.functions.blocks import nearest
 from habitmap.operators.centers import Centers
+from habitmap.operators.points import Candidate, Points
 from habitmap.operators.skew import with_bounded_partials
 
 STATS = ("min", "max", "mean", "density")
@@ -34,6 +37,11 @@ class ThresholdRule:
         """The threshold for a row of `STATS`; null if the cluster is not dense."""
         return F.when(self.is_dense(), F.col("mean") * self.alpha + F.col("max"))
 
+    def threshold_of(self, stats: Mapping[str, float]) -> float | None:
+        """The same for `STATS` that a model holds."""
+        is_dense = stats["density"] >= self.min_density
+        return stats["mean"] * self.alpha + stats["max"] if is_dense else None
+
     def apply(self, stats: DataFrame) -> DataFrame:
         """The dense rows of `stats`, with their `threshold`."""
         return stats.where(self.is_dense()).withColumn("threshold", self.threshold())
@@ -55,6 +63,24 @@ def distance_stats(
     )
 
 
+def member_stats(
+    points: Points, centers: Mapping[Candidate, np.ndarray], squared: bool = True
+) -> dict[Candidate, list[dict]]:
+    """`distance_stats` of points that a fit has cached, for each candidate's centres."""
+
+    def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        extremes = np.minimum(left[0], right[0]), np.maximum(left[1], right[1])
+        return np.vstack([*extremes, left[2:] + right[2:]])
+
+    totals = points.evaluate(lambda block, at: _distance_totals(block, at, squared), centers, merge)
+    return {candidate: _as_stats(found) for candidate, found in totals.items()}
+
+
+def block_stats(points: np.ndarray, centers: np.ndarray) -> list[dict]:
+    """`member_stats` of a group that one task holds whole."""
+    return _as_stats(_distance_totals(points, centers, squared=True))
+
+
 def merge_stats(
     stats: DataFrame, keys: Sequence[str] = ("center_id",), extra: Sequence[Column] = ()
 ) -> DataFrame:
@@ -72,7 +98,7 @@ def profile_from_stats(
     stats: DataFrame, centers: Centers, rule: ThresholdRule = DEFAULT_RULE
 ) -> DataFrame:
     """One row per dense cluster: `center_id`, `STATS`, `center` and `threshold`."""
-    center = centers.vector(F.col("center_id")).alias("center")
+    center = centers.vector().alias("center")
     return rule.apply(stats).select("center_id", *STATS, center, "threshold")
 
 
@@ -121,3 +147,21 @@ def distance_quantiles(
         *[F.get("found", index).alias(name) for index, name in enumerate(quantiles)],
         F.hll_sketch_estimate("account_sketch").alias("accounts"),
     )
+
+
+def _distance_totals(points: np.ndarray, centers: np.ndarray, squared: bool) -> np.ndarray:
+    """Four rows with a column per centre: least, largest and summed distance, and members."""
+    labels, distances = nearest(points, centers)
+    distances, k = distances if squared else np.sqrt(distances), len(centers)
+    low, high = np.full(k, np.inf), np.zeros(k)
+    np.minimum.at(low, labels, distances)
+    np.maximum.at(high, labels, distances)
+    return np.array([low, high, np.bincount(labels, distances, k), np.bincount(labels, None, k)])
+
+
+def _as_stats(totals: np.ndarray) -> list[dict]:
+    return [
+        {"center_id": index} | dict(zip(STATS, (low, high, total / members, round(members))))
+        for index, (low, high, total, members) in enumerate(totals.T.tolist())
+        if members
+    ]

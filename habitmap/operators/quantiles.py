@@ -12,7 +12,7 @@ pre-aggregated `groupBy`, so no group or repeated value can overload a task.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from habitmap.functions import sql
 from habitmap.functions.dates import each_day
 from habitmap.functions.numbers import measure
 from habitmap.functions.vectors import constant_array
@@ -53,7 +54,7 @@ def column_quantiles(
 
     Only bin counts are collected. Later passes read just the columns that are still open.
     """
-    values = _stacked(frame, [measure(column) for column in columns])
+    values = _stacked(frame, map(sql.measure, columns))
     histograms = _collect_bins(values.withColumn("bin", _coarse_bin(F.col("value"))), columns)
     counts = {column: int(bins["size"].sum()) for column, bins in histograms.items()}
     searches = {
@@ -129,6 +130,12 @@ def rolling_quantiles(
     return _midpoints(found, keys, quantiles)
 
 
+def sorted_quantile(values: np.ndarray, q: float) -> np.ndarray:
+    """A quantile of each sorted column of a group that one task holds whole."""
+    lower, upper = _positions(q, len(values))
+    return values[lower] / 2 + values[upper] / 2
+
+
 def sorted_array_quantile(values: Column, q: float) -> Column:
     """A quantile of a sorted array, for groups that are known to be small."""
     at = (F.array_size(values) - 1) * q
@@ -156,18 +163,20 @@ def _positions(q: float, n: int) -> tuple[int, int]:
     return math.floor(q * (n - 1)), math.ceil(q * (n - 1))
 
 
-def _stacked(frame: DataFrame, series: Sequence[Column]) -> DataFrame:
-    stacked = frame.select(F.posexplode(F.array(*series)).alias("series", "value"))
-    return stacked.where(F.col("value").isNotNull())
+def _stacked(frame: DataFrame, series: Iterable[str]) -> DataFrame:
+    stacked = frame.selectExpr(f"posexplode(array({', '.join(series)})) AS (series, value)")
+    return stacked.where("value IS NOT NULL")
 
 
 def _sliced(frame: DataFrame, brackets: Sequence[_Bracket], slices: int) -> DataFrame:
     """The values inside the brackets, numbered by bracket and labelled by slice."""
-    inside = [measure(bracket.column).between(bracket.low, bracket.high) for bracket in brackets]
-    values = _stacked(
-        frame.where(F.greatest(F.lit(False), *inside)),
-        [F.when(test, measure(bracket.column)) for test, bracket in zip(inside, brackets)],
-    )
+
+    def if_inside(bracket: _Bracket) -> str:
+        value = f"double({sql.quoted(bracket.column)})"
+        inside = f"{value} >= {sql.double(bracket.low)} AND {value} <= {sql.double(bracket.high)}"
+        return f"if({inside}, {value}, NULL)"
+
+    values = _stacked(frame, map(if_inside, brackets))
     bounds = constant_array([(b.low, b.high, b.size) for b in brackets])[F.col("series")]
     return values.withColumn("bin", _slice(F.col("value"), bounds[0], bounds[1], bounds[2], slices))
 

@@ -1,6 +1,6 @@
 """Small weighted samples of points, on which start centres are found cheaply."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -8,10 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitmap.functions.blocks import as_matrix
-from habitmap.functions.vectors import constant_array, squared_distance
+from habitmap.functions.blocks import as_lists, as_matrix
 from habitmap.operators.moments import Moments
-from habitmap.operators.points import Points
+from habitmap.operators.points import Block, Points
 
 SAMPLE_SIZE = 4096
 
@@ -28,38 +27,27 @@ class Cloud(NamedTuple):
         return cls(moments.n, moments.mean.tolist(), float(moments.scatter.trace()))
 
 
-def coreset(points: Points, clouds: Sequence[Cloud], size: int = SAMPLE_SIZE) -> DataFrame:
+def coreset(points: Points, clouds: Mapping[int, Cloud], size: int = SAMPLE_SIZE) -> DataFrame:
     """About `size` distinct `features` per cohort, each with the `weight` it stands for.
 
     Half of a point's chance is uniform and half grows with its squared distance from the mean,
-    so small, far-off clusters are not missed (Bachem, Lucic and Krause, 2018). `clouds` has one
-    entry per cohort.
+    so small, far-off clusters are not missed (Bachem, Lucic and Krause, 2018).
     """
-    cohort = F.col("cohort")
-    mean = F.get(constant_array([cloud.mean for cloud in clouds]), cohort)
-    by_count = F.get(constant_array([1 / cloud.n for cloud in clouds]), cohort)
-    by_scatter = F.get(constant_array([1 / (cloud.scatter or 1) for cloud in clouds]), cohort)
-    distance = squared_distance(F.col("features"), mean, len(clouds[0].mean))
-    chance = F.least((by_count + distance * by_scatter) * (size / 2), F.lit(1.0))
-    return (
-        points.frame.withColumn("chance", chance)
-        .where(F.col("draw") < F.col("chance"))
-        .groupBy("cohort", "features")
-        .agg(F.sum(1 / F.col("chance")).alias("weight"))
-    )
-
-
-def commonest(points: Points, cohorts: Sequence[int], count: int) -> DataFrame:
+
+    def weigh(block: Block) -> np.ndarray:
+        cloud = clouds[block.cohort]
+        distances = np.square(block.points - cloud.mean).sum(axis=1)
+        chances = ((1 / cloud.n + distances / (cloud.scatter or 1)) * (size / 2)).clip(max=1)
+        return (block.draws < chances) / chances
+
+    return _weighted(points, weigh)
+
+
+def commonest(points: Points, cohorts: Collection[int], count: int) -> DataFrame:
     """The `count` most frequent distinct `features` of some cohorts, weighted by frequency."""
+    counted = _weighted(points, lambda block: np.full_like(block.draws, block.cohort in cohorts))
     rank = F.row_number().over(Window.partitionBy("cohort").orderBy(F.desc("weight"), "features"))
-    return (
-        points.frame.where(F.col("cohort").isin(list(cohorts)))
-        .groupBy("cohort", "features")
-        .agg(F.count("*").cast("double").alias("weight"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= count)
-        .drop("rank")
-    )
+    return counted.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
 
 
 def weighted_points(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -67,3 +55,16 @@ def weighted_points(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     points = as_matrix(sample["features"])
     order = np.lexsort(points.T[::-1])
     return np.asfortranarray(points[order]), sample["weight"].to_numpy()[order]
+
+
+def _weighted(points: Points, weigh: Callable[[Block], np.ndarray]) -> DataFrame:
+    """The distinct points that get any weight, each with the sum of its copies' weights."""
+
+    def chosen(block: Block) -> dict:
+        weights = weigh(block)
+        rows = np.flatnonzero(weights)
+        cohorts, features = np.full(len(rows), block.cohort), as_lists(block.points[rows])
+        return {"cohort": cohorts, "features": features, "weight": weights[rows]}
+
+    weighted = points.map(chosen, "cohort int, features array<double>, weight double")
+    return weighted.groupBy("cohort", "features").agg(F.sum("weight").alias("weight"))

@@ -9,13 +9,14 @@ from collections.abc import Callable, Hashable, Mapping
 from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitmap.frames import small_frame
-from habitmap.functions.lloyd import Clustering, squared_silhouette_sum
-from habitmap.functions.vectors import constant_array, with_squared_distances
-from habitmap.operators.centers import Centers, assign
+from habitmap.functions import blocks
+from habitmap.functions.lloyd import Clustering, distances_to_members, squared_silhouette_sum
+from habitmap.operators.centers import Centers, valid_vectors
 from habitmap.operators.kmeans import assess
 from habitmap.operators.points import Candidate, Points
 
@@ -26,6 +27,10 @@ CENTER_SET_SCHEMA = (
     "center_set string, k int, used_centers int, n bigint, cost double, silhouette double, "
     "is_best boolean"
 )
+POINT_SCHEMA = (
+    "center_id bigint, own_dist double, neighbour_id bigint, neighbour_dist double, "
+    "silhouette double"
+)
 
 
 def silhouette(own: Column, neighbour: Column) -> Column:
@@ -81,36 +86,27 @@ def compare_center_sets(
 
 
 def with_point_silhouettes(vectors: DataFrame, centers: Centers) -> DataFrame:
-    """Assign valid `features` and add `own_dist`, `neighbour_id`, `neighbour_dist`, `silhouette`."""
-    assigned = assign(vectors, centers)
-    fits = assess(Points.of(assigned), {Candidate("given"): centers.points} if centers else {})
-    fit = fits.get(Candidate("given"))
-    if fit is None or not fit.members.any():
-        doubles = dict.fromkeys(["own_dist", "neighbour_dist", "silhouette"], F.lit(0.0))
-        return assigned.withColumns(doubles | {"neighbour_id": F.col("center_id")})
-
-    used = np.flatnonzero(fit.members)
-    means = Centers([centers.ids[index] for index in used], fit.means[used])
-    own_position = means.position(F.col("center_id"))
-    members = F.get(constant_array(fit.members[used]), own_position)
-    spreads = constant_array(fit.spreads[used])
-
-    def to_members(position: Column | int) -> Column:
-        return F.get("_to_means", position) + F.get(spreads, position)
-
-    others = [
-        F.when(
-            F.col("center_id") != center_id,
-            F.struct(to_members(position).alias("dist"), F.lit(center_id).cast("bigint").alias("id")),
-        )
-        for position, center_id in enumerate(means.ids)
-    ]
-    return (
-        with_squared_distances(assigned, "features", means.points, "_to_means")
-        .withColumn("own_dist", F.try_divide(to_members(own_position) * members, members - 1))
-        .withColumn("_neighbour", F.least(F.lit(None), *others))
-        .withColumn("neighbour_id", F.col("_neighbour.id"))
-        .withColumn("neighbour_dist", F.col("_neighbour.dist"))
-        .withColumn("silhouette", silhouette(F.col("own_dist"), F.col("neighbour_dist")))
-        .drop("_to_means", "_neighbour")
-    )
+    """The rows with valid `features`, each with the columns of `POINT_SCHEMA`.
+
+    One pass totals up the clusters, and the result is a projection over a second one.
+    """
+    valid = valid_vectors(vectors, centers.width) if centers else vectors.where("false")
+    (fit,) = assess(Points.of(valid), {Candidate("given"): centers.points}).values()
+    ids = np.array(centers.ids)
+
+    @F.arrow_udf(POINT_SCHEMA)
+    def describe(features: pa.Array) -> pa.Array:
+        labels, own, to_others = distances_to_members(blocks.as_matrix(features), fit)
+        closest, neighbour = blocks.first_least(to_others)
+        alone = fit.members[labels] == 1
+        columns = {"center_id": ids[labels], "own_dist": pa.array(own, mask=alone)}
+        if is_scorable(fit):
+            columns["neighbour_id"] = ids[closest]
+            columns["neighbour_dist"] = neighbour
+            columns["silhouette"] = blocks.silhouettes(own, neighbour, alone)
+        else:
+            columns["neighbour_id"] = pa.nulls(len(own), pa.int64())
+            columns["neighbour_dist"] = columns["silhouette"] = pa.nulls(len(own), pa.float64())
+        return pa.record_batch(columns).to_struct_array()
+
+    return valid.withColumn("_fit", describe("features")).select("*", "_fit.*").drop("_fit")

@@ -1,14 +1,19 @@
 """Joins and per-group work that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from habitmap.functions import sql
 from habitmap.storage import materialize
 
-# The most lookup rows that are copied to every executor.
-BROADCAST_ROWS = 500_000
+# The largest table that is copied to every executor.
+BROADCAST_BYTES = 64 * 2**20
 # A key is hot if it holds more than this share of the rows, so fewer than 10,000 keys can be.
 HOT_SHARE = 1e-4
 # The most rows of one group that a single task takes on.
@@ -16,22 +21,41 @@ TASK_ROWS = 100_000
 # The most partial summaries that are merged for one group.
 MAX_PARTIALS = 16_384
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+# What a row takes in a join's hash table, beyond eight bytes per column.
+_ROW_OVERHEAD = 32
+
+
+class Split(NamedTuple):
+    """Rows by the size of their group. Without large groups, the last two are None."""
+
+    small: DataFrame
+    large: DataFrame | None
+    large_keys: DataFrame | None
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored or cached table, long texts included, against `BROADCAST_BYTES`."""
+    sizes = [str(_ROW_OVERHEAD + 8 * len(table.columns))] + [
+        f"zeroifnull(octet_length(string({sql.quoted(field.name)})))"
+        for field in table.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    ]
+    ((size,),) = table.selectExpr(f"zeroifnull(sum({' + '.join(sizes)}))").collect()
+    return size <= BROADCAST_BYTES
+
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join possibly skewed `rows` to a stored `lookup` that has a few rows per key at most.
 
-    A lookup that is counted small enough is broadcast. Otherwise only its entries for the hot
-    keys are, so the rows of those keys stay where they are and just the rest is shuffled.
+    A lookup that measures small enough is broadcast. Otherwise only its entries for the hot keys
+    are, so the rows of those keys stay where they are and just the rest is shuffled.
     `how` is inner, left, left_semi or left_anti.
     """
     on = list(on)
-    if lookup.count() <= broadcast_rows:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
     sizes = rows.groupBy(F.struct(*on).alias("_hot_key")).count()
@@ -44,21 +68,26 @@ def join_lookup(
     return hot.unionByName(cold)
 
 
-def split_by_size(
-    rows: DataFrame, key: str, task_rows: int = TASK_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit one task, and those of larger groups if there are any.
-
-    The key must not be null.
-    """
+def split_by_size(rows: DataFrame, key: str, task_rows: int = TASK_ROWS) -> Split:
+    """Tell the groups of a non-null key that fit one task from those that do not."""
     sizes = rows.groupBy(key).count()
     large_keys = materialize(sizes.where(F.col("count") > task_rows).select(key))
     if large_keys.isEmpty():
-        return rows, None
-    return (
-        join_lookup(rows, large_keys, [key], "left_anti"),
-        join_lookup(rows, large_keys, [key], "left_semi"),
-    )
+        return Split(rows, None, None)
+    small = join_lookup(rows, large_keys, [key], "left_anti")
+    return Split(small, join_lookup(rows, large_keys, [key], "left_semi"), large_keys)
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per non-null id of a table or a stream, in which rows with the same id are equal."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    # On a stream Spark combines nothing before the shuffle, so all copies would meet in one task.
+    thinned = rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows
+    return thinned.dropDuplicates([key])
 
 
 def with_bounded_partials(rows: DataFrame) -> DataFrame:

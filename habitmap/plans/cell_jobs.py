@@ -1,19 +1,22 @@
 """Jobs on the cell store: exporting it as a wide table, and profiling it."""
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from habitmap.errors import EmptyInputError, MissingValuesError
 from habitmap.frames import cached
 from habitmap.operators.moments import MAX_WIDTH, require_width
 from habitmap.plans.model import ProfileModel, ProfileSettings
 from habitmap.plans.training import model_path, train
+from habitmap.schemas import MEASURES
 from habitmap.sources import cells as cell_store
 from habitmap.sources.profile_cells import publish, with_published_names
 from habitmap.sources.tables import write_csv, write_table
 
+WIDE_COLUMNS = ["row_key", *MEASURES, "other_cells", "bad_cells"]
+
 # Profiles in the store are in plain distances, and a sparse store always has absent cells.
 CELL_SETTINGS = ProfileSettings(ks=range(2, 6), distance="euclidean", missing="median")
 
@@ -23,11 +26,9 @@ def export_wide(cells: DataFrame, output: str, strict: bool = False) -> DataFram
 
     Live cells that hold no integer go to `quarantine` first, and `strict` stops on them.
     """
-    quarantined = write_table(cell_store.bad_cells(cells), f"{output}/quarantine")
-    if strict:
-        cell_store.refuse_bad_cells(quarantined)
-    wide = cell_store.to_wide(cell_store.latest_integers(cells), cell_store.MEASURE_QUALIFIERS)
-    return write_table(wide, f"{output}/wide")
+    with cached(cell_store.to_wide(cells, cell_store.MEASURE_QUALIFIERS)[WIDE_COLUMNS]) as wide:
+        _quarantine(cells, wide, output, strict)
+        return write_table(wide, f"{output}/wide")
 
 
 def profile_cells(
@@ -45,18 +46,19 @@ def profile_cells(
     """
     spark = cells.sparkSession
     cells = cell_store.in_family(cells, family)
-    quarantined = write_table(cell_store.bad_cells(cells), f"{output}/quarantine")
-    if strict:
-        cell_store.refuse_bad_cells(quarantined)
-
-    with cached(cell_store.latest_integers(cells).where("live").drop("written_at")) as live:
-        # Qualifiers may differ only in case, which column names may not.
-        qualifiers = {f"feature_{i}": name for i, name in enumerate(_integer_qualifiers(live))}
-        used = live.where(cell_store.text("qualifier").isin(*qualifiers.values()))
-        with cached(cell_store.to_wide(used, qualifiers).select("row_key", *qualifiers)) as wide:
-            if strict or settings.missing == "error":
-                _refuse_absent_cells(wide, qualifiers)
-            model = train(wide, ["row_key"], list(qualifiers), settings)
+    # Qualifiers may differ only in case, which column names may not.
+    qualifiers = {f"feature_{i}": name for i, name in enumerate(_integer_qualifiers(cells))}
+    columns = ["row_key", "bad_cells", *qualifiers, *(f"{name}_live" for name in qualifiers)]
+    with cached(cell_store.to_wide(cells, qualifiers)[columns]) as wide:
+        _quarantine(cells, wide, output, strict)
+        # A qualifier is no feature if all of its integers have since been overwritten.
+        features = [name for name, count in _filled(wide, qualifiers).items() if count]
+        if not features:
+            raise EmptyInputError("no cell of the family holds an integer")
+        points = wide.where(" OR ".join(f"{name}_live" for name in features))
+        if strict or settings.missing == "error":
+            _refuse_absent_cells(points, {name: qualifiers[name] for name in features})
+        model = train(points, ["row_key"], features, settings)
     fences = [replace(fence, feature=qualifiers[fence.feature]) for fence in model.fences]
     model = replace(model, fences=fences)
 
@@ -67,17 +69,26 @@ def profile_cells(
     return model
 
 
-def _integer_qualifiers(live: DataFrame) -> list[str]:
-    found = live.where(F.col("value").isNotNull()).select(cell_store.text("qualifier")).distinct()
-    qualifiers = [name for (name,) in found.orderBy("qualifier").limit(MAX_WIDTH + 1).collect()]
-    if not qualifiers:
-        raise EmptyInputError("no cell of the family holds an integer")
-    require_width(len(qualifiers))
-    return qualifiers
+def _quarantine(cells: DataFrame, wide: DataFrame, output: str, strict: bool) -> None:
+    quarantined = write_table(cell_store.bad_cells(cells, wide), f"{output}/quarantine")
+    if strict:
+        cell_store.refuse_bad_cells(quarantined)
+
+
+def _integer_qualifiers(cells: DataFrame) -> list[str]:
+    """The qualifiers under which an integer was ever written."""
+    integers = cell_store.with_integers(cells).where("value IS NOT NULL")
+    found = integers.select(cell_store.text("qualifier")).distinct().limit(MAX_WIDTH + 1).collect()
+    require_width(len(found))
+    return sorted(row.qualifier for row in found)
+
+
+def _filled(wide: DataFrame, columns: Collection[str]) -> dict[str, int]:
+    counts = wide.selectExpr(f"array({', '.join(f'count({name})' for name in columns)})")
+    return dict(zip(columns, counts.first()[0]))
 
 
-def _refuse_absent_cells(wide: DataFrame, qualifiers: dict[str, str]) -> None:
-    absent = wide.agg(*[F.count_if(F.col(column).isNull()) for column in qualifiers]).first()
-    if any(absent):
-        names = [name for name, count in zip(qualifiers.values(), absent) if count]
+def _refuse_absent_cells(points: DataFrame, qualifiers: dict[str, str]) -> None:
+    rows, filled = points.count(), _filled(points, qualifiers)
+    if names := [qualifiers[column] for column, count in filled.items() if count < rows]:
         raise MissingValuesError(f"qualifiers with absent cells: {', '.join(names)}")

@@ -34,7 +34,7 @@ def sweep_k(
         stages = Stages(f"{output}/fits", points.frame, seed)
         fits = {k: fit for k in ks if (fit := stages.load(f"k{k}"))}
         if trials := [kmeans.Trial(k, seed) for k in ks if k not in fits]:
-            clouds = [kmeans.describe_cloud(points)]
+            clouds = kmeans.describe_clouds(points)
             starts = kmeans.find_starts(points, clouds, trials, ATTEMPTS, surplus=1)
             for settled in kmeans.settle(points, starts):
                 for candidate, score in squared_silhouettes(points, settled).items():

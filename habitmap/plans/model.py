@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from habitmap.frames import require_columns, small_frame
+from habitmap.functions.vectors import constant_array
 from habitmap.operators.centers import Centers, with_nearest
-from habitmap.operators.fences import FENCE_FACTOR, Fence
+from habitmap.operators.fences import FENCE_FACTOR, Fence, clean_vector
 from habitmap.operators.missing import is_complete
 from habitmap.operators.pca import VARIANCE_SHARE, Components
 from habitmap.operators.profile import STATS_SCHEMA, ThresholdRule, profile_from_stats
@@ -92,11 +93,6 @@ class Clusters:
         return self.silhouettes[self.ks.index(self.k)]
 
 
-def clean_vector(fences: Sequence[Fence]) -> Column:
-    """A row's features as one vector, with the median in place of outliers and gaps."""
-    return F.array(*[F.coalesce(fence.cleaned(), F.lit(fence.med)) for fence in fences])
-
-
 @dataclass(frozen=True)
 class ProfileModel:
     """Fences and medians, means and components, centres and thresholds."""
@@ -130,7 +126,7 @@ class ProfileModel:
     def profile(self, spark: SparkSession) -> DataFrame:
         """One row per dense cluster, with the winning `k` and the `silhouettes` in order of k."""
         stats = small_frame(spark, self.clusters.stats, f"center_id int, {STATS_SCHEMA}")
-        scores = F.lit(self.clusters.silhouettes).cast("array<double>")
+        scores = constant_array(self.clusters.silhouettes).cast("array<double>")
         return (
             profile_from_stats(stats, self.centers, self.settings.rule)
             .withColumnRenamed("center_id", "prediction")
@@ -138,9 +134,13 @@ class ProfileModel:
             .coalesce(1)
         )
 
+    def require_features(self, frame: DataFrame) -> None:
+        """Refuse input that lacks one of the model's features."""
+        require_columns(frame, dict.fromkeys(self.features, NumericType))
+
     def project(self, frame: DataFrame) -> DataFrame:
         """Add `scores`. They are null for a row with gaps, unless the model fills those."""
-        require_columns(frame, dict.fromkeys(self.features, NumericType))
+        self.require_features(frame)
         usable = F.lit(True) if self.settings.missing == "median" else is_complete(self.features)
         vectors = frame.withColumn("_vector", clean_vector(self.fences))
         projected = self.components.project(vectors, "_vector").drop("_vector")
@@ -152,14 +152,15 @@ class ProfileModel:
         It is a plain projection, so it serves tables and streams alike.
         """
         centers, nearest = self.centers, F.col("center_id").cast("int")
-        known = {cluster["center_id"]: cluster["threshold"] for cluster in self.clusters.stats}
-        thresholds = F.lit([known.get(number) for number in centers.ids]).cast("array<double>")
+        rule = self.settings.rule
+        known = {stats["center_id"]: rule.threshold_of(stats) for stats in self.clusters.stats}
+        thresholds = constant_array([known.get(number) for number in centers.ids])
         return (
             with_nearest(self.project(frame), centers, "scores", self.settings.squared)
             .withColumns(
                 {
                     "prediction": nearest,
-                    "center": centers.vector(nearest),
+                    "center": centers.vector(),
                     "threshold": F.get(thresholds, nearest),
                 }
             )

@@ -4,8 +4,9 @@ An ordinary account has a few thousand rows at most and is trained within one ta
 accounts can hold a large part of the table, and go through the same steps as distributed passes.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -14,19 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitmap.frames import small_frame
 from habitmap.functions import blocks, lloyd
 from habitmap.functions.numbers import measure
 from habitmap.operators import kmeans
-from habitmap.operators.fences import FENCE_SCHEMA, Fence, lies_outside, limits
+from habitmap.operators.fences import FENCE_SCHEMA, Fence
 from habitmap.operators.groups import fit_groups
 from habitmap.operators.missing import is_complete
-from habitmap.operators.moments import Moments, map_group_moments
+from habitmap.operators.moments import Moments, cohort_moments
 from habitmap.operators.pca import COMPONENT_SCHEMA, Components
 from habitmap.operators.points import Points
-from habitmap.operators.profile import STATS, STATS_SCHEMA
-from habitmap.operators.quantiles import QUARTILES, group_quantiles
-from habitmap.operators.sampling import Cloud
+from habitmap.operators.profile import STATS, STATS_SCHEMA, block_stats, member_stats
+from habitmap.operators.quantiles import QUARTILES, group_quantiles, sorted_quantile
 from habitmap.operators.silhouette import best_scored, squared_silhouettes
 from habitmap.operators.skew import TASK_ROWS
 from habitmap.plans.model import DEFAULT_SETTINGS, ProfileSettings
@@ -37,19 +36,16 @@ from habitmap.sources.tables import write_table
 _MODEL_SCHEMA = (
     f"fences array<struct<{FENCE_SCHEMA}>>, mean array<double>, "
     f"components array<struct<{COMPONENT_SCHEMA}>>, silhouette double, "
-    f"clusters array<struct<prediction int, {STATS_SCHEMA}, center array<double>>>"
-)
-_COMPONENTS_SCHEMA = (
-    "n bigint, mean array<double>, variances array<double>, loadings array<array<double>>"
+    f"clusters array<struct<center_id int, {STATS_SCHEMA}, center array<double>>>"
 )
 
 
 class _Winner(NamedTuple):
-    """An account's best clustering, with `_distance_summary` of its members."""
+    """An account's best clustering, with the distance statistics of its clusters."""
 
     silhouette: float
     centers: np.ndarray
-    summary: np.ndarray
+    stats: list[dict]
 
 
 @dataclass(frozen=True)
@@ -66,12 +62,8 @@ class _AccountModel:
             kept = self.components.rows()[: self.components.kept]
             row |= {"mean": self.components.mean, "components": kept}
         if self.winner:
-            silhouette, centers, summary = self.winner
-            clusters = [
-                {"prediction": index, "center": centers[index].tolist()}
-                | dict(zip(STATS, (low, high, total / count, round(count))))
-                for index, (low, high, total, count) in enumerate(summary.T)
-            ]
+            silhouette, centers, stats = self.winner
+            clusters = [own | {"center": center} for own, center in zip(stats, centers.tolist())]
             row |= {"silhouette": silhouette, "clusters": clusters}
         return [row]
 
@@ -105,8 +97,9 @@ def profile_accounts(
     clusters = models.select(
         "account_id", F.inline("clusters"), F.array_size("clusters").alias("k"), "silhouette"
     )
+    prediction = F.col("center_id").alias("prediction")
     profiles = settings.rule.apply(clusters).select(
-        "account_id", "prediction", *STATS, "center", "threshold", "k", "silhouette"
+        "account_id", prediction, *STATS, "center", "threshold", "k", "silhouette"
     )
     return write_table(profiles, f"{output}/profiles")
 
@@ -126,120 +119,81 @@ def _train_in_task(
     account: pa.Table, features: Sequence[str], settings: ProfileSettings
 ) -> list[dict]:
     values = lloyd.in_lexicographic_order(blocks.as_matrix(account["features"]))
-    q1, med, q3 = np.quantile(values, list(QUARTILES.values()), axis=0, method="midpoint")
-    lo, hi = limits(q1, q3, settings.fence_factor).values()
-    fences = [Fence(name, len(values), *at) for name, *at in zip(features, q1, med, q3, lo, hi)]
-    cleaned = np.where((values < lo) | (values > hi), med, values)
+    ordered = np.sort(values, axis=0)
+    quartiles = [sorted_quantile(ordered, q).tolist() for q in QUARTILES.values()]
+    fences = [
+        Fence.around(name, len(values), *found, settings.fence_factor)
+        for name, *found in zip(features, *quartiles)
+    ]
+    cleaned = _cleaned(values, fences)
     moments = Moments.of(cleaned)
     if not moments.scatter.any():
         return _AccountModel(fences).as_rows()
-
     components = Components.from_moments(moments, settings.variance_share)
-    scores = np.einsum("ij,kj->ik", cleaned - moments.mean, components.loadings)
-    points, weights = np.unique(scores, axis=0, return_counts=True)
-    random = np.random.default_rng(settings.seed % 2**64)
-    fits, silhouettes = {}, {}
-    for k in (k for k in settings.ks if k < len(points)):
-        start = lloyd.spread_out(points, weights, k, random)
-        fits[k] = lloyd.settle_block(points, weights, start, kmeans.TOLERANCE)
-        silhouettes[k] = lloyd.squared_silhouette_sum(scores, fits[k]) / len(scores)
-    if (k := best_scored(silhouettes)) is None:
-        return _AccountModel(fences, components).as_rows()
-    winner = _Winner(silhouettes[k], fits[k].centers, _distance_summary(scores, fits[k].centers))
+    winner = _winner_in_task(_scores(cleaned, components), settings)
     return _AccountModel(fences, components, winner).as_rows()
 
 
-def _train_across_tasks(
-    rows: DataFrame, cohorts: int, features: Sequence[str], settings: ProfileSettings
-) -> list[list[dict]]:
-    fences = _cohort_fences(rows, cohorts, features, settings)
-    cleaned = _cleaned(rows, fences)
-    components = _cohort_components(cleaned, settings)
-    winners = _cohort_winners(cleaned, cohorts, components, settings) if components else {}
-    return [
-        _AccountModel(fences[cohort], components.get(cohort), winners.get(cohort)).as_rows()
-        for cohort in range(cohorts)
-    ]
+def _winner_in_task(scores: np.ndarray, settings: ProfileSettings) -> _Winner | None:
+    points, weights = lloyd.distinct(scores)
+    if not (ks := [k for k in settings.ks if k < len(points)]):
+        return None
+    largest = kmeans.Trial(max(ks), settings.seed)
+    picks = lloyd.spread_out(points, weights, largest.k, largest.random())
+    fits = lloyd.settle_each_k(points, weights, picks, ks, kmeans.TOLERANCE)
+    silhouettes = {k: lloyd.squared_silhouette_sum(scores, fits[k]) / len(scores) for k in ks}
+    if (k := best_scored(silhouettes)) is None:
+        return None
+    return _Winner(silhouettes[k], fits[k].centers, block_stats(scores, fits[k].centers))
 
 
-def _cohort_fences(
+def _train_across_tasks(
     rows: DataFrame, cohorts: int, features: Sequence[str], settings: ProfileSettings
-) -> list[list[Fence]]:
+) -> list[list[dict]]:
     values = rows.select("cohort", F.posexplode("features").alias("index", "value"))
     fences = [[] for _ in range(cohorts)]
-    for cohort, index, n, q1, med, q3 in sorted(group_quantiles(values, ["cohort", "index"]).collect()):
-        reach = limits(q1, q3, settings.fence_factor)
-        fences[cohort].append(Fence(features[index], n, q1, med, q3, **reach))
-    return fences
+    for cohort, index, *found in sorted(group_quantiles(values, ["cohort", "index"]).collect()):
+        fences[cohort].append(Fence.around(features[index], *found, settings.fence_factor))
 
+    def cleaned_points(rows: DataFrame) -> Points:
+        points = Points.of(rows, ["record_id"], seed=settings.seed, by_cohort=True)
+        return points.transformed(lambda block: _cleaned(block.points, fences[block.cohort]))
 
-def _cleaned(rows: DataFrame, fences: list[list[Fence]]) -> DataFrame:
-    parameters = [{"cohort": i, "fences": list(map(vars, own))} for i, own in enumerate(fences)]
-    schema = f"cohort int, fences array<struct<{FENCE_SCHEMA}>>"
-    pairs = [(F.get("features", i), F.get("fences", i)) for i in range(len(fences[0]))]
-    cleaned = [F.when(lies_outside(x, at["lo"], at["hi"]), at["med"]).otherwise(x) for x, at in pairs]
-    joined = rows.join(F.broadcast(small_frame(rows.sparkSession, parameters, schema)), "cohort")
-    return joined.select("cohort", "record_id", F.array(*cleaned).alias("features"))
-
-
-def _cohort_components(cleaned: DataFrame, settings: ProfileSettings) -> dict[int, Components]:
-    def describe(moments: Moments) -> list[dict]:
-        if not moments.scatter.any():
-            return []
-        return [asdict(Components.from_moments(moments, settings.variance_share))]
-
-    found = map_group_moments(cleaned, "cohort", describe, _COMPONENTS_SCHEMA).collect()
-    return {cohort: Components(*fields) for cohort, *fields in found}
+    components = {
+        cohort: Components.from_moments(moments, settings.variance_share)
+        for cohort, moments in cohort_moments(cleaned_points(rows), range(cohorts)).items()
+        if moments.scatter.any()
+    }
+    varying = cleaned_points(rows.where(F.col("cohort").isin(list(components))))
+    scores = varying.transformed(lambda block: _scores(block.points, components[block.cohort]))
+    winners = _winners_across_tasks(scores, components, settings)
+    return [
+        _AccountModel(fences[cohort], components.get(cohort), winners.get(cohort)).as_rows()
+        for cohort in range(cohorts)
+    ]
 
 
-def _cohort_winners(
-    cleaned: DataFrame, cohorts: int, components: dict[int, Components], settings: ProfileSettings
+def _winners_across_tasks(
+    scores: Points, components: dict[int, Components], settings: ProfileSettings
 ) -> dict[int, _Winner]:
-    width = max(own.kept for own in components.values())
-    no_points = Cloud(1, [0.0] * width, 0.0)
-    clouds = [
-        score_cloud(components[cohort], width) if cohort in components else no_points
-        for cohort in range(cohorts)
-    ]
+    clouds = {cohort: score_cloud(own) for cohort, own in components.items()}
     trials = [kmeans.Trial(k, settings.seed) for k in settings.ks]
-    projected = _projected(cleaned, components, width)
-    with Points.of(projected, ["record_id"], "scores", settings.seed, True).cached() as points:
+    with scores.cached() as points:
         starts = kmeans.find_starts(points, clouds, trials, ATTEMPTS, surplus=1)
         fits = kmeans.settle_all(points, starts)
-        scores = squared_silhouettes(points, fits)
-        by_cohort = {cohort: {} for cohort in components}
-        for candidate, score in scores.items():
-            by_cohort[candidate.cohort][candidate] = score
+        silhouettes = squared_silhouettes(points, fits)
+        by_cohort = defaultdict(dict)
+        for candidate, silhouette in silhouettes.items():
+            by_cohort[candidate.cohort][candidate] = silhouette
         best = {c: fits[c].centers for c in map(best_scored, by_cohort.values()) if c is not None}
-        summaries = points.evaluate(_distance_summary, best, _merge_summaries)
-    return {
-        c.cohort: _Winner(scores[c], centers[:, : components[c.cohort].kept], summaries[c])
-        for c, centers in best.items()
-    }
-
-
-def _projected(cleaned: DataFrame, components: dict[int, Components], width: int) -> DataFrame:
-    """Each cohort's `scores` on its own components, padded with zeros to a common width."""
-    parameters = [{"cohort": cohort} | asdict(own) for cohort, own in components.items()]
-    table = small_frame(cleaned.sparkSession, parameters, f"cohort int, {_COMPONENTS_SCHEMA}")
-    centred = [F.get("features", i) - F.get("mean", i) for i in range(len(parameters[0]["mean"]))]
-    scores = [
-        F.zeroifnull(sum(x * F.get(F.get("loadings", axis), i) for i, x in enumerate(centred)))
-        for axis in range(width)
-    ]
-    return cleaned.join(F.broadcast(table), "cohort").withColumn("scores", F.array(*scores))
+        stats = member_stats(points, best)
+    return {c.cohort: _Winner(silhouettes[c], centers, stats[c]) for c, centers in best.items()}
 
 
-def _distance_summary(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Four rows with a column per centre: least, largest and summed distance, and members."""
-    labels, distances = blocks.nearest(points, centers)
-    k = len(centers)
-    low, high = np.full(k, np.inf), np.zeros(k)
-    np.minimum.at(low, labels, distances)
-    np.maximum.at(high, labels, distances)
-    return np.array([low, high, np.bincount(labels, distances, k), np.bincount(labels, None, k)])
+def _cleaned(values: np.ndarray, fences: Sequence[Fence]) -> np.ndarray:
+    lo, med, hi = np.array([(fence.lo, fence.med, fence.hi) for fence in fences]).T
+    return np.where((values < lo) | (values > hi), med, values)
 
 
-def _merge_summaries(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    extremes = np.minimum(left[0], right[0]), np.maximum(left[1], right[1])
-    return np.vstack([*extremes, left[2:] + right[2:]])
+def _scores(cleaned: np.ndarray, components: Components) -> np.ndarray:
+    return blocks.project(cleaned, components.mean, components.loadings)

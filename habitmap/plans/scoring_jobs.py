@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitmap.functions.numbers import named
 from habitmap.functions.vectors import is_vector
 from habitmap.operators.centers import Centers, with_nearest
 from habitmap.operators.scoring import score
+from habitmap.operators.skew import without_copies
 from habitmap.plans.model import ProfileModel
 from habitmap.sources.incremental import KeyedTable, id_range
 from habitmap.sources.tables import write_table
@@ -25,7 +27,9 @@ SCORED_VECTOR_SCHEMA = (
 
 def score_deliveries(arrivals: DataFrame, model: ProfileModel) -> DataFrame:
     """One row of `SCORED_DELIVERY_SCHEMA` per distinct delivery of a table or a stream."""
-    scored = model.score(arrivals.dropDuplicates(["delivery_id"]))
+    model.require_features(arrivals)
+    deliveries = arrivals.select("delivery_id", "record_id", *map(named, model.features))
+    scored = model.score(without_copies(deliveries, "delivery_id"))
     return scored.select("delivery_id", "record_id", *VERDICT_COLUMNS)
 
 
@@ -37,7 +41,7 @@ def score_arrivals(arrivals: DataFrame, model_path: str, output: str) -> DataFra
 
 def judge_vectors(feed: DataFrame, centers: Centers, thresholds: DataFrame) -> DataFrame:
     """Add `center_id`, `dist`, `threshold` and `status`, which is 'invalid' for a broken vector."""
-    is_valid = is_vector(F.col("features"), centers.width)
+    is_valid = is_vector("features", centers.width)
     judged = score(with_nearest(feed, centers), thresholds)
     return judged.withColumn("status", F.when(is_valid, F.col("status")).otherwise(INVALID))
 

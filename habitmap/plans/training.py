@@ -14,24 +14,17 @@ from habitmap.frames import require_columns
 from habitmap.functions.lloyd import Clustering
 from habitmap.functions.numbers import finite_or_null, named
 from habitmap.operators import kmeans
-from habitmap.operators.centers import Centers, assign
 from habitmap.operators.euclidean_silhouette import estimated_silhouettes
 from habitmap.operators.features import feature_columns
-from habitmap.operators.fences import Fence, fit_fences
+from habitmap.operators.fences import Fence, clean_vector, fit_fences
 from habitmap.operators.missing import is_complete, require_complete
-from habitmap.operators.moments import require_width
+from habitmap.operators.moments import cohort_moments, require_width
 from habitmap.operators.pca import Components, fit_components
 from habitmap.operators.points import Candidate, Points
-from habitmap.operators.profile import distance_stats
+from habitmap.operators.profile import member_stats
 from habitmap.operators.sampling import Cloud
 from habitmap.operators.silhouette import best_scored, squared_silhouettes
-from habitmap.plans.model import (
-    DEFAULT_SETTINGS,
-    Clusters,
-    ProfileModel,
-    ProfileSettings,
-    clean_vector,
-)
+from habitmap.plans.model import DEFAULT_SETTINGS, Clusters, ProfileModel, ProfileSettings
 from habitmap.sources.tables import write_table
 
 # Random starts tried on the sample for every k; the cheapest goes on to all points.
@@ -104,10 +97,10 @@ def cleaned_vectors(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", clean_vector(fit_fences(rows, features)))
 
 
-def score_cloud(components: Components, width: int) -> Cloud:
+def score_cloud(components: Components) -> Cloud:
     """Scores are centred and their variances are known, so describing them takes no pass."""
     scatter = sum(components.variances[: components.kept]) * (components.n - 1)
-    return Cloud(components.n, [0.0] * width, scatter)
+    return Cloud(components.n, [0.0] * components.kept, scatter)
 
 
 def _usable_rows(frame: DataFrame, features: Sequence[str], settings: ProfileSettings) -> DataFrame:
@@ -122,20 +115,18 @@ def _cluster(points: Points, components: Components, settings: ProfileSettings)
     """Fit every k in shared passes, and describe the best fit as it stands, without a refit."""
     fit = _fit_from_fixed_starts if settings.start == "fixed" else _fit_from_random_starts
     scorer = squared_silhouettes if settings.squared else estimated_silhouettes
-    with points.cached():
-        fits = fit(points, components, settings)
-        scores = scorer(points, fits)
+    with points.cached() as kept:
+        fits = fit(kept, components, settings)
+        scores = scorer(kept, fits)
         best = best_scored(scores)
         if best is None:
             raise NoClusteringError(f"no k of {settings.ks} has a positive silhouette")
-        centers = Centers.numbered(fits[best].centers)
-        stats = distance_stats(assign(points.frame, centers, squared=settings.squared))
-        rows = stats.withColumn("threshold", settings.rule.threshold()).collect()
+        stats = member_stats(kept, {best: fits[best].centers}, settings.squared)
     return Clusters(
         ks=[len(clustering.centers) for clustering in fits.values()],
         silhouettes=[scores[candidate] for candidate in fits],
-        centers=centers.points.tolist(),
-        stats=[row.asDict() for row in sorted(rows)],
+        centers=fits[best].centers.tolist(),
+        stats=stats[best],
     )
 
 
@@ -143,15 +134,15 @@ def _fit_from_random_starts(
     points: Points, components: Components, settings: ProfileSettings
 ) -> dict[Candidate, Clustering]:
     trials = [kmeans.Trial(k, settings.seed) for k in settings.ks]
-    clouds = [score_cloud(components, components.kept)]
+    clouds = {0: score_cloud(components)}
     return kmeans.settle_all(points, kmeans.find_starts(points, clouds, trials, ATTEMPTS))
 
 
 def _fit_from_fixed_starts(
     points: Points, components: Components, settings: ProfileSettings
 ) -> dict[Candidate, Clustering]:
-    first_score = F.get("features", 0)
-    lowest, highest = points.frame.agg(F.min(first_score), F.max(first_score)).first()
+    (moments,) = cohort_moments(points).values()
+    lowest, highest = moments.low[0], moments.high[0]
     starts = {Candidate(k): np.zeros((k, components.kept)) for k in settings.ks}
     for centers in starts.values():
         centers[:, 0] = lowest + (np.arange(len(centers)) + 0.5) / len(centers) * (highest - lowest)

@@ -53,7 +53,7 @@ def wide_to_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 def append_cells_to_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed history and the cell store's rows stacked into one feature table."""
     qualifiers = cells.MEASURE_QUALIFIERS | {"badge_swipes": "login:badge.swipes"}
-    wide = cells.to_wide(cells.latest_integers(read_table(spark, sf_dir, "login_cells")), qualifiers)
+    wide = cells.to_wide(read_table(spark, sf_dir, "login_cells"), qualifiers)
     from_cells = wide.select(
         F.col("row_key").alias("source_key"), *[F.col(name).cast("double") for name in qualifiers]
     )

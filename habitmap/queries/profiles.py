@@ -28,7 +28,7 @@ def dense_cluster_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The members of dense clusters. The rare days in the others go to a table for review."""
     centers = inputs.given_centers(spark, sf_dir)
     history = assign(read_table(spark, sf_dir, "day_vectors"), centers, squared=False)
-    center = centers.vector(F.col("center_id")).alias("center")
+    center = centers.vector().alias("center")
     members = profile.with_density(history).select(
         "vector_id", "account_id", "login_date", "center_id", center, "density", "dist"
     )

@@ -18,7 +18,6 @@ TYPED_MEASURES = ", ".join(
     f"{name} {'bigint' if name in COUNT_MEASURES else 'double'}" for name in MEASURES
 )
 DOUBLE_MEASURES = ", ".join(f"{name} double" for name in MEASURES)
-INTEGER_MEASURES = ", ".join(f"{name} bigint" for name in MEASURES)
 
 ACTIVITY_SCHEMA = (
     f"record_id bigint, account_id bigint, workstation string, login_date date, {TYPED_MEASURES}"

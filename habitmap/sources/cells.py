@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from habitmap.errors import BadInputError
+from habitmap.functions import sql
 from habitmap.functions.numbers import named, nearest_integer, parse_integer
 from habitmap.operators.skew import join_lookup
 from habitmap.schemas import MEASURES
-from habitmap.storage import materialize
 
 CELL = ("row_key", "qualifier")
 LOGIN_FAMILY = "login:"
@@ -62,35 +62,70 @@ def is_bad() -> Column:
     return F.col("live") & F.col("value").isNull()
 
 
-def integer_columns(qualifiers: Mapping[str, str]) -> list[Column]:
-    """Aggregates over a row key's latest integers: one column for each named qualifier."""
-    return [
-        F.max(F.when(F.col("qualifier") == F.lit(qualifier.encode()), F.col("value"))).alias(name)
-        for name, qualifier in qualifiers.items()
-    ]
+def is_among(qualifiers: Mapping[str, str]) -> Column:
+    """Whether a cell has one of the named qualifiers."""
+    return F.expr(f"{_slot(qualifiers)} > 0")
+
+
+def pivot_latest(versions: DataFrame, qualifiers: Mapping[str, str]) -> DataFrame:
+    """One row per row key, from versions `with_integers`.
 
+    Each named qualifier gives its latest integer under that name, with `<name>_live` and
+    `<name>_at` beside it. `versions` may hold many versions of those cells, but only the latest of
+    any other. The row also has `last_written` and counts of its `live_cells`, of the `other_cells`
+    among them and of the `bad_cells` that hold no integer.
 
-def to_wide(latest: DataFrame, qualifiers: Mapping[str, str]) -> DataFrame:
-    """One row per row key with a live cell, counting its `other_cells` and `bad_cells` too."""
-    is_wanted = text("qualifier").isin(*qualifiers.values())
+    A row's cells lie close together in a write log, so most of them merge before the shuffle.
+    """
+    columns = {
+        "other_cells": "count(*) FILTER (WHERE slot = 0 AND live)",
+        "other_integers": "count(value) FILTER (WHERE slot = 0)",
+        "last_written": "max(written_at)",
+    }
+    for slot, name in enumerate(qualifiers, start=1):
+        latest = f"max(written_at) FILTER (WHERE slot = {slot})"
+        latest_live = f"max(written_at) FILTER (WHERE slot = {slot} AND live)"
+        columns[name] = f"max_by(value, written_at) FILTER (WHERE slot = {slot})"
+        columns[f"{name}_live"] = f"coalesce({latest_live} = {latest}, false)"
+        columns[f"{name}_at"] = latest
+    live = " + ".join(["other_cells", *(f"int({name}_live)" for name in qualifiers)])
+    integers = " + ".join(["other_integers", *(f"int({name} IS NOT NULL)" for name in qualifiers)])
     return (
-        latest.where("live")
-        .groupBy(text("row_key"))
-        .agg(
-            *integer_columns(qualifiers),
-            F.count_if(~is_wanted).alias("other_cells"),
-            F.count_if(is_bad()).alias("bad_cells"),
+        versions.withColumn("slot", F.expr(_slot(qualifiers)))
+        .groupBy("row_key")
+        .agg(*[F.expr(f"{formula} AS {name}") for name, formula in columns.items()])
+        .selectExpr(
+            "string(row_key) AS row_key",
+            "* EXCEPT (row_key, other_integers)",
+            f"{live} AS live_cells",
+            f"{live} - ({integers}) AS bad_cells",
         )
     )
 
 
-def bad_cells(cells: DataFrame) -> DataFrame:
-    """The live cells that hold no integer, with their bytes.
+def unpivot_latest(pivoted: DataFrame, qualifiers: Mapping[str, str]) -> DataFrame:
+    """The latest integers of the named qualifiers, back from the rows of `pivot_latest`."""
+    cells = ", ".join(
+        f"binary({sql.string(qualifier)}), {name}_live, {name}, {name}_at"
+        for name, qualifier in qualifiers.items()
+    )
+    return pivoted.selectExpr(
+        "binary(row_key) AS row_key",
+        f"stack({len(qualifiers)}, {cells}) AS (qualifier, live, value, written_at)",
+    ).where("written_at IS NOT NULL")
 
-    Only cells that ever had a bad version are shuffled to find out whether it is the latest.
-    """
-    suspects = materialize(with_integers(cells).where(is_bad()).select(*CELL).distinct())
-    latest = latest_versions(join_lookup(cells, suspects, CELL, "left_semi"))
+
+def to_wide(cells: DataFrame, qualifiers: Mapping[str, str]) -> DataFrame:
+    """The rows of `pivot_latest` for every row key that has a live cell."""
+    wanted = with_integers(cells.where(is_among(qualifiers))).drop("cell_value")
+    others = latest_integers(cells.where(~is_among(qualifiers)))
+    return pivot_latest(wanted.unionByName(others), qualifiers).where("live_cells > 0")
+
+
+def bad_cells(cells: DataFrame, wide: DataFrame) -> DataFrame:
+    """The live cells that hold no integer, with their bytes. `wide` tells which rows have any."""
+    suspects = wide.where("bad_cells > 0").selectExpr("binary(row_key) AS row_key")
+    latest = latest_versions(join_lookup(cells, suspects, ["row_key"], "left_semi"))
     return with_integers(latest).where(is_bad()).select(latest.columns)
 
 
@@ -105,7 +140,7 @@ def qualifier_census(cells: DataFrame) -> DataFrame:
     """One row per qualifier: how full it is, how often rewritten, how clean, and its range."""
     versions = with_integers(cells).select(*CELL, "written_at", "live", "value").distinct()
     latest = latest_versions(versions, ["live", "value"], [F.count("*").alias("versions")])
-    live_rows = latest_integers(cells).where("live").agg(F.count_distinct("row_key")).scalar()
+    live_rows = to_wide(cells, MEASURE_QUALIFIERS).agg(F.count("*")).scalar()
     qualifier = F.col("qualifier")
     return (
         latest.groupBy(text("qualifier"))
@@ -154,3 +189,9 @@ def to_integer_cells(frame: DataFrame, key: str, qualifiers: Mapping[str, str])
 
     values = {qualifier: whole(name) for name, qualifier in qualifiers.items()}
     return to_cells(frame, named(key), values)
+
+
+def _slot(qualifiers: Mapping[str, str]) -> str:
+    """SQL for the place of a cell's qualifier among the named ones, from 1; 0 for any other."""
+    names = ", ".join(map(sql.string, qualifiers.values()))
+    return f"int(array_position(array({names}), string(qualifier)))"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from habitmap.functions.dates import parse_iso_date
 from habitmap.functions.numbers import is_decimal_text, parse_integer
+from habitmap.operators.missing import is_complete
 from habitmap.schemas import MEASURES
 from habitmap.sources.csv_exports import EXPORT_COLUMNS, KEY_COLUMNS, fields, with_values
 
@@ -26,7 +27,6 @@ def audit_files(lines: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
     fits = F.col("fits")
-    has_gap = F.greatest(*[F.col(name).isNull() for name in MEASURES])
     counted = (
         with_values(distinct)
         .groupBy("file_name", "header")
@@ -35,7 +35,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
             (F.sum("copies") - F.count_if(F.col("copies") > 0)).alias("repeated_lines"),
             count_lines(~fits).alias("wrong_width"),
             count_lines(fits & F.col("login_date").isNull()).alias("bad_dates"),
-            count_lines(fits & has_gap).alias("incomplete_lines"),
+            count_lines(fits & ~is_complete(MEASURES)).alias("incomplete_lines"),
         )
     )
     return counted.select(

@@ -11,14 +11,18 @@ folder of files and an archive with one row per line, give *export lines*:
     line        the text of the line
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from habitmap.errors import BadInputError
+from habitmap.frames import spread
+from habitmap.functions import sql
 from habitmap.functions.dates import parse_export_date
-from habitmap.functions.numbers import parse_decimal, parse_integer
+from habitmap.functions.numbers import DECIMAL_PATTERN, parse_integer
 from habitmap.operators.skew import join_lookup
 from habitmap.schemas import DOUBLE_MEASURES, MEASURES
 from habitmap.storage import materialize
@@ -58,13 +62,13 @@ def from_text_lines(text: DataFrame) -> DataFrame:
         text.where("in_first_block")
         .withColumn("order", F.monotonically_increasing_id())
         .groupBy("path")
-        .agg(F.min_by("line", "order").alias("header_line"))
+        .agg(F.min_by("line", "order").alias("first_line"))
         .withColumn("file_name", _export_name(F.col("path")))
     )
     lines = join_lookup(text, materialize(_with_header(first_lines)), ["path"])
     # Text files give no line numbers that hold from one scan to the next. But copies of the
     # header cannot be told from it, so any one of them may stand for it.
-    is_copy = F.col("in_first_block") & (F.col("line") == F.col("header_line"))
+    is_copy = F.col("in_first_block") & (F.col("line") == F.col("first_line"))
     is_first_copy = F.row_number().over(Window.partitionBy("path").orderBy("line")) == 1
     copies = lines.where(is_copy).withColumn("is_header", is_first_copy)
     others = lines.where(~is_copy).withColumn("is_header", F.lit(False))
@@ -73,8 +77,9 @@ def from_text_lines(text: DataFrame) -> DataFrame:
 
 def from_archive(archive: DataFrame) -> DataFrame:
     """The export lines of a table of `file_name`, `line_no` and `line`."""
-    lines = join_lookup(archive, materialize(_with_header(_archived_headers(archive))), ["file_name"])
-    return _as_export_lines(lines.withColumn("is_header", F.col("line_no") == F.col("header_no")))
+    headers = materialize(_with_header(_first_lines(archive, "file_name")))
+    lines = join_lookup(archive, headers, ["file_name"])
+    return _as_export_lines(lines.withColumn("is_header", F.col("line_no") == F.col("first_no")))
 
 
 def restore_exports(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -83,19 +88,22 @@ def restore_exports(archive: DataFrame, folder: str, lines_per_part: int = LINES
     Each export becomes a subfolder `export=<name>` of parts that all start with its header, so
     no task has to write a large export alone.
     """
-    lines = (
-        join_lookup(archive, materialize(_archived_headers(archive)), ["file_name"])
-        .withColumn("export", F.url_encode("file_name"))
-        .withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    part = ["export", "part"]
+    lines = archive.selectExpr(
+        "url_encode(file_name) AS export", f"line_no DIV {lines_per_part} AS part", "line_no", "line"
+    )
+    in_export = Window.partitionBy("export").orderBy("part")
+    repeated_headers = (
+        _first_lines(lines, *part)
+        .withColumn("line_no", F.first("first_no").over(in_export))
+        .withColumn("line", F.first("first_line").over(in_export))
+        .where("line_no < first_no")
     )
-    in_part = Window.partitionBy("export", "part").orderBy("line_no")
-    lacks_header = (F.row_number().over(in_part) == 1) & (F.col("line_no") != F.col("header_no"))
-    written = F.concat_ws("\n", F.when(lacks_header, F.col("header_line")), "line")
     (
-        lines.withColumn("text", written)
-        .sortWithinPartitions("export", "part", "line_no")
-        .select("export", "part", "text")
-        .write.partitionBy("export", "part")
+        spread(lines.union(repeated_headers.select(lines.columns)), *part)
+        .sortWithinPartitions(*part, "line_no")
+        .drop("line_no")
+        .write.partitionBy(*part)
         .text(folder)
     )
 
@@ -105,21 +113,34 @@ def fields(line: Column) -> Column:
 
 
 def with_values(lines: DataFrame) -> DataFrame:
-    """Add `login_date`, `account_id` and the measures, null where absent or unreadable.
+    """Add `login_date`, `account_id`, the measures, and whether the field count `fits`.
 
-    `fits` tells whether a line has its header's field count, and `<column>_text` holds the
-    trimmed field of each of `EXPORT_COLUMNS`.
+    A measure is null if it has no value and infinite if it is malformed. The other two are null
+    in both cases, which `has_account` tells apart.
     """
-    texts = {
-        f"{name}_text": F.trim(F.get("fields", F.get("positions", index)))
+    texts = [
+        f"trim(get(fields, get(positions, {index}))) AS {name}"
         for index, name in enumerate(EXPORT_COLUMNS)
-    }
+    ]
+
+    def is_filled(name: str) -> str:
+        return " AND ".join(f"{name} != {sql.string(spelling)}" for spelling in NULL_FIELDS)
+
+    def as_number(name: str) -> Column:
+        number = f"""CASE
+            WHEN {name} RLIKE {sql.string(DECIMAL_PATTERN)} THEN double({name})
+            WHEN {is_filled(name)} THEN {sql.double(math.inf)}
+        END"""
+        return F.expr(sql.own_method(number))
+
     values = {
         "fits": F.array_size("fields") == F.array_size("header"),
-        "login_date": parse_export_date(F.col("Date_text")),
-        "account_id": parse_integer(F.col("account_id_text")),
-    } | {name: parse_decimal(F.col(f"{name}_text")) for name in MEASURES}
-    return lines.withColumn("fields", fields(F.col("line"))).withColumns(texts).withColumns(values)
+        "login_date": parse_export_date(F.col("Date")),
+        "has_account": F.expr(is_filled("account_id")),
+        "account_id": parse_integer(F.col("account_id")),
+    } | {name: as_number(name) for name in MEASURES}
+    split = lines.withColumn("fields", fields(F.col("line")))
+    return split.selectExpr("*", *texts).withColumns(values)
 
 
 def parse_activity(lines: DataFrame) -> DataFrame:
@@ -127,17 +148,17 @@ def parse_activity(lines: DataFrame) -> DataFrame:
 
     A line needs a real date. Its other values may be missing, but not malformed.
     """
-    reason = F.when(F.col("login_date").isNull(), "bad Date")
-    for name in ("account_id", *MEASURES):
-        is_malformed = F.col(name).isNull() & ~F.col(f"{name}_text").isin(*NULL_FIELDS)
-        reason = reason.when(is_malformed, f"bad {name}")
-    return _parse(lines, reason, ["login_date", "account_id", *MEASURES])
+    faults = {
+        "bad Date": "login_date IS NULL",
+        "bad account_id": "account_id IS NULL AND has_account",
+    } | {f"bad {name}": f"abs({name}) = {sql.double(math.inf)}" for name in MEASURES}
+    return _parse(lines, faults, ["login_date", "account_id", *MEASURES])
 
 
 def parse_measures(lines: DataFrame) -> DataFrame:
     """Type the lines for profiling, which needs all the measures and nothing else."""
-    gaps = [F.when(F.col(name).isNull(), f"no usable {name}") for name in MEASURES]
-    return _parse(lines, F.coalesce(*gaps), list(MEASURES))
+    faults = {f"no usable {name}": f"NOT {sql.is_finite(name)}" for name in MEASURES}
+    return _parse(lines, faults, list(MEASURES))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -166,23 +187,26 @@ def refuse_rejected(quarantined: DataFrame) -> None:
         )
 
 
-def _parse(lines: DataFrame, reason: Column, columns: list[str]) -> DataFrame:
-    misfit = F.when(F.col("is_header"), _HEADER_REASON).when(~F.col("fits"), "wrong field count")
-    judged = with_values(lines).withColumn("reason", misfit.otherwise(reason))
-    rejected_line = F.when(F.col("reason").isNotNull(), F.col("line"))
-    return judged.select("file_name", *columns, rejected_line.alias("line"), "reason")
+def _parse(lines: DataFrame, faults: dict[str, str], columns: list[str]) -> DataFrame:
+    """`faults` maps each reason to its SQL condition. The first that holds is a line's reason."""
+    faults = {_HEADER_REASON: "is_header", "wrong field count": "NOT fits"} | faults
+    cases = " ".join(f"WHEN {test} THEN {sql.string(reason)}" for reason, test in faults.items())
+    judged = with_values(lines).withColumn("reason", F.expr(f"CASE {cases} END"))
+    return judged.selectExpr("file_name", *columns, "nvl2(reason, line, NULL) AS line", "reason")
 
 
-def _archived_headers(archive: DataFrame) -> DataFrame:
-    return archive.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header_line")
+def _first_lines(numbered: DataFrame, *keys: str) -> DataFrame:
+    return numbered.groupBy(*keys).agg(
+        F.min("line_no").alias("first_no"), F.min_by("line", "line_no").alias("first_line")
     )
 
 
 def _with_header(first_lines: DataFrame) -> DataFrame:
-    names = F.transform(fields(F.col("header_line")), lambda name: F.trim(name))
-    positions = [(F.array_position("header", name) - 1).cast("int") for name in EXPORT_COLUMNS]
-    return first_lines.withColumn("header", names).withColumn("positions", F.array(*positions))
+    names = F.transform(fields(F.col("first_line")), lambda name: F.trim(name))
+    positions = F.transform(
+        F.lit(list(EXPORT_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1
+    )
+    return first_lines.withColumn("header", names).withColumn("positions", positions)
 
 
 def _as_export_lines(lines: DataFrame) -> DataFrame:

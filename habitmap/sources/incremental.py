@@ -4,13 +4,14 @@ Each table must have one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitmap.frames import cached, small_frame
+from habitmap.operators.skew import fits_broadcast
 from habitmap.sources.tables import write_table
 from habitmap.storage import exists, matching_paths, read_document, write_document
 
@@ -18,6 +19,8 @@ from habitmap.storage import exists, matching_paths, read_document, write_docume
 IDS_PER_PARTITION = 2**24
 ID_PARTITIONS = 4096
 
+Resolve = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def id_range(column: str) -> Column:
     """A partitioning by ranges of a bigint key, wrapped around to keep their number bounded."""
@@ -44,7 +47,8 @@ class LoadTable:
     def next_load(self) -> int:
         """The number after that of the last finished load."""
         markers = matching_paths(self.spark, f"{self.path}/load=*/_SUCCESS")
-        return 1 + max((int(re.findall(r"load=(\d+)", marker)[-1]) for marker in markers), default=-1)
+        loads = [int(re.findall(r"load=(\d+)", marker)[-1]) for marker in markers]
+        return 1 + max(loads, default=-1)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished loads, or of those before a given one, with their `load`."""
@@ -59,9 +63,10 @@ class LoadTable:
 class KeyedTable:
     """A table with one row per key, in which an upsert rewrites only the partitions it touches.
 
-    `partition` is a non-null function of the keys with a few thousand values at most. Spark
-    replaces partitions one by one, so their new content is staged beside the table first. If a
-    stop interrupts the replacing, the next use of the table repeats it from there.
+    `partition` maps the keys to a few thousand numbers or months at most. Spark replaces
+    partitions one by one, so a stop could lose one. Each therefore has two sides, of which
+    `_sides.json` names the current one. An upsert overwrites the other sides and then switches to
+    them all at once.
     """
 
     spark: SparkSession
@@ -71,66 +76,74 @@ class KeyedTable:
     partition: Column
 
     def is_created(self) -> bool:
-        return exists(self.spark, self._status_path)
+        return exists(self.spark, self._sides_path)
 
     def read(self) -> DataFrame:
-        if not self.is_created():
-            return small_frame(self.spark, [], self.schema)
-        self._finish_replacing()
-        return self._partitioned(self.path).drop("part")
+        sides = self._sides()
+        return self._rows(sides, sides)
 
-    def upsert(
-        self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-    ) -> None:
+    def rows_near(self, keys: DataFrame) -> DataFrame:
+        """All stored rows of the partitions that some keys fall into."""
+        sides = self._sides()
+        return self._rows(sides, self._parts_of(keys) if sides else [])
+
+    def upsert(self, changes: DataFrame, resolve: Resolve | None = None) -> None:
         """Insert rows with new keys and replace those with known ones.
 
-        `changes` has one row per key. With `resolve`, the new rows are what it makes of the
-        stored rows of the changed keys and of the changes.
+        `changes` has one row per key. Where the table has rows for some of them, `resolve` may
+        make the new rows out of those and the changes.
         """
-        keys = list(self.keys)
-        if not self.is_created():
-            self._write(resolve(self.read(), changes) if resolve else changes, self.path, "static")
-            self._set_replacing(False)
+        keys, sides = list(self.keys), self._sides()
+        if not sides:
+            self._write(self._packed(changes), {})
+            written = matching_paths(self.spark, f"{self.path}/part=*/side=0")
+            self._switch({re.findall(r"part=([^/]*)", folder)[-1]: 0 for folder in written})
             return
         with cached(changes):
-            stored = self.partitions_of(changes)
-            new = resolve(stored.join(changes, keys, "left_semi"), changes) if resolve else changes
-            merged = stored.join(changes, keys, "left_anti").unionByName(new)
-            self._write(merged, self._staging_path, "static")
-        self._set_replacing(True)
-        self._finish_replacing()
-
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the partitions that `rows` fall into."""
-        self._finish_replacing()
-        touched = [part for (part,) in rows.select(self._part).distinct().collect()]
-        return self._partitioned(self.path).where(F.col("part").isin(touched)).drop("part")
+            parts = self._parts_of(changes)
+            stored, changed = self._rows(sides, parts), changes.select(keys)
+            is_small = fits_broadcast(changed)
+            changed = F.broadcast(changed) if is_small else changed
+            new = resolve(stored.join(changed, keys, "left_semi"), changes) if resolve else changes
+            kept = stored.join(changed, keys, "left_anti")
+            if is_small:
+                # The kept rows go from file to file without a shuffle.
+                rows = kept.withColumn("part", self._part).unionByName(self._packed(new))
+            else:
+                rows = self._packed(kept.unionByName(new))
+            other_sides = {part: 1 - sides.get(part, 1) for part in parts}
+            self._write(rows, other_sides)
+        self._switch(sides | other_sides)
 
     @property
     def _part(self) -> Column:
         return self.partition.cast("string")
 
     @property
-    def _staging_path(self) -> str:
-        return f"{self.path}.staged"
+    def _sides_path(self) -> str:
+        return f"{self.path}/_sides.json"
 
-    @property
-    def _status_path(self) -> str:
-        return f"{self.path}/_status.json"
+    def _sides(self) -> dict[str, int]:
+        return read_document(self.spark, self._sides_path) if self.is_created() else {}
 
-    def _partitioned(self, path: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, part string").parquet(path)
+    def _switch(self, sides: dict[str, int]) -> None:
+        write_document(self.spark, self._sides_path, sides)
 
-    def _write(self, rows: DataFrame, path: str, overwrite: str) -> None:
-        # Rebalancing splits a large partition over several tasks and packs small ones together.
-        balanced = rows.withColumn("part", self._part).hint("rebalance", "part")
-        writer = balanced.write.partitionBy("part").option("partitionOverwriteMode", overwrite)
-        writer.mode("overwrite").parquet(path)
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        return [part for (part,) in rows.select(self._part).distinct().collect()]
+
+    def _rows(self, sides: dict[str, int], parts: Iterable[str]) -> DataFrame:
+        folders = [f"{self.path}/part={part}/side={sides[part]}" for part in parts if part in sides]
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _set_replacing(self, replacing: bool) -> None:
-        write_document(self.spark, self._status_path, {"replacing": replacing})
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing splits a large partition over several tasks and packs small ones together.
+        return rows.withColumn("part", self._part).hint("rebalance", "part")
 
-    def _finish_replacing(self) -> None:
-        if read_document(self.spark, self._status_path)["replacing"]:
-            self._write(self._partitioned(self._staging_path), self.path, "dynamic")
-            self._set_replacing(False)
+    def _write(self, rows: DataFrame, sides: dict[str, int]) -> None:
+        """Overwrite these sides of the rows' partitions, or else side 0."""
+        side = F.col("part").isin([part for part in sides if sides[part]]).cast("int")
+        writer = rows.withColumn("side", side).write.partitionBy("part", "side")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")

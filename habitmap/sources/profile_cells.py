@@ -134,5 +134,5 @@ def _parse_center(cell: Column) -> Column:
 
 def _problem(width: int) -> Column:
     return F.when(F.col("threshold").isNull(), "no readable threshold").when(
-        ~is_vector(F.col("cluster_center"), width), f"no centre of {width} numbers"
+        ~is_vector("cluster_center", width), f"no centre of {width} numbers"
     )

@@ -30,17 +30,20 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `frame` once into a scratch table, which cuts its lineage and survives executors.
-
-    The table gets a new folder of its own, which is removed when the application ends.
-    """
-    spark = frame.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder of this run's own in the shared folder, to be removed when the run ends."""
     scratch = fresh_folder(spark, "scratch")
-    frame.write.partitionBy(*partition_by).parquet(scratch)
     files, location = _locate(spark, scratch)
+    files.mkdirs(location)
     files.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(scratch)
+    return scratch
+
+
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `frame` once into a scratch table, which cuts its lineage and survives executors."""
+    scratch = scratch_folder(frame.sparkSession)
+    frame.write.partitionBy(*partition_by).mode("append").parquet(scratch)
+    return frame.sparkSession.read.schema(frame.schema).parquet(scratch)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

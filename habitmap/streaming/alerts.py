@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from habitmap.frames import pinned
 from habitmap.operators.centers import Centers
 from habitmap.operators.scoring import NORMAL
-from habitmap.operators.skew import join_lookup
+from habitmap.operators.skew import join_lookup, without_copies
 from habitmap.plans.model import ProfileModel
 from habitmap.plans.scoring_jobs import (
     INVALID,
@@ -61,7 +61,7 @@ def start_alerts(
     unusual = (
         judge_vectors(feed, centers, pinned(thresholds))
         .where(F.col("status") != NORMAL)
-        .dropDuplicates(["vector_id"])
+        .transform(without_copies, "vector_id")
     )
 
     def publish(batch: DataFrame, number: int) -> None:

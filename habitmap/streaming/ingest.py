@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from habitmap.frames import cached
 from habitmap.operators.skew import join_lookup
 from habitmap.plans.csv_jobs import ExportStore
-from habitmap.schemas import DOUBLE_MEASURES, INTEGER_MEASURES, MEASURES
+from habitmap.schemas import DOUBLE_MEASURES, MEASURES
 from habitmap.sources import cells as cell_store
 from habitmap.sources import csv_exports
 from habitmap.sources.incremental import KeyedTable, month_of
-from habitmap.streaming.runner import start, start_batches, stream_reader
+from habitmap.streaming.runner import start, stream_reader
 
 # Row keys that name no date are spread over this many partitions.
 UNDATED_PARTITIONS = 16
@@ -39,35 +40,33 @@ def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
 def start_wide_table(cells: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Follow the cell store's write log and keep one wide row per row key current.
 
-    The latest version of every cell is stored, deletions too, so that an older version which
-    arrives later changes nothing. The wide rows of the row keys in a batch are rebuilt from them.
+    The latest version of every cell is remembered, deletions too, so that an older version which
+    arrives later changes nothing: the measures' in the wide rows, and all others in a table of
+    cells. The wide rows of the row keys in a batch are rebuilt from both and from the batch.
     """
-    spark = cells.sparkSession
-    latest, wide = _latest_cells(spark, output), _wide_rows(spark, output)
+    spark, measures = cells.sparkSession, cell_store.MEASURE_QUALIFIERS
+    others, wide = _other_cells(spark, output), _wide_rows(spark, output)
+    is_measure = cell_store.is_among(measures)
 
     def keep_latest(stored: DataFrame, written: DataFrame) -> DataFrame:
         return cell_store.latest_versions(stored.unionByName(written), ["live", "value"])
 
     def apply(batch: DataFrame, _: int) -> None:
-        latest.upsert(cell_store.latest_integers(batch), keep_latest)
-        changed = batch.select("row_key").distinct()
-        rows = (
-            join_lookup(latest.partitions_of(batch), changed, ["row_key"], "left_semi")
-            .groupBy(cell_store.text("row_key"))
-            .agg(
-                *cell_store.integer_columns(cell_store.MEASURE_QUALIFIERS),
-                F.count_if("live").alias("live_cells"),
-                F.max("written_at").alias("last_written"),
-            )
-        )
-        wide.upsert(rows)
-
-    return start_batches(cells, apply, output, interval)
+        others.upsert(cell_store.latest_integers(batch.where(~is_measure)), keep_latest)
+        written = cell_store.with_integers(batch.where(is_measure)).drop("cell_value")
+        with cached(batch.select("row_key").distinct()) as changed:
+            earlier = cell_store.unpivot_latest(wide.rows_near(changed), measures)
+            known = earlier.unionByName(others.rows_near(changed))
+            versions = written.unionByName(join_lookup(known, changed, ["row_key"], "left_semi"))
+            wide.upsert(cell_store.pivot_latest(versions, measures).drop("other_cells", "bad_cells"))
+
+    return start(spark, cells.writeStream.foreachBatch(apply), output, interval)
 
 
 def read_wide_table(spark: SparkSession, output: str) -> DataFrame:
     """The wide rows that have a live cell."""
-    return _wide_rows(spark, output).read().where(F.col("live_cells") > 0)
+    rows = _wide_rows(spark, output).read().where("live_cells > 0")
+    return rows.select("row_key", *MEASURES, "live_cells", "last_written")
 
 
 def _daily_totals(spark: SparkSession, output: str) -> KeyedTable:
@@ -86,13 +85,14 @@ def _add_unless_added(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return _sum_by_date(stored.unionByName(new))
 
 
-def _latest_cells(spark: SparkSession, output: str) -> KeyedTable:
+def _other_cells(spark: SparkSession, output: str) -> KeyedTable:
     schema = "row_key binary, qualifier binary, live boolean, value bigint, written_at timestamp"
     return _by_row_key(spark, f"{output}/cells", schema, cell_store.CELL)
 
 
 def _wide_rows(spark: SparkSession, output: str) -> KeyedTable:
-    schema = f"row_key string, {INTEGER_MEASURES}, live_cells bigint, last_written timestamp"
+    cells = ", ".join(f"{m} bigint, {m}_live boolean, {m}_at timestamp" for m in MEASURES)
+    schema = f"row_key string, {cells}, live_cells bigint, last_written timestamp"
     return _by_row_key(spark, f"{output}/wide", schema, ("row_key",))
 
 

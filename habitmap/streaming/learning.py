@@ -14,6 +14,7 @@ from habitmap.operators.moments import Moments, vector_moments
 from habitmap.operators.pca import COMPONENT_SCHEMA, VARIANCE_SHARE, kept_component_rows
 from habitmap.operators.points import Candidate, Points
 from habitmap.operators.sampling import Cloud, coreset, weighted_points
+from habitmap.operators.skew import without_copies
 from habitmap.streaming.runner import start_batches
 from habitmap.streaming.snapshots import Snapshots
 
@@ -81,7 +82,7 @@ def read_centers(spark: SparkSession, start: Centers, output: str) -> DataFrame:
 
 
 def _distinct_vectors(feed: DataFrame, width: int) -> DataFrame:
-    return valid_vectors(feed, width).select("vector_id", "features").dropDuplicates(["vector_id"])
+    return without_copies(valid_vectors(feed, width).select("vector_id", "features"), "vector_id")
 
 
 def _initial_state(start: Centers) -> dict:
@@ -113,7 +114,7 @@ def _anchors(points: Points, cloud: Cloud) -> np.ndarray:
     def on_sample(sample: pa.Table) -> pa.Table:
         return pa.table({"anchor": _spread_out(*weighted_points(sample)).tolist()})
 
-    sample = coreset(points, [cloud]).groupBy("cohort")
+    sample = coreset(points, {0: cloud}).groupBy("cohort")
     found = sample.applyInArrow(on_sample, "anchor array<double>").collect()
     return np.array([row.anchor for row in found] or [cloud.mean])
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from habitmap.functions.dates import each_day, utc_date, week_start
+from habitmap.functions.numbers import named
 from habitmap.operators.centers import Centers, assign
 from habitmap.operators.fences import FENCE_SCHEMA, Fence, approximate_fences, count_breaches
 from habitmap.operators.profile import DEFAULT_RULE, STATS_SCHEMA, ThresholdRule, distance_stats
+from habitmap.operators.skew import without_copies
 from habitmap.schemas import MEASURES
 from habitmap.sources.incremental import KeyedTable, month_of
 from habitmap.streaming.runner import start
@@ -30,8 +32,9 @@ def start_breach_counts(
     arrivals: DataFrame, fences: Sequence[Fence], output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Count missing values and values outside fixed fences, per UTC date of sending and feature."""
-    deliveries = arrivals.dropDuplicates(["delivery_id"])
-    dated = deliveries.withColumn("sent_date", utc_date(F.col("sent_at")))
+    features = [named(fence.feature) for fence in fences]
+    sent_date = utc_date(F.col("sent_at")).alias("sent_date")
+    dated = without_copies(arrivals.select("delivery_id", sent_date, *features), "delivery_id")
     counts = count_breaches(dated, fences, ["sent_date"]).withColumnRenamed("rows", "deliveries")
     return _keep_current(breach_counts(arrivals.sparkSession, output), counts, output, interval)
 
@@ -48,7 +51,7 @@ def start_weekly_fences(
     deliveries = (
         arrivals.where(F.col("login_date").isNotNull())
         .select("delivery_id", week_start(F.col("login_date")).alias("week_start"), *MEASURES)
-        .dropDuplicates(["delivery_id"])
+        .transform(without_copies, "delivery_id")
     )
     fences = approximate_fences(deliveries, MEASURES, WEEKLY_RANK_ERROR, ["week_start"])
     table = weekly_fences(arrivals.sparkSession, output)
@@ -72,7 +75,7 @@ def start_window_profiles(
     members = (
         assign(feed.where(F.col("login_date").isNotNull()), centers)
         .select("vector_id", "login_date", "center_id", "dist")
-        .dropDuplicates(["vector_id"])
+        .transform(without_copies, "vector_id")
         .withColumn("window_start", each_day(F.col("login_date"), 1 - days, 0))
     )
     # Windows only ever gain members, so a row that is dense never has to be taken back.
@@ -88,5 +91,5 @@ def _keep_current(
     table: KeyedTable, groups: DataFrame, output: str, interval: str | None
 ) -> StreamingQuery:
     """Upsert changed groups. They carry whole values, so repeating a batch does no harm."""
-    writer = groups.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return start(table.spark, writer, output, interval)
+    writer = groups.writeStream.foreachBatch(lambda rows, _: table.upsert(rows))
+    return start(table.spark, writer.outputMode("update"), output, interval)

@@ -14,6 +14,7 @@ from habitmap.errors import FitError
 from habitmap.frames import cached
 from habitmap.functions.dates import utc_date
 from habitmap.operators.missing import is_complete
+from habitmap.operators.skew import without_copies
 from habitmap.plans.history import corrected
 from habitmap.plans.model import ProfileModel
 from habitmap.plans.scoring_jobs import VERDICT_COLUMNS
@@ -113,7 +114,7 @@ def start_retraining(
                 successor.save(spark, state["model"])
         decisions.save(number, state)
 
-    return start_batches(arrivals.dropDuplicates(["delivery_id"]), apply, output, interval)
+    return start_batches(without_copies(arrivals, "delivery_id"), apply, output, interval)
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
@@ -131,7 +132,7 @@ def _gather(scored: DataFrame, model: ProfileModel) -> tuple[Evidence, date | No
     rows, distance, outside, today = scored.where(F.col("dist").isNotNull()).agg(
         F.count("*"),
         F.zeroifnull(F.sum("dist")),
-        F.array(*[F.count_if(fence.is_outside()) for fence in model.fences]),
+        F.array(*[F.expr(f"count_if({fence.outside})") for fence in model.fences]),
         F.percentile_approx(utc_date(F.col("sent_at")), 0.5, 100),
     ).first()
     return Evidence(rows, distance, outside), today

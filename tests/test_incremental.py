@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from habitmap.errors import NoProfileError
 from habitmap.frames import small_frame
+from habitmap.operators import skew
 from habitmap.operators.centers import assign
 from habitmap.operators.scoring import cluster_thresholds
 from habitmap.plans import history
@@ -29,6 +30,10 @@ def rows(spark, values: dict[int, str]):
     return small_frame(spark, [{"id": key, "value": values[key]} for key in values], SCHEMA)
 
 
+def files_of(table: KeyedTable, partition: str = "") -> set[Path]:
+    return set(Path(table.path, partition).rglob("*.parquet"))
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["id"], F.col("id") % 2)
@@ -36,27 +41,37 @@ def table(spark, tmp_path) -> KeyedTable:
     return table
 
 
-def test_an_upsert_leaves_other_partitions_alone(spark, table):
-    even = sorted(Path(table.path).glob("part=0/*"))
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_an_upsert_leaves_other_partitions_alone(spark, table, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    even = files_of(table, "part=0")
     table.upsert(rows(spark, {3: "C", 5: "E"}))
     assert dict(table.read().collect()) == {1: "a", 2: "b", 3: "C", 5: "E"}
-    assert even and sorted(Path(table.path).glob("part=0/*")) == even
+    assert even and files_of(table, "part=0") == even
 
 
-def test_a_stop_while_staging_changes_nothing(spark, table, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "_set_replacing", stop_on_call(KeyedTable._set_replacing))
+def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(spark, table, monkeypatch):
+    before, changes = files_of(table), rows(spark, {2: "B", 3: "C"})
+    monkeypatch.setattr(KeyedTable, "_switch", stop_on_call(KeyedTable._switch))
     with pytest.raises(Stopped):
-        table.upsert(rows(spark, {3: "C"}))
+        table.upsert(changes)
     assert dict(table.read().collect()) == {1: "a", 2: "b", 3: "c"}
 
-
-def test_a_partition_lost_while_it_was_replaced_comes_back(spark, table, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "_write", stop_on_call(KeyedTable._write, 2))
-    with pytest.raises(Stopped):
-        table.upsert(rows(spark, {3: "C"}))
-    for file in Path(table.path).glob("part=1/*.parquet"):
+    # The stop could as well have come when Spark had replaced only one of the two partitions.
+    for file in files_of(table, "part=1") - before:
         file.unlink()
-    assert dict(table.read().collect()) == {1: "a", 2: "b", 3: "C"}
+    assert dict(table.read().collect()) == {1: "a", 2: "b", 3: "c"}
+    table.upsert(changes)
+    assert dict(table.read().collect()) == {1: "a", 2: "B", 3: "C"}
+
+
+def test_a_reader_keeps_its_rows_through_an_upsert_and_storage_stays_bounded(spark, table):
+    for value in "xyz":
+        earlier, expected = table.read(), dict(table.read().collect())
+        table.upsert(rows(spark, {1: value}))
+        assert dict(earlier.collect()) == expected
+    assert dict(table.read().collect()) == {1: "z", 2: "b", 3: "c"}
+    assert spark.read.parquet(table.path).where("id = 1").count() == 2
 
 
 def test_arrivals_can_be_merged_in_any_loads(spark, awkward_tables, tmp_path):
