@@ -20,6 +20,7 @@ from habitmap.plans.model import DEFAULT_SETTINGS, ProfileModel, ProfileSettings
 from habitmap.plans.per_account import profile_accounts
 from habitmap.plans.profile_state import ProfileState
 from habitmap.plans.training import profile_table
+from habitmap.queries.catalogue import QUERIES
 from habitmap.schemas import ARRIVAL_SCHEMA, CELL_SCHEMA, DAY_SLOTS, FEED_SCHEMA
 from habitmap.session import build_session
 from habitmap.sources.tables import read_csv, write_table
@@ -46,7 +47,8 @@ OPTIONS = {
     "--accounts": {"required": True, "help": "the Parquet table of the account directory"},
     "--centers": {"required": True, "help": "a Parquet table of center_id, center_set and center"},
     "--center-set": {"default": "main", "help": "which set of centres to use (default: main)"},
-    "--interval": {"help": "keep running with this trigger, such as '1 minute' (default: catch up)"},
+    "--interval": {"help": "keep running at this pace, such as '1 minute' (default: catch up)"},
+    "--name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "%(choices)s"},
 }
 SETTING_OPTIONS = ("--k-range", "--seed", "--min-density", "--alpha")
 CENTER_OPTIONS = ("--centers", "--center-set")
@@ -170,7 +172,8 @@ def stream_score(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @command("--model", "--history", "--interval")
 def stream_retrain(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Score arriving deliveries, and retrain the model when behaviour drifts."""
-    arrivals, past = read_stream(spark, args.source, ARRIVAL_SCHEMA), spark.read.parquet(args.history)
+    arrivals = read_stream(spark, args.source, ARRIVAL_SCHEMA)
+    past = spark.read.parquet(args.history)
     return retraining.start_retraining(arrivals, past, args.model, args.output, args.interval)
 
 
@@ -219,6 +222,12 @@ def stream_centers(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return learning.start_center_updates(feed, _centers(spark, args), args.output, args.interval)
 
 
+@command("--name")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of login tables, and write its result under its name."""
+    write_table(QUERIES[args.name](spark, args.source), f"{args.output}/{args.name}")
+
+
 def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     parser = argparse.ArgumentParser("habitmap", description="Profile and score login behaviour.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -235,8 +244,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a parsed command to its end."""
-    if query := args.command(spark, args):
-        query.awaitTermination()
+    if stream := args.command(spark, args):
+        stream.awaitTermination()
 
 
 def main() -> None:

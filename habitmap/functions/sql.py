@@ -5,6 +5,7 @@ to build that way. As text it takes one call.
 """
 
 import math
+import re
 
 import numpy as np
 from numpy.typing import ArrayLike
@@ -16,7 +17,8 @@ def quoted(name: str) -> str:
 
 
 def string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Any text, even from the data. All but plain words is spelt in hex, which needs no escapes."""
+    return f"'{text}'" if re.fullmatch(r"[\w :.]*", text) else f"string(X'{text.encode().hex()}')"
 
 
 def double(value: float | None) -> str:

@@ -87,32 +87,27 @@ def valid_vectors(frame: DataFrame, width: int, column: str = "features") -> Dat
     return frame.where(is_vector(column, width))
 
 
+def assign(
+    frame: DataFrame, centers: Centers, column: str = "features", squared: bool = True
+) -> DataFrame:
+    """Like `with_nearest`, but only the rows that have a nearest centre."""
+    intact = valid_vectors(frame, centers.width, column) if centers else frame.where("false")
+    return with_nearest(intact, centers, column, squared, usable=F.lit(True))
+
+
 def with_nearest(
     frame: DataFrame,
     centers: Centers,
     column: str = "features",
     squared: bool = True,
     runner_up: bool = False,
+    usable: Column | None = None,
 ) -> DataFrame:
     """Add `center_id` and `dist` of the nearest centre; ties go to the lowest id.
 
-    `runner_up` adds `second_id` and `second_dist` too. Rows with a broken vector get nulls.
+    `runner_up` adds `second_id` and `second_dist` too. Rows that are not `usable`, by default
+    those with a broken vector, get nulls.
     """
-    checked = frame.withColumn("_usable", is_vector(column, centers.width))
-    return _with_nearest(checked, centers, column, squared, runner_up, "_usable").drop("_usable")
-
-
-def assign(
-    frame: DataFrame, centers: Centers, column: str = "features", squared: bool = True
-) -> DataFrame:
-    """Like `with_nearest`, but only the rows that have a nearest centre."""
-    usable = valid_vectors(frame, centers.width, column) if centers else frame.where("false")
-    return _with_nearest(usable, centers, column, squared, runner_up=False, usable="true")
-
-
-def _with_nearest(
-    frame: DataFrame, centers: Centers, column: str, squared: bool, runner_up: bool, usable: str
-) -> DataFrame:
     types = _NEAREST | (_RUNNER_UP if runner_up else {})
     if not centers:
         return frame.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
@@ -131,9 +126,10 @@ def _with_nearest(
     )
     # Emitting the result from a generator keeps later filters from being pushed below it,
     # where each of them would compute all distances again.
-    result = f"inline_outer(if({usable}, array(struct({found})), NULL)) AS ({', '.join(types)})"
+    result = f"inline_outer(if(_usable, array(struct({found})), NULL)) AS ({', '.join(types)})"
     return (
-        with_squared_distances(frame, column, centers.points, "_all")
+        frame.withColumn("_usable", is_vector(column, centers.width) if usable is None else usable)
+        .transform(with_squared_distances, column, centers.points, "_all")
         .selectExpr("*", *[f"{formula} AS {name}" for name, formula in helpers.items()])
-        .selectExpr(f"* EXCEPT (_all, {', '.join(helpers)})", result)
+        .selectExpr(f"* EXCEPT (_usable, _all, {', '.join(helpers)})", result)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from habitmap.functions.dates import week_start
 from habitmap.functions.vectors import mean_vector, squared_gaps
 from habitmap.operators.centers import Centers, assign
+from habitmap.operators.features import stack_sources
 
 
 def overlap(vectors: DataFrame, old: Centers, new: Centers) -> DataFrame:
@@ -52,6 +53,41 @@ def weekly_drift(recent: DataFrame, history: DataFrame, centers: Centers) -> Dat
     )
 
 
+def habit_shifts(recent: DataFrame, history: DataFrame, min_vectors: int) -> DataFrame:
+    """Per account with `min_vectors` assigned rows on both sides, how its mix of clusters changed.
+
+    An account that moves from days to nights trips no threshold, since nights are normal for
+    others. `shift` is the share of its recent vectors that would have to change cluster to restore
+    the old mix, and `unfamiliar` counts those in clusters where it had none before.
+    """
+    keys = ["account_id", "center_id"]
+    old, new = F.col("old"), F.col("new")
+    account = Window.partitionBy("account_id")
+    sides = {"history": history.select(keys), "recent": recent.select(keys)}
+    counts = (
+        stack_sources(sides)
+        .where(F.col("account_id").isNotNull())
+        .groupBy(keys)
+        .agg(
+            F.count_if(F.col("source") == "history").alias("old"),
+            F.count_if(F.col("source") == "recent").alias("new"),
+        )
+        .withColumn("history_vectors", F.sum(old).over(account))
+        .withColumn("recent_vectors", F.sum(new).over(account))
+    )
+    change = F.abs(new / F.col("recent_vectors") - old / F.col("history_vectors"))
+    return (
+        counts.where(F.least("history_vectors", "recent_vectors") >= max(min_vectors, 1))
+        .groupBy("account_id", "history_vectors", "recent_vectors")
+        .agg(
+            (F.sum(change) / 2).alias("shift"),
+            F.sum(F.when(old == 0, new).otherwise(0)).alias("unfamiliar"),
+            F.min_by("center_id", F.struct(-old, "center_id")).alias("usual_center_id"),
+            F.min_by("center_id", F.struct(-new, "center_id")).alias("recent_center_id"),
+        )
+    )
+
+
 def _with_shares(clusters: DataFrame, period: list[str], centers: Centers) -> DataFrame:
     """A row for every centre in each period, empty clusters too, with its share of the period."""
     by_center = F.collect_list(F.struct("center_id", F.struct("members", "mean")))

@@ -115,10 +115,15 @@ def replace_outliers(frame: DataFrame, fences: Sequence[Fence]) -> DataFrame:
         fence.feature: f"if({fence.outside}, {sql.double(fence.med)}, {sql.measure(fence.feature)})"
         for fence in fences
     }
-    names = [f"if({fence.outside}, {sql.string(fence.feature)}, NULL)" for fence in fences]
     columns["replaced"] = " + ".join(f"if({fence.outside}, 1, 0)" for fence in fences)
-    columns["replaced_features"] = f"array_compact(array({', '.join(names)}))"
-    return frame.withColumns({name: F.expr(formula) for name, formula in columns.items()})
+    cleaned = {name: F.expr(formula) for name, formula in columns.items()}
+    return frame.withColumns(cleaned | {"replaced_features": outlier_names(fences)})
+
+
+def outlier_names(fences: Sequence[Fence]) -> Column:
+    """The names of a row's features that lie outside their fences."""
+    names = [f"if({fence.outside}, {sql.string(fence.feature)}, NULL)" for fence in fences]
+    return F.expr(f"array_compact(array({', '.join(names)}))")
 
 
 def clean_vector(fences: Sequence[Fence]) -> Column:
@@ -218,21 +223,20 @@ def group_fences(
     )
     if large is None:
         return fences
-    keys = [key, "feature"]
     stacked = _stack(large, key, features)
-    counted = _count_outside(stacked, group_quantiles(stacked, keys), keys, factor)
-    return fences.unionByName(counted.select(*fences.columns))
+    large_fences = with_limits(group_quantiles(stacked, [key, "index"]), factor)
+    return fences.union(_count_outside(stacked, large_fences, key, features).select(fences.columns))
 
 
 def rolling_fences(
     frame: DataFrame, day: str, features: Sequence[str], days: int, factor: float = FENCE_FACTOR
 ) -> DataFrame:
     """Exact fences for each date from the `days` dates before it, and that date's outliers."""
-    keys = [day, "feature"]
     stacked = _stack(frame.where(F.col(day).isNotNull()), day, features)
-    counted = _count_outside(stacked, rolling_quantiles(stacked, ["feature"], day, days), keys, factor)
+    fences = with_limits(rolling_quantiles(stacked, ["index"], day, days), factor)
     return (
-        counted.withColumn("outside", F.when(F.col("n").isNotNull(), F.col("outside")))
+        _count_outside(stacked, fences, day, features)
+        .withColumn("outside", F.when(F.col("n").isNotNull(), F.col("outside")))
         .fillna({"n": 0})
         .select(day, *FENCE_COLUMNS, F.col("judged").alias("day_values"), "outside")
     )
@@ -253,21 +257,20 @@ def replace_group_outliers(
 
 
 def _stack(frame: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
-    doubles = frame.select(key, *[measure(name).alias(name) for name in features])
-    return doubles.unpivot(key, [named(name) for name in features], "feature", "value")
+    """One `value` per row and feature, with the feature's `index`."""
+    values = ", ".join(map(sql.measure, features))
+    return frame.select(key, F.expr(f"posexplode(array({values})) AS (index, value)"))
 
 
 def _count_outside(
-    values: DataFrame, quartiles: DataFrame, keys: list[str], factor: float
+    stacked: DataFrame, fences: DataFrame, key: str, features: Sequence[str]
 ) -> DataFrame:
-    """Each group of `values` with its fences, if any, and the values `judged` and `outside`."""
-    fences = materialize(with_limits(quartiles, factor))
+    """Each key and `feature` with its fences, if any, and the values `judged` and `outside`."""
+    keys, fences = [key, "index"], materialize(fences)
     return (
-        join_lookup(values, fences, keys, "left")
+        join_lookup(stacked, fences.select(*keys, "lo", "hi"), keys, "left")
         .groupBy(*keys)
-        .agg(
-            *[F.first(name).alias(name) for name in fences.columns if name not in keys],
-            F.count("value").alias("judged"),
-            F.count_if(F.expr(_IS_OUTSIDE)).alias("outside"),
-        )
+        .agg(F.count("value").alias("judged"), F.count_if(F.expr(_IS_OUTSIDE)).alias("outside"))
+        .join(fences, keys, "left")
+        .withColumn("feature", F.get(F.lit(list(features)), F.col("index")))
     )

@@ -121,7 +121,8 @@ def map_group_moments(
         return pa.Table.from_pylist(rows, result_type)
 
     rows = with_bounded_partials(vectors.select(key, "features"))
-    return rows.mapInArrow(summarize, partial_schema).groupBy(key).applyInArrow(finish, result_schema)
+    partials = rows.mapInArrow(summarize, partial_schema)
+    return partials.groupBy(key).applyInArrow(finish, result_schema)
 
 
 def covariance_table(

@@ -12,14 +12,16 @@ pre-aggregated `groupBy`, so no group or repeated value can overload a task.
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from habitmap.frames import arrow_schema, spread
 from habitmap.functions import sql
 from habitmap.functions.dates import each_day
 from habitmap.functions.numbers import measure
@@ -31,8 +33,10 @@ QUARTILES = {"q1": 0.25, "med": 0.5, "q3": 0.75}
 
 # First-pass bins keep this many leading bits of a value, which makes them under 1% wide.
 BIN_BITS = 8
-# Each later pass cuts a bracket into at most this many slices.
+# A later pass counts a bracket of up to this many values one distinct value at a time.
 SLICES = 32_768
+# It cuts a larger one into fewer slices, so that each task's counts are far fewer than its rows.
+WIDE_SLICES = 2048
 
 
 class _Bracket(NamedTuple):
@@ -108,16 +112,13 @@ def rolling_quantiles(
 ) -> DataFrame:
     """Like `group_quantiles`, for each date over the values of the `days` dates before it.
 
-    Daily bin counts, not rows, are copied into the windows they belong to.
+    The windows are searched in daily bin counts. Only the values inside a window's brackets are
+    ever paired with it.
     """
-    keys = [*keys, day]
     binned = _binned(values)
-    daily = binned.groupBy(*keys, "bin").agg(*_bin_contents())
-    bins = (
-        daily.withColumn(day, each_day(F.col(day), 1, days))
-        .groupBy(*keys, "bin")
-        .agg(F.sum("size").alias("size"), F.min("low").alias("low"), F.max("high").alias("high"))
-    )
+    daily = binned.groupBy(*keys, day, "bin").agg(*_bin_contents())
+    first_brackets = _window_brackets(daily, keys, day, days, quantiles)
+    keys = [*keys, day]
 
     def values_in(brackets: DataFrame) -> DataFrame:
         by_source_day = brackets.withColumn("window_day", F.col(day)).withColumn(
@@ -126,8 +127,7 @@ def rolling_quantiles(
         joined = join_lookup(binned, by_source_day, [*keys, "bin"])
         return joined.withColumn(day, F.col("window_day"))
 
-    found = _narrow(_first_brackets(bins, keys, quantiles), keys, slices, values_in)
-    return _midpoints(found, keys, quantiles)
+    return _midpoints(_narrow(first_brackets, keys, slices, values_in), keys, quantiles)
 
 
 def sorted_quantile(values: np.ndarray, q: float) -> np.ndarray:
@@ -152,7 +152,8 @@ def _coarse_bin(value: Column) -> Column:
 
 def _slice(value: Column, low: Column, high: Column, size: Column, slices: int) -> Column:
     """A value's slice of its bracket. In a small bracket every distinct value has its own."""
-    return F.when(size <= slices, value).otherwise(F.rint((value - low) / (high - low) * slices))
+    wide_slice = F.rint((value - low) / (high - low) * min(slices, WIDE_SLICES))
+    return F.when(size <= slices, value).otherwise(wide_slice)
 
 
 def _bin_contents() -> list[Column]:
@@ -212,6 +213,60 @@ def _first_brackets(
     )
 
 
+def _window_brackets(
+    daily: DataFrame, keys: Sequence[str], day: str, days: int, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """`_first_brackets` of every window, from the bins of single dates.
+
+    A task searches a period of `days` consecutive windows, so a bin is copied to two periods
+    rather than to each of its windows.
+    """
+    schema = (
+        f"{daily.select(*keys, day).schema.toDDL()}, n bigint, search int, bin double, "
+        "size bigint, low double, high double, position bigint"
+    )
+    result_type = arrow_schema(schema)
+
+    def search_period(table: pa.Table) -> pa.Table:
+        group, first = {key: table[key][0].as_py() for key in keys}, table["first"][0].as_py()
+        table = table.sort_by("bin")
+        numbers, rows = table["number"].to_numpy(), []
+        for number in range(first, first + days):
+            window = table.filter((numbers >= number - days) & (numbers < number))
+            rows += [group | {day: number} | found for found in _search_window(window, quantiles)]
+        return pa.Table.from_pylist(rows, result_type)
+
+    number = F.unix_date(day)
+    periods = F.sequence(F.floor((number + 1) / days), F.floor(number / days) + 1)
+    return (
+        daily.select("*", number.alias("number"), F.explode(periods).alias("period"))
+        .withColumn("first", F.col("period") * days)
+        .transform(spread, *keys, "first")
+        .groupBy(*keys, "first")
+        .applyInArrow(search_period, schema)
+    )
+
+
+def _search_window(bins: pa.Table, quantiles: Mapping[str, float]) -> Iterator[dict]:
+    """The bracket of each search, from ascending bins in which a label may occur several times."""
+    labels, sizes, lows, highs = (bins[name].to_numpy() for name in ("bin", "size", "low", "high"))
+    starts = np.append(0, sizes.cumsum())
+    if not (n := int(starts[-1])):
+        return
+    for search, position in enumerate(at for q in quantiles.values() for at in _positions(q, n)):
+        label = labels[starts.searchsorted(position, side="right") - 1]
+        first, end = labels.searchsorted(label), labels.searchsorted(label, side="right")
+        yield {
+            "n": n,
+            "search": search,
+            "bin": label,
+            "size": starts[end] - starts[first],
+            "low": lows[first:end].min(),
+            "high": highs[first:end].max(),
+            "position": position - starts[first],
+        }
+
+
 def _with_start(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     so_far = Window.partitionBy(*keys).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
     return bins.withColumn("start", F.sum("size").over(so_far) - F.col("size"))

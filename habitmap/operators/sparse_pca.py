@@ -46,7 +46,8 @@ def sparse_components(entries: DataFrame, count: int, seed: int = 1) -> DataFram
         indexes = F.broadcast(small_frame(spark, numbered, "feature string, index int"))
         # A point has one cell per feature at most, so `MAX_COLUMNS` also bounds these lists.
         filled = F.collect_list(F.struct("index", "value")).alias("cells")
-        with cached(cells.join(indexes, "feature").groupBy("point").agg(filled).drop("point")) as rows:
+        by_point = cells.join(indexes, "feature").groupBy("point").agg(filled)
+        with cached(by_point.drop("point")) as rows:
             n = rows.count()
             if n < 2:
                 return small_frame(spark, [], LOADING_SCHEMA)
@@ -57,7 +58,8 @@ def sparse_components(entries: DataFrame, count: int, seed: int = 1) -> DataFram
 
     total = variance.sum()
     result = (
-        {"component": number, "feature": name, "loading": loading, "variance": along, "ratio": along / total}
+        {"component": number, "feature": name, "loading": loading}
+        | {"variance": along, "ratio": along / total}
         for number, (along, axis) in enumerate(zip(variances, with_fixed_signs(axes)), start=1)
         for name, loading in zip(names, axis)
     )

@@ -19,22 +19,21 @@ from habitmap.sources.tables import write_csv, write_table
 class ExportStore:
     """The typed rows and the quarantined lines of the exports loaded so far.
 
-    A load appends to both tables and ends by listing its files in a ledger. Readers see each
-    file as of the last load that lists it, so loading a file again replaces both its rows and
-    its quarantined lines at once, and a load that stops half-way changes nothing.
+    A load appends to both tables and ends by listing its files in a ledger, which tells readers
+    what counts. So loading a file again replaces both its rows and its quarantined lines at once,
+    and a load that stops half-way changes nothing.
     """
 
     spark: SparkSession
     folder: str
 
-    def load(self, lines: DataFrame, number: int | None = None) -> DataFrame:
-        """Load export lines as the next load, or repeat a numbered one. Returns its rows."""
-        number = self._ledger.next_load() if number is None else number
-        with cached(csv_exports.parse_activity(lines)) as parsed:
-            rows = self._activity.write(number, csv_exports.accepted(parsed))
-            self._quarantine.write(number, csv_exports.rejected(parsed))
-            self._ledger.write(number, csv_exports.line_counts(parsed))
-        return rows
+    def load(self, lines: DataFrame) -> DataFrame:
+        """Load whole exports in place of their earlier lines, and return the accepted rows."""
+        return self._write(lines, self._ledger.next_load(), replaces=True)
+
+    def append(self, lines: DataFrame, number: int) -> DataFrame:
+        """Add lines as a numbered load, which may be repeated, and return the accepted rows."""
+        return self._write(lines, number, replaces=False)
 
     def activity(self) -> DataFrame:
         return self._current(self._activity)
@@ -44,7 +43,7 @@ class ExportStore:
 
     def files(self) -> DataFrame:
         """How many lines of each file were accepted and quarantined."""
-        return self._current(self._ledger)
+        return self._current(self._ledger).drop("replaces")
 
     @property
     def _activity(self) -> LoadTable:
@@ -56,13 +55,23 @@ class ExportStore:
 
     @property
     def _ledger(self) -> LoadTable:
-        return LoadTable(self.spark, f"{self.folder}/files", csv_exports.LINE_COUNT_SCHEMA)
+        schema = f"{csv_exports.LINE_COUNT_SCHEMA}, replaces boolean"
+        return LoadTable(self.spark, f"{self.folder}/files", schema)
+
+    def _write(self, lines: DataFrame, number: int, replaces: bool) -> DataFrame:
+        with cached(csv_exports.parse_activity(lines)) as parsed:
+            rows = self._activity.write(number, csv_exports.accepted(parsed))
+            self._quarantine.write(number, csv_exports.rejected(parsed))
+            files = csv_exports.line_counts(parsed).withColumn("replaces", F.lit(replaces))
+            self._ledger.write(number, files)
+        return rows
 
     def _current(self, table: LoadTable) -> DataFrame:
         loads = self._ledger.next_load()
         rows = table.read(loads)
         if loads > 1:
-            latest = F.max("load").over(Window.partitionBy("file_name"))
+            replacing = F.when(F.col("replaces"), F.col("load"))
+            latest = F.max(replacing).over(Window.partitionBy("file_name"))
             listed = self._ledger.read(loads).select("file_name", "load", latest.alias("latest"))
             replaced = listed.where(F.col("load") < F.col("latest"))
             rows = join_lookup(rows, replaced, ["file_name", "load"], "left_anti")

@@ -15,7 +15,9 @@ from habitmap.plans.stages import Stages
 from habitmap.plans.training import ATTEMPTS
 from habitmap.sources.tables import write_table
 
-SWEEP_SCHEMA = "k int, centers array<array<double>>, cost double, silhouette double, is_best boolean"
+SWEEP_SCHEMA = (
+    "k int, centers array<array<double>>, cost double, silhouette double, is_best boolean"
+)
 
 
 def sweep_k(
@@ -30,10 +32,10 @@ def sweep_k(
     Each fit is saved below `output` as soon as it is scored, and a restart on the same vectors
     fits only the others. The winner's centres are published as the table `best`.
     """
-    with Points.of(vectors, keys, seed=seed).cached() as points:
-        stages = Stages(f"{output}/fits", points.frame, seed)
-        fits = {k: fit for k in ks if (fit := stages.load(f"k{k}"))}
-        if trials := [kmeans.Trial(k, seed) for k in ks if k not in fits]:
+    stages = Stages(f"{output}/fits", vectors.select(*keys, "features"), seed)
+    fits = {k: fit for k in ks if (fit := stages.load(f"k{k}"))}
+    if trials := [kmeans.Trial(k, seed) for k in ks if k not in fits]:
+        with Points.of(vectors, keys, seed=seed).cached() as points:
             clouds = kmeans.describe_clouds(points)
             starts = kmeans.find_starts(points, clouds, trials, ATTEMPTS, surplus=1)
             for settled in kmeans.settle(points, starts):

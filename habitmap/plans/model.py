@@ -59,7 +59,8 @@ class ProfileSettings:
         object.__setattr__(self, "ks", tuple(sorted(set(self.ks))))
         if min(self.ks, default=0) < 2:
             raise ValueError("ks must name one or more numbers of clusters, each at least 2")
-        for value, kind in (self.distance, Distance), (self.missing, Missing), (self.start, StartRule):
+        choices = (self.distance, Distance), (self.missing, Missing), (self.start, StartRule)
+        for value, kind in choices:
             if value not in get_args(kind):
                 raise ValueError(f"{value!r} is not one of {get_args(kind)}")
 
@@ -139,31 +140,30 @@ class ProfileModel:
         require_columns(frame, dict.fromkeys(self.features, NumericType))
 
     def project(self, frame: DataFrame) -> DataFrame:
-        """Add `scores`. They are null for a row with gaps, unless the model fills those."""
+        """Add `scores`, for which outliers and gaps count as the feature's median."""
         self.require_features(frame)
-        usable = F.lit(True) if self.settings.missing == "median" else is_complete(self.features)
         vectors = frame.withColumn("_vector", clean_vector(self.fences))
-        projected = self.components.project(vectors, "_vector").drop("_vector")
-        return projected.withColumn("scores", F.when(usable, F.col("scores")))
+        return self.components.project(vectors, "_vector").drop("_vector")
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add `scores`, `prediction`, `center`, `dist`, `threshold` and `status`.
 
+        A row with gaps is 'incomplete' and gets nulls, unless the model was trained to fill gaps.
         It is a plain projection, so it serves tables and streams alike.
         """
+        usable = F.lit(True) if self.settings.missing == "median" else is_complete(self.features)
         centers, nearest = self.centers, F.col("center_id").cast("int")
-        rule = self.settings.rule
-        known = {stats["center_id"]: rule.threshold_of(stats) for stats in self.clusters.stats}
-        thresholds = constant_array([known.get(number) for number in centers.ids])
+        known = {cluster["center_id"]: cluster["threshold"] for cluster in self.clusters.stats}
+        verdict = {
+            "scores": F.when(nearest.isNotNull(), F.col("scores")),
+            "prediction": nearest,
+            "center": centers.vector(),
+            "threshold": F.get(constant_array([known.get(id) for id in centers.ids]), nearest),
+        }
         return (
-            with_nearest(self.project(frame), centers, "scores", self.settings.squared)
-            .withColumns(
-                {
-                    "prediction": nearest,
-                    "center": centers.vector(),
-                    "threshold": F.get(thresholds, nearest),
-                }
-            )
+            self.project(frame)
+            .transform(with_nearest, centers, "scores", self.settings.squared, usable=usable)
+            .withColumns(verdict)
             .withColumn("status", F.when(nearest.isNull(), INCOMPLETE).otherwise(status()))
             .drop("center_id")
         )

@@ -126,7 +126,7 @@ def _cluster(points: Points, components: Components, settings: ProfileSettings)
         ks=[len(clustering.centers) for clustering in fits.values()],
         silhouettes=[scores[candidate] for candidate in fits],
         centers=fits[best].centers.tolist(),
-        stats=stats[best],
+        stats=[own | {"threshold": settings.rule.threshold_of(own)} for own in stats[best]],
     )
 
 

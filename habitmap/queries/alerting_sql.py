@@ -89,7 +89,8 @@ WORST_DAILY_ANOMALIES = f"""
         FROM scored WHERE dist > threshold AND login_date IS NOT NULL
     )
     SELECT login_date,
-        row_number() OVER (PARTITION BY login_date ORDER BY excess DESC, vector_id)::INT AS position,
+        row_number() OVER (PARTITION BY login_date ORDER BY excess DESC, vector_id)::INT
+            AS position,
         vector_id, account_id, center_id, excess,
         list_position(gaps, list_max(gaps)) AS top_slot, list_max(gaps) / dist AS slot_share
     FROM anomalies QUALIFY position <= 10"""
@@ -116,7 +117,8 @@ EPISODES = f"""
         GROUP BY 1, 2
     ),
     runs AS (
-        SELECT *, sum(opens::INT) OVER (PARTITION BY account_id ORDER BY login_date) AS run FROM days
+        SELECT *, sum(opens::INT) OVER (PARTITION BY account_id ORDER BY login_date) AS run
+        FROM days
     )
     SELECT account_id, min(login_date) AS first_date, max(login_date) AS last_date,
         count(*)::INT AS days, sum(found)::BIGINT AS anomalies, max(excess) AS max_excess

@@ -47,7 +47,8 @@ def pca_feed_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = f"{fresh_folder(spark, 'components')}/components.json"
     fit_components(inputs.day_vectors(spark, sf_dir)).save(spark, path)
     components = Components.load(spark, path)
-    projected = components.project(valid_vectors(read_table(spark, sf_dir, "vector_feed"), DAY_SLOTS))
+    feed = valid_vectors(read_table(spark, sf_dir, "vector_feed"), DAY_SLOTS)
+    projected = components.project(feed)
     residual = components.residual().alias("residual")
     return projected.select("vector_id", "scores", residual).dropDuplicates(["vector_id"])
 

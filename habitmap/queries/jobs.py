@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from habitmap.frames import cached
 from habitmap.operators.features import EVENT_TYPES, user_day_features
+from habitmap.plans import explaining
 from habitmap.plans.cell_jobs import profile_cells
 from habitmap.plans.csv_jobs import profile_exports
 from habitmap.plans.labelling import label_activity
 from habitmap.plans.model import ProfileSettings
 from habitmap.plans.per_account import profile_accounts
 from habitmap.plans.scoring_jobs import score_arrivals
-from habitmap.plans.training import model_path, profile_table
+from habitmap.plans.training import model_path, profile_table, train
 from habitmap.queries import inputs
 from habitmap.schemas import MEASURES
 from habitmap.sources.profile_cells import copy_store, with_published_names
@@ -30,7 +31,8 @@ def cell_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = fresh_folder(spark, "cell-profile")
     copy_store(read_table(spark, sf_dir, "cluster_cells"), f"{output}/store")
     model = profile_cells(read_table(spark, sf_dir, "login_cells"), f"{output}/store", output)
-    return with_published_names(model.profile(spark)).withColumnRenamed("prediction", "cluster")
+    profile = model.profile(spark).withColumnRenamed("prediction", "center_id")
+    return with_published_names(profile).withColumnRenamed("cluster_id", "cluster")
 
 
 def activity_labelling_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,3 +70,18 @@ def train_and_score_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     profile_table(read_as_stored(spark, sf_dir, "login_activity"), ["record_id"], MEASURES, output)
     arrivals = read_as_stored(spark, sf_dir, "login_arrivals")
     return score_arrivals(arrivals, model_path(output), output)
+
+
+def cluster_descriptions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The history's clusters in terms of the ten measures, so that an analyst can name them."""
+    activity = read_table(spark, sf_dir, "login_activity")
+    return explaining.describe_clusters(activity, train(activity, ["record_id"], MEASURES))
+
+
+def masked_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The deliveries that pass as normal only because cleaning replaced their outliers."""
+    model = train(read_table(spark, sf_dir, "login_activity"), ["record_id"], MEASURES)
+    arrivals = read_table(spark, sf_dir, "login_arrivals")
+    keys = ["delivery_id", "record_id", "account_id", "login_date"]
+    masked = explaining.masked_anomalies(arrivals, "delivery_id", model)
+    return masked.select(*keys, "outliers", "cleaned_dist", "dist", "threshold", "status")

@@ -48,7 +48,8 @@ INFERRED_COLUMNS = f"""
             WHEN count(field) = 0 THEN 'string'
             WHEN bool_and(try_cast({integer("field")} AS INT) IS NOT NULL) THEN 'int'
             WHEN bool_and({integer("field")} IS NOT NULL) THEN 'bigint'
-            WHEN bool_and(regexp_full_match(field, '{DECIMAL_PATTERN}|NaN|-?Infinity')) THEN 'double'
+            WHEN bool_and(regexp_full_match(field, '{DECIMAL_PATTERN}|NaN|-?Infinity'))
+                THEN 'double'
             WHEN bool_and(
                 regexp_full_match(field, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                 AND NOT starts_with(field, '0000') AND try_cast(field AS DATE) IS NOT NULL
@@ -109,7 +110,8 @@ MERGED_HISTORY = f"""
     SELECT record_id, account_id, workstation, login_date, {MEASURE_LIST},
         if(record_id IN (SELECT record_id FROM login_activity), 'updated', 'inserted')
     FROM login_arrivals
-    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY sent_at DESC, delivery_id DESC) = 1"""
+    QUALIFY
+        row_number() OVER (PARTITION BY record_id ORDER BY sent_at DESC, delivery_id DESC) = 1"""
 
 _EVENT_TOTALS = ", ".join(
     f"count(*) FILTER (event_type = '{name}') AS {name}_count, "

@@ -84,3 +84,11 @@ def cluster_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = assign(read_table(spark, sf_dir, "day_vectors"), centers)
     feed = assign(read_table(spark, sf_dir, "vector_feed"), centers).dropDuplicates(["vector_id"])
     return comparison.weekly_drift(feed, history, centers)
+
+
+def account_habit_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each account's kinds of day in the feed depart from those in its history."""
+    centers = inputs.given_centers(spark, sf_dir)
+    history = assign(read_table(spark, sf_dir, "day_vectors"), centers)
+    feed = assign(read_table(spark, sf_dir, "vector_feed"), centers).dropDuplicates(["vector_id"])
+    return comparison.habit_shifts(feed, history, profile.DEFAULT_RULE.min_density)

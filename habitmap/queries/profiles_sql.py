@@ -90,3 +90,22 @@ WEEKLY_DRIFT = f"""
         coalesce(usual.size, 0) / (SELECT sum(size) FROM usual) AS history_share,
         sqrt({squared_distance("weekly.mean", "usual.mean")}) AS mean_shift
     FROM grid LEFT JOIN weekly USING (week_start, center_id) LEFT JOIN usual USING (center_id)"""
+
+HABIT_SHIFTS = f"""
+    WITH {ASSIGNED},
+    earlier AS (SELECT account_id, center_id, count(*) AS size FROM history GROUP BY ALL),
+    recent AS (SELECT account_id, center_id, count(*) AS size FROM feed GROUP BY ALL),
+    counts AS (
+        SELECT account_id, center_id, coalesce(earlier.size, 0) AS a, coalesce(recent.size, 0) AS b,
+            sum(a) OVER (PARTITION BY account_id)::BIGINT AS history_vectors,
+            sum(b) OVER (PARTITION BY account_id)::BIGINT AS recent_vectors
+        FROM earlier FULL JOIN recent USING (account_id, center_id)
+    )
+    SELECT account_id, history_vectors, recent_vectors,
+        1 - sum(least(a / history_vectors, b / recent_vectors)) AS shift,
+        coalesce(sum(b) FILTER (a = 0), 0)::BIGINT AS unfamiliar,
+        first(center_id ORDER BY a DESC, center_id) AS usual_center_id,
+        first(center_id ORDER BY b DESC, center_id) AS recent_center_id
+    FROM counts
+    WHERE account_id IS NOT NULL AND history_vectors >= 10 AND recent_vectors >= 10
+    GROUP BY ALL"""

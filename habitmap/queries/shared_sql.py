@@ -117,6 +117,8 @@ ASSIGNED = f"""
     ),
     scored AS (SELECT * FROM feed LEFT JOIN thresholds USING (center_id))"""
 
+_WELL_FORMED = "({m} IS NOT NULL OR coalesce({m}_text, '') IN ('', 'NaN'))"
+
 EXPORT_LINES = f"""
     split AS (
         SELECT *, list_transform(string_split(line, ','), lambda f: trim(f, ' ')) AS fields
@@ -150,8 +152,7 @@ EXPORT_LINES = f"""
         SELECT file_name, login_date, account_id, {MEASURE_LIST}
         FROM data_lines
         WHERE fits AND login_date IS NOT NULL
-            AND (account_id IS NOT NULL OR coalesce(account_id_text, '') IN ('', 'NaN'))
-            AND {each_measure("({m} IS NOT NULL OR coalesce({m}_text, '') IN ('', 'NaN'))", " AND ")}
+            AND {_WELL_FORMED.format(m="account_id")} AND {each_measure(_WELL_FORMED, " AND ")}
     )"""
 
 PUBLISHED = rf"""

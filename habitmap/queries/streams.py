@@ -30,8 +30,8 @@ def stream_score_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily totals of the CSV exports, ingested as they land in a folder."""
-    output = fresh_folder(spark, "stream-exports")
-    ingest.start_export_ingest(spark, inputs.export_folder(spark, sf_dir), output).awaitTermination()
+    exports, output = inputs.export_folder(spark, sf_dir), fresh_folder(spark, "stream-exports")
+    ingest.start_export_ingest(spark, exports, output).awaitTermination()
     return ingest.read_daily_totals(spark, output)
 
 
@@ -71,7 +71,8 @@ def stream_threshold_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alert per unusual arriving vector, with the account's name and department."""
     centers, output = inputs.given_centers(spark, sf_dir), fresh_folder(spark, "stream-alerts")
     thresholds = cluster_thresholds(assign(read_table(spark, sf_dir, "day_vectors"), centers))
-    feed, accounts = stream_table(spark, sf_dir, "vector_feed"), read_table(spark, sf_dir, "accounts")
+    feed = stream_table(spark, sf_dir, "vector_feed")
+    accounts = read_table(spark, sf_dir, "accounts")
     alerts.start_alerts(feed, centers, thresholds, accounts, output).awaitTermination()
     return alerts.alerts(spark, output).read().drop("load")
 
@@ -89,7 +90,7 @@ def stream_kmeans_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     start, output = inputs.given_centers(spark, sf_dir, "k6"), fresh_folder(spark, "stream-centers")
     replay(
         read_table(spark, sf_dir, "vector_feed"),
-        lambda feed, interval: learning.start_center_updates(feed, start, output, interval),
+        lambda feed, pace: learning.start_center_updates(feed, start, output, pace),
         f"{output}/replay",
         REPLAY_PERIODS,
     )
@@ -103,7 +104,7 @@ def stream_retrain_on_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     train(history, ["record_id"], MEASURES).save(spark, first_model)
     replay(
         read_table(spark, sf_dir, "login_arrivals"),
-        lambda feed, interval: retraining.start_retraining(feed, history, first_model, output, interval),
+        lambda feed, pace: retraining.start_retraining(feed, history, first_model, output, pace),
         f"{output}/replay",
         REPLAY_PERIODS,
     )

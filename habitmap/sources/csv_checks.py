@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitmap.functions.dates import parse_iso_date
-from habitmap.functions.numbers import is_decimal_text, parse_integer
+from habitmap.functions.numbers import INTEGER_PATTERN, is_decimal_text
 from habitmap.operators.missing import is_complete
 from habitmap.schemas import MEASURES
 from habitmap.sources.csv_exports import EXPORT_COLUMNS, KEY_COLUMNS, fields, with_values
@@ -48,17 +48,19 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 def infer_columns(lines: DataFrame) -> DataFrame:
     """One row per export and header position, with the narrowest type that all its fields fit."""
-    is_header = F.col("is_header")
+    is_header, kind = F.col("is_header"), F.col("kind")
     split = lines.withColumn("fields", fields(F.col("line")))
     fitting = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
     kinds = (
         split.where(~is_header)
         .select("file_name", F.posexplode(fitting).alias("index", "field"))
-        .withColumn("kind", _field_type(F.trim("field")))
+        .withColumn("field", F.trim("field"))
+        .withColumn("kind", _field_type(F.col("field")))
         .groupBy("file_name", "index")
-        .agg(F.count("kind").alias("filled"), F.min("kind").alias("low"), F.max("kind").alias("high"))
+        .agg(F.count(kind).alias("filled"), F.min(kind).alias("low"), F.max(kind).alias("high"))
     )
-    columns = lines.where(is_header).select("file_name", F.posexplode("header").alias("index", "name"))
+    names = F.posexplode("header").alias("index", "name")
+    columns = lines.where(is_header).select("file_name", names)
 
     is_numeric = F.coalesce(F.col("high") < len(NUMERIC_TYPES), F.lit(False))
     widest = F.get(F.lit(list(FIELD_TYPES)), F.col("high"))
@@ -80,11 +82,14 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 def _field_type(field: Column) -> Column:
     """The position in `FIELD_TYPES` of the first type that a field fits; null if it is empty."""
     kind = FIELD_TYPES.index
-    integer = parse_integer(field)
+    whole_number = (
+        F.when(field.try_cast("bigint").between(-(2**31), 2**31 - 1), kind("int"))
+        .when(field.try_cast("bigint").isNotNull(), kind("bigint"))
+        .otherwise(kind("double"))
+    )
     return (
         F.when(field == "", None)
-        .when(integer.try_cast("int").isNotNull(), kind("int"))
-        .when(integer.isNotNull(), kind("bigint"))
+        .when(field.rlike(INTEGER_PATTERN), whole_number)
         .when(is_decimal_text(field) | field.isin(*SPECIAL_DOUBLES), kind("double"))
         .when(parse_iso_date(field).isNotNull(), kind("date"))
         .otherwise(kind("string"))

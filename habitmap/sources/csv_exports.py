@@ -25,7 +25,7 @@ from habitmap.functions.dates import parse_export_date
 from habitmap.functions.numbers import DECIMAL_PATTERN, parse_integer
 from habitmap.operators.skew import join_lookup
 from habitmap.schemas import DOUBLE_MEASURES, MEASURES
-from habitmap.storage import materialize
+from habitmap.storage import depth, materialize
 
 KEY_COLUMNS = ("Date", "account_id")
 EXPORT_COLUMNS = (*KEY_COLUMNS, *MEASURES)
@@ -53,17 +53,17 @@ def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The export lines of the files below a folder."""
-    return from_text_lines(text_lines(spark.read, folder))
+    return from_text_lines(text_lines(spark.read, folder), folder)
 
 
-def from_text_lines(text: DataFrame) -> DataFrame:
+def from_text_lines(text: DataFrame, folder: str) -> DataFrame:
     """The export lines of `text_lines` that hold whole files and have not been shuffled."""
     first_lines = (
         text.where("in_first_block")
         .withColumn("order", F.monotonically_increasing_id())
         .groupBy("path")
         .agg(F.min_by("line", "order").alias("first_line"))
-        .withColumn("file_name", _export_name(F.col("path")))
+        .withColumn("file_name", _export_name(F.col("path"), depth(text.sparkSession, folder)))
     )
     lines = join_lookup(text, materialize(_with_header(first_lines)), ["path"])
     # Text files give no line numbers that hold from one scan to the next. But copies of the
@@ -89,9 +89,8 @@ def restore_exports(archive: DataFrame, folder: str, lines_per_part: int = LINES
     no task has to write a large export alone.
     """
     part = ["export", "part"]
-    lines = archive.selectExpr(
-        "url_encode(file_name) AS export", f"line_no DIV {lines_per_part} AS part", "line_no", "line"
-    )
+    number = f"line_no DIV {lines_per_part} AS part"
+    lines = archive.selectExpr("url_encode(file_name) AS export", number, "line_no", "line")
     in_export = Window.partitionBy("export").orderBy("part")
     repeated_headers = (
         _first_lines(lines, *part)
@@ -213,10 +212,11 @@ def _as_export_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "header", "positions", "is_header", "line")
 
 
-def _export_name(uri: Column) -> Column:
-    """A file's own name, or that of its export if `restore_exports` wrote it as a part."""
+def _export_name(uri: Column, folder_depth: int) -> Column:
+    """A file's path within the folder, or its export's name if `restore_exports` wrote it."""
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     part = r"/export=([^/]*)/part=[^/]*/[^/]*$"
     # The name was URL-encoded when written, and then escaped once more as a partition value.
     export = F.url_decode(F.url_decode(F.regexp_extract(path, part, 1)))
-    return F.when(path.rlike(part), export).otherwise(F.substring_index(path, "/", -1))
+    folder = rf"\A[^/]*(//[^/]*)?(/[^/]*){{0,{folder_depth}}}/"
+    return F.when(path.rlike(part), export).otherwise(F.regexp_replace(path, folder, ""))

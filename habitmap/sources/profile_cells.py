@@ -38,7 +38,9 @@ class Publication(NamedTuple):
 
 
 def with_published_names(profile: DataFrame) -> DataFrame:
-    return profile.withColumnsRenamed({source: name for name, source in PUBLISHED_VALUES.items()})
+    """The published values first, under their names, and then the profile's other columns."""
+    published = [F.col(source).alias(name) for name, source in PUBLISHED_VALUES.items()]
+    return profile.select(*published, *profile.drop(*PUBLISHED_VALUES.values()).columns)
 
 
 def profile_as_cells(profile: DataFrame) -> DataFrame:
@@ -85,12 +87,13 @@ def read_published(cells: DataFrame) -> DataFrame:
         "cluster_density": parse_integer,
         "cluster_center": _parse_center,
     }
+    values = {name: parsers.get(name, parse_decimal)(F.col(name)) for name in PUBLISHED_VALUES}
     return (
         latest_versions(cells)
         .where(F.col("cell_value").isNotNull())
         .groupBy(text("row_key"))
         .agg(*texts, F.max("written_at").alias("written_at"))
-        .withColumns({name: parsers.get(name, parse_decimal)(F.col(name)) for name in PUBLISHED_VALUES})
+        .withColumns(values)
         .withColumn("complete", F.least(*[F.col(name).isNotNull() for name in PUBLISHED_VALUES]))
     )
 

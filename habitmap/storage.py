@@ -51,6 +51,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to a path."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).depth()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.mkdirs(location)

@@ -24,7 +24,7 @@ def start_export_ingest(
     totals = _daily_totals(spark, output)
 
     def ingest(text: DataFrame, number: int) -> None:
-        rows = ExportStore(spark, output).load(csv_exports.from_text_lines(text), number)
+        rows = ExportStore(spark, output).append(csv_exports.from_text_lines(text, source), number)
         counted = rows.withColumns({"lines": F.lit(1), "batch": F.lit(number).cast("bigint")})
         totals.upsert(_sum_by_date(counted), _add_unless_added)
 
@@ -58,7 +58,8 @@ def start_wide_table(cells: DataFrame, output: str, interval: str | None = None)
             earlier = cell_store.unpivot_latest(wide.rows_near(changed), measures)
             known = earlier.unionByName(others.rows_near(changed))
             versions = written.unionByName(join_lookup(known, changed, ["row_key"], "left_semi"))
-            wide.upsert(cell_store.pivot_latest(versions, measures).drop("other_cells", "bad_cells"))
+            rows = cell_store.pivot_latest(versions, measures)
+            wide.upsert(rows.drop("other_cells", "bad_cells"))
 
     return start(spark, cells.writeStream.foreachBatch(apply), output, interval)
 

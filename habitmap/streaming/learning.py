@@ -39,8 +39,8 @@ def start_component_refresh(
         if (state := snapshots.before(number)) and state["moments"]:
             earlier = Moments.from_document(state["moments"])
             moments = earlier.merge(moments) if moments else earlier
-        published = kept_component_rows(moments, share)
-        snapshots.save(number, {"components": published, "moments": moments and moments.to_document()})
+        published, kept = kept_component_rows(moments, share), moments and moments.to_document()
+        snapshots.save(number, {"components": published, "moments": kept})
 
     return start_batches(_distinct_vectors(feed, width), refresh, output, interval)
 
@@ -64,8 +64,9 @@ def start_center_updates(
 
     def update(batch: DataFrame, number: int) -> None:
         state = snapshots.before(number) or _initial_state(start)
-        if (moments := vector_moments(batch)) and start:
-            state = _learn(Points.of(batch, ["vector_id"]), Cloud.from_moments(moments), start, state)
+        points = Points.of(batch, ["vector_id"])
+        if (clouds := kmeans.describe_clouds(points)) and start:
+            state = _learn(points, clouds[0], start, state)
         snapshots.save(number, state)
 
     return start_batches(_distinct_vectors(feed, start.width), update, output, interval)
@@ -86,7 +87,8 @@ def _distinct_vectors(feed: DataFrame, width: int) -> DataFrame:
 
 
 def _initial_state(start: Centers) -> dict:
-    return {"centers": start.points.tolist(), "absorbed": [0] * len(start), "means": [], "sizes": []}
+    centers = start.points.tolist()
+    return {"centers": centers, "absorbed": [0] * len(centers), "means": [], "sizes": []}
 
 
 def _learn(points: Points, cloud: Cloud, start: Centers, state: dict) -> dict:

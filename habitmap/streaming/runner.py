@@ -41,7 +41,7 @@ def start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_on_disk(spark):
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
 
 
 def start_batches(

@@ -19,11 +19,14 @@ START = datetime(2025, 1, 1, tzinfo=UTC)
 INSTANT = pa.timestamp("us", "UTC")
 
 ODD_COUNTS = [None, -1, 4294967295, 2**53 + 1]
-ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, -0.0, -0.4, 2.5, -2.5, 2.0**63, -(2.0**63), 1e30]
+ODD_DOUBLES = [
+    None, math.nan, math.inf, -math.inf, -0.0, -0.4, 2.5, -2.5, 2.0**63, -(2.0**63), 1e30
+]
 ODD_CELLS = [
     *(None, None, b" 5 ", b"+5", b"005", b"-7", b"5.0", b"", b"n/a", b"5\n", b"\t5", b"1e3"),
     *(b"9223372036854775808", b"\x00\x00\x00\x80", "５".encode()),
 ]
+RARE_QUALIFIERS = ["login:badge.swipes", "login:Lockouts", "login:`'\\${x}", "bare", ":", "App:x"]
 ODD_FIELDS = [
     *("", " ", "NaN", " 7 ", "+7", "1e2", "-.5", "7.", "nan", "Infinity", "1e999", "7d", "0x1p3"),
     *("\t7", "７", '"7"', "n/a", "9223372036854775808"),
@@ -42,7 +45,9 @@ def write_awkward_tables(folder: Path) -> str:
         (folder / f"{name}.parquet").mkdir()
         size = -(-len(table) // 3)
         for part in range(3):
-            pq.write_table(shuffled.slice(part * size, size), folder / f"{name}.parquet/{part}.parquet")
+            pq.write_table(
+                shuffled.slice(part * size, size), folder / f"{name}.parquet/{part}.parquet"
+            )
     return str(folder)
 
 
@@ -117,7 +122,8 @@ class _Maker:
 
     def feed(self):
         rows = [
-            self.vector(number, date(2025, 1, 25), self.pick([8, 8, 30])) | {"sent_at": self.instant()}
+            self.vector(number, date(2025, 1, 25), self.pick([8, 8, 30]))
+            | {"sent_at": self.instant()}
             for number in range(900)
         ]
         twin = {"features": [150.0] * 12, "login_date": date(2025, 2, 1)}
@@ -126,9 +132,12 @@ class _Maker:
 
     def centers(self):
         far = [400.0] * 12
-        sets = {"main": [*SHIFTS.tolist(), SHIFTS[0].tolist(), [1.0] * 12, far, [-900.0] * 12, [1.0]]}
+        sets = {
+            "main": [*SHIFTS.tolist(), SHIFTS[0].tolist(), [1.0] * 12, far, [-900.0] * 12, [1.0]]
+        }
         for k in range(2, 10):
-            sets[f"k{k}"] = (np.resize(SHIFTS, (k, 12)) + self.random.normal(0, 20, (k, 12))).tolist()
+            noise = self.random.normal(0, 20, (k, 12))
+            sets[f"k{k}"] = (np.resize(SHIFTS, (k, 12)) + noise).tolist()
         sets |= {"lonely": [[0.0] * 12, [-900.0] * 12], "broken": [[math.nan] * 12]}
         rows = [{"center_set": name, "center": at} for name in sets for at in sets[name]]
         return pa.Table.from_pylist([{"center_id": 99 - i} | row for i, row in enumerate(rows)])
@@ -139,9 +148,10 @@ class _Maker:
             key = f"{self.pick(range(9))}|{date(2025, 1, 1) + timedelta(days=self.pick(range(50)))}"
             key = self.spoil(self.spoil(key, ["", "é|x"], 0.02), ["1|current"], 1 / 3)
             values = {f"login:{name}": round(value) for name, value in self.measures().items()}
-            rare = ["login:badge.swipes", "login:Lockouts", "login:a`b", "bare", ":", "App:x"]
-            values[self.pick(rare)] = self.pick(range(9))
-            values |= {f"app:{self.pick('abcdefghijklmnABé. ')}": self.pick(range(30)) for _ in "abc"}
+            values[self.pick(RARE_QUALIFIERS)] = self.pick(range(9))
+            values |= {
+                f"app:{self.pick('abcdefghijklmnABé. ')}": self.pick(range(30)) for _ in "abc"
+            }
             for qualifier, value in values.items():
                 cell = self.spoil(str(value).encode(), ODD_CELLS, 0.05)
                 rows.append((key, qualifier, cell, START + timedelta(minutes=number)))
@@ -162,7 +172,9 @@ class _Maker:
             "no_idle.csv": [name for name in usual if name != "idle_minutes"],
         }
         files = {"only_header.csv": [",".join(usual)], "blank.csv": ["", "", "x"]}
-        files["types.csv"] = ["a,b,c,d,e,f", "1,2147483648,NaN,2025-01-31,,1", "-2,1,1,,,2025-01-31"]
+        files["types.csv"] = [
+            "a,b,c,d,e,f", "1,2147483648,NaN,2025-01-31,,1", "-2,1,1,,,2025-01-31"
+        ]
         for name, header in headers.items():
             lines = [" , ".join(header)]
             for _ in range(300 if name == "usual.csv" else 60):
@@ -171,7 +183,9 @@ class _Maker:
                 values = {key: self.spoil(value, ODD_FIELDS, 0.02) for key, value in values.items()}
                 values["Date"] = self.spoil(self.pick([day, f"{day:%d-%m-%Y}"]), ODD_DATES, 0.08)
                 line = ",".join(str(values.get(column, "x")) for column in header)
-                lines.append(self.spoil(line, ["", lines[0], lines[-1], line + ",", line[:20]], 0.1))
+                lines.append(
+                    self.spoil(line, ["", lines[0], lines[-1], line + ",", line[:20]], 0.1)
+                )
             files[name] = lines
         return pa.Table.from_pylist(
             [
@@ -249,7 +263,9 @@ def _published_cells() -> pa.Table:
 
 def _tables() -> dict[str, pa.Table]:
     make = _Maker()
-    departments = ["ops", "ops", "Ops", "ops ", None, "unknown", "qualité", "legal", "legal", "idle"]
+    departments = [
+        "ops", "ops", "Ops", "ops ", None, "unknown", "qualité", "legal", "legal", "idle"
+    ]
     accounts = [*range(1, 10), 99]
     history = [make.vector(number, date(2025, 1, 1), 8) for number in range(900)]
     return {

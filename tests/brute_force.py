@@ -47,7 +47,8 @@ def given(folder: str, name: str) -> tuple[list[int], np.ndarray]:
 def by_department(folder: str) -> dict[str, np.ndarray]:
     rows = intact(table(folder, "day_vectors"))
     listed = table(folder, "accounts").set_index("account_id").department
-    return {name: matrix(own) for name, own in rows.groupby(rows.account_id.map(listed).fillna("unknown"))}
+    departments = rows.account_id.map(listed).fillna("unknown")
+    return {name: matrix(own) for name, own in rows.groupby(departments)}
 
 
 def midpoint(values, q: float) -> float:
@@ -129,7 +130,8 @@ def assert_profile(rows: list[dict], points: np.ndarray, centers, squared: bool
     """`rows` are the profile of `points` around `centers`."""
     labels, distances = nearest(points, centers)
     distances = distances if squared else np.sqrt(distances)
-    assert sorted(row["prediction"] for row in rows) == list(np.flatnonzero(np.bincount(labels) >= 10))
+    dense = np.flatnonzero(np.bincount(labels) >= 10)
+    assert sorted(row["prediction"] for row in rows) == list(dense)
     for row in rows:
         own = distances[labels == row["prediction"]]
         expected = [own.min(), own.max(), own.mean(), len(own), 1.5 * own.mean() + own.max()]

@@ -91,7 +91,9 @@ def assert_verdicts(scored: DataFrame, folder: str, centers: list[list[float]])
     brute.assert_settled(history, centers)
     labels, distances = brute.nearest(history, centers)
     members = [distances[labels == label] for label in range(len(centers))]
-    thresholds = [float(1.5 * own.mean() + own.max()) if len(own) >= 10 else None for own in members]
+    thresholds = [
+        float(1.5 * own.mean() + own.max()) if len(own) >= 10 else None for own in members
+    ]
 
     arrivals = brute.table(folder, "login_arrivals").drop_duplicates("delivery_id")
     blank = dict.fromkeys(["scores", "prediction", "center", "dist", "threshold"])
@@ -101,7 +103,9 @@ def assert_verdicts(scored: DataFrame, folder: str, centers: list[list[float]])
     }
     usable = brute.complete(arrivals)
     points = brute.scores(brute.measures(usable), trained_on)
-    for delivery, point, label, dist in zip(usable.delivery_id, points, *brute.nearest(points, centers)):
+    for delivery, point, label, dist in zip(
+        usable.delivery_id, points, *brute.nearest(points, centers)
+    ):
         limit = thresholds[label]
         status = "low_density" if limit is None else "anomaly" if dist > limit else "normal"
         values = point.tolist(), int(label), centers[label], float(dist), limit

@@ -25,7 +25,9 @@ RANDOM = np.random.default_rng(11)
 HARD_SERIES = {
     "crowded": (1e9 + RANDOM.random(600)).tolist(),
     "neighbouring doubles": (1 + np.arange(600) * 2.0**-52).tolist(),
-    "every magnitude": (RANDOM.choice([-1, 1], 600) * 10.0 ** RANDOM.uniform(-320, 308, 600)).tolist(),
+    "every magnitude": (
+        RANDOM.choice([-1, 1], 600) * 10.0 ** RANDOM.uniform(-320, 308, 600)
+    ).tolist(),
     "mostly one value": [1000.5] * 400 + RANDOM.normal(1000, 1, 200).tolist(),
     "infinite ends": [-math.inf] * 200 + [math.inf] * 100 + RANDOM.random(300).tolist(),
     "zeros and gaps": [0.0, -0.0, None, math.nan, 5e-324, -1.0] * 100,
@@ -64,7 +66,8 @@ def test_column_quantiles_are_exact_for_hard_values(spark, slices):
 def test_group_quantiles_are_exact_for_hard_values(spark, slices):
     rows = [{"series": name, "value": x} for name, values in HARD_SERIES.items() for x in values]
     values = small_frame(spark, rows, "series string, value double")
-    found = {row.pop("series"): row for row in rows_of(group_quantiles(values, ["series"], slices=slices))}
+    groups = rows_of(group_quantiles(values, ["series"], slices=slices))
+    found = {row.pop("series"): row for row in groups}
     expected = {name: expected_quartiles(values) for name, values in HARD_SERIES.items()}
     assert found == {name: quartiles for name, quartiles in expected.items() if quartiles["n"]}
 
@@ -77,7 +80,9 @@ def test_rolling_quantiles_are_exact_after_several_passes(spark):
     assert len(found) == 11
     for window in found:
         day = window.pop("day")
-        assert window == expected_quartiles(r["value"] for r in rows if 1 <= (day - r["day"]).days <= 3)
+        assert window == expected_quartiles(
+            r["value"] for r in rows if 1 <= (day - r["day"]).days <= 3
+        )
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
@@ -117,7 +122,8 @@ def test_large_accounts_get_the_same_fences_as_small_ones(spark, awkward_tables)
 
 
 def test_approximate_quartiles_keep_their_rank_error(spark, tables):
-    activity, rows = brute.table(tables, "login_activity"), rows_of(cleaning.approx_iqr_fences(spark, tables))
+    activity = brute.table(tables, "login_activity")
+    rows = rows_of(cleaning.approx_iqr_fences(spark, tables))
     assert [row["feature"] for row in rows] == list(MEASURES)
     for row in rows:
         brute.assert_approximate_fence(row, activity[row["feature"]], error=0.001)

@@ -36,6 +36,7 @@ RUNS = {
     "stream-windows": ("{vector_feed}", CENTERS, "profiles/**/*.parquet"),
     "stream-components": ("{vector_feed}", "", "components/batch-0.json"),
     "stream-centers": ("{vector_feed}", CENTERS + " --center-set k4", "centers/batch-0.json"),
+    "query": ("{tables}", "--name cluster_overlap", "cluster_overlap/*.parquet"),
 }
 
 
@@ -49,7 +50,7 @@ def paths(spark, awkward_tables, tmp_path_factory) -> dict[str, str]:
     trained = tmp_path_factory.mktemp("trained")
     run(spark, f"train {tables['login_activity']} {trained} {RUNS['train'][1]}")
     exports = inputs.export_folder(spark, awkward_tables)
-    return tables | {"model": f"{trained}/model.json", "exports": exports}
+    return tables | {"model": f"{trained}/model.json", "exports": exports, "tables": awkward_tables}
 
 
 @pytest.mark.parametrize("name", [command.__name__.replace("_", "-") for command in cli.COMMANDS])
@@ -62,12 +63,16 @@ def test_a_subcommand_writes_its_results(spark, paths, tmp_path, name):
 def test_a_plain_csv_file_keyed_by_date_is_profiled_with_the_given_settings(spark, tmp_path):
     # These daily totals are made up for the test: weekdays are busy and weekends quiet.
     days = [(day, day % 7 < 5) for day in range(1, 29)]
-    lines = [f"{day:02}-02-2025,{busy * 90 + day % 4},{busy * 30.5 + day % 3}" for day, busy in days]
+    lines = [
+        f"{day:02}-02-2025,{busy * 90 + day % 4},{busy * 30.5 + day % 3}" for day, busy in days
+    ]
     (tmp_path / "days.csv").write_text("\n".join(["Date,desk logins,user's minutes", *lines]))
     options = f"--csv --keys Date {FEW} --seed 7 --alpha 2 --min-density 9 --distance euclidean"
     run(spark, f"train {tmp_path}/days.csv {tmp_path}/out {options}")
 
     model = ProfileModel.load(spark, f"{tmp_path}/out/model.json")
-    assert model.settings == ProfileSettings([2, 3], 7, min_density=9, alpha=2, distance="euclidean")
+    assert model.settings == ProfileSettings(
+        [2, 3], 7, min_density=9, alpha=2, distance="euclidean"
+    )
     assert model.features == ["desk logins", "user's minutes"]
     assert [row.density for row in spark.read.parquet(f"{tmp_path}/out/profile").collect()] == [20]

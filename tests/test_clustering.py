@@ -33,7 +33,9 @@ def assert_clusters(rows: list[dict], ids: list[int], points: np.ndarray, center
     assert [row["center_id"] for row in rows] == ids
     assert_allclose([row["center"] for row in rows], centers, atol=1e-8)
     assert [row["density"] for row in rows] == list(np.bincount(labels, minlength=len(ids)))
-    assert_allclose([row["cost"] for row in rows], np.bincount(labels, distances, len(ids)), atol=1e-6)
+    assert_allclose(
+        [row["cost"] for row in rows], np.bincount(labels, distances, len(ids)), atol=1e-6
+    )
 
 
 def test_given_centers_are_refined_until_they_rest(spark, tables):
@@ -49,7 +51,9 @@ def test_refining_stops_on_a_small_shift_or_after_twenty_iterations(spark, min_s
     points = np.random.default_rng(2).random((2000, 2))
     start = points[:6] / 20
     centers, done = brute.lloyd(points, start, min_shift)
-    refined = kmeans.refine_centers(vector_frame(spark, points), Centers.numbered(start), 20, min_shift)
+    refined = kmeans.refine_centers(
+        vector_frame(spark, points), Centers.numbered(start), 20, min_shift
+    )
     assert_clusters(rows_of(refined), list(range(6)), points, centers)
     assert refined.first().rounds == done
 
@@ -59,7 +63,8 @@ def test_departments_are_clustered_apart_whatever_their_size(spark, tables, task
     if task_rows is None:
         fitted = clustering.kmeans_per_department(spark, tables)
     else:
-        accounts, start = read_table(spark, tables, "accounts"), inputs.given_centers(spark, tables, "k6")
+        accounts = read_table(spark, tables, "accounts")
+        start = inputs.given_centers(spark, tables, "k6")
         vectors = with_department(inputs.day_vectors(spark, tables), accounts)
         fitted = kmeans.refine_per_group(vectors, "department", start, task_rows=task_rows)
     rows, departments = rows_of(fitted), brute.by_department(tables)
@@ -110,13 +115,16 @@ def test_a_fit_on_a_sample_costs_little_more_than_a_full_one(spark, tables):
     rows = rows_of(clustering.kmeans_sampled_fit(spark, tables))
     assert_clusters(rows, ids, points, [row["center"] for row in rows])
     assert {row["n"] for row in rows} == {len(points)}
-    assert sum(row["cost"] for row in rows) <= 1.05 * brute.cost(points, brute.lloyd(points, start)[0])
+    full_cost = brute.cost(points, brute.lloyd(points, start)[0])
+    assert sum(row["cost"] for row in rows) <= 1.05 * full_cost
 
 
 def test_a_small_sample_still_finds_a_rare_far_cluster(spark):
     points = np.vstack([blobs([15_000, 15_000]), blobs([6]) + 400])
     start = np.array([[0.0] * 3, [9.0] * 3, [300.0] * 3])
-    fitted = kmeans.refine_on_sample(vector_frame(spark, points), ["id"], Centers.numbered(start), 500)
+    fitted = kmeans.refine_on_sample(
+        vector_frame(spark, points), ["id"], Centers.numbered(start), 500
+    )
     full_cost = brute.cost(points, brute.lloyd(points, start)[0])
     assert sum(row["cost"] for row in rows_of(fitted)) <= 1.05 * full_cost
 
@@ -177,7 +185,9 @@ def test_point_silhouettes_equal_those_from_all_pairs(spark, awkward_tables):
     points = brute.matrix(vectors)
     labels, _ = brute.nearest(points, brute.given(awkward_tables, "main")[1])
     rows = rows_of(clustering.point_silhouettes(spark, awkward_tables).orderBy("vector_id"))
-    assert_allclose([row["silhouette"] for row in rows], brute.silhouettes(points, labels), atol=1e-9)
+    assert_allclose(
+        [row["silhouette"] for row in rows], brute.silhouettes(points, labels), atol=1e-9
+    )
 
 
 def test_the_mean_silhouette_equals_that_of_spark_ml(spark):
@@ -192,7 +202,8 @@ def test_the_mean_silhouette_equals_that_of_spark_ml(spark):
 def test_euclidean_silhouettes_are_estimated_closely(spark, tables):
     points = brute.history(tables)
     rows = rows_of(clustering.silhouette_euclidean_estimate(spark, tables))
-    assert [(r["center_set"], r["k"], r["n"]) for r in rows] == [(f"k{k}", k, len(points)) for k in range(2, 6)]
+    described = [(row["center_set"], row["k"], row["n"]) for row in rows]
+    assert described == [(f"k{k}", k, len(points)) for k in range(2, 6)]
     for row in rows:
         labels, _ = brute.nearest(points, brute.given(tables, row["center_set"])[1])
         exact = brute.silhouettes(points, labels, squared=False).mean()

@@ -26,7 +26,8 @@ def test_components_of_the_cleaned_measures(spark, tables):
 def test_exported_scores_keep_their_keys(spark, tables):
     used = brute.complete(brute.table(tables, "login_activity")).sort_values("record_id")
     rows = rows_of(components.pca_scores_export(spark, tables).orderBy("record_id"))
-    assert [(r["record_id"], r["login_date"]) for r in rows] == list(zip(used.record_id, used.login_date))
+    keys = [(row["record_id"], row["login_date"]) for row in rows]
+    assert keys == list(zip(used.record_id, used.login_date))
     assert_allclose([row["scores"] for row in rows], brute.scores(brute.measures(used)), atol=1e-8)
 
 
@@ -57,7 +58,9 @@ def test_components_of_wide_vectors(spark, tables):
 
 
 def assert_leading_components(loadings, dense: np.ndarray, count: int) -> None:
-    axes = loadings.pivot(index="component", columns=loadings.columns[1], values="loading").to_numpy()
+    axes = loadings.pivot(
+        index="component", columns=loadings.columns[1], values="loading"
+    ).to_numpy()
     described = loadings.groupby("component").first()
     assert list(described.index) == list(range(1, count + 1))
     assert_allclose(axes @ axes.T, np.eye(count), atol=1e-9)
@@ -109,14 +112,21 @@ def test_sparse_components_stop_where_the_variance_does(spark):
 
 @pytest.mark.parametrize(
     ("ratios", "kept"),
-    [([0.7, 0.2, 0.1], 1), ([0.65, 0.35], 1), ([0.35, 0.30, 0.35], 3), ([0.5, 0.3, 0.2], 2), ([1], 1)],
+    [
+        ([0.7, 0.2, 0.1], 1),
+        ([0.65, 0.35], 1),
+        ([0.35, 0.30, 0.35], 3),
+        ([0.5, 0.3, 0.2], 2),
+        ([1], 1),
+    ],
 )
 def test_components_are_kept_until_their_share_is_reached(ratios, kept):
     assert components_needed(ratios) == kept
 
 
 def test_the_first_of_equally_large_loadings_is_made_positive():
-    assert with_fixed_signs(np.array([[-0.5, 0.5], [0.1, -0.9]])).tolist() == [[0.5, -0.5], [-0.1, 0.9]]
+    axes = np.array([[-0.5, 0.5], [0.1, -0.9]])
+    assert with_fixed_signs(axes).tolist() == [[0.5, -0.5], [-0.1, 0.9]]
 
 
 def test_moments_of_large_values_keep_their_small_variance(spark):

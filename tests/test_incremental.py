@@ -84,7 +84,8 @@ def test_arrivals_can_be_merged_in_any_loads(spark, awkward_tables, tmp_path):
 
 
 def test_a_profile_takes_each_vector_in_once(spark, awkward_tables, tmp_path, monkeypatch):
-    state, loads = ProfileState(spark, str(tmp_path)), loads_of(spark, awkward_tables, "vector_feed")
+    state = ProfileState(spark, str(tmp_path))
+    loads = loads_of(spark, awkward_tables, "vector_feed")
     with pytest.raises(NoProfileError):
         state.merge(loads[0])
     centers = inputs.given_centers(spark, awkward_tables)
@@ -99,7 +100,9 @@ def test_a_profile_takes_each_vector_in_once(spark, awkward_tables, tmp_path, mo
 
 def test_scoring_vectors_again_replaces_their_rows(spark, awkward_tables, tmp_path):
     centers, path = inputs.given_centers(spark, awkward_tables), str(tmp_path / "verdicts")
-    thresholds = cluster_thresholds(assign(read_table(spark, awkward_tables, "day_vectors"), centers))
+    thresholds = cluster_thresholds(
+        assign(read_table(spark, awkward_tables, "day_vectors"), centers)
+    )
     first, *later = loads_of(spark, awkward_tables, "vector_feed")
     score_feed(first, centers, thresholds.withColumn("threshold", F.lit(0.0)), path)
     for load in later:

@@ -47,7 +47,8 @@ def assert_best_settled_profile(rows, points, model: ProfileModel, ks, squared=T
 
 
 def test_csv_exports_are_profiled(spark, tables):
-    lines = run_sql(tables, f"WITH {EXPORT_LINES} SELECT {MEASURE_LIST}, fits FROM data_lines").to_pandas()
+    sql = f"WITH {EXPORT_LINES} SELECT {MEASURE_LIST}, fits FROM data_lines"
+    lines = run_sql(tables, sql).to_pandas()
     points = brute.scores(brute.measures(brute.complete(lines[lines.fits])))
     profile = jobs.csv_profile_job(spark, tables)
     output = latest_output(spark, "csv-profile")
@@ -78,11 +79,14 @@ def test_login_cells_are_profiled_and_published(spark, tables):
     sql = f"FROM ({latest_cells('login_cells')}) WHERE live AND qualifier LIKE 'login:%'"
     cells = run_sql(tables, sql).to_pandas()
     used = cells[cells.qualifier.isin(cells.dropna(subset="value").qualifier)]
-    points = brute.scores(used.pivot(index="row_key", columns="qualifier", values="value").to_numpy())
+    points = brute.scores(
+        used.pivot(index="row_key", columns="qualifier", values="value").to_numpy()
+    )
     profile = jobs.cell_profile_job(spark, tables)
     output = latest_output(spark, "cell-profile")
     model = ProfileModel.load(spark, f"{output}/model.json")
     rows = rows_of(profile.withColumnsRenamed(PUBLISHED_VALUES | {"cluster": "prediction"}))
+    assert profile.columns == ["cluster", *list(PUBLISHED_VALUES)[1:], "k", "silhouettes"]
     assert model.features == sorted(set(used.qualifier))
     assert_best_settled_profile(rows, points, model, range(2, 6), squared=False)
 
@@ -124,7 +128,9 @@ def test_every_complete_record_is_labelled(spark, tables):
 
     output = latest_output(spark, "labelling")
     model = ProfileModel.load(spark, f"{output}/model.json")
-    assert_best_settled_profile(rows_of(spark.read.parquet(f"{output}/profile")), points, model, range(2, 10))
+    assert_best_settled_profile(
+        rows_of(spark.read.parquet(f"{output}/profile")), points, model, range(2, 10)
+    )
     report = json.loads(Path(output, "report.json").read_text())
     dropped = len(activity) - len(used)
     assert report["rows"] == {"read": len(activity), "quarantined": dropped, "labelled": len(used)}
@@ -133,7 +139,8 @@ def test_every_complete_record_is_labelled(spark, tables):
 
 
 def test_restarted_labelling_reuses_finished_stages(spark, awkward_tables, tmp_path, monkeypatch):
-    activity, output = read_table(spark, awkward_tables, "login_activity"), str(tmp_path / "stopped")
+    activity = read_table(spark, awkward_tables, "login_activity")
+    output = str(tmp_path / "stopped")
     expected = label_activity(activity, str(tmp_path / "whole"), QUICK)
     monkeypatch.setattr(training, "_cluster", stop_on_call(training._cluster))
     with pytest.raises(Stopped):
@@ -152,7 +159,10 @@ def test_restarted_labelling_reuses_finished_stages(spark, awkward_tables, tmp_p
         (lambda rows: rows.drop("lockouts"), errors.SchemaError),
         (lambda rows: rows.withColumn("login_date", F.lit("today")), errors.SchemaError),
         (lambda rows: rows.where("false"), errors.EmptyInputError),
-        (lambda rows: rows.withColumns(dict.fromkeys(MEASURES, F.lit(0.1))), errors.NoVarianceError),
+        (
+            lambda rows: rows.withColumns(dict.fromkeys(MEASURES, F.lit(0.1))),
+            errors.NoVarianceError,
+        ),
         (lambda rows: rows.where("record_id < 4"), errors.NoClusteringError),
     ],
 )
@@ -195,13 +205,20 @@ def test_user_days_are_profiled(spark, tables):
 def test_a_profile_does_not_depend_on_the_order_or_layout_of_rows(spark, sample_tables):
     activity = read_table(spark, sample_tables, "login_activity")
     layouts = activity, activity.repartition(7).sortWithinPartitions(F.rand(3))
-    assert_same_rows(*(training.train(rows, ["record_id"], MEASURES).profile(spark) for rows in layouts))
+    assert_same_rows(
+        *(training.train(rows, ["record_id"], MEASURES).profile(spark) for rows in layouts)
+    )
 
 
 def test_any_table_can_be_profiled_under_each_policy_for_gaps(spark):
     random = np.random.default_rng(1)
     rows = [
-        {"cohort": number, "note": "x", "a.b": number % 2 * 9 + random.random(), "features": number % 3}
+        {
+            "cohort": number,
+            "note": "x",
+            "a.b": number % 2 * 9 + random.random(),
+            "features": number % 3,
+        }
         for number in range(60)
     ]
     rows[0]["a.b"] = None
@@ -210,7 +227,8 @@ def test_any_table_can_be_profiled_under_each_policy_for_gaps(spark):
     filling = training.train(frame, ["cohort"], settings=replace(QUICK, missing="median"))
     assert dropping.features == ["a.b", "features"]
     assert (dropping.components.n, filling.components.n) == (59, 60)
-    assert [model.score(frame).first().status for model in (dropping, filling)] == ["incomplete", "normal"]
+    verdicts = [model.score(frame).first().status for model in (dropping, filling)]
+    assert verdicts == ["incomplete", "normal"]
     with pytest.raises(errors.MissingValuesError):
         training.train(frame, ["cohort"], settings=replace(QUICK, missing="error"))
 
@@ -229,7 +247,8 @@ def assert_account_profiles(spark, profiles, tables: str, output: str) -> None:
     assert set(reasons) == set(activity.account_id) - {row["account_id"] for row in rows}
     for account, records in brute.complete(activity).groupby("account_id"):
         values = brute.measures(records)
-        assert [fence["med"] for fence in models[account]["fences"]] == pytest.approx(np.median(values, 0))
+        medians = [fence["med"] for fence in models[account]["fences"]]
+        assert medians == pytest.approx(np.median(values, 0))
         if len(np.unique(values, axis=0)) < 3:
             assert account in reasons
             continue
@@ -262,4 +281,6 @@ def test_arrivals_are_scored_by_the_saved_model(spark, tables):
     path = f"{latest_output(spark, 'train-and-score')}/model.json"
     assert_verdicts(scored, tables, ProfileModel.load(spark, path).clusters.centers)
     with pytest.raises(errors.SchemaError, match="idle_minutes is missing"):
-        score_arrivals(read_table(spark, tables, "login_arrivals").drop("idle_minutes"), path, "unused")
+        score_arrivals(
+            read_table(spark, tables, "login_arrivals").drop("idle_minutes"), path, "unused"
+        )

@@ -13,7 +13,9 @@ CENTERS = Centers.numbered([[0.5], [20.0]])
 
 
 def assigned(spark, distances: dict[int, list[float]]):
-    rows = [{"center_id": center, "dist": dist} for center in distances for dist in distances[center]]
+    rows = [
+        {"center_id": center, "dist": dist} for center in distances for dist in distances[center]
+    ]
     return small_frame(spark, rows, "center_id bigint, dist double")
 
 
@@ -38,7 +40,8 @@ def test_only_a_distance_strictly_above_the_threshold_is_an_anomaly(spark, histo
 
 
 def test_sketched_distances_and_accounts_keep_their_error(spark, tables):
-    vectors, (ids, centers) = brute.intact(brute.table(tables, "day_vectors")), brute.given(tables, "main")
+    vectors = brute.intact(brute.table(tables, "day_vectors"))
+    ids, centers = brute.given(tables, "main")
     labels, distances = brute.nearest(brute.matrix(vectors), centers)
     rows = rows_of(profiles.approx_distance_quantiles(spark, tables).orderBy("center_id"))
     dense = np.flatnonzero(np.bincount(labels) >= 10)

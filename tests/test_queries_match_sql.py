@@ -51,6 +51,7 @@ SQL_OF = {
     profiles.account_profiles: profiles_sql.ACCOUNT_PROFILES,
     profiles.cluster_overlap: profiles_sql.CLUSTER_OVERLAP,
     profiles.cluster_drift: profiles_sql.WEEKLY_DRIFT,
+    profiles.account_habit_shifts: profiles_sql.HABIT_SHIFTS,
     alerting.threshold_scoring: alerting_sql.FEED_VERDICTS,
     alerting.published_profile_scoring: alerting_sql.VERDICTS_BY_PUBLISHED_PROFILE,
     alerting.account_threshold_scoring: alerting_sql.VERDICTS_BY_ACCOUNT,

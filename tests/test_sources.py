@@ -68,7 +68,8 @@ def small_splits(spark):
 
 
 def test_restored_exports_read_back_line_for_line(spark, awkward_tables, tmp_path, small_splits):
-    archive, folder = read_table(spark, awkward_tables, "login_csv_lines"), str(tmp_path / "exports")
+    archive = read_table(spark, awkward_tables, "login_csv_lines")
+    folder = str(tmp_path / "exports")
     csv_exports.restore_exports(archive, folder)
     archived = csv_exports.from_archive(archive)
     header_of_second_part = archived.where("is_header AND file_name = 'usual.csv'")
@@ -107,6 +108,17 @@ def test_loading_a_file_again_replaces_its_rows_and_its_quarantine(spark, tmp_pa
     assert sorted(store.files().collect()) == [("a b+.csv", 2, 0), ("b.csv", 1, 1), ("c.csv", 0, 0)]
 
 
+def test_equally_named_files_in_different_subfolders_stay_apart(spark, tmp_path):
+    for site in "north", "south":
+        folder = tmp_path / f"from {site}" / site
+        folder.mkdir(parents=True)
+        (folder / "day.csv").write_text("Date\n2025-01-01\n")
+        store = load_exports(spark, str(folder.parent), str(tmp_path / "store"))
+    load_exports(spark, str(folder / "day.csv"), store.folder)
+    names = sorted(row.file_name for row in store.activity().collect())
+    assert names == ["day.csv", "north/day.csv", "south/day.csv"]
+
+
 def test_publishing_twice_leaves_the_same_current_values(spark, awkward_tables, tmp_path):
     centers, store = inputs.given_centers(spark, awkward_tables), str(tmp_path / "store")
     history = assign(read_table(spark, awkward_tables, "day_vectors"), centers, squared=False)
@@ -114,7 +126,9 @@ def test_publishing_twice_leaves_the_same_current_values(spark, awkward_tables,
     for _ in range(2):
         profile_cells.copy_store(read_table(spark, awkward_tables, "cluster_cells"), store)
         cells, _ = profile_cells.publish(cluster_profile(history, centers), store)
-        assert_same_rows(profile_cells.read_published(cells).select(expected.column_names), expected)
+        assert_same_rows(
+            profile_cells.read_published(cells).select(expected.column_names), expected
+        )
 
 
 def test_scoring_needs_a_usable_published_row(spark, empty_tables):

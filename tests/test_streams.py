@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -51,7 +52,7 @@ class Feed:
 
     def run_parts(self, name: str, parts: list[pa.Table], start) -> None:
         deliveries = [
-            lambda part=part, number=number: pq.write_table(part, self.landing / f"{number}.parquet")
+            partial(pq.write_table, part, self.landing / f"{number}.parquet")
             for number, part in enumerate(parts)
         ]
         stream = read_stream(self.spark, str(self.landing), TABLE_SCHEMAS[name])
@@ -82,16 +83,31 @@ def test_each_export_is_counted_once(spark, awkward_tables, feed):
             (feed.landing / f"{number}.csv").write_text(texts[number], encoding="utf-8")
 
     feed.run(
-        [lambda first=first: land(first) for first in range(3)],
+        [partial(land, first) for first in range(3)],
         lambda: ingest.start_export_ingest(spark, str(feed.landing), feed.output),
     )
     totals = ingest.read_daily_totals(spark, feed.output)
     assert_same_rows(totals, run_sql(awkward_tables, streams_sql.DAILY_TOTALS))
-    store, accepted = ExportStore(spark, feed.output), run_sql(awkward_tables, loading_sql.ACCEPTED_LINES)
+    store = ExportStore(spark, feed.output)
+    accepted = run_sql(awkward_tables, loading_sql.ACCEPTED_LINES)
     assert_same_rows(store.activity().drop("file_name"), accepted.drop_columns("file_name"))
     assert store.quarantine().count() == len(archive) - len(accepted) - len(texts)
 
 
+def test_parts_of_one_export_may_land_in_different_batches(spark, feed):
+    def land(part: int) -> None:
+        folder = feed.landing / "export=large.csv" / f"part={part}"
+        folder.mkdir(parents=True)
+        (folder / "lines.txt").write_text(f"Date,lockouts\n2025-01-01,{part}\n")
+
+    feed.run(
+        [lambda: land(1), lambda: land(2)],
+        lambda: ingest.start_export_ingest(spark, str(feed.landing), feed.output),
+    )
+    rows = ExportStore(spark, feed.output).activity().select("file_name", "lockouts")
+    assert sorted(rows.collect()) == [("large.csv", 1), ("large.csv", 2)]
+
+
 def test_the_wide_table_follows_versions_that_arrive_in_any_order(spark, awkward_tables, feed):
     feed.run_table(awkward_tables, "login_cells", lambda s: ingest.start_wide_table(s, feed.output))
     wide = ingest.read_wide_table(spark, feed.output)
@@ -101,7 +117,9 @@ def test_the_wide_table_follows_versions_that_arrive_in_any_order(spark, awkward
 def test_breaches_count_each_delivery_once(spark, awkward_tables, feed):
     fences = fit_fences(read_table(spark, awkward_tables, "login_activity"), MEASURES)
     feed.run_table(
-        awkward_tables, "login_arrivals", lambda s: monitors.start_breach_counts(s, fences, feed.output)
+        awkward_tables,
+        "login_arrivals",
+        lambda s: monitors.start_breach_counts(s, fences, feed.output),
     )
     counts = monitors.breach_counts(spark, feed.output).read()
     assert_same_rows(counts, run_sql(awkward_tables, streams_sql.DAILY_BREACHES))
@@ -124,21 +142,26 @@ def test_weekly_fences_keep_their_rank_error(spark, sample_tables):
 
 
 def test_weekly_fences_take_in_late_rows(spark, awkward_tables, feed):
-    feed.run_table(awkward_tables, "login_arrivals", lambda s: monitors.start_weekly_fences(s, feed.output))
+    feed.run_table(
+        awkward_tables, "login_arrivals", lambda s: monitors.start_weekly_fences(s, feed.output)
+    )
     assert_weekly_fences(monitors.weekly_fences(spark, feed.output).read(), awkward_tables)
 
 
 def test_window_profiles_take_in_late_rows(spark, awkward_tables, feed):
     centers = inputs.given_centers(spark, awkward_tables)
     feed.run_table(
-        awkward_tables, "vector_feed", lambda s: monitors.start_window_profiles(s, centers, feed.output)
+        awkward_tables,
+        "vector_feed",
+        lambda s: monitors.start_window_profiles(s, centers, feed.output),
     )
     profiles = monitors.window_profiles(spark, feed.output).read()
     assert_same_rows(profiles, run_sql(awkward_tables, streams_sql.WINDOW_PROFILES))
 
 
 def test_a_redelivered_vector_does_not_alert_again(spark, awkward_tables, feed):
-    centers, accounts = inputs.given_centers(spark, awkward_tables), read_table(spark, awkward_tables, "accounts")
+    centers = inputs.given_centers(spark, awkward_tables)
+    accounts = read_table(spark, awkward_tables, "accounts")
     limits = cluster_thresholds(assign(read_table(spark, awkward_tables, "day_vectors"), centers))
     feed.run_table(
         awkward_tables,
@@ -161,7 +184,9 @@ def test_streamed_components_equal_a_batch_fit(spark, sample_tables, empty_table
 
 def test_components_are_merged_across_batches(spark, awkward_tables, feed):
     feed.run_table(
-        awkward_tables, "vector_feed", lambda s: learning.start_component_refresh(s, 12, feed.output)
+        awkward_tables,
+        "vector_feed",
+        lambda s: learning.start_component_refresh(s, 12, feed.output),
     )
     rows = rows_of(learning.read_components(spark, feed.output))
     assert_components(rows, brute.feed(awkward_tables))
@@ -184,7 +209,9 @@ def test_one_sided_batches_do_not_trap_the_centers(spark, sample_tables, feed):
     noon = [(vector or [0] * 12)[6] or 0 for vector in rows["features"].to_pylist()]
     parts = [rows.take(part) for part in np.array_split(np.argsort(noon), 4)]
     start = inputs.given_centers(spark, sample_tables, "k6")
-    feed.run_parts("vector_feed", parts, lambda s: learning.start_center_updates(s, start, feed.output))
+    feed.run_parts(
+        "vector_feed", parts, lambda s: learning.start_center_updates(s, start, feed.output)
+    )
     assert_close_to_a_refit(learning.read_centers(spark, start, feed.output), sample_tables)
 
 
@@ -200,11 +227,14 @@ def test_arriving_deliveries_are_scored_by_the_saved_model(spark, sample_tables)
 
 
 def test_stream_and_batch_give_the_same_verdicts(spark, awkward_tables, feed, tmp_path):
-    history, path = read_table(spark, awkward_tables, "login_activity"), str(tmp_path / "model.json")
+    history = read_table(spark, awkward_tables, "login_activity")
+    path = str(tmp_path / "model.json")
     model = train(history, ["record_id"], MEASURES, ProfileSettings(ks=[3], alpha=-3))
     model.save(spark, path)
     feed.run_table(
-        awkward_tables, "login_arrivals", lambda s: alerts.start_delivery_scoring(s, path, feed.output)
+        awkward_tables,
+        "login_arrivals",
+        lambda s: alerts.start_delivery_scoring(s, path, feed.output),
     )
     expected = score_deliveries(read_table(spark, awkward_tables, "login_arrivals"), model)
     assert {row.status for row in expected.collect()} == {"normal", "anomaly", "incomplete"}
@@ -236,7 +266,7 @@ def test_drift_and_only_drift_swaps_the_model(spark, feed, tmp_path):
     feed.run_parts(
         "login_arrivals",
         [week(1, level=20), week(2, level=36), week(3, level=36), week(4, level=36)],
-        lambda stream: retraining.start_retraining(stream, history, path, feed.output, None, policy),
+        lambda s: retraining.start_retraining(s, history, path, feed.output, None, policy),
     )
     verdicts: pd.DataFrame = retraining.read_verdicts(spark, feed.output).toPandas()
     weeks = verdicts.assign(alert=verdicts.status == "anomaly").groupby("sent_at")
