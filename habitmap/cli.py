@@ -7,13 +7,13 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from habitmap.errors import HabitmapError
 from habitmap.operators.centers import Centers, assign, center_set, valid_vectors
 from habitmap.operators.scoring import cluster_thresholds
-from habitmap.plans import cell_jobs, csv_jobs, history, scoring_jobs
+from habitmap.plans import cell_jobs, csv_jobs, exports, history, scoring_jobs, vector_profiles
 from habitmap.plans.k_sweep import sweep_k
 from habitmap.plans.labelling import label_activity
 from habitmap.plans.model import DEFAULT_SETTINGS, ProfileModel, ProfileSettings
@@ -50,7 +50,8 @@ OPTIONS = {
     "--interval": {"help": "keep running at this pace, such as '1 minute' (default: catch up)"},
     "--name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "%(choices)s"},
 }
-SETTING_OPTIONS = ("--k-range", "--seed", "--min-density", "--alpha")
+RULE_OPTIONS = ("--min-density", "--alpha")
+SETTING_OPTIONS = ("--k-range", "--seed", *RULE_OPTIONS)
 CENTER_OPTIONS = ("--centers", "--center-set")
 
 COMMANDS: dict[Command, tuple[str, ...]] = {}
@@ -116,6 +117,24 @@ def load_cells(spark: SparkSession, args: Namespace) -> None:
     cell_jobs.export_wide(spark.read.parquet(args.source), args.output, args.strict)
 
 
+@command()
+def export_cleaned(spark: SparkSession, args: Namespace) -> None:
+    """Write the typed history with its outliers turned into medians."""
+    exports.export_cleaned(spark.read.parquet(args.source), args.output)
+
+
+@command()
+def export_scores(spark: SparkSession, args: Namespace) -> None:
+    """Write the component scores of the typed history as CSV."""
+    exports.export_scores(spark.read.parquet(args.source), args.output)
+
+
+@command()
+def export_cells(spark: SparkSession, args: Namespace) -> None:
+    """Write the typed history as integer cells for a bulk load."""
+    exports.export_cells(spark.read.parquet(args.source), args.output)
+
+
 @command("--history")
 def merge_arrivals(spark: SparkSession, args: Namespace) -> None:
     """Merge a table of deliveries into the stored history, which the first run creates."""
@@ -131,22 +150,37 @@ def sweep(spark: SparkSession, args: Namespace) -> None:
     sweep_k(vectors, ["vector_id"], args.output, settings.ks, settings.seed)
 
 
-@command("--history", *CENTER_OPTIONS)
+@command(*CENTER_OPTIONS, *RULE_OPTIONS)
+def profile_vectors(spark: SparkSession, args: Namespace) -> None:
+    """Profile a table of day vectors around given centres, and set rare days aside for review."""
+    vectors, centers = spark.read.parquet(args.source), _centers(spark, args)
+    vector_profiles.write_profile(vectors, centers, args.output, _settings(args).rule)
+    vector_profiles.set_rare_days_aside(vectors, centers, args.output, _settings(args).rule)
+
+
+@command("--store")
+def score_published(spark: SparkSession, args: Namespace) -> None:
+    """Judge a table of new day vectors by the profile in a cell store."""
+    feed, store = spark.read.parquet(args.source), spark.read.parquet(args.store)
+    verdicts = scoring_jobs.score_by_published(feed, store, DAY_SLOTS, args.output)
+    write_table(verdicts, f"{args.output}/scored")
+
+
+@command("--history", *CENTER_OPTIONS, *RULE_OPTIONS)
 def score_vectors(spark: SparkSession, args: Namespace) -> None:
     """Judge a table of new day vectors by the thresholds of the history."""
-    centers = _centers(spark, args)
-    thresholds = cluster_thresholds(assign(spark.read.parquet(args.history), centers))
-    feed = spark.read.parquet(args.source)
+    feed, centers = spark.read.parquet(args.source), _centers(spark, args)
+    thresholds = _thresholds(spark, args, centers)
     scoring_jobs.score_feed(feed, centers, thresholds, f"{args.output}/verdicts")
 
 
-@command("--history", *CENTER_OPTIONS)
+@command("--history", *CENTER_OPTIONS, *RULE_OPTIONS)
 def merge_vectors(spark: SparkSession, args: Namespace) -> None:
     """Merge new day vectors into a stored profile, which the first run makes of the history."""
     state = ProfileState(spark, f"{args.output}/state")
     state.start(spark.read.parquet(args.history), _centers(spark, args))
     state.merge(spark.read.parquet(args.source))
-    write_table(state.profile(), f"{args.output}/profile")
+    write_table(state.profile(_settings(args).rule), f"{args.output}/profile")
 
 
 @command("--interval")
@@ -192,11 +226,11 @@ def stream_quartiles(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return monitors.start_weekly_fences(arrivals, args.output, args.interval)
 
 
-@command("--history", "--accounts", *CENTER_OPTIONS, "--interval")
+@command("--history", "--accounts", *CENTER_OPTIONS, *RULE_OPTIONS, "--interval")
 def stream_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Raise one alert per unusual day vector."""
     centers, accounts = _centers(spark, args), spark.read.parquet(args.accounts)
-    thresholds = cluster_thresholds(assign(spark.read.parquet(args.history), centers))
+    thresholds = _thresholds(spark, args, centers)
     feed = read_stream(spark, args.source, FEED_SCHEMA)
     return alerts.start_alerts(feed, centers, thresholds, accounts, args.output, args.interval)
 
@@ -261,10 +295,15 @@ def main() -> None:
 
 def _settings(args: Namespace, defaults: ProfileSettings = DEFAULT_SETTINGS) -> ProfileSettings:
     given = {name: getattr(args, name, None) for name in vars(defaults)}
-    if args.k_range:
+    if getattr(args, "k_range", None):
         given["ks"] = range(args.k_range[0], args.k_range[1] + 1)
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
 def _centers(spark: SparkSession, args: Namespace) -> Centers:
     return center_set(spark.read.parquet(args.centers), args.center_set, DAY_SLOTS)
+
+
+def _thresholds(spark: SparkSession, args: Namespace, centers: Centers) -> DataFrame:
+    members = assign(spark.read.parquet(args.history), centers)
+    return cluster_thresholds(members, _settings(args).rule)

@@ -151,33 +151,40 @@ def settle_block(
     return clustering
 
 
-def settle_each_k(
+def sweep_block(
     points: np.ndarray, weights: np.ndarray, picks: np.ndarray, ks: list[int], tolerance: float
-) -> dict[int, Clustering]:
-    """`settle_block` from the first k picks, for every k at once.
+) -> tuple[dict[int, np.ndarray], dict[int, float]]:
+    """For every k, the centres that settle from the first k picks, and their mean silhouette.
 
-    On a few hundred points the time goes into the number of array operations, not their size.
+    On a few hundred points the time goes into the number of array operations, not their size. So
+    all fits share the same arrays, whose axes are k, centre and point.
     """
     slots = np.arange(len(picks))[:, None]
-    unused = np.where(slots >= np.array(ks)[:, None, None], np.inf, 0)
+    used = slots < np.array(ks)[:, None, None]
+
+    def distances_to(centers: np.ndarray) -> np.ndarray:
+        found = squared_distances(points, centers.reshape(-1, points.shape[1]))
+        return np.where(used, found.reshape(len(ks), len(picks), -1), np.inf)
+
     means = np.tile(picks, (len(ks), 1, 1))
     for _ in range(MAX_ITERATIONS):
-        centers = means
-        distances = squared_distances(points, np.vstack(centers))
-        distances = distances.reshape(len(ks), len(picks), -1) + unused
-        membership = (distances.argmin(axis=1, keepdims=True) == slots) * weights
-        members, sums = membership.sum(axis=2, keepdims=True), membership @ points
-        costs = membership @ distances.min(axis=1)[:, :, None]
-        means = np.divide(sums, members, out=centers.copy(), where=members > 0)
+        centers, distances = means, distances_to(means)
+        is_own, least = distances.argmin(axis=1, keepdims=True) == slots, distances.min(axis=1)
+        membership = is_own * weights
+        members = membership.sum(axis=2, keepdims=True)
+        farthest = points[least.argmax(axis=1), None]  # where an emptied cluster restarts
+        means = np.where(members > 0, membership @ points / members.clip(min=1), farthest)
         savings = (members * np.square(means - centers)).sum(axis=(1, 2))
-        if np.all(savings <= tolerance * costs.sum(axis=(1, 2))):
+        if members.all(where=used) and np.all(savings <= tolerance * (least @ weights)):
             break
-    fits, totals = {}, np.concatenate([members, costs, sums], axis=2)
-    for index, k in enumerate(ks):
-        fit = Clustering(centers[index, :k], totals[index, :k])
-        is_done = fit.is_settled(tolerance)
-        fits[k] = fit if is_done else settle_block(points, weights, picks[:k], tolerance)
-    return fits
+
+    to_means = distances_to(means)
+    scatter = (np.where(is_own, to_means, 0) * weights).sum(axis=2, keepdims=True)
+    to_members, sizes = to_means + scatter / members.clip(min=1), (is_own * members).sum(axis=1)
+    own = to_members.sum(axis=1, where=is_own) * sizes / (sizes - 1).clip(min=1)
+    scores = silhouettes(own, np.where(is_own, np.inf, to_members).min(axis=1), sizes == 1)
+    mean_scores = (scores @ weights / weights.sum()).tolist()
+    return {k: found[:k] for k, found in zip(ks, centers)}, dict(zip(ks, mean_scores))
 
 
 def iterate_block(

@@ -1,8 +1,11 @@
 """One model per group, for any number of groups of any size."""
 
 from collections.abc import Callable, Iterator
+from itertools import batched, groupby, pairwise
+from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from habitmap.storage import materialize, scratch_folder
 
 # About this many large groups are fitted at once; every task holds all of their models.
 GROUPS_PER_WAVE = 512
+RESULTS_PER_BATCH = 1024
 
 
 def fit_groups(
@@ -35,12 +39,15 @@ def fit_groups(
     keyed_schema = f"{key_field}, {schema}"
     result_type = arrow_schema(keyed_schema)
 
-    def fit_small(group: pa.Table) -> pa.Table:
-        label = {key: group[key][0].as_py()}
-        return pa.Table.from_pylist([label | row for row in in_task(group)], result_type)
+    def fit_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = _whole_groups(batches, key)
+        results = ({key: label} | row for label, group in groups for row in in_task(group))
+        for chunk in batched(results, RESULTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(chunk, result_type)
 
     small, large, large_keys = split_by_size(rows, key, task_rows)
-    fitted = spread(small, key).groupBy(key).applyInArrow(fit_small, keyed_schema)
+    # `applyInArrow` would open a stream per group, which takes over a millisecond each time.
+    fitted = spread(small, key).sortWithinPartitions(key).mapInArrow(fit_small, keyed_schema)
     if large is None:
         return fitted
 
@@ -57,6 +64,17 @@ def fit_groups(
     return fitted.unionByName(spark.read.schema(keyed_schema).parquet(results))
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[Any, pa.Table]]:
+    """Each key with its rows, from batches that are sorted by it."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch[key]).run_ends.to_pylist()])
+    )
+    for label, parts in groupby(runs, lambda run: run[key][0].as_py()):
+        yield label, pa.Table.from_batches(parts)
+
+
 def _waves(
     keys: DataFrame, rows: DataFrame, groups_per_wave: int
 ) -> Iterator[tuple[DataFrame, DataFrame]]:

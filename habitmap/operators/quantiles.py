@@ -119,13 +119,16 @@ def rolling_quantiles(
     daily = binned.groupBy(*keys, day, "bin").agg(*_bin_contents())
     first_brackets = _window_brackets(daily, keys, day, days, quantiles)
     keys = [*keys, day]
+    cell = [*keys, "bin"]
 
     def values_in(brackets: DataFrame) -> DataFrame:
         by_source_day = brackets.withColumn("window_day", F.col(day)).withColumn(
             day, each_day(F.col(day), -days, -1)
         )
-        joined = join_lookup(binned, by_source_day, [*keys, "bin"])
-        return joined.withColumn(day, F.col("window_day"))
+        wanted = join_lookup(binned, by_source_day.select(cell).distinct(), cell, "left_semi")
+        # Copies of a value are counted first, since each row goes to as many as `days` windows.
+        counted = wanted.groupBy(*cell, "value").agg(F.sum("copies").alias("copies"))
+        return join_lookup(counted, by_source_day, cell).withColumn(day, F.col("window_day"))
 
     return _midpoints(_narrow(first_brackets, keys, slices, values_in), keys, quantiles)
 
@@ -157,7 +160,7 @@ def _slice(value: Column, low: Column, high: Column, size: Column, slices: int)
 
 
 def _bin_contents() -> list[Column]:
-    return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
+    return [*map(F.expr, ["sum(copies) AS size", "min(value) AS low", "max(value) AS high"])]
 
 
 def _positions(q: float, n: int) -> tuple[int, int]:
@@ -166,7 +169,7 @@ def _positions(q: float, n: int) -> tuple[int, int]:
 
 def _stacked(frame: DataFrame, series: Iterable[str]) -> DataFrame:
     stacked = frame.selectExpr(f"posexplode(array({', '.join(series)})) AS (series, value)")
-    return stacked.where("value IS NOT NULL")
+    return stacked.where("value IS NOT NULL").withColumn("copies", F.lit(1))
 
 
 def _sliced(frame: DataFrame, brackets: Sequence[_Bracket], slices: int) -> DataFrame:
@@ -198,7 +201,7 @@ def _enclose(column: str, bins: pd.DataFrame, position: int) -> tuple[_Bracket,
 
 def _binned(values: DataFrame) -> DataFrame:
     known = values.withColumn("value", measure("value")).where(F.col("value").isNotNull())
-    return known.withColumn("bin", _coarse_bin(F.col("value")))
+    return known.withColumns({"bin": _coarse_bin(F.col("value")), "copies": F.lit(1)})
 
 
 def _first_brackets(

@@ -78,9 +78,10 @@ def profile_accounts(
     """Train on each account's complete rows, and return one row per account and dense cluster.
 
     Writes the tables `models`, `fences`, `components` and `profiles` below `output`, and
-    `unprofiled` with the reason for every account that has no profile. Distances are squared and
-    starts random, whatever the settings say.
+    `unprofiled` with the reason for every account that has no profile.
     """
+    if (settings.distance, settings.missing, settings.start) != ("squared", "drop", "random"):
+        raise ValueError("accounts are profiled with the default distance, missing and start only")
     known = activity.where(F.col("account_id").isNotNull())
     rows = known.where(is_complete(features)).select(
         "account_id", "record_id", F.array(*map(measure, features)).alias("features")
@@ -140,11 +141,10 @@ def _winner_in_task(scores: np.ndarray, settings: ProfileSettings) -> _Winner |
         return None
     largest = kmeans.Trial(max(ks), settings.seed)
     picks = lloyd.spread_out(points, weights, largest.k, largest.random())
-    fits = lloyd.settle_each_k(points, weights, picks, ks, kmeans.TOLERANCE)
-    silhouettes = {k: lloyd.squared_silhouette_sum(scores, fits[k]) / len(scores) for k in ks}
+    centers, silhouettes = lloyd.sweep_block(points, weights, picks, ks, kmeans.TOLERANCE)
     if (k := best_scored(silhouettes)) is None:
         return None
-    return _Winner(silhouettes[k], fits[k].centers, block_stats(scores, fits[k].centers))
+    return _Winner(silhouettes[k], centers[k], block_stats(scores, centers[k]))
 
 
 def _train_across_tasks(

@@ -10,6 +10,7 @@ from habitmap.operators.scoring import score
 from habitmap.operators.skew import without_copies
 from habitmap.plans.model import ProfileModel
 from habitmap.sources.incremental import KeyedTable, id_range
+from habitmap.sources.profile_cells import read_published, score_against_published, unusable_rows
 from habitmap.sources.tables import write_table
 
 INVALID = "invalid"
@@ -58,3 +59,14 @@ def score_feed(feed: DataFrame, centers: Centers, thresholds: DataFrame, path: s
     )
     table.upsert(verdicts.distinct())
     return table.read()
+
+
+def score_by_published(feed: DataFrame, store: DataFrame, width: int, output: str) -> DataFrame:
+    """The verdict on each distinct vector by nothing but the profile in a cell store.
+
+    Published rows that cannot be used are listed in the table `unusable` below `output`.
+    """
+    published = read_published(store)
+    write_table(unusable_rows(published, width), f"{output}/unusable")
+    columns = ["vector_id", "account_id", "row_key", "dist", "threshold", "is_anomaly"]
+    return score_against_published(feed, published, width).select(columns).distinct()

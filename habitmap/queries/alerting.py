@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from habitmap.operators import alerts, scoring
 from habitmap.operators.centers import Centers, assign
-from habitmap.plans.scoring_jobs import score_feed
+from habitmap.plans.scoring_jobs import score_by_published, score_feed
 from habitmap.queries import inputs
 from habitmap.schemas import DAY_SLOTS
-from habitmap.sources.profile_cells import read_published, score_against_published, unusable_rows
-from habitmap.sources.tables import read_table, write_table
+from habitmap.sources.tables import read_table
 from habitmap.storage import fresh_folder
 
 ALPHAS = (0, 0.5, 1, 1.5, 2, 3)
@@ -27,11 +26,9 @@ def threshold_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def published_profile_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed judged by the published profile alone. Its unusable rows go to a report."""
-    published = read_published(read_table(spark, sf_dir, "cluster_cells"))
-    write_table(unusable_rows(published, DAY_SLOTS), fresh_folder(spark, "unusable-profile-rows"))
-    scored = score_against_published(read_table(spark, sf_dir, "vector_feed"), published, DAY_SLOTS)
-    columns = ["vector_id", "account_id", "row_key", "dist", "threshold", "is_anomaly"]
-    return scored.select(columns).distinct()
+    feed = read_table(spark, sf_dir, "vector_feed")
+    store = read_table(spark, sf_dir, "cluster_cells")
+    return score_by_published(feed, store, DAY_SLOTS, fresh_folder(spark, "published-scoring"))
 
 
 def account_threshold_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitmap.operators import fences, missing
+from habitmap.plans.exports import export_cleaned
 from habitmap.schemas import MEASURES
 from habitmap.sources import cells
-from habitmap.sources.tables import read_table, write_table
-from habitmap.storage import fresh_folder, materialize, write_document
+from habitmap.sources.tables import read_table
+from habitmap.storage import fresh_folder, materialize
 
 ROLLING_DAYS = 28
 RANK_ERROR = 0.001
@@ -33,13 +34,7 @@ def iqr_fences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def outlier_replace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history with outliers turned into medians. A report names the measures with IQR 0."""
     activity = read_table(spark, sf_dir, "login_activity")
-    output = fresh_folder(spark, "cleaned-history")
-    fitted = fences.fit_fences(activity, MEASURES)
-    write_document(spark, f"{output}/report.json", {"zero_iqr": fences.zero_iqr_features(fitted)})
-    cleaned = fences.replace_outliers(activity, fitted).select(
-        "record_id", "account_id", "login_date", *MEASURES, "replaced"
-    )
-    return write_table(cleaned, f"{output}/activity")
+    return export_cleaned(activity, fresh_folder(spark, "cleaned-history"))
 
 
 def cell_outlier_replace(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from habitmap.operators.departments import with_department
 from habitmap.operators.moments import covariance_table, vector_moments
 from habitmap.operators.pca import Components, fit_components, group_components
 from habitmap.operators.sparse_pca import sparse_components
+from habitmap.plans.exports import export_scores
 from habitmap.plans.training import cleaned_vectors
 from habitmap.queries import inputs
 from habitmap.schemas import DAY_SLOTS, MEASURES
 from habitmap.sources import cells
-from habitmap.sources.tables import read_csv, read_table, write_csv
+from habitmap.sources.tables import read_table
 from habitmap.storage import fresh_folder
 
 APPLICATION_FAMILY = "app:"
@@ -33,13 +34,7 @@ def pca_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pca_scores_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each complete record's component scores, as read back from their CSV export."""
-    vectors = cleaned_vectors(read_table(spark, sf_dir, "login_activity"), MEASURES)
-    components = fit_components(vectors)
-    keys, folder = ["record_id", "login_date"], fresh_folder(spark, "scores")
-    scores = components.project(vectors).select(*keys, *components.score_columns())
-    write_csv(scores, folder)
-    exported = read_csv(spark, folder, scores.schema)
-    return exported.select(*keys, F.array(*components.score_names).alias("scores"))
+    return export_scores(read_table(spark, sf_dir, "login_activity"), fresh_folder(spark, "scores"))
 
 
 def pca_feed_projection(spark: SparkSession, sf_dir: str) -> DataFrame:

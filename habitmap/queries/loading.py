@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from habitmap.operators.features import stack_sources, user_day_features
 from habitmap.plans.cell_jobs import export_wide
 from habitmap.plans.csv_jobs import load_exports
+from habitmap.plans.exports import export_cells
 from habitmap.plans.history import merge_arrivals, read_history, store_history
 from habitmap.queries import inputs
 from habitmap.schemas import MEASURES
 from habitmap.sources import cells, csv_checks, csv_exports
-from habitmap.sources.tables import read_as_stored, read_table, write_table
+from habitmap.sources.tables import read_as_stored, read_table
 from habitmap.storage import fresh_folder
 
 
@@ -45,8 +46,7 @@ def cell_qualifier_census(spark: SparkSession, sf_dir: str) -> DataFrame:
 def wide_to_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed history as integer cells for a bulk load, shown as text."""
     activity = read_table(spark, sf_dir, "login_activity")
-    exported = cells.to_integer_cells(activity, "record_id", cells.MEASURE_QUALIFIERS)
-    stored = write_table(exported, fresh_folder(spark, "bulk-cells"))
+    stored = export_cells(activity, fresh_folder(spark, "bulk-cells"))
     return stored.select(*map(cells.text, stored.columns))
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from habitmap.operators import comparison, profile
 from habitmap.operators.centers import assign
 from habitmap.plans.profile_state import ProfileState
+from habitmap.plans.vector_profiles import set_rare_days_aside, write_profile
 from habitmap.queries import inputs
 from habitmap.sources.profile_cells import PUBLISHED_VALUES, copy_store, publish, read_published
-from habitmap.sources.tables import read_csv, read_table, write_csv, write_table
+from habitmap.sources.tables import read_table, write_table
 from habitmap.storage import fresh_folder
 
 DISTANCE_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -18,23 +19,13 @@ RANK_ERROR = 0.002
 def cluster_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The profile of the history, written as a table and as CSV, and read back from the CSV."""
     centers, output = inputs.given_centers(spark, sf_dir), fresh_folder(spark, "profile")
-    history = assign(read_table(spark, sf_dir, "day_vectors"), centers)
-    table = write_table(profile.cluster_profile(history, centers), f"{output}/table")
-    write_csv(table, f"{output}/csv")
-    return read_csv(spark, f"{output}/csv", table.schema)
+    return write_profile(read_table(spark, sf_dir, "day_vectors"), centers, output)
 
 
 def dense_cluster_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The members of dense clusters. The rare days in the others go to a table for review."""
-    centers = inputs.given_centers(spark, sf_dir)
-    history = assign(read_table(spark, sf_dir, "day_vectors"), centers, squared=False)
-    center = centers.vector().alias("center")
-    members = profile.with_density(history).select(
-        "vector_id", "account_id", "login_date", "center_id", center, "density", "dist"
-    )
-    is_dense = profile.DEFAULT_RULE.is_dense()
-    write_table(members.where(~is_dense), fresh_folder(spark, "rare-days"))
-    return members.where(is_dense)
+    centers, output = inputs.given_centers(spark, sf_dir), fresh_folder(spark, "rare-days")
+    return set_rare_days_aside(read_table(spark, sf_dir, "day_vectors"), centers, output)
 
 
 def profile_cells_read(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The cluster's shared folder, and small JSON documents on any Hadoop file system."""
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -12,6 +13,8 @@ from habitmap.errors import SharedFolderError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that outlives executors. Only a local session falls back to a temporary one."""
@@ -27,12 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a folder of this run's own in the shared folder, to be removed when the run ends."""
-    scratch = fresh_folder(spark, "scratch")
+    scratch = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     files, location = _locate(spark, scratch)
     files.mkdirs(location)
     files.deleteOnExit(location)

@@ -22,8 +22,13 @@ RUNS = {
     "score": ("{login_arrivals}", "--model {model}", "scored/*.parquet"),
     "load-csv": ("{exports}", "", "activity/load=0/*.parquet"),
     "load-cells": ("{login_cells}", "", "wide/*.parquet"),
+    "export-cleaned": ("{login_activity}", "", "cleaned/*.parquet"),
+    "export-scores": ("{login_activity}", "", "scores/*.csv"),
+    "export-cells": ("{login_activity}", "", "cells/*.parquet"),
     "merge-arrivals": ("{login_arrivals}", "--history {login_activity}", "activity/**/*.parquet"),
     "sweep": ("{day_vectors}", FEW, "best/*.parquet"),
+    "profile-vectors": ("{day_vectors}", CENTERS + " --min-density 50", "review/*.parquet"),
+    "score-published": ("{vector_feed}", "--store {cluster_cells}", "scored/*.parquet"),
     "score-vectors": ("{vector_feed}", PAST_VECTORS, "verdicts/**/*.parquet"),
     "merge-vectors": ("{vector_feed}", PAST_VECTORS, "profile/*.parquet"),
     "stream-csv": ("{exports}", "", "totals/**/*.parquet"),

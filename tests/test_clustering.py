@@ -94,6 +94,18 @@ def test_restarts_do_not_depend_on_the_order_or_layout_of_rows(spark):
     assert_same_rows(*(kmeans.restarts(rows, ["id"], 6, [1, 2]) for rows in (vectors, shuffled)))
 
 
+def test_a_fit_comes_out_the_same_if_its_cached_points_are_lost(spark, monkeypatch):
+    vectors, assess = vector_frame(spark, blobs([3000, 2000, 1000], spread=6)), kmeans.assess
+    expected = kmeans.restarts(vectors, ["id"], 4, [1])
+
+    def assess_after_a_loss(points, centers):
+        points.frame.unpersist(blocking=True)
+        return assess(points, centers)
+
+    monkeypatch.setattr(kmeans, "assess", assess_after_a_loss)
+    assert_same_rows(kmeans.restarts(vectors, ["id"], 4, [1]), expected)
+
+
 def test_restarts_need_as_many_distinct_vectors_as_clusters(spark):
     # The three odd points lie so close to the mean that a sample is likely to miss them.
     vectors = vector_frame(spark, [[-9.0], [9.0]] * 30_000 + [[0.0], [0.001], [0.002]])
