@@ -6,10 +6,13 @@ to build that way. As text it takes one call.
 
 import math
 import re
+from collections.abc import Iterable
 
 import numpy as np
 from numpy.typing import ArrayLike
 
+_LONGEST_SUM = 160
+
 
 def quoted(name: str) -> str:
     """The column with exactly this name, even if it holds dots or backticks."""
@@ -34,6 +37,15 @@ def doubles(values: ArrayLike) -> str:
     return f"array({', '.join(map(element, values))})"
 
 
+def total(terms: Iterable[str]) -> str:
+    """A sum from left to right, or of two halves if it is too long for Spark's parser."""
+    terms = list(terms)
+    if len(terms) <= _LONGEST_SUM:
+        return " + ".join(terms) or "0"
+    half = len(terms) // 2
+    return f"({total(terms[:half])}) + ({total(terms[half:])})"
+
+
 def measure(name: str) -> str:
     """A numeric column as doubles, with NaN as null: Spark would rank NaN above every number."""
     return f"nanvl(double({quoted(name)}), NULL)"

@@ -73,7 +73,7 @@ def with_projection(
     """Add the coordinates of the vector in `column`, seen from `origin`, along each axis."""
 
     def formula(coordinates: list[str], axis: np.ndarray) -> str:
-        return " + ".join(
+        return sql.total(
             f"({x} - {sql.double(start)}) * {sql.double(weight)}"
             for x, start, weight in zip(coordinates, origin, axis)
         )
@@ -85,7 +85,7 @@ def with_projection(
 
 
 def _squared_distance(coordinates: list[str], point: ArrayLike) -> str:
-    return " + ".join(f"pow({x} - {sql.double(at)}, 2D)" for x, at in zip(coordinates, point))
+    return sql.total(f"pow({x} - {sql.double(at)}, 2D)" for x, at in zip(coordinates, point))
 
 
 def _with_value_per_row(

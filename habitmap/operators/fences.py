@@ -115,7 +115,7 @@ def replace_outliers(frame: DataFrame, fences: Sequence[Fence]) -> DataFrame:
         fence.feature: f"if({fence.outside}, {sql.double(fence.med)}, {sql.measure(fence.feature)})"
         for fence in fences
     }
-    columns["replaced"] = " + ".join(f"if({fence.outside}, 1, 0)" for fence in fences)
+    columns["replaced"] = sql.total(f"if({fence.outside}, 1, 0)" for fence in fences)
     cleaned = {name: F.expr(formula) for name, formula in columns.items()}
     return frame.withColumns(cleaned | {"replaced_features": outlier_names(fences)})
 

@@ -51,7 +51,7 @@ def audit_gaps(frame: DataFrame, features: Sequence[str], strict: bool = False)
             min({finite}) <=> max({finite}) AS is_constant
         )"""
 
-    gaps = " + ".join(f"int(NOT {sql.is_finite(name)})" for name in features)
+    gaps = sql.total(f"int(NOT {sql.is_finite(name)})" for name in features)
     return (
         frame.withColumn("_gaps", F.expr(gaps))
         .selectExpr(f"array({', '.join(map(audit, features))}) AS features")
@@ -67,5 +67,5 @@ def fill_with_medians(frame: DataFrame, features: Sequence[str]) -> DataFrame:
         for name in features
     }
     changes = [f"int({sql.measure(name)} IS NULL)" for name in features if found[name]["n"]]
-    columns["filled"] = " + ".join(changes) or "0"
+    columns["filled"] = sql.total(changes)
     return frame.withColumns({name: F.expr(formula) for name, formula in columns.items()})

@@ -88,8 +88,8 @@ def pivot_latest(versions: DataFrame, qualifiers: Mapping[str, str]) -> DataFram
         columns[name] = f"max_by(value, written_at) FILTER (WHERE slot = {slot})"
         columns[f"{name}_live"] = f"coalesce({latest_live} = {latest}, false)"
         columns[f"{name}_at"] = latest
-    live = " + ".join(["other_cells", *(f"int({name}_live)" for name in qualifiers)])
-    integers = " + ".join(["other_integers", *(f"int({name} IS NOT NULL)" for name in qualifiers)])
+    live = sql.total(["other_cells", *(f"int({name}_live)" for name in qualifiers)])
+    integers = sql.total(["other_integers", *(f"int({name} IS NOT NULL)" for name in qualifiers)])
     return (
         versions.withColumn("slot", F.expr(_slot(qualifiers)))
         .groupBy("row_key")

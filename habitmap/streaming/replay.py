@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from habitmap.functions.dates import utc_date
 from habitmap.storage import make_folder, matching_paths, move
 from habitmap.streaming.runner import read_stream
 
@@ -21,14 +22,14 @@ def replay(
     folder: str,
     periods: int,
 ) -> None:
-    """Deliver a whole feed to one running query, in a micro-batch per period of `sent_at`.
+    """Deliver a whole feed to one running query, in about equal runs of the days it was sent on.
 
     `start` gets the stream and a trigger interval. `folder` must be new.
     """
     spark = feed.sparkSession
-    sent = F.unix_seconds("sent_at")
-    first, last = feed.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
-    period = F.floor((sent - first) * periods / (last - first + 1))
+    day = F.unix_date(utc_date(F.col("sent_at")))
+    (last_days,) = feed.agg(F.percentile(day, [(n + 1) / periods for n in range(periods)])).first()
+    period = sum(((day > last).cast("int") for last in last_days or []), F.lit(0))
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
     feed.withColumn("period", period).write.partitionBy("period").parquet(waiting)
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from habitmap.errors import FitError
 from habitmap.frames import cached
 from habitmap.functions.dates import utc_date
-from habitmap.operators.missing import is_complete
+from habitmap.operators.scoring import NORMAL
 from habitmap.operators.skew import without_copies
 from habitmap.plans.history import corrected
 from habitmap.plans.model import ProfileModel
@@ -39,17 +39,21 @@ class DriftPolicy:
     Attributes:
         min_rows: complete records are pooled over batches until there are this many to judge by.
         distance_ratio: drift, if their mean distance to their centres is more than this many
-            times the training rows'.
+            times the training rows'. No distance counts for more than its threshold.
         outside_share: drift too, if more than this share of one feature's values is outside its
             fences. Such values become the median, so distances would never show them. Features
             with an IQR of 0 are exempt, as the model ignores them anyway.
         recent_days: the new model is trained on this many of the latest login dates.
+        rare_share: if fewer records than this raise alerts, they are not trained on. A threshold
+            lies beyond its farthest member, so it would never catch their like again. If more do,
+            they are the new normal.
     """
 
     min_rows: int = 200
     distance_ratio: float = 1.25
     outside_share: float = 0.25
     recent_days: int = 28
+    rare_share: float = 0.05
 
 
 @dataclass(frozen=True)
@@ -57,12 +61,14 @@ class Evidence:
     """Totals over the complete records that were scored since the model was last judged."""
 
     rows: int
+    alerts: int
     distance: float
     outside: list[int]
 
     def __add__(self, other: Evidence) -> Evidence:
         outside = [mine + theirs for mine, theirs in zip(self.outside, other.outside)]
-        return Evidence(self.rows + other.rows, self.distance + other.distance, outside)
+        rows, alerts = self.rows + other.rows, self.alerts + other.alerts
+        return Evidence(rows, alerts, self.distance + other.distance, outside)
 
     def signs_of_drift(self, model: ProfileModel, policy: DriftPolicy) -> list[str]:
         trained = sum(cluster["mean"] * cluster["density"] for cluster in model.clusters.stats)
@@ -108,7 +114,10 @@ def start_retraining(
         state |= {"evidence": None, "drift": evidence.signs_of_drift(model, policy)}
         if state["drift"]:
             since = today - timedelta(days=policy.recent_days)
-            if successor := _retrain(model, history, scored_table.read(number + 1), since, policy):
+            recent = _recent_records(history, scored_table.read(number + 1), model.features, since)
+            if evidence.alerts < policy.rare_share * evidence.rows:
+                recent = model.score(recent).where(F.col("status") == NORMAL).select(recent["*"])
+            if successor := _retrain(model, recent, policy):
                 version = state["version"] + 1
                 state |= {"version": version, "model": f"{output}/models/version-{version}.json"}
                 successor.save(spark, state["model"])
@@ -129,29 +138,36 @@ def _scored(spark: SparkSession, output: str) -> LoadTable:
 
 def _gather(scored: DataFrame, model: ProfileModel) -> tuple[Evidence, date | None]:
     """A batch's evidence, and the typical date of its sending, which no stray clock can move."""
-    rows, distance, outside, today = scored.where(F.col("dist").isNotNull()).agg(
+    totals = scored.where(F.col("dist").isNotNull()).agg(
         F.count("*"),
-        F.zeroifnull(F.sum("dist")),
+        F.count_if(F.col("status") != NORMAL),
+        F.zeroifnull(F.sum(F.least("dist", "threshold"))),
         F.array(*[F.expr(f"count_if({fence.outside})") for fence in model.fences]),
         F.percentile_approx(utc_date(F.col("sent_at")), 0.5, 100),
-    ).first()
-    return Evidence(rows, distance, outside), today
+    )
+    *evidence, today = totals.first()
+    return Evidence(*evidence), today
 
 
-def _retrain(
-    model: ProfileModel, history: DataFrame, arrived: DataFrame, since: date, policy: DriftPolicy
-) -> ProfileModel | None:
-    """A model of the records after `since`, corrections applied; None if they support none."""
-    columns = ["record_id", "login_date", *model.features]
+def _recent_records(
+    history: DataFrame, arrived: DataFrame, features: list[str], since: date
+) -> DataFrame:
+    """The records of the login dates after `since`, with their corrections applied."""
+    columns = ["record_id", "login_date", *features]
     is_recent = F.col("login_date") > since
     deliveries = arrived.where(utc_date(F.col("sent_at")) > since)
     records = corrected(
         history.where(is_recent).select(columns),
         deliveries.select(*columns, "sent_at", "delivery_id"),
     )
-    with cached(records.where(is_recent & is_complete(model.features))) as recent:
+    return records.where(is_recent)
+
+
+def _retrain(model: ProfileModel, records: DataFrame, policy: DriftPolicy) -> ProfileModel | None:
+    """A model like this one of the given records; None if they support none."""
+    with cached(records):
         try:
-            successor = train(recent, ["record_id"], model.features, model.settings)
+            successor = train(records, ["record_id"], model.features, model.settings)
         except FitError as error:
             log.warning("keeping the current model, since retraining failed: %s", error)
             return None

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # In a single JVM, isolation only makes Spark compile every generated class twice.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC, so that a result which depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

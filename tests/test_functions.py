@@ -19,6 +19,11 @@ def test_any_number_survives_as_a_sql_constant(spark):
     assert nothing is None
 
 
+def test_sums_of_any_length_can_be_parsed(spark):
+    sums = [sql.total(["id"] * count) for count in (0, 160, 1024)]
+    assert spark.range(1, 2).selectExpr(*sums).first() == (0, 160, 1024)
+
+
 def test_ties_between_centres_go_to_the_first():
     distances = np.random.default_rng(1).integers(0, 200, (300, 500)).astype(float)
     rows, least = blocks.first_least(distances)

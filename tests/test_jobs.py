@@ -3,6 +3,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
@@ -233,6 +234,18 @@ def test_any_table_can_be_profiled_under_each_policy_for_gaps(spark):
         training.train(frame, ["cohort"], settings=replace(QUICK, missing="error"))
 
 
+def test_a_table_of_many_features_is_profiled_and_scored(spark):
+    random = np.random.default_rng(1)
+    values = random.normal(size=(300, 60)) + 0.5 * (np.arange(300) % 3)[:, None]
+    names = [f"feature {number}" for number in range(60)]
+    frame = spark.createDataFrame(pd.DataFrame(values, columns=names).reset_index()).coalesce(1)
+    model = training.train(frame, ["index"], settings=QUICK)
+    points = brute.scores(values)
+    assert_best_settled_profile(rows_of(model.profile(spark)), points, model, QUICK.ks)
+    distances = [row.dist for row in model.score(frame).select("dist").collect()]
+    assert_allclose(distances, brute.nearest(points, model.clusters.centers)[1])
+
+
 @pytest.mark.parametrize("fields", [{"ks": [1, 2]}, {"ks": []}, {"distance": "cosine"}])
 def test_impossible_settings_are_refused(fields):
     with pytest.raises(ValueError):

@@ -248,29 +248,45 @@ def test_every_delivery_is_judged_by_the_model_of_its_time(spark, sample_tables)
     assert verdicts.model_version.iloc[0] == 0 and verdicts.model_version.is_monotonic_increasing
 
 
-def test_drift_and_only_drift_swaps_the_model(spark, feed, tmp_path):
+def weekly_verdicts(spark, feed: Feed, levels: list[float], intruders: int = 0):
+    """Train on one week of quiet and busy accounts, then deliver a week at each further level.
+
+    The `intruders` of each delivered week lie half-way between the two kinds of account.
+    """
     random = np.random.default_rng(8)
 
-    def week(number: int, level: int) -> pa.Table:
+    def week(number: int, intruders: int) -> pa.Table:
         sent = datetime(2025, 5, 1, tzinfo=UTC) + timedelta(weeks=number)
+        extras = [20 if row < intruders else 40 * (row % 2) for row in range(900)]
         rows = [
             {"delivery_id": key, "record_id": key, "login_date": sent.date(), "sent_at": sent}
-            | dict(zip(MEASURES, random.poisson(level + 40 * (key % 2), 10).tolist()))
-            for key in range(1000 * number, 1000 * number + 900)
+            | dict(zip(MEASURES, random.poisson(levels[number] + extra, 10).tolist()))
+            for key, extra in enumerate(extras, start=1000 * number)
         ]
         return small_frame(spark, rows, ARRIVAL_SCHEMA).toArrow()
 
-    history, path = spark.createDataFrame(week(0, level=20)), str(tmp_path / "model.json")
+    history, path = spark.createDataFrame(week(0, intruders=0)), f"{feed.output}/model.json"
     train(history, ["record_id"], MEASURES, ProfileSettings(ks=[2, 3])).save(spark, path)
     policy = retraining.DriftPolicy(recent_days=7)
     feed.run_parts(
         "login_arrivals",
-        [week(1, level=20), week(2, level=36), week(3, level=36), week(4, level=36)],
+        [week(number, intruders) for number in range(1, len(levels))],
         lambda s: retraining.start_retraining(s, history, path, feed.output, None, policy),
     )
     verdicts: pd.DataFrame = retraining.read_verdicts(spark, feed.output).toPandas()
-    weeks = verdicts.assign(alert=verdicts.status == "anomaly").groupby("sent_at")
+    return verdicts.assign(alert=verdicts.status == "anomaly")
+
+
+def test_drift_and_only_drift_swaps_the_model(spark, feed):
+    weeks = weekly_verdicts(spark, feed, [20, 20, 36, 36, 36]).groupby("sent_at")
     assert list(weeks.size()) == [900] * 4
     assert list(weeks.model_version.max()) == [0, 0, 1, 1]
     before, during, *after = weeks.alert.mean()
     assert during > 0.9 and max(before, *after) < 0.01
+
+
+def test_a_retrained_model_does_not_learn_rare_alerts_as_normal(spark, feed):
+    verdicts = weekly_verdicts(spark, feed, [20, 21.5, 21.5], intruders=12)
+    intrusions = verdicts[verdicts.delivery_id % 1000 < 12].groupby("sent_at")
+    assert list(intrusions.model_version.max()) == [0, 1]
+    assert list(intrusions.alert.sum()) == [12, 12]
