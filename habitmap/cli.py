@@ -105,6 +105,12 @@ def score(spark: SparkSession, args: Namespace) -> None:
     scoring_jobs.score_arrivals(spark.read.parquet(args.source), args.model, args.output)
 
 
+@command()
+def check_csv(spark: SparkSession, args: Namespace) -> None:
+    """Report the faults and the column types of each CSV export in a folder."""
+    csv_jobs.check_exports(spark, args.source, args.output)
+
+
 @command()
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of CSV exports into a typed table, replacing earlier loads of its files."""

@@ -10,6 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from habitmap.errors import SchemaError
+from habitmap.session import unless_set
+
+# Without this, a cached aggregate keeps all its shuffle partitions, however few rows they hold.
+_ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -30,7 +34,8 @@ def pinned(per_cluster: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors for the block. Lost parts are recomputed from its lineage."""
-    frame.persist()
+    with unless_set(frame.sparkSession, _ADAPTIVE_CACHING):
+        frame.persist()
     try:
         yield frame
     finally:

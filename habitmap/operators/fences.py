@@ -26,6 +26,7 @@ from habitmap.operators.quantiles import (
 from habitmap.operators.skew import TASK_ROWS, join_lookup, split_by_size, with_bounded_partials
 from habitmap.storage import materialize, read_document, write_document
 
+# How many interquartile ranges the fences lie beyond the quartiles, as in Tukey's box plot.
 FENCE_FACTOR = 1.5
 FENCE_COLUMNS = ("feature", "n", "q1", "med", "q3", "lo", "hi")
 FENCE_SCHEMA = "feature string, n bigint, q1 double, med double, q3 double, lo double, hi double"

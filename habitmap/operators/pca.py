@@ -16,6 +16,7 @@ from habitmap.functions.vectors import squared_distance, with_projection
 from habitmap.operators.moments import Moments, map_group_moments, vector_moments
 from habitmap.storage import read_document, write_document
 
+# The share of all variance that the kept components must reach.
 VARIANCE_SHARE = 0.65
 
 COMPONENT_SCHEMA = (

@@ -4,6 +4,7 @@ from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from habitmap.errors import EmptyInputError, MissingValuesError
 from habitmap.frames import cached
@@ -84,8 +85,8 @@ def _integer_qualifiers(cells: DataFrame) -> list[str]:
 
 
 def _filled(wide: DataFrame, columns: Collection[str]) -> dict[str, int]:
-    counts = wide.selectExpr(f"array({', '.join(f'count({name})' for name in columns)})")
-    return dict(zip(columns, counts.first()[0]))
+    (counts,) = wide.agg(F.array(*map(F.count, columns))).first()
+    return dict(zip(columns, counts))
 
 
 def _refuse_absent_cells(points: DataFrame, qualifiers: dict[str, str]) -> None:

@@ -1,4 +1,4 @@
-"""Jobs on a folder of CSV exports: loading them as a typed table, and profiling them."""
+"""Jobs on a folder of CSV exports: checking, loading and profiling them."""
 
 from dataclasses import dataclass
 
@@ -10,7 +10,7 @@ from habitmap.operators.skew import join_lookup
 from habitmap.plans.model import DEFAULT_SETTINGS, ProfileModel, ProfileSettings
 from habitmap.plans.training import model_path, train
 from habitmap.schemas import MEASURES
-from habitmap.sources import csv_exports
+from habitmap.sources import csv_checks, csv_exports
 from habitmap.sources.incremental import LoadTable
 from habitmap.sources.tables import write_csv, write_table
 
@@ -78,6 +78,13 @@ class ExportStore:
         return rows.drop("load")
 
 
+def check_exports(spark: SparkSession, source: str, output: str) -> None:
+    """Write the tables `audit` and `columns`: the faults and the column types of each CSV file."""
+    lines = csv_exports.with_one_header(csv_exports.read_exports(spark, source))
+    write_table(csv_checks.audit_files(lines), f"{output}/audit")
+    write_table(csv_checks.infer_columns(lines), f"{output}/columns")
+
+
 def load_exports(spark: SparkSession, source: str, output: str) -> ExportStore:
     """Load all CSV files below `source` into the store at `output`."""
     store = ExportStore(spark, output)

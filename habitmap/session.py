@@ -1,6 +1,7 @@
-"""The Spark session that the command line runs on. Library functions never start one."""
+"""Spark settings. Only the command line starts a session; library functions use the caller's."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start a session. Master, resources and the shared folder are left to the cluster."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session has its own for."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,4 +1,4 @@
-"""Looking CSV exports over before they are loaded. Both checks take export lines."""
+"""Looking CSV exports over before loading. Both checks take export lines `with_one_header`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -9,6 +9,10 @@ folder of files and an archive with one row per line, give *export lines*:
     positions   where each of `EXPORT_COLUMNS` first stands in the header, from 0; -1 if absent
     is_header   whether this line is the header itself
     line        the text of the line
+    path        the file that holds the line; a large export may have several
+
+Files give no line numbers, so in their lines `is_header` marks copies of the header as well.
+`with_one_header` sorts that out, which takes a second look at the lines.
 """
 
 import math
@@ -38,9 +42,6 @@ LINE_COUNT_SCHEMA = "file_name string, accepted bigint, quarantined bigint"
 
 LINES_PER_PART = 500_000
 
-# A header is neither accepted nor quarantined.
-_HEADER_REASON = "header"
-
 
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Every line of every file below a folder, as a table or a stream."""
@@ -66,19 +67,21 @@ def from_text_lines(text: DataFrame, folder: str) -> DataFrame:
         .withColumn("file_name", _export_name(F.col("path"), depth(text.sparkSession, folder)))
     )
     lines = join_lookup(text, materialize(_with_header(first_lines)), ["path"])
-    # Text files give no line numbers that hold from one scan to the next. But copies of the
-    # header cannot be told from it, so any one of them may stand for it.
-    is_copy = F.col("in_first_block") & (F.col("line") == F.col("first_line"))
-    is_first_copy = F.row_number().over(Window.partitionBy("path").orderBy("line")) == 1
-    copies = lines.where(is_copy).withColumn("is_header", is_first_copy)
-    others = lines.where(~is_copy).withColumn("is_header", F.lit(False))
-    return _as_export_lines(others.unionByName(copies))
+    is_header = F.col("in_first_block") & (F.col("line") == F.col("first_line"))
+    return _as_export_lines(lines.withColumn("is_header", is_header))
+
+
+def with_one_header(lines: DataFrame) -> DataFrame:
+    """Let one copy of each file's header stand for it, and make the others data lines."""
+    is_first = F.row_number().over(Window.partitionBy("path").orderBy("line")) == 1
+    copies = lines.where("is_header").withColumn("is_header", is_first)
+    return lines.where("NOT is_header").unionByName(copies)
 
 
 def from_archive(archive: DataFrame) -> DataFrame:
     """The export lines of a table of `file_name`, `line_no` and `line`."""
     headers = materialize(_with_header(_first_lines(archive, "file_name")))
-    lines = join_lookup(archive, headers, ["file_name"])
+    lines = join_lookup(archive, headers, ["file_name"]).withColumn("path", F.col("file_name"))
     return _as_export_lines(lines.withColumn("is_header", F.col("line_no") == F.col("first_no")))
 
 
@@ -161,19 +164,21 @@ def parse_measures(lines: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).drop("line", "reason")
+    return parsed.where(F.col("reason").isNull()).drop("line", "reason", "is_header", "path")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The rows of `QUARANTINE_SCHEMA`."""
-    return parsed.where(F.col("reason") != _HEADER_REASON).select("file_name", "line", "reason")
+    """The rows of `QUARANTINE_SCHEMA`. A header never parses, but is not quarantined."""
+    failed = with_one_header(parsed.where("reason IS NOT NULL"))
+    return failed.where("NOT is_header").select("file_name", "line", "reason")
 
 
 def line_counts(parsed: DataFrame) -> DataFrame:
     """The rows of `LINE_COUNT_SCHEMA`, files with nothing but a header included."""
+    headers = F.count_distinct(F.when(F.col("is_header"), F.col("path")))
     return parsed.groupBy("file_name").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reason") != _HEADER_REASON).alias("quarantined"),
+        (F.count("reason") - headers).alias("quarantined"),
     )
 
 
@@ -188,10 +193,11 @@ def refuse_rejected(quarantined: DataFrame) -> None:
 
 def _parse(lines: DataFrame, faults: dict[str, str], columns: list[str]) -> DataFrame:
     """`faults` maps each reason to its SQL condition. The first that holds is a line's reason."""
-    faults = {_HEADER_REASON: "is_header", "wrong field count": "NOT fits"} | faults
+    faults = {"wrong field count": "NOT fits"} | faults
     cases = " ".join(f"WHEN {test} THEN {sql.string(reason)}" for reason, test in faults.items())
     judged = with_values(lines).withColumn("reason", F.expr(f"CASE {cases} END"))
-    return judged.selectExpr("file_name", *columns, "nvl2(reason, line, NULL) AS line", "reason")
+    if_failed = [f"nvl2(reason, {name}, NULL) AS {name}" for name in ("line", "path")]
+    return judged.selectExpr("file_name", *columns, "reason", "is_header", *if_failed)
 
 
 def _first_lines(numbered: DataFrame, *keys: str) -> DataFrame:
@@ -209,7 +215,7 @@ def _with_header(first_lines: DataFrame) -> DataFrame:
 
 
 def _as_export_lines(lines: DataFrame) -> DataFrame:
-    return lines.select("file_name", "header", "positions", "is_header", "line")
+    return lines.select("file_name", "header", "positions", "is_header", "line", "path")
 
 
 def _export_name(uri: Column, folder_depth: int) -> Column:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from habitmap.frames import cached, small_frame
 from habitmap.operators.skew import fits_broadcast
 from habitmap.sources.tables import write_table
-from habitmap.storage import exists, matching_paths, read_document, write_document
+from habitmap.storage import exists, matching_paths, read_document, stored_bytes, write_document
 
 # Ids that were handed out together share a partition, so a load of recent ids touches few.
 IDS_PER_PARTITION = 2**24
 ID_PARTITIONS = 4096
+MIN_FILE_BYTES = 8 * 2**20
 
 Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -80,12 +81,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         sides = self._sides()
-        return self._rows(sides, sides)
+        return self._rows(self._folders(sides, sides))
 
     def rows_near(self, keys: DataFrame) -> DataFrame:
         """All stored rows of the partitions that some keys fall into."""
         sides = self._sides()
-        return self._rows(sides, self._parts_of(keys) if sides else [])
+        return self._rows(self._folders(sides, self._parts_of(keys) if sides else []))
 
     def upsert(self, changes: DataFrame, resolve: Resolve | None = None) -> None:
         """Insert rows with new keys and replace those with known ones.
@@ -101,14 +102,17 @@ class KeyedTable:
             return
         with cached(changes):
             parts = self._parts_of(changes)
-            stored, changed = self._rows(sides, parts), changes.select(keys)
+            folders = self._folders(sides, parts)
+            stored, changed = self._rows(folders), changes.select(keys)
             is_small = fits_broadcast(changed)
             changed = F.broadcast(changed) if is_small else changed
             new = resolve(stored.join(changed, keys, "left_semi"), changes) if resolve else changes
             kept = stored.join(changed, keys, "left_anti")
             if is_small:
-                # The kept rows go from file to file without a shuffle.
-                rows = kept.withColumn("part", self._part).unionByName(self._packed(new))
+                # The kept rows go from file to file without a shuffle, merging small files.
+                size = sum(stored_bytes(self.spark, folder) for folder in folders)
+                carried = kept.coalesce(1 + size // MIN_FILE_BYTES).withColumn("part", self._part)
+                rows = carried.unionByName(self._packed(new))
             else:
                 rows = self._packed(kept.unionByName(new))
             other_sides = {part: 1 - sides.get(part, 1) for part in parts}
@@ -132,8 +136,10 @@ class KeyedTable:
     def _parts_of(self, rows: DataFrame) -> list[str]:
         return [part for (part,) in rows.select(self._part).distinct().collect()]
 
-    def _rows(self, sides: dict[str, int], parts: Iterable[str]) -> DataFrame:
-        folders = [f"{self.path}/part={part}/side={sides[part]}" for part in parts if part in sides]
+    def _folders(self, sides: dict[str, int], parts: Iterable[str]) -> list[str]:
+        return [f"{self.path}/part={part}/side={sides[part]}" for part in parts if part in sides]
+
+    def _rows(self, folders: list[str]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)

@@ -13,7 +13,6 @@ from habitmap.operators.centers import Centers, assign, collect_per_center
 from habitmap.operators.scoring import is_beyond_threshold
 from habitmap.schemas import CELL_SCHEMA
 from habitmap.sources.cells import latest_versions, text, to_cells
-from habitmap.sources.tables import write_table
 from habitmap.storage import exists
 
 # The published values, each with the profile column it comes from. A value's qualifier is the
@@ -56,7 +55,8 @@ def profile_as_cells(profile: DataFrame) -> DataFrame:
 def copy_store(cells: DataFrame, store: str) -> None:
     """Start a store from existing cells, unless an earlier run has finished doing so."""
     if not exists(cells.sparkSession, f"{store}/_SUCCESS"):
-        write_table(cells, store)
+        # Repeated versions of a cell do no harm, so what a stopped run left can stay.
+        cells.write.mode("append").parquet(store)
 
 
 def publish(profile: DataFrame, store: str) -> Publication:

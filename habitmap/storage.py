@@ -62,6 +62,11 @@ def depth(spark: SparkSession, path: str) -> int:
     return files.makeQualified(location).depth()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.mkdirs(location)

@@ -1,13 +1,13 @@
 """Reading feeds as streams, and starting queries on them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from habitmap.frames import cached
 from habitmap.schemas import TABLE_SCHEMAS
+from habitmap.session import unless_set
 
 # A backlog is worked off in micro-batches of about this size.
 BATCH_BYTES = 64 * 2**30
@@ -39,8 +39,13 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def start(
     spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None = None
 ) -> StreamingQuery:
+    """Start a query whose checkpoint lies below `output`."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Streams are not planned adaptively, and one machine has no use for 200 state stores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with unless_set(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
 
 
@@ -61,16 +66,3 @@ def start_batches(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_cached)
     return start(stream.sparkSession, writer, output, interval)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply `STATE_SETTINGS` to a query that starts in the block, unless the session differs."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

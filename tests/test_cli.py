@@ -20,6 +20,7 @@ RUNS = {
     "label": ("{login_activity}", FEW, "report.json"),
     "train": ("{login_activity}", FEW + " --keys record_id account_id", "model.json"),
     "score": ("{login_arrivals}", "--model {model}", "scored/*.parquet"),
+    "check-csv": ("{exports}", "", "columns/*.parquet"),
     "load-csv": ("{exports}", "", "activity/load=0/*.parquet"),
     "load-cells": ("{login_cells}", "", "wide/*.parquet"),
     "export-cleaned": ("{login_activity}", "", "cleaned/*.parquet"),

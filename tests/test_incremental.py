@@ -74,6 +74,18 @@ def test_a_reader_keeps_its_rows_through_an_upsert_and_storage_stays_bounded(spa
     assert spark.read.parquet(table.path).where("id = 1").count() == 2
 
 
+def test_an_upsert_of_nothing_changes_nothing(spark, table):
+    before = files_of(table)
+    table.upsert(rows(spark, {}))
+    assert files_of(table) == before and table.read().count() == 3
+
+
+def test_small_upserts_do_not_pile_up_small_files(spark, table):
+    for key in 5, 7, 9, 11:
+        table.upsert(rows(spark, {key: "new"}))
+    assert table.read().count() == 7 and len(table.read().inputFiles()) <= 3
+
+
 def test_arrivals_can_be_merged_in_any_loads(spark, awkward_tables, tmp_path):
     path = str(tmp_path / "history")
     for load in loads_of(spark, awkward_tables, "login_arrivals"):

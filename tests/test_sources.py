@@ -1,6 +1,7 @@
 import math
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +11,8 @@ from habitmap.functions.dates import parse_export_date
 from habitmap.functions.numbers import nearest_integer, parse_decimal, parse_integer
 from habitmap.operators.centers import assign
 from habitmap.operators.profile import cluster_profile
-from habitmap.plans.csv_jobs import load_exports
-from habitmap.queries import alerting, inputs, profiles_sql
+from habitmap.plans.csv_jobs import check_exports, load_exports
+from habitmap.queries import alerting, inputs, loading_sql, profiles_sql
 from habitmap.sources import csv_exports, profile_cells
 from habitmap.sources.incremental import LoadTable
 from habitmap.sources.tables import read_csv, read_table, write_csv
@@ -71,10 +72,17 @@ def test_restored_exports_read_back_line_for_line(spark, awkward_tables, tmp_pat
     archive = read_table(spark, awkward_tables, "login_csv_lines")
     folder = str(tmp_path / "exports")
     csv_exports.restore_exports(archive, folder)
-    archived = csv_exports.from_archive(archive)
+    archived = csv_exports.from_archive(archive).drop("path")
     header_of_second_part = archived.where("is_header AND file_name = 'usual.csv'")
     assert len(list(tmp_path.glob("exports/export=usual.csv/*"))) == 2
-    assert_same_rows(csv_exports.read_exports(spark, folder), archived.union(header_of_second_part))
+    read_back = csv_exports.with_one_header(csv_exports.read_exports(spark, folder)).drop("path")
+    assert_same_rows(read_back, archived.union(header_of_second_part))
+
+
+def test_files_are_checked_like_their_archived_lines(spark, awkward_tables, tmp_path):
+    check_exports(spark, inputs.export_folder(spark, awkward_tables), str(tmp_path))
+    for name, sql in ("audit", loading_sql.FILE_AUDIT), ("columns", loading_sql.INFERRED_COLUMNS):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(awkward_tables, sql))
 
 
 def test_loading_a_file_again_replaces_its_rows_and_its_quarantine(spark, tmp_path, monkeypatch):
@@ -131,6 +139,13 @@ def test_publishing_twice_leaves_the_same_current_values(spark, awkward_tables,
         )
 
 
+def test_starting_a_store_never_removes_the_cells_that_are_there(spark, awkward_tables, tmp_path):
+    cells = read_table(spark, awkward_tables, "cluster_cells")
+    pq.write_table(cells.toArrow(), tmp_path / "from another writer.parquet")
+    profile_cells.copy_store(cells.limit(1), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == cells.count() + 1
+
+
 def test_scoring_needs_a_usable_published_row(spark, empty_tables):
     with pytest.raises(NoProfileError):
         alerting.published_profile_scoring(spark, empty_tables)
