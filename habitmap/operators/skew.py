@@ -45,6 +45,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table as one side of a join: broadcast if it measures small, otherwise shuffled."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -4,14 +4,20 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from habitmap.errors import SharedFolderError
+from habitmap.session import unless_set
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Without this, shuffle files stay on the executors' disks until some later garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +57,25 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return frame.sparkSession.read.schema(frame.schema).parquet(scratch)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for the steps within a job. Its tables are removed when the block ends."""
+    scratch = scratch_folder(spark)
+
+    def store(frame: DataFrame) -> DataFrame:
+        table = f"{scratch}/{uuid.uuid4().hex}"
+        frame.write.parquet(table)
+        return spark.read.schema(frame.schema).parquet(table)
+
+    try:
+        with unless_set(spark, _PROMPT_CLEANUP):
+            yield store
+    finally:
+        files, location = _locate(spark, scratch)
+        files.cancelDeleteOnExit(location)
+        files.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
