@@ -46,3 +46,8 @@ def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length as rows."""
     return flat(column).reshape(len(column), -1)
+
+
+def per_element(rows: pa.Table, name: str, list_name: str) -> np.ndarray:
+    """A column's values, each once for every element of its row's list."""
+    return np.repeat(rows[name].to_numpy(), pc.list_value_length(rows[list_name]).to_numpy())

@@ -1,10 +1,18 @@
 """The operators with their production settings, each on its whole table in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitmap.llm.embedding_dedup import embedding_groups
+from habitmap.llm.html_extraction import extract_main_text
+from habitmap.llm.line_dedup import drop_repeated_lines
 from habitmap.llm.mixing import Recipe, mix
+from habitmap.llm.packing import pack
+from habitmap.llm.rows import text_or_empty, words
 from habitmap.llm.simhash import near_duplicate_groups
+from habitmap.llm.substring_dedup import drop_repeated_passages
+from habitmap.llm.tokens import tokenizer_file
+from habitmap.llm.toxicity import train_toxicity
 from habitmap.llm.url_filter import judge_urls
 from habitmap.sources.tables import read_as_stored
 
@@ -29,6 +37,31 @@ RECIPE = Recipe(
     max_epochs=2,
 )
 
+VOCABULARY = "word_bpe_49k.json"
+END_ID = 1
+
+
+def is_held_out() -> Column:
+    """The third of the documents whose labels are kept back for evaluation."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_as_stored(spark, folder, "labels").where(~is_held_out())
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without its site's template."""
+    texts = extract_main_text(read_as_stored(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the held-out labels."""
+    docs = read_as_stored(spark, folder, "documents")
+    scored = train_toxicity(docs, training_labels(spark, folder)).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the longest rule that fits them, and whether it is allowed."""
@@ -38,12 +71,43 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of near duplicates, its group, and whether it is the one to keep."""
+    return embedding_groups(read_as_stored(spark, folder, "embeddings"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier one, and how many those were."""
+    return drop_repeated_lines(read_as_stored(spark, folder, "documents").select("doc_id", "text"))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_as_stored(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+    docs = read_as_stored(spark, folder, "documents")
+    pieces = pack(docs, tokenizer_file(VOCABULARY), END_ID, by_word=True)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """A mixture as large as the corpus: every chosen document, once per epoch that takes it."""
     return mix(read_as_stored(spark, folder, "documents"), RECIPE)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier one's passages, and a digest of the rest."""
+    docs = drop_repeated_passages(read_as_stored(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)")
+    counted = docs.select("doc_id", removed.alias("n_removed"), words(text_or_empty()).alias("kept"))
+    return counted.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+    )
