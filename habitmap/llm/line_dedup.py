@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitmap.llm.rarity import rarity_ranks, rarity_table
+from habitmap.llm.rarity import rarity_ranks, rarity_table, word_hashes
 from habitmap.llm.rows import DOCUMENT_KEY, document_key, keyed_texts, restore, set_aside, words
 from habitmap.operators.skew import broadcast_if_small, join_lookup
 from habitmap.storage import Store, materialize, scratch_tables
@@ -94,9 +94,11 @@ def _prefix_length(overlap: Column) -> Column:
 
 def _summaries(texts: DataFrame, threshold: float) -> DataFrame:
     """Per line, all that the filters need: size, bitmaps, prefix, and the keys to find a leader."""
-    lines = _lines(texts).withColumn("rarity", rarity_table(texts).scalar())
-    ranks = F.sort_array(rarity_ranks(F.array_distinct(words(F.col("line"))), F.col("rarity")))
-    ordered = lines.select(*_LINE_KEY, F.xxhash64("line").alias("digest"), ranks.alias("ranks"))
+    lines = _lines(texts)
+    hashed = lines.withColumns({"digest": F.xxhash64("line"), "hashes": word_hashes(F.col("line"))})
+    ranks = F.sort_array(rarity_ranks(F.col("hashes"), F.col("rarity")))
+    ordered = hashed.withColumn("rarity", rarity_table(lines).scalar())
+    ordered = ordered.withColumns({"size": F.size("hashes"), "ranks": ranks})
 
     def bitmap(takes_part: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, rank: Column) -> Column:
@@ -107,7 +109,7 @@ def _summaries(texts: DataFrame, threshold: float) -> DataFrame:
 
     length = _prefix_length(F.col("size") * threshold - _SLACK)
     runs = (F.slice("ranks", length + n * _ANCHOR_WORDS, _ANCHOR_WORDS) for n in range(_ANCHORS))
-    return ordered.withColumn("size", F.size("ranks")).select(
+    return ordered.select(
         *_LINE_KEY,
         "size",
         bitmap(lambda rank: F.lit(1).cast("bigint")).alias("bits_of_all"),

@@ -5,6 +5,9 @@ share a cell look commoner than they are. That can cost a similarity join time b
 since it only needs the order to be the same everywhere.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +19,18 @@ _LEVELS_PER_DOUBLING = 3
 _HASH_BITS = 40
 
 
-def rarity_table(texts: DataFrame) -> DataFrame:
-    """One row with one array: each cell's count of words in `text`, on a logarithmic scale."""
-    words = texts.select(F.explode(F.split("text", r"\s")).alias("word"))
+def word_hashes(line: Column) -> Column:
+    """The 64-bit hashes of a line's distinct words."""
+    hashes = F.transform(_pieces(line), lambda piece: F.xxhash64(piece))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+
+
+def rarity_table(lines: DataFrame) -> DataFrame:
+    """One row with one array: each cell's count of words in `line`, on a logarithmic scale."""
+    words = lines.select(F.explode(_pieces(F.col("line"))).alias("word"))
     cells = words.select(F.xxhash64("word").bitwiseAND(CELLS - 1).alias("cell"))
     # With its last cell counted twice, every block is present and comes out at its full length.
-    ends = texts.sparkSession.range(_BLOCK_CELLS - 1, CELLS, _BLOCK_CELLS, 1)
+    ends = lines.sparkSession.range(_BLOCK_CELLS - 1, CELLS, _BLOCK_CELLS, 1)
     counts = cells.union(ends).union(ends).groupBy("cell").count().where("count > 1")
 
     level = F.least(F.ceil(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
@@ -33,11 +42,17 @@ def rarity_table(texts: DataFrame) -> DataFrame:
     return dense.selectExpr("flatten(sort_array(collect_list(struct(block, levels))).levels)")
 
 
-def rarity_ranks(words: Column, table: Column) -> Column:
+def rarity_ranks(hashes: Column, table: Column) -> Column:
     """For each word a number that sorts rarer words first: its level, then bits of its hash."""
 
     def rank(digest: Column) -> Column:
         level = F.coalesce(table[digest.bitwiseAND(CELLS - 1)].cast("bigint"), F.lit(0))
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(digest, 64 - _HASH_BITS))
 
-    return F.transform(F.transform(words, lambda word: F.xxhash64(word)), rank)
+    return F.transform(hashes, rank)
+
+
+def _pieces(line: Column) -> Column:
+    """What lies between white space. Splitting at plain spaces takes a third of the time."""
+    has_other_space = reduce(or_, (line.contains(space) for space in "\t\v\f\r"))
+    return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
