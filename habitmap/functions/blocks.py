@@ -56,7 +56,7 @@ def first_least(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each column, the first row that holds its least value, and that value."""
     least = distances.min(axis=0)
     # This takes a fifth of the time of `argmin`, which is not vectorized across columns.
-    countdown = np.arange(len(distances), dtype=np.uint16)[::-1, None]
+    countdown = np.arange(len(distances), dtype=np.min_scalar_type(len(distances)))[::-1, None]
     return len(distances) - 1 - ((distances == least) * countdown).max(axis=0).astype(int), least
 
 

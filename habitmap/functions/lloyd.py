@@ -6,14 +6,18 @@ within one task, on inputs of bounded size: a sample, a summary or a small group
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 
-from habitmap.functions.blocks import nearest, silhouettes, squared_distances
+from habitmap.functions.blocks import first_least, nearest, silhouettes, squared_distances
 
 MAX_ITERATIONS = 300
+# Fits that run side by side share arrays of about this many distances.
+SHARED_DISTANCES = 2**16
 
 
 @dataclass(frozen=True)
@@ -116,11 +120,17 @@ def in_lexicographic_order(vectors: np.ndarray) -> np.ndarray:
     return vectors[np.lexsort(vectors.T[::-1])]
 
 
-def distinct(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct points in lexicographic order, and how often each occurs."""
-    ordered = in_lexicographic_order(points)
+def distinct(points: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct points in lexicographic order, and each one's count or summed weight."""
+    order = np.lexsort(points.T[::-1])
+    ordered, weights = points[order], np.ones(len(points)) if weights is None else weights[order]
     firsts = np.flatnonzero(np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1)))
-    return np.asfortranarray(ordered[firsts]), np.diff(firsts, append=len(points)).astype(float)
+    return np.asfortranarray(ordered[firsts]), np.add.reduceat(weights, firsts)
+
+
+def first_cheapest(costs: np.ndarray) -> int:
+    """The first of the lowest costs, where a difference that is only rounding counts as a tie."""
+    return int((costs <= costs.min() * (1 + 1e-9)).argmax())
 
 
 def spread_out(
@@ -132,59 +142,55 @@ def spread_out(
         ladder = odds.cumsum()
         tried = ladder.searchsorted(random.random(3 if picks else 1) * ladder[-1], side="right")
         outcomes = np.minimum(closest, squared_distances(points, points[tried]))
-        best = (outcomes @ weights).argmin()
+        best = first_cheapest(outcomes @ weights)
         picks.append(tried[best])
         closest = outcomes[best]
         odds = closest * weights
     return points[picks]
 
 
-def settle_block(
-    points: np.ndarray, weights: np.ndarray, start: np.ndarray, tolerance: float
-) -> Clustering:
-    """Iterate from distinct start points until the clustering is settled."""
-    clustering = Clustering.of(points, start, weights)
-    for _ in range(MAX_ITERATIONS):
-        if clustering.is_settled(tolerance):
-            break
-        clustering = Clustering.of(points, clustering.moved_on(start), weights)
-    return clustering
-
-
-def sweep_block(
-    points: np.ndarray, weights: np.ndarray, picks: np.ndarray, ks: list[int], tolerance: float
-) -> tuple[dict[int, np.ndarray], dict[int, float]]:
-    """For every k, the centres that settle from the first k picks, and their mean silhouette.
+def improve_starts(
+    points: np.ndarray, weights: np.ndarray, starts: Sequence[np.ndarray], tolerance: float
+) -> Iterator[tuple[np.ndarray, float]]:
+    """Each start after iterating until a step saves at most `tolerance` of its cost, and that cost.
 
+    This only prepares starts for a fit that checks its own convergence, so it may stop early.
     On a few hundred points the time goes into the number of array operations, not their size. So
-    all fits share the same arrays, whose axes are k, centre and point.
+    starts share the same arrays, whose axes are start, centre and point.
     """
-    slots = np.arange(len(picks))[:, None]
-    used = slots < np.array(ks)[:, None, None]
-
-    def distances_to(centers: np.ndarray) -> np.ndarray:
-        found = squared_distances(points, centers.reshape(-1, points.shape[1]))
-        return np.where(used, found.reshape(len(ks), len(picks), -1), np.inf)
-
-    means = np.tile(picks, (len(ks), 1, 1))
-    for _ in range(MAX_ITERATIONS):
-        centers, distances = means, distances_to(means)
-        is_own, least = distances.argmin(axis=1, keepdims=True) == slots, distances.min(axis=1)
-        membership = is_own * weights
-        members = membership.sum(axis=2, keepdims=True)
-        farthest = points[least.argmax(axis=1), None]  # where an emptied cluster restarts
-        means = np.where(members > 0, membership @ points / members.clip(min=1), farthest)
-        savings = (members * np.square(means - centers)).sum(axis=(1, 2))
-        if members.all(where=used) and np.all(savings <= tolerance * (least @ weights)):
-            break
-
-    to_means = distances_to(means)
-    scatter = (np.where(is_own, to_means, 0) * weights).sum(axis=2, keepdims=True)
-    to_members, sizes = to_means + scatter / members.clip(min=1), (is_own * members).sum(axis=1)
-    own = to_members.sum(axis=1, where=is_own) * sizes / (sizes - 1).clip(min=1)
-    scores = silhouettes(own, np.where(is_own, np.inf, to_members).min(axis=1), sizes == 1)
-    mean_scores = (scores @ weights / weights.sum()).tolist()
-    return {k: found[:k] for k, found in zip(ks, centers)}, dict(zip(ks, mean_scores))
+    at_once = max(SHARED_DISTANCES // (len(points) * max(map(len, starts), default=1)), 1)
+    for some in batched(starts, at_once):
+        sizes = np.array([len(start) for start in some])
+        used = np.arange(sizes.max()) < sizes[:, None]
+        centers, costs = np.full((*used.shape, points.shape[1]), np.inf), np.empty(len(some))
+        centers[used] = np.concatenate(some)
+        moving = np.arange(len(some))
+        for _ in range(MAX_ITERATIONS):
+            means, costs[moving], savings = _step_together(points, weights, centers[moving])
+            unsettled = savings > tolerance * costs[moving]
+            moving = moving[unsettled]
+            centers[moving] = means[unsettled]
+            if not len(moving):
+                break
+        yield from ((own[:size], cost) for own, size, cost in zip(centers, sizes, costs))
+
+
+def _step_together(
+    points: np.ndarray, weights: np.ndarray, centers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each set of centres: its members' means, its cost, and what moving there would save."""
+    sets, slots, width = centers.shape
+    flat = centers.swapaxes(0, 1).reshape(-1, width)
+    labels, least = first_least(squared_distances(points, flat).reshape(slots, -1))
+    cells = (labels.reshape(sets, -1) * sets + np.arange(sets)[:, None]).ravel()
+    members, *sums = (
+        np.bincount(cells, np.tile(weights * terms, sets), len(flat)) for terms in (1, *points.T)
+    )
+    filled = members[:, None] > 0
+    means = np.divide(np.transpose(sums), members[:, None], out=flat.copy(), where=filled)
+    shifts = np.square(np.subtract(means, flat, out=np.zeros_like(flat), where=filled)).sum(axis=1)
+    costs, savings = least.reshape(sets, -1) @ weights, (members * shifts).reshape(slots, -1).sum(0)
+    return means.reshape(slots, sets, width).swapaxes(0, 1), costs, savings
 
 
 def iterate_block(

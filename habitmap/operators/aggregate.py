@@ -24,26 +24,40 @@ def aggregate_batches(
     A summary must be of bounded size and made of built-in and NumPy types. A frame without rows
     gives None.
     """
+    return aggregate_tasks(frame, lambda own: _merged(map(summarize, own), merge), merge, fan_in)
 
-    def merged(summaries: Iterable[Summary]) -> Summary | None:
-        total = None
-        for summary in summaries:
-            total = summary if total is None else merge(total, summary)
-        return total
+
+def aggregate_tasks(
+    frame: DataFrame,
+    summarize: Callable[[Iterator[pa.RecordBatch]], Summary | None],
+    merge: Callable[[Summary, Summary], Summary],
+    fan_in: int = FAN_IN,
+) -> Summary | None:
+    """Like `aggregate_batches`, for a summary so large that a task should build only one."""
 
     def as_row(summary: Summary | None) -> Iterator[pa.RecordBatch]:
         if summary is not None:
             yield pa.record_batch({"summary": [pickle.dumps(summary)]})
 
     def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return as_row(merged(summarize(batch) for batch in batches if batch.num_rows))
+        return as_row(summarize(filter(len, batches)))
 
     def merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return as_row(merged(pickle.loads(row.as_py()) for batch in batches for row in batch[0]))
+        summaries = (pickle.loads(row.as_py()) for batch in batches for row in batch[0])
+        return as_row(_merged(summaries, merge))
 
     partials = frame.mapInArrow(summarize_task, "summary binary")
     tasks = partials.rdd.getNumPartitions()
     while tasks > fan_in:
         tasks = -(-tasks // fan_in)
         partials = partials.repartition(tasks).mapInArrow(merge_task, "summary binary")
-    return merged(pickle.loads(row.summary) for row in partials.collect())
+    return _merged((pickle.loads(row.summary) for row in partials.collect()), merge)
+
+
+def _merged(
+    summaries: Iterable[Summary], merge: Callable[[Summary, Summary], Summary]
+) -> Summary | None:
+    total = None
+    for summary in summaries:
+        total = summary if total is None else merge(total, summary)
+    return total

@@ -15,13 +15,10 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitmap.errors import SizeLimitError
+from habitmap import limits
 from habitmap.functions import sql
 from habitmap.functions.vectors import is_vector, with_squared_distances
 
-# The most centres that are read at once. It bounds every table with one row per centre.
-MAX_CENTERS = 10_000
-
 _NEAREST = {"center_id": "bigint", "dist": "double"}
 _RUNNER_UP = {"second_id": "bigint", "second_dist": "double"}
 
@@ -59,9 +56,8 @@ class Centers:
 
 def collect_per_center(frame: DataFrame) -> list[dict]:
     """The rows of a table of centres, after checking that there are few enough of them."""
-    rows = frame.limit(MAX_CENTERS + 1).collect()
-    if len(rows) > MAX_CENTERS:
-        raise SizeLimitError(f"more than {MAX_CENTERS} centres")
+    rows = frame.limit(limits.CENTERS.of(frame.sparkSession) + 1).collect()
+    limits.CENTERS.require(frame.sparkSession, len(rows))
     return [row.asDict() for row in rows]
 
 

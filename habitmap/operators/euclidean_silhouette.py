@@ -4,7 +4,8 @@ The exact value takes time quadratic in the number of points, though no pair eve
 The estimate takes linear time and is the one to use on a long history.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,14 @@ from habitmap.functions import blocks
 from habitmap.functions.lloyd import Clustering
 from habitmap.operators.points import Block, Candidate, Points
 from habitmap.operators.silhouette import is_scorable, silhouette
-from habitmap.storage import materialize
+from habitmap.storage import materialize, scratch_tables
 
 # A tile compares two blocks of about this many points.
 BLOCK_ROWS = 8192
 # Even a small input is cut into this many blocks, so that its tiles keep several cores busy.
 MIN_BLOCKS = 4
+# A wave pairs each block with this many others on either side, which bounds its shuffle.
+WAVE_STEPS = 16
 # Distances are computed for this many points at a time.
 STRIP_ROWS = 128
 
@@ -30,40 +33,25 @@ PANELS = 24
 PANEL_MEMBERS = 400
 
 
-def exact_silhouettes(labelled: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def exact_silhouettes(
+    labelled: DataFrame, block_rows: int = BLOCK_ROWS, wave_steps: int = WAVE_STEPS
+) -> DataFrame:
     """Per label: `members`, their mean `silhouette`, and the `overall` mean of all points.
 
     `labelled` has a unique bigint `point`, an int `label` and valid `features`. Points are hashed
     into blocks regardless of label, so a huge cluster makes no task larger. Each tile of two
-    blocks reduces its distances to one sum per point and label.
+    blocks reduces its distances to one sum per point and label. The blocks stand in a ring and meet
+    their partners in waves, of which only the running sums are kept.
     """
     count = max(-(-labelled.count() // block_rows), MIN_BLOCKS)
-    block, partner = F.col("block"), F.col("partner")
-    sums = (
-        labelled.select("point", "label", "features")
-        .withColumn("block", F.pmod(F.xxhash64("point"), F.lit(count)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        .withColumn("tile", F.least(block, partner) * count + F.greatest(block, partner))
-        .transform(spread, "tile")
-        .groupBy("tile")
-        .applyInArrow(_tile_sums, "point bigint, label int, other int, total double, size bigint")
-    )
-    is_own, total, size = F.col("label") == F.col("other"), F.col("total"), F.col("size")
-    per_point = (
-        sums.groupBy("point", "label", "other")
-        .agg(F.sum(total).alias("total"), F.sum(size).alias("size"))
-        .groupBy("point", "label")
-        .agg(
-            F.max(F.when(is_own, F.try_divide(total, size - 1))).alias("own"),
-            F.min(F.when(~is_own, total / size)).alias("neighbour"),
-        )
-    )
-    per_label = materialize(
-        per_point.groupBy("label").agg(
-            F.count("*").alias("members"),
-            F.avg(silhouette(F.col("own"), F.col("neighbour"))).alias("silhouette"),
-        )
-    )
+    points = labelled.select("point", "label", "features")
+    first, *later = batched(range(count // 2 + 1), wave_steps)
+    sums = _added_up(_wave_sums(points, count, first))
+    with scratch_tables(labelled.sparkSession) as store:
+        points = store(points) if later else points
+        for steps in later:
+            sums = _added_up(store(sums).union(_wave_sums(points, count, steps)))
+        per_label = materialize(_per_label(sums))
     overall = per_label.agg(F.sum(F.col("silhouette") * F.col("members")) / F.sum("members"))
     return per_label.withColumn("overall", overall.scalar())
 
@@ -104,6 +92,37 @@ def estimated_silhouettes(
     return dict.fromkeys(fits) | {c: scores.get(number) for number, c in enumerate(scorable)}
 
 
+def _wave_sums(points: DataFrame, count: int, steps: Sequence[int]) -> DataFrame:
+    """The `_tile_sums` of all pairs of blocks that are so many steps apart in a ring of `count`."""
+    block, partner = F.col("block"), F.col("partner")
+    shifts = sorted({step % count for ahead in steps for step in (ahead, -ahead)})
+    return (
+        points.withColumn("block", F.pmod(F.xxhash64("point"), F.lit(count)))
+        .withColumn("partner", F.explode(F.array(*((block + shift) % count for shift in shifts))))
+        .withColumn("tile", F.least(block, partner) * count + F.greatest(block, partner))
+        .transform(spread, "tile")
+        .groupBy("tile")
+        .applyInArrow(_tile_sums, "point bigint, label int, other int, total double, size bigint")
+    )
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("total", "size"))
+    return sums.groupBy("point", "label", "other").agg(*totals)
+
+
+def _per_label(sums: DataFrame) -> DataFrame:
+    is_own, total, size = F.col("label") == F.col("other"), F.col("total"), F.col("size")
+    per_point = sums.groupBy("point", "label").agg(
+        F.max(F.when(is_own, F.try_divide(total, size - 1))).alias("own"),
+        F.min(F.when(~is_own, total / size)).alias("neighbour"),
+    )
+    return per_point.groupBy("label").agg(
+        F.count("*").alias("members"),
+        F.avg(silhouette(F.col("own"), F.col("neighbour"))).alias("silhouette"),
+    )
+
+
 def _distance_sums(points: np.ndarray, others: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Each point's summed distance to the `others` of each label, in order of label."""
     order = np.argsort(labels, kind="stable")

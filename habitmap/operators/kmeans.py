@@ -7,6 +7,7 @@ which a fit usually needs only one or two passes over all points.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,15 @@ from habitmap.functions.lloyd import Clustering
 from habitmap.operators.centers import Centers
 from habitmap.operators.groups import fit_groups
 from habitmap.operators.moments import cohort_moments
-from habitmap.operators.points import Candidate, Points
-from habitmap.operators.sampling import SAMPLE_SIZE, Cloud, commonest, coreset, weighted_points
+from habitmap.operators.points import Block, Candidate, Points
+from habitmap.operators.sampling import (
+    SAMPLE_SIZE,
+    Cloud,
+    commonest,
+    coreset,
+    coreset_weights,
+    weighted_points,
+)
 from habitmap.operators.skew import TASK_ROWS
 
 ITERATIONS = 20
@@ -58,7 +66,9 @@ class Start(NamedTuple):
     spares: np.ndarray
 
 
-def assess(points: Points, centers: Mapping[Candidate, np.ndarray]) -> dict[Candidate, Clustering]:
+def assess(
+    points: Points | Block, centers: Mapping[Candidate, np.ndarray]
+) -> dict[Candidate, Clustering]:
     """One pass: assign all points to each candidate's centres and total up its clusters."""
     totals = points.evaluate(lloyd.cluster_totals, centers)
     return {
@@ -108,15 +118,11 @@ def find_starts(
     result_type = arrow_schema(_START_SCHEMA)
 
     def on_sample(sample: pa.Table) -> pa.Table:
-        vectors, weights = weighted_points(sample)
-        rows = []
-        for trial in (trial for trial in trials if trial.k + surplus <= len(vectors)):
-            random = trial.random()
-            picks = [lloyd.spread_out(vectors, weights, trial.k, random) for _ in range(attempts)]
-            fits = [lloyd.settle_block(vectors, weights, at, SAMPLE_TOLERANCE) for at in picks]
-            best = min(fits, key=lambda fit: fit.cost)
-            found = {"centers": best.centers.tolist(), "picks": picks[0].tolist()}
-            rows.append({"cohort": sample["cohort"][0].as_py()} | trial._asdict() | found)
+        rows = [
+            {"cohort": sample["cohort"][0].as_py(), **trial._asdict()}
+            | {"centers": start.centers.tolist(), "picks": start.spares.tolist()}
+            for trial, start in _starts(*weighted_points(sample), trials, attempts, surplus).items()
+        ]
         return pa.Table.from_pylist(rows, result_type)
 
     def starts_from(sample: DataFrame) -> dict[Candidate, Start]:
@@ -137,8 +143,38 @@ def find_starts(
     return dict(sorted(starts.items()))
 
 
+def find_starts_in_block(
+    block: Block, cloud: Cloud, trials: Sequence[Trial], attempts: int = 1, surplus: int = 0
+) -> dict[Candidate, Start]:
+    """The very starts of `find_starts`, for a cohort that one task holds whole."""
+    weights = coreset_weights(block, cloud)
+    sample = lloyd.distinct(block.points[weights > 0], weights[weights > 0])
+    starts = _starts(*sample, trials, attempts, surplus)
+    if max(trials) not in starts:
+        vectors, counts = lloyd.distinct(block.points)
+        common = np.sort(np.argsort(-counts, kind="stable")[: max(trials).k + surplus])
+        starts = _starts(vectors[common], counts[common], trials, attempts, surplus) | starts
+    return {Candidate(trial, block.cohort): starts[trial] for trial in sorted(starts)}
+
+
+def _starts(
+    vectors: np.ndarray, weights: np.ndarray, trials: Sequence[Trial], attempts: int, surplus: int
+) -> dict[Trial, Start]:
+    """For each trial that a weighted sample has enough points for, its cheapest attempt."""
+    picks = {}
+    for trial in (trial for trial in trials if trial.k + surplus <= len(vectors)):
+        random = trial.random()
+        picks[trial] = [lloyd.spread_out(vectors, weights, trial.k, random) for _ in range(attempts)]
+    improved = lloyd.improve_starts(vectors, weights, [*chain(*picks.values())], SAMPLE_TOLERANCE)
+    starts = {}
+    for trial, attempted in zip(picks, batched(improved, attempts)):
+        centers, costs = zip(*attempted)
+        starts[trial] = Start(centers[lloyd.first_cheapest(np.array(costs))], picks[trial][0])
+    return starts
+
+
 def settle(
-    points: Points, starts: Mapping[Candidate, Start], tolerance: float = TOLERANCE
+    points: Points | Block, starts: Mapping[Candidate, Start], tolerance: float = TOLERANCE
 ) -> Iterator[dict[Candidate, Clustering]]:
     """Iterate over all points, yielding after each pass the fits that it found settled.
 

@@ -11,14 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from habitmap.errors import SizeLimitError
 from habitmap.frames import arrow_schema, small_frame
 from habitmap.functions.blocks import blocks_by_key
 from habitmap.operators.points import Candidate, Points
 from habitmap.operators.skew import with_bounded_partials
 
-# Every task holds a square matrix of this width at most, which takes 8 MB.
-MAX_WIDTH = 1024
 # A task hands its partial results on once they cover this many groups.
 GROUPS_IN_MEMORY = 4096
 
@@ -67,11 +64,6 @@ class Moments(NamedTuple):
         return cls(document["n"], *(np.array(document[name]) for name in cls._fields[1:]))
 
 
-def require_width(width: int) -> None:
-    if width > MAX_WIDTH:
-        raise SizeLimitError(f"more than {MAX_WIDTH} dense features; use the sparse components")
-
-
 def cohort_moments(points: Points, cohorts: Iterable[int] = (0,)) -> dict[int, Moments]:
     """The moments of each of these cohorts that has points, from one pass."""
     totals = points.evaluate(

@@ -34,6 +34,12 @@ class Block(NamedTuple):
     points: np.ndarray
     draws: np.ndarray
 
+    def evaluate(
+        self, measure: Callable[[np.ndarray, Model], Any], models: Mapping[Candidate, Model], *_
+    ) -> dict[Candidate, Any]:
+        """`Points.evaluate` for a cohort that is all in this block, so nothing needs merging."""
+        return {candidate: measure(self.points, model) for candidate, model in models.items()}
+
 
 @dataclass(frozen=True)
 class Points:
@@ -59,11 +65,10 @@ class Points:
         A point's draw is a hash of its keys, so samples do not depend on row order, partitioning
         or task retries.
         """
-        identity = f"xxhash64({seed}, {', '.join(map(sql.quoted, keys or [column]))})"
         rows = frame.selectExpr(
             f"{sql.quoted(column)} AS features",
             "cohort" if by_cohort else "0 AS cohort",
-            f"shiftrightunsigned({identity}, 11) / {sql.double(2**53)} AS draw",
+            f"{draw_sql(keys or [column], seed)} AS draw",
         )
         return cls(rows.sortWithinPartitions("cohort") if by_cohort else rows, _read_rows)
 
@@ -125,6 +130,12 @@ class Points:
         return {candidates[number]: totals[number] for number in sorted(totals)}
 
 
+def draw_sql(keys: Sequence[str], seed: int) -> str:
+    """A number in [0, 1) that depends on nothing but the seed and a row's keys."""
+    identity = f"xxhash64({seed}, {', '.join(map(sql.quoted, keys))})"
+    return f"shiftrightunsigned({identity}, 11) / {sql.double(2**53)}"
+
+
 def _read_rows(batch: pa.RecordBatch) -> Iterator[Block]:
     points = as_matrix(batch["features"])
     cohorts, draws = batch["cohort"].to_numpy(), batch["draw"].to_numpy()

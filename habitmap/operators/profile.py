@@ -76,11 +76,6 @@ def member_stats(
     return {candidate: _as_stats(found) for candidate, found in totals.items()}
 
 
-def block_stats(points: np.ndarray, centers: np.ndarray) -> list[dict]:
-    """`member_stats` of a group that one task holds whole."""
-    return _as_stats(_distance_totals(points, centers, squared=True))
-
-
 def merge_stats(
     stats: DataFrame, keys: Sequence[str] = ("center_id",), extra: Sequence[Column] = ()
 ) -> DataFrame:

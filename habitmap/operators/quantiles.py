@@ -37,6 +37,8 @@ BIN_BITS = 8
 SLICES = 32_768
 # It cuts a larger one into fewer slices, so that each task's counts are far fewer than its rows.
 WIDE_SLICES = 2048
+# The slices collected in one pass. With many brackets open, each gets fewer and takes more passes.
+COLLECTED_SLICES = 2**21
 
 
 class _Bracket(NamedTuple):
@@ -68,7 +70,8 @@ def column_quantiles(
         for position in _positions(q, n)
     }
     while brackets := sorted({found for found, _ in searches.values() if found.low < found.high}):
-        histograms = _collect_bins(_sliced(frame, brackets, slices), brackets)
+        share = min(slices, max(COLLECTED_SLICES // len(brackets), 2))
+        histograms = _collect_bins(_sliced(frame, brackets, share), brackets)
         for search, (bracket, position) in searches.items():
             if bracket in histograms:
                 searches[search] = _enclose(bracket.column, histograms[bracket], position)

@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from habitmap.frames import spread
 from habitmap.functions.blocks import as_lists, as_matrix
 from habitmap.operators.moments import Moments
 from habitmap.operators.points import Block, Points
+from habitmap.operators.skew import TASK_ROWS
 
 SAMPLE_SIZE = 4096
 
@@ -33,14 +35,25 @@ def coreset(points: Points, clouds: Mapping[int, Cloud], size: int = SAMPLE_SIZE
     Half of a point's chance is uniform and half grows with its squared distance from the mean,
     so small, far-off clusters are not missed (Bachem, Lucic and Krause, 2018).
     """
+    return _weighted(points, lambda block: coreset_weights(block, clouds[block.cohort], size))
 
-    def weigh(block: Block) -> np.ndarray:
-        cloud = clouds[block.cohort]
-        distances = np.square(block.points - cloud.mean).sum(axis=1)
-        chances = ((1 / cloud.n + distances / (cloud.scatter or 1)) * (size / 2)).clip(max=1)
-        return (block.draws < chances) / chances
 
-    return _weighted(points, weigh)
+def coreset_weights(block: Block, cloud: Cloud, size: int = SAMPLE_SIZE) -> np.ndarray:
+    """Each point's weight in the `coreset`; 0 if it is not drawn."""
+    distances = np.square(block.points - cloud.mean).sum(axis=1)
+    chances = ((1 / cloud.n + distances / (cloud.scatter or 1)) * (size / 2)).clip(max=1)
+    return (block.draws < chances) / chances
+
+
+def numbered_copies(rows: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The same rows, with equal ones told apart by a `copy` number that no row order affects.
+
+    Copies are counted and then dealt out again in runs, so no task gets all copies of a row.
+    """
+    counted = rows.groupBy(*rows.columns).count()
+    runs = counted.withColumn("first", F.expr(f"explode(sequence(0, count - 1, {task_rows}))"))
+    copy = F.expr(f"explode(sequence(first, least(first + {task_rows}, count) - 1))")
+    return spread(runs, *rows.columns, "first").select(*rows.columns, copy.alias("copy"))
 
 
 def commonest(points: Points, cohorts: Collection[int], count: int) -> DataFrame:

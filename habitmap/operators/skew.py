@@ -16,6 +16,8 @@ from habitmap.storage import materialize
 BROADCAST_BYTES = 64 * 2**20
 # A key is hot if it holds more than this share of the rows, so fewer than 10,000 keys can be.
 HOT_SHARE = 1e-4
+# A hot key whose entries are too large to broadcast is joined in this many tasks.
+SALTS = 256
 # The most rows of one group that a single task takes on.
 TASK_ROWS = 100_000
 # The most partial summaries that are merged for one group.
@@ -56,8 +58,8 @@ def join_lookup(
     """Join possibly skewed `rows` to a stored `lookup` that has a few rows per key at most.
 
     A lookup that measures small enough is broadcast. Otherwise only its entries for the hot keys
-    are, so the rows of those keys stay where they are and just the rest is shuffled.
-    `how` is inner, left, left_semi or left_anti.
+    are, so the rows of those keys stay where they are and just the rest is shuffled. If even those
+    entries measure too large, the hot rows are salted. `how` is inner, left, left_semi or left_anti.
     """
     on = list(on)
     if fits_broadcast(lookup):
@@ -67,12 +69,20 @@ def join_lookup(
     total = sizes.agg(F.sum("count")).scalar()
     hot_keys = F.broadcast(materialize(sizes.where(F.col("count") > total * HOT_SHARE)))
     is_hot = F.struct(*on) == F.col("_hot_key")
-    hot_lookup = F.broadcast(lookup.join(hot_keys, is_hot, "left_semi"))
-    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_lookup, on, how)
+    hot_lookup = materialize(lookup.join(hot_keys, is_hot, "left_semi"))
+    hot = _join_hot(rows.join(hot_keys, is_hot, "left_semi"), hot_lookup, on, how)
     cold = rows.join(hot_keys, is_hot, "left_anti").join(lookup, on, how)
     return hot.unionByName(cold)
 
 
+def _join_hot(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.struct("*").cast("string")), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def split_by_size(rows: DataFrame, key: str, task_rows: int = TASK_ROWS) -> Split:
     """Tell the groups of a non-null key that fit one task from those that do not."""
     sizes = rows.groupBy(key).count()

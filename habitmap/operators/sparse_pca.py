@@ -5,21 +5,22 @@ multiplies the covariance with a thin block of directions, centring on the fly,
 Krylov search picks the next block until the leading directions settle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitmap.errors import ConvergenceError, SizeLimitError
+from habitmap import limits
+from habitmap.errors import ConvergenceError
 from habitmap.frames import cached, small_frame
-from habitmap.operators.aggregate import aggregate_batches
+from habitmap.functions.blocks import as_lists
+from habitmap.functions.vectors import constant_array
+from habitmap.operators.aggregate import aggregate_tasks
 from habitmap.operators.pca import with_fixed_signs
 from habitmap.operators.skew import with_bounded_partials
 
-# Every task holds one block of directions over all columns: about 50 MB at this width.
-MAX_COLUMNS = 250_000
 # Directions searched beyond those asked for; they speed up the last of the wanted ones.
 SPARE_DIRECTIONS = 14
 # A direction has settled when a true variance is known to lie within this share of its own.
@@ -41,10 +42,10 @@ def sparse_components(entries: DataFrame, count: int, seed: int = 1) -> DataFram
     spark = entries.sparkSession
     with cached(entries.select("point", "feature", F.col("value").cast("double"))) as cells:
         features = _feature_statistics(cells)
-        names = features["feature"].to_pylist()
-        numbered = [{"feature": name, "index": index} for index, name in enumerate(names)]
-        indexes = F.broadcast(small_frame(spark, numbered, "feature string, index int"))
-        # A point has one cell per feature at most, so `MAX_COLUMNS` also bounds these lists.
+        names = features.select(["feature"])
+        numbered = names.append_column("index", pa.array(range(len(names)), pa.int32()))
+        indexes = F.broadcast(spark.createDataFrame(numbered))
+        # A point has one cell per feature at most, so their limit also bounds these lists.
         filled = F.collect_list(F.struct("index", "value")).alias("cells")
         by_point = cells.join(indexes, "feature").groupBy("point").agg(filled)
         with cached(by_point.drop("point")) as rows:
@@ -56,23 +57,25 @@ def sparse_components(entries: DataFrame, count: int, seed: int = 1) -> DataFram
                 lambda block: _scatter_product(rows, mean, block) / (n - 1), variance, count, seed
             )
 
-    total = variance.sum()
-    result = (
-        {"component": number, "feature": name, "loading": loading}
-        | {"variance": along, "ratio": along / total}
-        for number, (along, axis) in enumerate(zip(variances, with_fixed_signs(axes)), start=1)
-        for name, loading in zip(names, axis)
+    if not variances:
+        return small_frame(spark, [], LOADING_SCHEMA)
+    loadings = names.append_column("loadings", as_lists(with_fixed_signs(axes).T))
+    along = constant_array(variances)[F.col("index")]
+    return (
+        spark.createDataFrame(loadings)
+        .select("feature", F.posexplode("loadings").alias("index", "loading"))
+        .select(F.col("index") + 1, "feature", "loading", along, along / float(variance.sum()))
+        .toDF("component", "feature", "loading", "variance", "ratio")
     )
-    return small_frame(spark, result, LOADING_SCHEMA)
 
 
 def _feature_statistics(cells: DataFrame) -> pa.Table:
     statistics = cells.groupBy("feature").agg(
         F.count("*").alias("filled"), F.avg("value").alias("mean"), F.var_pop("value").alias("var")
     )
-    features = statistics.orderBy("feature").limit(MAX_COLUMNS + 1).toArrow()
-    if len(features) > MAX_COLUMNS:
-        raise SizeLimitError(f"more than {MAX_COLUMNS} sparse features")
+    spark = cells.sparkSession
+    features = statistics.orderBy("feature").limit(limits.SPARSE_FEATURES.of(spark) + 1).toArrow()
+    limits.SPARSE_FEATURES.require(spark, len(features))
     return features
 
 
@@ -84,18 +87,20 @@ def _with_zeros(features: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _scatter_product(rows: DataFrame, mean: np.ndarray, block: np.ndarray) -> np.ndarray:
     """One pass: the centred matrix's scatter applied to each row of `block`."""
-    width = len(mean)
-
-    def multiply(batch: pa.RecordBatch) -> np.ndarray:
-        points = batch["cells"].value_parent_indices().to_numpy()
-        indexes, values = (field.to_numpy() for field in batch["cells"].flatten().flatten())
-        product = np.empty_like(block)
-        for direction, image in zip(block, product):
-            scores = np.bincount(points, values * direction[indexes]) - mean @ direction
-            image[:] = np.bincount(indexes, values * scores[points], width) - mean * scores.sum()
-        return product
-
-    return aggregate_batches(with_bounded_partials(rows), multiply, np.add, fan_in=8)
+    shifts = block @ mean
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        product, score_sums = np.zeros_like(block), np.zeros(len(block))
+        for batch in batches:
+            points = batch["cells"].value_parent_indices().to_numpy()
+            indexes, values = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            for number, direction in enumerate(block):
+                scores = np.bincount(points, values * direction[indexes]) - shifts[number]
+                np.add.at(product[number], indexes, values * scores[points])
+                score_sums[number] += scores.sum()
+        return product - np.outer(score_sums, mean)
+
+    return aggregate_tasks(with_bounded_partials(rows), multiply, np.add, fan_in=8)
 
 
 def _leading_directions(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any, Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,8 @@ class ProfileSettings:
             the feature's median.
         start: "fixed" spaces the start centres evenly along the first component and does twenty
             iterations, so that anyone can redo the fit by hand.
+        spare_points: a k is tried from random starts only if there are this many more distinct
+            points than k.
     """
 
     ks: Sequence[int] = tuple(range(2, 10))
@@ -54,6 +56,7 @@ class ProfileSettings:
     distance: Distance = "squared"
     missing: Missing = "drop"
     start: StartRule = "random"
+    spare_points: int = 0
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "ks", tuple(sorted(set(self.ks))))
@@ -124,6 +127,11 @@ class ProfileModel:
     def centers(self) -> Centers:
         return Centers.numbered(self.clusters.centers)
 
+    def renamed(self, features: Sequence[str]) -> ProfileModel:
+        """The same model with other names for its features, in order."""
+        fences = [replace(fence, feature=name) for fence, name in zip(self.fences, features)]
+        return replace(self, fences=fences)
+
     def profile(self, spark: SparkSession) -> DataFrame:
         """One row per dense cluster, with the winning `k` and the `silhouettes` in order of k."""
         stats = small_frame(spark, self.clusters.stats, f"center_id int, {STATS_SCHEMA}")

@@ -1,11 +1,13 @@
 """A separate profile for every account, trained on that account's history alone.
 
 An ordinary account has a few thousand rows at most and is trained within one task. Shared
-accounts can hold a large part of the table, and go through the same steps as distributed passes.
+accounts can hold a large part of the table, and are trained in distributed passes. Size decides
+only where the work runs: draws, starts, attempts and tolerances are the same, and so is the result.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -15,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from habitmap.functions import blocks, lloyd
+from habitmap.errors import ConvergenceError
+from habitmap.functions import blocks
 from habitmap.functions.numbers import measure
 from habitmap.operators import kmeans
 from habitmap.operators.fences import FENCE_SCHEMA, Fence
@@ -23,8 +26,8 @@ from habitmap.operators.groups import fit_groups
 from habitmap.operators.missing import is_complete
 from habitmap.operators.moments import Moments, cohort_moments
 from habitmap.operators.pca import COMPONENT_SCHEMA, Components
-from habitmap.operators.points import Points
-from habitmap.operators.profile import STATS, STATS_SCHEMA, block_stats, member_stats
+from habitmap.operators.points import Block, Candidate, Points, draw_sql
+from habitmap.operators.profile import STATS, STATS_SCHEMA, member_stats
 from habitmap.operators.quantiles import QUARTILES, group_quantiles, sorted_quantile
 from habitmap.operators.silhouette import best_scored, squared_silhouettes
 from habitmap.operators.skew import TASK_ROWS
@@ -35,17 +38,19 @@ from habitmap.sources.tables import write_table
 
 _MODEL_SCHEMA = (
     f"fences array<struct<{FENCE_SCHEMA}>>, mean array<double>, "
-    f"components array<struct<{COMPONENT_SCHEMA}>>, silhouette double, "
+    f"components array<struct<{COMPONENT_SCHEMA}>>, settled boolean, "
+    "silhouettes map<int, double>, silhouette double, "
     f"clusters array<struct<center_id int, {STATS_SCHEMA}, center array<double>>>"
 )
 
 
-class _Winner(NamedTuple):
-    """An account's best clustering, with the distance statistics of its clusters."""
+class _Sweep(NamedTuple):
+    """Whether all of an account's fits settled, each k's silhouette, and the winning clusters."""
 
-    silhouette: float
-    centers: np.ndarray
-    stats: list[dict]
+    settled: bool
+    silhouettes: dict[int, float] | None = None
+    silhouette: float | None = None
+    clusters: list[dict] | None = None
 
 
 @dataclass(frozen=True)
@@ -54,18 +59,14 @@ class _AccountModel:
 
     fences: list[Fence]
     components: Components | None = None
-    winner: _Winner | None = None
+    sweep: _Sweep | None = None
 
     def as_rows(self) -> list[dict]:
         row = {"fences": [vars(fence) for fence in self.fences]}
         if self.components:
             kept = self.components.rows()[: self.components.kept]
             row |= {"mean": self.components.mean, "components": kept}
-        if self.winner:
-            silhouette, centers, stats = self.winner
-            clusters = [own | {"center": center} for own, center in zip(stats, centers.tolist())]
-            row |= {"silhouette": silhouette, "clusters": clusters}
-        return [row]
+        return [row | self.sweep._asdict() if self.sweep else row]
 
 
 def profile_accounts(
@@ -84,7 +85,10 @@ def profile_accounts(
         raise ValueError("accounts are profiled with the default distance, missing and start only")
     known = activity.where(F.col("account_id").isNotNull())
     rows = known.where(is_complete(features)).select(
-        "account_id", "record_id", F.array(*map(measure, features)).alias("features")
+        "account_id",
+        "record_id",
+        F.array(*map(measure, features)).alias("features"),
+        F.expr(draw_sql(["record_id"], settings.seed)).alias("draw"),
     )
     in_task = partial(_train_in_task, features=features, settings=settings)
     across_tasks = partial(_train_across_tasks, features=features, settings=settings)
@@ -109,6 +113,7 @@ def _unprofiled(known: DataFrame, models: DataFrame, settings: ProfileSettings)
     reason = (
         F.when(F.col("fences").isNull(), "no complete rows")
         .when(F.col("mean").isNull(), "no variance")
+        .when(~F.col("settled"), "k-means did not settle")
         .when(F.col("silhouette").isNull(), "no positive silhouette")
         .when(F.array_max("clusters.density") < settings.min_density, "no dense cluster")
     )
@@ -119,7 +124,8 @@ def _unprofiled(known: DataFrame, models: DataFrame, settings: ProfileSettings)
 def _train_in_task(
     account: pa.Table, features: Sequence[str], settings: ProfileSettings
 ) -> list[dict]:
-    values = lloyd.in_lexicographic_order(blocks.as_matrix(account["features"]))
+    account = account.sort_by("record_id")
+    values = blocks.as_matrix(account["features"])
     ordered = np.sort(values, axis=0)
     quartiles = [sorted_quantile(ordered, q).tolist() for q in QUARTILES.values()]
     fences = [
@@ -131,20 +137,9 @@ def _train_in_task(
     if not moments.scatter.any():
         return _AccountModel(fences).as_rows()
     components = Components.from_moments(moments, settings.variance_share)
-    winner = _winner_in_task(_scores(cleaned, components), settings)
-    return _AccountModel(fences, components, winner).as_rows()
-
-
-def _winner_in_task(scores: np.ndarray, settings: ProfileSettings) -> _Winner | None:
-    points, weights = lloyd.distinct(scores)
-    if not (ks := [k for k in settings.ks if k < len(points)]):
-        return None
-    largest = kmeans.Trial(max(ks), settings.seed)
-    picks = lloyd.spread_out(points, weights, largest.k, largest.random())
-    centers, silhouettes = lloyd.sweep_block(points, weights, picks, ks, kmeans.TOLERANCE)
-    if (k := best_scored(silhouettes)) is None:
-        return None
-    return _Winner(silhouettes[k], centers[k], block_stats(scores, centers[k]))
+    scores = Block(0, np.asfortranarray(_scores(cleaned, components)), account["draw"].to_numpy())
+    starts = kmeans.find_starts_in_block(scores, score_cloud(components), *_start_rule(settings))
+    return _AccountModel(fences, components, _sweeps(scores, starts).get(0)).as_rows()
 
 
 def _train_across_tasks(
@@ -166,28 +161,46 @@ def _train_across_tasks(
     }
     varying = cleaned_points(rows.where(F.col("cohort").isin(list(components))))
     scores = varying.transformed(lambda block: _scores(block.points, components[block.cohort]))
-    winners = _winners_across_tasks(scores, components, settings)
+    sweeps = _sweeps_across_tasks(scores, components, settings)
     return [
-        _AccountModel(fences[cohort], components.get(cohort), winners.get(cohort)).as_rows()
+        _AccountModel(fences[cohort], components.get(cohort), sweeps.get(cohort)).as_rows()
         for cohort in range(cohorts)
     ]
 
 
-def _winners_across_tasks(
+def _sweeps_across_tasks(
     scores: Points, components: dict[int, Components], settings: ProfileSettings
-) -> dict[int, _Winner]:
+) -> dict[int, _Sweep]:
     clouds = {cohort: score_cloud(own) for cohort, own in components.items()}
-    trials = [kmeans.Trial(k, settings.seed) for k in settings.ks]
     with scores.cached() as points:
-        starts = kmeans.find_starts(points, clouds, trials, ATTEMPTS, surplus=1)
-        fits = kmeans.settle_all(points, starts)
-        silhouettes = squared_silhouettes(points, fits)
-        by_cohort = defaultdict(dict)
-        for candidate, silhouette in silhouettes.items():
-            by_cohort[candidate.cohort][candidate] = silhouette
-        best = {c: fits[c].centers for c in map(best_scored, by_cohort.values()) if c is not None}
-        stats = member_stats(points, best)
-    return {c.cohort: _Winner(silhouettes[c], centers, stats[c]) for c, centers in best.items()}
+        return _sweeps(points, kmeans.find_starts(points, clouds, *_start_rule(settings)))
+
+
+def _start_rule(settings: ProfileSettings) -> tuple[list[kmeans.Trial], int, int]:
+    """The trials, the attempts at each, and by how much k stays below the distinct points."""
+    trials = [kmeans.Trial(k, settings.seed) for k in settings.ks]
+    return trials, ATTEMPTS, max(settings.spare_points, 1)
+
+
+def _sweeps(points: Points | Block, starts: Mapping[Candidate, kmeans.Start]) -> dict[int, _Sweep]:
+    """Settle and score the fits of every cohort, and describe each cohort's best."""
+    fits = {}
+    with suppress(ConvergenceError):
+        for settled in kmeans.settle(points, starts):
+            fits |= settled
+    unsettled = {candidate.cohort for candidate in starts.keys() - fits.keys()}
+    by_cohort = defaultdict(dict)
+    for candidate, silhouette in sorted(squared_silhouettes(points, fits).items()):
+        by_cohort[candidate.cohort][candidate] = silhouette
+    best = {c: fits[c].centers for c in map(best_scored, by_cohort.values()) if c is not None}
+
+    sweeps = {}
+    for winner, stats in member_stats(points, best).items():
+        scores, centers = by_cohort[winner.cohort], best[winner].tolist()
+        clusters = [own | {"center": centers[own["center_id"]]} for own in stats]
+        by_k = {candidate.name.k: score for candidate, score in scores.items()}
+        sweeps[winner.cohort] = _Sweep(True, by_k, scores[winner], clusters)
+    return sweeps | dict.fromkeys(unsettled, _Sweep(settled=False))
 
 
 def _cleaned(values: np.ndarray, fences: Sequence[Fence]) -> np.ndarray:

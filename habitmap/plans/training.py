@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
+from habitmap import limits
 from habitmap.errors import EmptyInputError, NoClusteringError, SchemaError
 from habitmap.frames import require_columns
 from habitmap.functions.lloyd import Clustering
@@ -18,12 +19,12 @@ from habitmap.operators.euclidean_silhouette import estimated_silhouettes
 from habitmap.operators.features import feature_columns
 from habitmap.operators.fences import Fence, clean_vector, fit_fences
 from habitmap.operators.missing import is_complete, require_complete
-from habitmap.operators.moments import cohort_moments, require_width
+from habitmap.operators.moments import cohort_moments
 from habitmap.operators.pca import Components, fit_components
 from habitmap.operators.points import Candidate, Points
 from habitmap.operators.profile import member_stats
-from habitmap.operators.sampling import Cloud
-from habitmap.operators.silhouette import best_scored, squared_silhouettes
+from habitmap.operators.sampling import Cloud, numbered_copies
+from habitmap.operators.silhouette import Scorer, best_scored, squared_silhouettes
 from habitmap.plans.model import DEFAULT_SETTINGS, Clusters, ProfileModel, ProfileSettings
 from habitmap.sources.tables import write_table
 
@@ -52,8 +53,8 @@ def train(
     if not features:
         raise SchemaError("there are no numeric feature columns")
     require_columns(frame, dict.fromkeys(keys, DataType) | dict.fromkeys(features, NumericType))
-    require_width(len(features))
-    rows = _usable_rows(frame, features, settings)
+    limits.DENSE_FEATURES.require(frame.sparkSession, len(features))
+    rows = usable_rows(frame, features, settings)
 
     def fence_stage() -> list[dict]:
         return [asdict(fence) for fence in fit_fences(rows, features, settings.fence_factor)]
@@ -67,7 +68,11 @@ def train(
     components = Components(
         **stage("components", lambda: asdict(fit_components(vectors, settings.variance_share)))
     )
-    points = Points.of(components.project(vectors), ["identity"], "scores", settings.seed)
+    scores, identity = components.project(vectors), ["identity"]
+    if not keys and not settings.squared:
+        # Plain-distance silhouettes are estimated on samples, so each copy needs its own draw.
+        scores, identity = numbered_copies(scores.select("identity", "scores")), ["identity", "copy"]
+    points = Points.of(scores, identity, "scores", settings.seed)
     clusters = stage("clusters", lambda: asdict(_cluster(points, components, settings)))
     return ProfileModel(settings, fences, components, Clusters(**clusters))
 
@@ -103,7 +108,12 @@ def score_cloud(components: Components) -> Cloud:
     return Cloud(components.n, [0.0] * components.kept, scatter)
 
 
-def _usable_rows(frame: DataFrame, features: Sequence[str], settings: ProfileSettings) -> DataFrame:
+def scorer_for(settings: ProfileSettings) -> Scorer:
+    return squared_silhouettes if settings.squared else estimated_silhouettes
+
+
+def usable_rows(frame: DataFrame, features: Sequence[str], settings: ProfileSettings) -> DataFrame:
+    """The rows to train on, by the settings' rule for gaps."""
     if settings.missing == "median":
         return frame.withColumns({name: finite_or_null(named(name)) for name in features})
     if settings.missing == "error":
@@ -114,10 +124,9 @@ def _usable_rows(frame: DataFrame, features: Sequence[str], settings: ProfileSet
 def _cluster(points: Points, components: Components, settings: ProfileSettings) -> Clusters:
     """Fit every k in shared passes, and describe the best fit as it stands, without a refit."""
     fit = _fit_from_fixed_starts if settings.start == "fixed" else _fit_from_random_starts
-    scorer = squared_silhouettes if settings.squared else estimated_silhouettes
     with points.cached() as kept:
         fits = fit(kept, components, settings)
-        scores = scorer(kept, fits)
+        scores = scorer_for(settings)(kept, fits)
         best = best_scored(scores)
         if best is None:
             raise NoClusteringError(f"no k of {settings.ks} has a positive silhouette")
@@ -135,7 +144,8 @@ def _fit_from_random_starts(
 ) -> dict[Candidate, Clustering]:
     trials = [kmeans.Trial(k, settings.seed) for k in settings.ks]
     clouds = {0: score_cloud(components)}
-    return kmeans.settle_all(points, kmeans.find_starts(points, clouds, trials, ATTEMPTS))
+    starts = kmeans.find_starts(points, clouds, trials, ATTEMPTS, settings.spare_points)
+    return kmeans.settle_all(points, starts)
 
 
 def _fit_from_fixed_starts(

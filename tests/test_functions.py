@@ -4,6 +4,9 @@ import numpy as np
 from numpy.testing import assert_array_equal
 
 from habitmap.functions import blocks, lloyd, sql
+from habitmap.operators import kmeans
+from habitmap.operators.points import Block, Candidate
+from habitmap.operators.silhouette import squared_silhouettes
 from tests import brute_force as brute
 
 
@@ -35,9 +38,15 @@ def test_fits_of_every_k_at_once_are_settled_even_if_a_cluster_runs_empty():
     # From these picks, the middle one of three clusters loses both its members in the second step.
     rows = np.array([0, *[4.9] * 50, 10, 29, *[31] * 50, 50])[:, None]
     points, weights = lloyd.distinct(rows)
-    centers, scores = lloyd.sweep_block(points, weights, points[[0, 2, 5, 3]], [2, 3, 4], 1e-3)
-    for k in 2, 3, 4:
-        assert len(centers[k]) == k
-        brute.assert_settled(rows, centers[k])
-        labels, _ = brute.nearest(rows, centers[k])
-        assert math.isclose(scores[k], brute.silhouettes(rows, labels).mean())
+    picks = [points[[0, 2, 5, 3][:k]] for k in (2, 3, 4)]
+    together = list(lloyd.improve_starts(points, weights, picks, 1e-3))
+    block = Block(0, rows, np.zeros(len(rows)))
+    for start, (centers, cost) in zip(picks, together, strict=True):
+        assert_array_equal(centers, next(lloyd.improve_starts(points, weights, [start], 1e-3))[0])
+        assert math.isclose(cost, brute.cost(rows, centers))
+        fits = kmeans.settle_all(block, {Candidate("fit"): kmeans.Start(centers, start)})
+        (fit,), (score,) = fits.values(), squared_silhouettes(block, fits).values()
+        assert len(fit.centers) == len(start)
+        brute.assert_settled(rows, fit.centers)
+        labels, _ = brute.nearest(rows, fit.centers)
+        assert math.isclose(score, brute.silhouettes(rows, labels).mean())

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from habitmap.operators import skew
+from habitmap.operators import quantiles, skew
 from habitmap.operators.aggregate import aggregate_batches
 from habitmap.operators.groups import fit_groups
 from habitmap.queries import alerting, cleaning, loading
+from habitmap.session import unless_set
 from habitmap.streaming.runner import read_stream, start_batches
 from tests.support import assert_same_rows, run_sql
 from tests.test_queries_match_sql import SQL_OF
@@ -48,9 +49,12 @@ def test_a_large_lookup_joins_like_a_small_one(spark, lopsided, how):
 
 
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")
-def test_the_rows_of_a_hot_key_stay_spread_through_a_join(spark, lopsided):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1000], ids=["salted", "hot entries broadcast"])
+def test_the_rows_of_a_hot_key_stay_spread(spark, lopsided, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     joined = skew.join_lookup(lopsided, spark.range(150).toDF("key"), ["key"])
-    rows = joined.select("key", F.spark_partition_id().alias("task")).collect()
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = joined.select("key", F.spark_partition_id().alias("task")).collect()
     hot_rows_per_task = Counter(row.task for row in rows if row.key == 0)
     assert hot_rows_per_task.total() == 1000 and max(hot_rows_per_task.values()) < 200
 
@@ -86,6 +90,21 @@ def test_every_group_is_fitted_once_and_only_small_ones_in_a_task(spark, groups_
     assert sorted(fitted.collect()) == [(key, 2 * key + 1, key > 4) for key in range(10)]
 
 
+def test_many_open_brackets_share_one_budget_of_collected_slices(spark, monkeypatch):
+    sizes, collect = [], quantiles._collect_bins
+
+    def recorded(*args):
+        histograms = collect(*args)
+        sizes.append(sum(map(len, histograms.values())))
+        return histograms
+
+    rows = spark.range(5000).selectExpr(*(f"1e6 + id / {n} AS c{n}" for n in range(1, 9)))
+    expected = quantiles.column_quantiles(rows, rows.columns)
+    monkeypatch.setattr(quantiles, "COLLECTED_SLICES", 2000)
+    monkeypatch.setattr(quantiles, "_collect_bins", recorded)
+    assert quantiles.column_quantiles(rows, rows.columns) == expected and max(sizes) <= 2100
+
+
 def test_task_results_are_merged_through_several_levels(spark):
     numbers = spark.range(0, 1000, numPartitions=20)
     total = aggregate_batches(numbers, lambda batch: batch[0].to_numpy().sum(), np.add, fan_in=3)
