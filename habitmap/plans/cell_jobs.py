@@ -1,14 +1,11 @@
 """Jobs on the cell store: exporting it as a wide table, and profiling it."""
 
-from collections.abc import Collection
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from habitmap import limits
 from habitmap.errors import EmptyInputError, MissingValuesError
 from habitmap.frames import cached
-from habitmap.operators.moments import MAX_WIDTH, require_width
 from habitmap.plans.model import ProfileModel, ProfileSettings
 from habitmap.plans.training import model_path, train
 from habitmap.schemas import MEASURES
@@ -27,9 +24,10 @@ def export_wide(cells: DataFrame, output: str, strict: bool = False) -> DataFram
 
     Live cells that hold no integer go to `quarantine` first, and `strict` stops on them.
     """
-    with cached(cell_store.to_wide(cells, cell_store.MEASURE_QUALIFIERS)[WIDE_COLUMNS]) as wide:
-        _quarantine(cells, wide, output, strict)
-        return write_table(wide, f"{output}/wide")
+    with cached(cell_store.live_integers(cells)) as live:
+        quarantine(cells, live, output, strict)
+        wide = cell_store.pivot_latest(live, cell_store.MEASURE_QUALIFIERS)
+        return write_table(wide[WIDE_COLUMNS], f"{output}/wide")
 
 
 def profile_cells(
@@ -47,21 +45,16 @@ def profile_cells(
     """
     spark = cells.sparkSession
     cells = cell_store.in_family(cells, family)
-    # Qualifiers may differ only in case, which column names may not.
-    qualifiers = {f"feature_{i}": name for i, name in enumerate(_integer_qualifiers(cells))}
-    columns = ["row_key", "bad_cells", *qualifiers, *(f"{name}_live" for name in qualifiers)]
-    with cached(cell_store.to_wide(cells, qualifiers)[columns]) as wide:
-        _quarantine(cells, wide, output, strict)
-        # A qualifier is no feature if all of its integers have since been overwritten.
-        features = [name for name, count in _filled(wide, qualifiers).items() if count]
-        if not features:
-            raise EmptyInputError("no cell of the family holds an integer")
-        points = wide.where(" OR ".join(f"{name}_live" for name in features))
-        if strict or settings.missing == "error":
-            _refuse_absent_cells(points, {name: qualifiers[name] for name in features})
-        model = train(points, ["row_key"], features, settings)
-    fences = [replace(fence, feature=qualifiers[fence.feature]) for fence in model.fences]
-    model = replace(model, fences=fences)
+    with cached(cell_store.live_integers(cells)) as live:
+        quarantine(cells, live, output, strict)
+        # Qualifiers may differ only in case, which column names may not.
+        qualifiers = {f"feature_{i}": name for i, name in enumerate(_integer_qualifiers(live))}
+        wide = cell_store.pivot_latest(live.where(cell_store.is_among(qualifiers)), qualifiers)
+        with cached(wide.select("row_key", *qualifiers)) as points:
+            if strict or settings.missing == "error":
+                _refuse_absent_cells(points, qualifiers)
+            model = train(points, ["row_key"], list(qualifiers), settings)
+    model = model.renamed(list(qualifiers.values()))
 
     profile = model.profile(spark).withColumnRenamed("prediction", "center_id")
     write_csv(with_published_names(profile), f"{output}/profile")
@@ -70,26 +63,25 @@ def profile_cells(
     return model
 
 
-def _quarantine(cells: DataFrame, wide: DataFrame, output: str, strict: bool) -> None:
-    quarantined = write_table(cell_store.bad_cells(cells, wide), f"{output}/quarantine")
+def quarantine(cells: DataFrame, live: DataFrame, output: str, strict: bool = False) -> None:
+    """Write the live cells that hold no integer to `quarantine`. `strict` then stops on them."""
+    quarantined = write_table(cell_store.bad_cells(cells, live), f"{output}/quarantine")
     if strict:
         cell_store.refuse_bad_cells(quarantined)
 
 
-def _integer_qualifiers(cells: DataFrame) -> list[str]:
-    """The qualifiers under which an integer was ever written."""
-    integers = cell_store.with_integers(cells).where("value IS NOT NULL")
-    found = integers.select(cell_store.text("qualifier")).distinct().limit(MAX_WIDTH + 1).collect()
-    require_width(len(found))
+def _integer_qualifiers(live: DataFrame) -> list[str]:
+    """The qualifiers of which some live cell holds an integer."""
+    spark, limit = live.sparkSession, limits.DENSE_FEATURES
+    qualifiers = live.where("value IS NOT NULL").select(cell_store.text("qualifier")).distinct()
+    found = qualifiers.limit(limit.of(spark) + 1).collect()
+    limit.require(spark, len(found))
+    if not found:
+        raise EmptyInputError("no cell of the family holds an integer")
     return sorted(row.qualifier for row in found)
 
 
-def _filled(wide: DataFrame, columns: Collection[str]) -> dict[str, int]:
-    (counts,) = wide.agg(F.array(*map(F.count, columns))).first()
-    return dict(zip(columns, counts))
-
-
 def _refuse_absent_cells(points: DataFrame, qualifiers: dict[str, str]) -> None:
-    rows, filled = points.count(), _filled(points, qualifiers)
-    if names := [qualifiers[column] for column, count in filled.items() if count < rows]:
+    rows, filled = points.agg(F.count("*"), F.array(*map(F.count, qualifiers))).first()
+    if names := [name for name, count in zip(qualifiers.values(), filled) if count < rows]:
         raise MissingValuesError(f"qualifiers with absent cells: {', '.join(names)}")

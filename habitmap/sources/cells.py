@@ -13,8 +13,8 @@ from pyspark.sql.types import IntegralType
 from habitmap.errors import BadInputError
 from habitmap.functions import sql
 from habitmap.functions.numbers import named, nearest_integer, parse_integer
-from habitmap.operators.skew import join_lookup
 from habitmap.schemas import MEASURES
+from habitmap.storage import materialize
 
 CELL = ("row_key", "qualifier")
 LOGIN_FAMILY = "login:"
@@ -27,7 +27,10 @@ def text(column: str) -> Column:
 
 
 def in_family(cells: DataFrame, prefix: str) -> DataFrame:
-    return cells.where(text("qualifier").startswith(prefix))
+    """The cells whose qualifier starts with `prefix`, as a range of bytes that a scan can use."""
+    first, qualifier = prefix.encode(), F.col("qualifier")
+    # No UTF-8 text has the byte 255, so every qualifier with the prefix sorts below this end.
+    return cells.where((qualifier >= F.lit(first)) & (qualifier < F.lit(first + b"\xff")))
 
 
 def latest_versions(
@@ -122,11 +125,16 @@ def to_wide(cells: DataFrame, qualifiers: Mapping[str, str]) -> DataFrame:
     return pivot_latest(wanted.unionByName(others), qualifiers).where("live_cells > 0")
 
 
-def bad_cells(cells: DataFrame, wide: DataFrame) -> DataFrame:
-    """The live cells that hold no integer, with their bytes. `wide` tells which rows have any."""
-    suspects = wide.where("bad_cells > 0").selectExpr("binary(row_key) AS row_key")
-    latest = latest_versions(join_lookup(cells, suspects, ["row_key"], "left_semi"))
-    return with_integers(latest).where(is_bad()).select(latest.columns)
+def live_integers(cells: DataFrame) -> DataFrame:
+    """The rows of `latest_integers` that are not deletions: the log reduced to its current cells."""
+    return latest_integers(cells).where("live")
+
+
+def bad_cells(cells: DataFrame, live: DataFrame) -> DataFrame:
+    """The `live_integers` that hold no integer, with their bytes. Only such versions are shuffled."""
+    versions = with_integers(cells).where(is_bad()).select(*CELL, "cell_value", "written_at")
+    current = versions.distinct().join(live.where(is_bad()), [*CELL, "written_at"])
+    return current.select(versions.columns)
 
 
 def refuse_bad_cells(bad: DataFrame) -> None:
@@ -139,8 +147,9 @@ def refuse_bad_cells(bad: DataFrame) -> None:
 def qualifier_census(cells: DataFrame) -> DataFrame:
     """One row per qualifier: how full it is, how often rewritten, how clean, and its range."""
     versions = with_integers(cells).select(*CELL, "written_at", "live", "value").distinct()
-    latest = latest_versions(versions, ["live", "value"], [F.count("*").alias("versions")])
-    live_rows = to_wide(cells, MEASURE_QUALIFIERS).agg(F.count("*")).scalar()
+    counted = latest_versions(versions, ["live", "value"], [F.count("*").alias("versions")])
+    latest = materialize(counted.drop("written_at"))
+    live_rows = latest.where("live").agg(F.count_distinct("row_key")).scalar()
     qualifier = F.col("qualifier")
     return (
         latest.groupBy(text("qualifier"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from habitmap import errors
 from habitmap.frames import small_frame
+from habitmap.functions import lloyd
+from habitmap.operators import kmeans
 from habitmap.plans import training
 from habitmap.plans.cell_jobs import CELL_SETTINGS, export_wide, profile_cells
 from habitmap.plans.csv_jobs import profile_exports
@@ -271,6 +273,9 @@ def assert_account_profiles(spark, profiles, tables: str, output: str) -> None:
         brute.assert_profile(own, points, centers)
         exact = brute.silhouettes(points, brute.nearest(points, centers)[0]).mean()
         assert all((r["k"], r["silhouette"]) == (len(centers), pytest.approx(exact)) for r in own)
+        by_k = dict(models[account]["silhouettes"])
+        assert list(by_k) == list(range(2, min(10, len(np.unique(points.round(9), axis=0)))))
+        assert len(centers) == max(by_k, key=by_k.get)
 
 
 def test_every_account_gets_its_own_profile(spark, tables):
@@ -289,6 +294,56 @@ def test_accounts_too_large_for_a_task_are_profiled_too(spark, awkward_tables, t
     assert not spark.read.parquet(f"{tmp_path}/components").where("account_id = 1").isEmpty()
 
 
+def test_the_size_of_an_account_decides_only_where_it_is_fitted(spark, sample_tables, tmp_path):
+    activity = read_table(spark, sample_tables, "login_activity")
+    in_tasks = profile_accounts(activity, f"{tmp_path}/default").toArrow()
+    for task_rows in 100, 0:
+        spread = profile_accounts(activity, f"{tmp_path}/{task_rows}", task_rows=task_rows)
+        assert_same_rows(spread, in_tasks)
+
+
+def test_an_account_whose_fit_does_not_settle_is_listed(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(lloyd, "MAX_ITERATIONS", 2)
+    monkeypatch.setattr(kmeans.settle, "__defaults__", (-1,))
+    profile_accounts(read_table(spark, awkward_tables, "login_activity"), str(tmp_path), QUICK)
+    assert dict(spark.read.parquet(f"{tmp_path}/unprofiled").collect())[1] == "k-means did not settle"
+    assert spark.read.parquet(f"{tmp_path}/profiles").where("account_id = 1").isEmpty()
+
+
+def test_copies_of_a_row_without_keys_are_sampled_one_by_one(spark, monkeypatch):
+    values = np.random.default_rng(2).normal(size=(9000, 2))
+    values[::3] = [0.5, -0.25]
+    fitted, estimate = {}, training.estimated_silhouettes
+
+    def recorded(points, fits):
+        fitted.update(fits)
+        return estimate(points, fits)
+
+    monkeypatch.setattr(training, "estimated_silhouettes", recorded)
+    frame = spark.createDataFrame(pd.DataFrame(values, columns=["a", "b"]))
+    model = training.train(frame, [], settings=CELL_SETTINGS)
+    points = brute.scores(values)
+    for fit, found in zip(fitted.values(), model.clusters.silhouettes, strict=True):
+        exact = brute.silhouettes(points, brute.nearest(points, fit.centers)[0], squared=False)
+        assert found == pytest.approx(exact.mean(), abs=0.01)
+
+
+def test_deleted_qualifiers_do_not_count_as_features(spark, small_tables, tmp_path):
+    cells = read_table(spark, small_tables, "login_cells")
+    deleted = spark.range(4000).selectExpr(
+        "binary('old row')",
+        "binary(concat('login:gone', id DIV 2))",
+        "if(id % 2 = 0, binary('7'), NULL)",
+        "timestamp_seconds(id)",
+    )
+    plain, littered = (
+        profile_cells(rows, f"{tmp_path}/store", str(tmp_path), replace(CELL_SETTINGS, ks=[2]))
+        for rows in (cells, cells.union(deleted))
+    )
+    assert littered.features == plain.features
+    assert_same_rows(littered.profile(spark), plain.profile(spark))
+
+
 def test_arrivals_are_scored_by_the_saved_model(spark, tables):
     scored = jobs.train_and_score_job(spark, tables)
     path = f"{latest_output(spark, 'train-and-score')}/model.json"
