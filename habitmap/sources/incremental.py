@@ -4,7 +4,7 @@ Each table must have one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,12 +62,12 @@ class LoadTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, in which an upsert rewrites only the partitions it touches.
+    """A plain Parquet table with one row per key. An upsert rewrites only the partitions it touches.
 
-    `partition` maps the keys to a few thousand numbers or months at most. Spark replaces
-    partitions one by one, so a stop could lose one. Each therefore has two sides, of which
-    `_sides.json` names the current one. An upsert overwrites the other sides and then switches to
-    them all at once.
+    `partition` maps the keys to some thousands of numbers or dates at most. Spark replaces
+    partitions one by one, so a stop could lose one. An upsert therefore first writes them to
+    `_staged`, which readers skip, and notes that in `_state.json`. If it stops after that, the next
+    use of the table finishes it.
     """
 
     spark: SparkSession
@@ -77,16 +77,14 @@ class KeyedTable:
     partition: Column
 
     def is_created(self) -> bool:
-        return exists(self.spark, self._sides_path)
+        return exists(self.spark, self._state_path)
 
     def read(self) -> DataFrame:
-        sides = self._sides()
-        return self._rows(self._folders(sides, sides))
+        return self._rows(self._folders())
 
     def rows_near(self, keys: DataFrame) -> DataFrame:
         """All stored rows of the partitions that some keys fall into."""
-        sides = self._sides()
-        return self._rows(self._folders(sides, self._parts_of(keys) if sides else []))
+        return self._rows(self._folders(self._parts_of(keys)) if self.is_created() else [])
 
     def upsert(self, changes: DataFrame, resolve: Resolve | None = None) -> None:
         """Insert rows with new keys and replace those with known ones.
@@ -94,15 +92,14 @@ class KeyedTable:
         `changes` has one row per key. Where the table has rows for some of them, `resolve` may
         make the new rows out of those and the changes.
         """
-        keys, sides = list(self.keys), self._sides()
-        if not sides:
-            self._write(self._packed(changes), {})
-            written = matching_paths(self.spark, f"{self.path}/part=*/side=0")
-            self._switch({re.findall(r"part=([^/]*)", folder)[-1]: 0 for folder in written})
+        keys = list(self.keys)
+        if not self.is_created():
+            self._publish(self._packed(changes))
             return
         with cached(changes):
-            parts = self._parts_of(changes)
-            folders = self._folders(sides, parts)
+            if not (parts := self._parts_of(changes)):
+                return
+            folders = self._folders(parts)
             stored, changed = self._rows(folders), changes.select(keys)
             is_small = fits_broadcast(changed)
             changed = F.broadcast(changed) if is_small else changed
@@ -115,29 +112,43 @@ class KeyedTable:
                 rows = carried.unionByName(self._packed(new))
             else:
                 rows = self._packed(kept.unionByName(new))
-            other_sides = {part: 1 - sides.get(part, 1) for part in parts}
-            self._write(rows, other_sides)
-        self._switch(sides | other_sides)
+            write_table(rows, self._staged_path)
+        self._switch()
 
     @property
     def _part(self) -> Column:
         return self.partition.cast("string")
 
     @property
-    def _sides_path(self) -> str:
-        return f"{self.path}/_sides.json"
+    def _state_path(self) -> str:
+        return f"{self.path}/_state.json"
 
-    def _sides(self) -> dict[str, int]:
-        return read_document(self.spark, self._sides_path) if self.is_created() else {}
-
-    def _switch(self, sides: dict[str, int]) -> None:
-        write_document(self.spark, self._sides_path, sides)
-
-    def _parts_of(self, rows: DataFrame) -> list[str]:
-        return [part for (part,) in rows.select(self._part).distinct().collect()]
-
-    def _folders(self, sides: dict[str, int], parts: Iterable[str]) -> list[str]:
-        return [f"{self.path}/part={part}/side={sides[part]}" for part in parts if part in sides]
+    @property
+    def _staged_path(self) -> str:
+        return f"{self.path}/_staged"
+
+    def _switch(self) -> None:
+        """Let the staged partitions take the place of the table's. Repeating this does no harm."""
+        write_document(self.spark, self._state_path, {"switching": True})
+        staged = self.spark.read.schema(f"{self.schema}, part string").parquet(self._staged_path)
+        self._publish(staged)
+
+    def _publish(self, rows: DataFrame) -> None:
+        writer = rows.write.partitionBy("part").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+        write_document(self.spark, self._state_path, {"switching": False})
+
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def _folders(self, parts: set[str] | None = None) -> list[str]:
+        """The folders of all partitions, or of those among `parts` that exist."""
+        if not self.is_created():
+            return []
+        if read_document(self.spark, self._state_path)["switching"]:
+            self._switch()
+        folders = matching_paths(self.spark, f"{self.path}/part=*")
+        return [folder for folder in folders if parts is None or folder.rpartition("=")[2] in parts]
 
     def _rows(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -147,9 +158,3 @@ class KeyedTable:
     def _packed(self, rows: DataFrame) -> DataFrame:
         # Rebalancing splits a large partition over several tasks and packs small ones together.
         return rows.withColumn("part", self._part).hint("rebalance", "part")
-
-    def _write(self, rows: DataFrame, sides: dict[str, int]) -> None:
-        """Overwrite these sides of the rows' partitions, or else side 0."""
-        side = F.col("part").isin([part for part in sides if sides[part]]).cast("int")
-        writer = rows.withColumn("side", side).write.partitionBy("part", "side")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")

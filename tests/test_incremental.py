@@ -65,13 +65,24 @@ def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(spark, table, monk
     assert dict(table.read().collect()) == {1: "a", 2: "B", 3: "C"}
 
 
-def test_a_reader_keeps_its_rows_through_an_upsert_and_storage_stays_bounded(spark, table):
+def test_a_stop_between_two_partitions_is_finished_by_the_next_use(spark, table, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "_publish", stop_on_call(KeyedTable._publish))
+    with pytest.raises(Stopped):
+        table.upsert(rows(spark, {2: "B", 3: "C"}))
+    # Spark had removed one partition, and not yet put the new one in its place.
+    for file in files_of(table, "part=1"):
+        file.unlink()
+    table.upsert(rows(spark, {4: "D"}))
+    assert dict(table.read().collect()) == {1: "a", 2: "B", 3: "C", 4: "D"}
+
+
+def test_a_plain_parquet_read_gives_one_row_per_key_and_storage_stays_bounded(spark, table):
     for value in "xyz":
-        earlier, expected = table.read(), dict(table.read().collect())
         table.upsert(rows(spark, {1: value}))
-        assert dict(earlier.collect()) == expected
-    assert dict(table.read().collect()) == {1: "z", 2: "b", 3: "c"}
-    assert spark.read.parquet(table.path).where("id = 1").count() == 2
+        plain = spark.read.parquet(table.path).select("id", "value").collect()
+        assert sorted(plain) == sorted(table.read().collect()) == [(1, value), (2, "b"), (3, "c")]
+    every_file = spark.read.schema(SCHEMA).parquet(*map(str, files_of(table)))
+    assert every_file.where("id = 1").count() == 2
 
 
 def test_an_upsert_of_nothing_changes_nothing(spark, table):
