@@ -11,12 +11,8 @@ from habitmap.schemas import DAY_SLOTS, MEASURES
 from habitmap.sources.tables import read_table
 from habitmap.storage import fresh_folder
 from habitmap.streaming import alerts, ingest, learning, monitors, retraining
-from habitmap.streaming.replay import replay
 from habitmap.streaming.runner import stream_table
 
-# Jobs that learn as they go get their feed in this many consecutive periods.
-REPLAY_PERIODS = 4
-
 
 def stream_score_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdict on every arriving delivery by the saved model of the history."""
@@ -88,12 +84,8 @@ def stream_window_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_kmeans_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The six given centres after they have followed the feed batch by batch."""
     start, output = inputs.given_centers(spark, sf_dir, "k6"), fresh_folder(spark, "stream-centers")
-    replay(
-        read_table(spark, sf_dir, "vector_feed"),
-        lambda feed, pace: learning.start_center_updates(feed, start, output, pace),
-        f"{output}/replay",
-        REPLAY_PERIODS,
-    )
+    feed = stream_table(spark, sf_dir, "vector_feed")
+    learning.start_center_updates(feed, start, output).awaitTermination()
     return learning.read_centers(spark, start, output)
 
 
@@ -102,10 +94,6 @@ def stream_retrain_on_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = fresh_folder(spark, "stream-retraining")
     history, first_model = read_table(spark, sf_dir, "login_activity"), model_path(output)
     train(history, ["record_id"], MEASURES).save(spark, first_model)
-    replay(
-        read_table(spark, sf_dir, "login_arrivals"),
-        lambda feed, pace: retraining.start_retraining(feed, history, first_model, output, pace),
-        f"{output}/replay",
-        REPLAY_PERIODS,
-    )
+    arrivals = stream_table(spark, sf_dir, "login_arrivals")
+    retraining.start_retraining(arrivals, history, first_model, output).awaitTermination()
     return retraining.read_verdicts(spark, output)

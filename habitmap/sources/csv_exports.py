@@ -29,7 +29,7 @@ from habitmap.functions.dates import parse_export_date
 from habitmap.functions.numbers import DECIMAL_PATTERN, parse_integer
 from habitmap.operators.skew import join_lookup
 from habitmap.schemas import DOUBLE_MEASURES, MEASURES
-from habitmap.storage import depth, materialize
+from habitmap.storage import Store, depth, exists, materialize
 
 KEY_COLUMNS = ("Date", "account_id")
 EXPORT_COLUMNS = (*KEY_COLUMNS, *MEASURES)
@@ -41,6 +41,9 @@ QUARANTINE_SCHEMA = "file_name string, line string, reason string"
 LINE_COUNT_SCHEMA = "file_name string, accepted bigint, quarantined bigint"
 
 LINES_PER_PART = 500_000
+# Where `restore_exports` lists its exports. Readers of the folder skip a name like this.
+_MANIFEST = "_exports"
+_MANIFEST_SCHEMA = "export string, file_name string, first_line string"
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -57,7 +60,7 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     return from_text_lines(text_lines(spark.read, folder), folder)
 
 
-def from_text_lines(text: DataFrame, folder: str) -> DataFrame:
+def from_text_lines(text: DataFrame, folder: str, store: Store = materialize) -> DataFrame:
     """The export lines of `text_lines` that hold whole files and have not been shuffled."""
     first_lines = (
         text.where("in_first_block")
@@ -66,7 +69,7 @@ def from_text_lines(text: DataFrame, folder: str) -> DataFrame:
         .agg(F.min_by("line", "order").alias("first_line"))
         .withColumn("file_name", _export_name(F.col("path"), depth(text.sparkSession, folder)))
     )
-    lines = join_lookup(text, materialize(_with_header(first_lines)), ["path"])
+    lines = join_lookup(text, store(_described(first_lines, folder)), ["path"])
     is_header = F.col("in_first_block") & (F.col("line") == F.col("first_line"))
     return _as_export_lines(lines.withColumn("is_header", is_header))
 
@@ -88,16 +91,18 @@ def from_archive(archive: DataFrame) -> DataFrame:
 def restore_exports(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write archived lines back out as CSV files, into a new folder.
 
-    Each export becomes a subfolder `export=<name>` of parts that all start with its header, so
-    no task has to write a large export alone.
+    Each export becomes a subfolder `export=<hash of its name>` of parts that all start with its
+    header, so no task has to write a large export alone. A manifest keeps what files cannot: any
+    name, and a header that starts with a byte-order mark.
     """
     part = ["export", "part"]
     number = f"line_no DIV {lines_per_part} AS part"
-    lines = archive.selectExpr("url_encode(file_name) AS export", number, "line_no", "line")
+    lines = archive.selectExpr("sha2(file_name, 256) AS export", number, "*")
+    first_lines = materialize(_first_lines(lines, *part, "file_name"))
+    lines = lines.select(*part, "line_no", "line")
     in_export = Window.partitionBy("export").orderBy("part")
     repeated_headers = (
-        _first_lines(lines, *part)
-        .withColumn("line_no", F.first("first_no").over(in_export))
+        first_lines.withColumn("line_no", F.first("first_no").over(in_export))
         .withColumn("line", F.first("first_line").over(in_export))
         .where("line_no < first_no")
     )
@@ -108,6 +113,8 @@ def restore_exports(archive: DataFrame, folder: str, lines_per_part: int = LINES
         .write.partitionBy(*part)
         .text(folder)
     )
+    header = F.min_by("first_line", "first_no").alias("first_line")
+    first_lines.groupBy("export", "file_name").agg(header).write.parquet(f"{folder}/{_MANIFEST}")
 
 
 def fields(line: Column) -> Column:
@@ -206,8 +213,19 @@ def _first_lines(numbered: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _with_header(first_lines: DataFrame) -> DataFrame:
-    names = F.transform(fields(F.col("first_line")), lambda name: F.trim(name))
+def _described(files: DataFrame, folder: str) -> DataFrame:
+    """Files with their headers. Where a manifest lists one, its name and header come from there."""
+    spark, manifest = files.sparkSession, f"{folder}/{_MANIFEST}"
+    if not exists(spark, manifest):
+        return _with_header(files)
+    listed = spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest).toDF("file_name", "name", "line")
+    known = {"file_name": F.coalesce("name", "file_name"), "line": F.coalesce("line", "first_line")}
+    files = files.join(listed, "file_name", "left").withColumns(known)
+    return _with_header(files, "line").drop("name", "line")
+
+
+def _with_header(first_lines: DataFrame, line: str = "first_line") -> DataFrame:
+    names = F.transform(fields(F.col(line)), lambda name: F.trim(name))
     positions = F.transform(
         F.lit(list(EXPORT_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1
     )
@@ -219,10 +237,9 @@ def _as_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def _export_name(uri: Column, folder_depth: int) -> Column:
-    """A file's path within the folder, or its export's name if `restore_exports` wrote it."""
+    """A file's path within the folder, or for a part of an export the name of that."""
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     part = r"/export=([^/]*)/part=[^/]*/[^/]*$"
-    # The name was URL-encoded when written, and then escaped once more as a partition value.
-    export = F.url_decode(F.url_decode(F.regexp_extract(path, part, 1)))
+    export = F.regexp_extract(path, part, 1)
     folder = rf"\A[^/]*(//[^/]*)?(/[^/]*){{0,{folder_depth}}}/"
     return F.when(path.rlike(part), export).otherwise(F.regexp_replace(path, folder, ""))

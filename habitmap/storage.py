@@ -92,11 +92,6 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    files, location = _locate(spark, path)
-    files.mkdirs(location)
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     files, location = _locate(spark, pattern)

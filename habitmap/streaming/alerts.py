@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from habitmap.frames import pinned
 from habitmap.operators.centers import Centers
 from habitmap.operators.scoring import NORMAL
-from habitmap.operators.skew import join_lookup, without_copies
+from habitmap.operators.skew import broadcast_if_small, without_copies
 from habitmap.plans.model import ProfileModel
 from habitmap.plans.scoring_jobs import (
     INVALID,
@@ -56,7 +56,7 @@ def start_alerts(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Raise one alert per unusual vector, naming its account, and quarantine broken vectors."""
-    spark = feed.sparkSession
+    spark, directory = feed.sparkSession, broadcast_if_small(accounts)
     # Normal vectors leave before repeats are looked for, so only the rare ones take up state.
     unusual = (
         judge_vectors(feed, centers, pinned(thresholds))
@@ -68,6 +68,6 @@ def start_alerts(
         is_invalid = F.col("status") == INVALID
         invalid_vectors(spark, output).write(number, batch.where(is_invalid).select(feed.columns))
         raised = batch.where(~is_invalid).withColumnRenamed("status", "reason").drop("features")
-        alerts(spark, output).write(number, join_lookup(raised, accounts, ["account_id"], "left"))
+        alerts(spark, output).write(number, raised.join(directory, "account_id", "left"))
 
     return start_batches(unusual, publish, output, interval)

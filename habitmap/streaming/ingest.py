@@ -11,6 +11,7 @@ from habitmap.schemas import DOUBLE_MEASURES, MEASURES
 from habitmap.sources import cells as cell_store
 from habitmap.sources import csv_exports
 from habitmap.sources.incremental import KeyedTable, month_of
+from habitmap.storage import scratch_tables
 from habitmap.streaming.runner import start, stream_reader
 
 # Row keys that name no date are spread over this many partitions.
@@ -24,7 +25,9 @@ def start_export_ingest(
     totals = _daily_totals(spark, output)
 
     def ingest(text: DataFrame, number: int) -> None:
-        rows = ExportStore(spark, output).append(csv_exports.from_text_lines(text, source), number)
+        with scratch_tables(spark) as store:
+            lines = csv_exports.from_text_lines(text, source, store)
+            rows = ExportStore(spark, output).append(lines, number)
         counted = rows.withColumns({"lines": F.lit(1), "batch": F.lit(number).cast("bigint")})
         totals.upsert(_sum_by_date(counted), _add_unless_added)
 
@@ -98,8 +101,8 @@ def _wide_rows(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def _by_row_key(spark: SparkSession, path: str, schema: str, keys: tuple[str, ...]) -> KeyedTable:
-    """A table partitioned by the month in the row key, since writes are mostly to recent days."""
+    """A table partitioned by the day in the row key, so that a late cell rewrites only its day."""
     row_key = cell_store.text("row_key")
-    month = F.nullif(F.regexp_extract(row_key, r"\|(20[0-9]{2}-[01][0-9])-", 1), F.lit(""))
+    day = F.nullif(F.regexp_extract(row_key, r"\|(20[0-9]{2}-[01][0-9]-[0-3][0-9])", 1), F.lit(""))
     bucket = F.pmod(F.xxhash64(row_key), F.lit(UNDATED_PARTITIONS)).cast("string")
-    return KeyedTable(spark, path, schema, keys, F.coalesce(month, bucket))
+    return KeyedTable(spark, path, schema, keys, F.coalesce(day, bucket))

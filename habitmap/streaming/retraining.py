@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict, dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,22 +38,26 @@ class DriftPolicy:
 
     Attributes:
         min_rows: complete records are pooled over batches until there are this many to judge by.
+            A model trained on fewer is refused.
         distance_ratio: drift, if their mean distance to their centres is more than this many
             times the training rows'. No distance counts for more than its threshold.
         outside_share: drift too, if more than this share of one feature's values is outside its
             fences. Such values become the median, so distances would never show them. Features
             with an IQR of 0 are exempt, as the model ignores them anyway.
         recent_days: the new model is trained on this many of the latest login dates.
-        rare_share: if fewer records than this raise alerts, they are not trained on. A threshold
-            lies beyond its farthest member, so it would never catch their like again. If more do,
-            they are the new normal.
+        exclude_alerts: leave the records that the current model flags out of the training. A
+            threshold lies beyond its farthest member, so it would never catch their like again.
+            But a model then cannot follow a shift that makes most records alert.
+        threshold_growth: a swap that raises the mean threshold by more than this factor is
+            recorded with a warning, since the new model is less sensitive.
     """
 
     min_rows: int = 200
     distance_ratio: float = 1.25
     outside_share: float = 0.25
     recent_days: int = 28
-    rare_share: float = 0.05
+    exclude_alerts: bool = False
+    threshold_growth: float = 1.1
 
 
 @dataclass(frozen=True)
@@ -61,14 +65,12 @@ class Evidence:
     """Totals over the complete records that were scored since the model was last judged."""
 
     rows: int
-    alerts: int
     distance: float
     outside: list[int]
 
     def __add__(self, other: Evidence) -> Evidence:
         outside = [mine + theirs for mine, theirs in zip(self.outside, other.outside)]
-        rows, alerts = self.rows + other.rows, self.alerts + other.alerts
-        return Evidence(rows, alerts, self.distance + other.distance, outside)
+        return Evidence(self.rows + other.rows, self.distance + other.distance, outside)
 
     def signs_of_drift(self, model: ProfileModel, policy: DriftPolicy) -> list[str]:
         trained = sum(cluster["mean"] * cluster["density"] for cluster in model.clusters.stats)
@@ -94,7 +96,9 @@ def start_retraining(
     """Score each delivery once, beginning with the model at `model_path` as version 0.
 
     When a batch shows drift, a new version is trained on the recent `history` and arrivals and
-    takes over from the next batch. The folder `decisions` records every batch's outcome.
+    takes over from the next batch. The folder `decisions` records every batch's signs of `drift`,
+    and under `retraining` the rows used and left out, why a model was refused, and how the old and
+    the new one compare.
     """
     spark = arrivals.sparkSession
     decisions = Snapshots(spark, f"{output}/decisions")
@@ -102,22 +106,23 @@ def start_retraining(
 
     def apply(batch: DataFrame, number: int) -> None:
         state = decisions.before(number) or {"version": 0, "model": model_path, "evidence": None}
+        state |= {"drift": None, "retraining": None}
         model = ProfileModel.load(spark, state["model"])
         scored = model.score(batch).withColumn("model_version", F.lit(state["version"]))
         evidence, today = _gather(scored_table.write(number, scored), model)
         if state["evidence"]:
             evidence += Evidence(**state["evidence"])
         if evidence.rows < policy.min_rows or today is None:
-            decisions.save(number, state | {"evidence": asdict(evidence), "drift": None})
+            decisions.save(number, state | {"evidence": asdict(evidence)})
             return
 
         state |= {"evidence": None, "drift": evidence.signs_of_drift(model, policy)}
         if state["drift"]:
             since = today - timedelta(days=policy.recent_days)
-            recent = _recent_records(history, scored_table.read(number + 1), model.features, since)
-            if evidence.alerts < policy.rare_share * evidence.rows:
-                recent = model.score(recent).where(F.col("status") == NORMAL).select(recent["*"])
-            if successor := _retrain(model, recent, policy):
+            recent = recent_records(history, scored_table.read(number + 1), model.features, since)
+            with cached(recent):
+                successor, state["retraining"] = _retrain(model, recent, policy)
+            if successor:
                 version = state["version"] + 1
                 state |= {"version": version, "model": f"{output}/models/version-{version}.json"}
                 successor.save(spark, state["model"])
@@ -140,7 +145,6 @@ def _gather(scored: DataFrame, model: ProfileModel) -> tuple[Evidence, date | No
     """A batch's evidence, and the typical date of its sending, which no stray clock can move."""
     totals = scored.where(F.col("dist").isNotNull()).agg(
         F.count("*"),
-        F.count_if(F.col("status") != NORMAL),
         F.zeroifnull(F.sum(F.least("dist", "threshold"))),
         F.array(*[F.expr(f"count_if({fence.outside})") for fence in model.fences]),
         F.percentile_approx(utc_date(F.col("sent_at")), 0.5, 100),
@@ -149,13 +153,14 @@ def _gather(scored: DataFrame, model: ProfileModel) -> tuple[Evidence, date | No
     return Evidence(*evidence), today
 
 
-def _recent_records(
+def recent_records(
     history: DataFrame, arrived: DataFrame, features: list[str], since: date
 ) -> DataFrame:
     """The records of the login dates after `since`, with their corrections applied."""
     columns = ["record_id", "login_date", *features]
     is_recent = F.col("login_date") > since
-    deliveries = arrived.where(utc_date(F.col("sent_at")) > since)
+    next_midnight = datetime.combine(since + timedelta(days=1), time(), UTC)
+    deliveries = arrived.where(F.col("sent_at") >= next_midnight)
     records = corrected(
         history.where(is_recent).select(columns),
         deliveries.select(*columns, "sent_at", "delivery_id"),
@@ -163,12 +168,38 @@ def _recent_records(
     return records.where(is_recent)
 
 
-def _retrain(model: ProfileModel, records: DataFrame, policy: DriftPolicy) -> ProfileModel | None:
-    """A model like this one of the given records; None if they support none."""
-    with cached(records):
-        try:
-            successor = train(records, ["record_id"], model.features, model.settings)
-        except FitError as error:
-            log.warning("keeping the current model, since retraining failed: %s", error)
-            return None
-    return successor if successor.components.n >= policy.min_rows else None
+def _retrain(
+    model: ProfileModel, recent: DataFrame, policy: DriftPolicy
+) -> tuple[ProfileModel | None, dict]:
+    """A model like this one of the recent records, unless they support none, and a report."""
+    old, records = _sensitivity(model, recent), recent
+    report = {"old": old, "left_out": 0, "refused": None, "new": None, "warning": None}
+    if policy.exclude_alerts:
+        records = model.score(recent).where(F.col("status") == NORMAL).select(recent["*"])
+        report["left_out"] = old["alerts"]
+    try:
+        successor = train(records, ["record_id"], model.features, model.settings)
+        if successor.components.n < policy.min_rows:
+            raise FitError(f"{successor.components.n} usable rows are fewer than {policy.min_rows}")
+    except FitError as error:
+        log.warning("keeping the current model, since retraining failed: %s", error)
+        return None, report | {"refused": str(error)}
+
+    new = report["new"] = _sensitivity(successor, recent)
+    if new["threshold"] > policy.threshold_growth * old["threshold"]:
+        report["warning"] = (
+            f"the mean threshold grew from {old['threshold']:.4g} to {new['threshold']:.4g}; "
+            f"{new['alerts']} of {new['rows']} recent records alert, where {old['alerts']} did"
+        )
+        log.warning(report["warning"])
+    return successor, report
+
+
+def _sensitivity(model: ProfileModel, records: DataFrame) -> dict:
+    """How many complete `rows` there are, how many of them alert, and their mean `threshold`."""
+    totals = model.score(records).where("dist IS NOT NULL").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("status") != NORMAL).alias("alerts"),
+        F.zeroifnull(F.avg("threshold")).alias("threshold"),
+    )
+    return totals.first().asDict()

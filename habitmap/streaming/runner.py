@@ -11,6 +11,8 @@ from habitmap.session import unless_set
 
 # A backlog is worked off in micro-batches of about this size.
 BATCH_BYTES = 64 * 2**30
+# By default Spark skips a file dated a week before the newest one, but feeds come weeks late.
+MAX_FILE_AGE = "36500d"
 
 # State grows with the feed, so it belongs on disk and is checkpointed by its changes.
 STATE_SETTINGS = {
@@ -22,7 +24,7 @@ STATE_SETTINGS = {
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:

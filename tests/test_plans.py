@@ -1,18 +1,22 @@
 """Properties of the physical plans that small tables would never reveal by their timing."""
 
 import re
+from datetime import date
 
 import pytest
 
+from habitmap.operators import skew
 from habitmap.operators.centers import assign, with_nearest
 from habitmap.operators.missing import is_complete
 from habitmap.operators.profile import cluster_profile
+from habitmap.plans import cell_jobs
 from habitmap.plans.model import ProfileSettings
 from habitmap.plans.training import train
 from habitmap.queries import alerting, inputs
 from habitmap.schemas import MEASURES
 from habitmap.sources import cells, csv_exports
 from habitmap.sources.tables import read_table
+from habitmap.streaming.retraining import recent_records
 
 # The JVM never compiles a method with more bytecode than this.
 JIT_METHOD_LIMIT = 8000
@@ -48,6 +52,36 @@ def test_cells_become_wide_without_a_sort_or_a_join(spark, small_tables, explain
     assert not re.search("Sort|Join|Window", explain(wide))
 
 
+def test_a_family_and_a_refit_s_dates_reach_the_scan(spark, small_tables, explain):
+    family = cells.in_family(read_table(spark, small_tables, "login_cells"), "app:")
+    assert re.search(r"GreaterThanOrEqual\(qualifier.*LessThan\(qualifier", explain(family, "formatted"))
+    tables = (read_table(spark, small_tables, name) for name in ("login_activity", "login_arrivals"))
+    recent = recent_records(*tables, list(MEASURES), date(2025, 5, 1))
+    assert "GreaterThanOrEqual(sent_at" in explain(recent, "formatted")
+
+
+@pytest.mark.parametrize(
+    "job, most",
+    [
+        (lambda log, output: cell_jobs.export_wide(log, output), 2),
+        (lambda log, output: cell_jobs.profile_cells(log, f"{output}/store", output), 2),
+        (lambda log, output: cells.qualifier_census(log).collect(), 1),
+    ],
+    ids=["export", "profile", "census"],
+)
+def test_the_cell_log_is_read_twice_at_most(spark, small_tables, tmp_path, monkeypatch, job, most):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    log, read = read_table(spark, small_tables, "login_cells"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    job(log.mapInArrow(counted, log.schema), str(tmp_path))
+    assert 0 < read.value <= most * log.count()
+
+
 def test_generated_methods_stay_short_enough_to_be_compiled(spark, small_tables, explain):
     activity = read_table(spark, small_tables, "login_activity")
     vectors = read_table(spark, small_tables, "day_vectors")

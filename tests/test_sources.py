@@ -1,5 +1,7 @@
 import math
 from datetime import date
+from hashlib import sha256
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +14,13 @@ from habitmap.functions.numbers import nearest_integer, parse_decimal, parse_int
 from habitmap.operators.centers import assign
 from habitmap.operators.profile import cluster_profile
 from habitmap.plans.csv_jobs import check_exports, load_exports
-from habitmap.queries import alerting, inputs, loading_sql, profiles_sql
+from habitmap.queries import alerting, inputs, jobs, loading, loading_sql, profiles_sql, streams
 from habitmap.sources import csv_exports, profile_cells
 from habitmap.sources.incremental import LoadTable
 from habitmap.sources.tables import read_csv, read_table, write_csv
+from habitmap.streaming.ingest import start_export_ingest
 from tests.support import Stopped, assert_same_rows, run_sql, stop_on_call
+from tests.test_queries_match_sql import SQL_OF
 
 # The malformed texts and lines in this module are made up for the tests.
 PARSED = {
@@ -74,11 +78,37 @@ def test_restored_exports_read_back_line_for_line(spark, awkward_tables, tmp_pat
     csv_exports.restore_exports(archive, folder)
     archived = csv_exports.from_archive(archive).drop("path")
     header_of_second_part = archived.where("is_header AND file_name = 'usual.csv'")
-    assert len(list(tmp_path.glob("exports/export=usual.csv/*"))) == 2
+    assert len(list(tmp_path.glob(f"exports/export={sha256(b'usual.csv').hexdigest()}/*"))) == 2
     read_back = csv_exports.with_one_header(csv_exports.read_exports(spark, folder)).drop("path")
     assert_same_rows(read_back, archived.union(header_of_second_part))
 
 
+def test_exports_may_have_any_name_and_a_byte_order_mark(spark, tmp_path):
+    header = ",".join(csv_exports.EXPORT_COLUMNS)
+    headers = dict.fromkeys(["", "n" * 300, "ログイン記録" * 4 + ".csv", "a/../%2F=_*.csv"], header)
+    rows = [
+        {"file_name": name, "line_no": number, "line": line}
+        for name, first in (headers | {"marked.csv": f"\ufeff{header}"}).items()
+        for number, line in enumerate([first, *(f"2025-01-01{f',{n % 2}' * 11}" for n in range(6))])
+    ]
+    archive = small_frame(spark, rows, "file_name string, line_no bigint, line string")
+    archive.write.parquet(f"{tmp_path}/login_csv_lines.parquet")
+    folder = str(tmp_path)
+    for query in loading.csv_activity_load, loading.csv_file_audit, streams.stream_csv_ingest:
+        assert_same_rows(query(spark, folder), run_sql(folder, SQL_OF[query]))
+    assert set(run_sql(folder, loading_sql.ACCEPTED_LINES)["file_name"].to_pylist()) == set(headers)
+    assert [row.density for row in jobs.csv_profile_job(spark, folder).collect()] == [15, 15]
+
+
+def test_ingesting_a_batch_leaves_no_scratch_table_behind(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "day.csv").write_text("Date\n2025-01-01\n")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    start_export_ingest(spark, f"{tmp_path}/landing", f"{tmp_path}/out").awaitTermination()
+    assert set(shared.iterdir()) == before
+
+
 def test_files_are_checked_like_their_archived_lines(spark, awkward_tables, tmp_path):
     check_exports(spark, inputs.export_folder(spark, awkward_tables), str(tmp_path))
     for name, sql in ("audit", loading_sql.FILE_AUDIT), ("columns", loading_sql.INFERRED_COLUMNS):

@@ -1,5 +1,7 @@
 """The streaming jobs reach the same tables through several batches, a crash and a restart."""
 
+import os
+import time
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -24,6 +26,7 @@ from habitmap.schemas import ARRIVAL_SCHEMA, MEASURES, TABLE_SCHEMAS
 from habitmap.sources.tables import read_table
 from habitmap.streaming import alerts, ingest, learning, monitors, retraining
 from habitmap.streaming.runner import read_stream
+from habitmap.streaming.snapshots import Snapshots
 from tests import brute_force as brute
 from tests.support import (
     assert_components,
@@ -36,7 +39,10 @@ from tests.support import (
 
 
 class Feed:
-    """A landing folder, and a job that is started anew for every delivery to it."""
+    """A landing folder, and a job that is started anew for every delivery to it.
+
+    Each delivery's files are dated 60 days before those of the one before.
+    """
 
     def __init__(self, spark, folder: Path):
         self.spark, self.landing, self.output = spark, folder / "landing", str(folder / "output")
@@ -44,7 +50,10 @@ class Feed:
 
     def run(self, deliveries: list[Callable[[], object]], start) -> None:
         for number, deliver in enumerate(deliveries):
+            earlier = set(self.landing.rglob("*"))
             deliver()
+            for file in set(self.landing.rglob("*")) - earlier:
+                os.utime(file, (time.time() - 60 * 86_400 * number,) * 2)
             start().awaitTermination()
             if number == 1:
                 self.crash_before_committing(number)
@@ -246,9 +255,12 @@ def test_every_delivery_is_judged_by_the_model_of_its_time(spark, sample_tables)
     deliveries = set(brute.table(sample_tables, "login_arrivals").delivery_id)
     assert sorted(verdicts.delivery_id) == sorted(deliveries)
     assert verdicts.model_version.iloc[0] == 0 and verdicts.model_version.is_monotonic_increasing
+    output = latest_output(spark, "stream-retraining")
+    centers = ProfileModel.load(spark, f"{output}/model.json").clusters.centers
+    assert_verdicts(retraining.read_verdicts(spark, output), sample_tables, centers)
 
 
-def weekly_verdicts(spark, feed: Feed, levels: list[float], intruders: int = 0):
+def weekly_verdicts(spark, feed: Feed, levels: list[float], intruders: int = 0, **options):
     """Train on one week of quiet and busy accounts, then deliver a week at each further level.
 
     The `intruders` of each delivered week lie half-way between the two kinds of account.
@@ -267,7 +279,7 @@ def weekly_verdicts(spark, feed: Feed, levels: list[float], intruders: int = 0):
 
     history, path = spark.createDataFrame(week(0, intruders=0)), f"{feed.output}/model.json"
     train(history, ["record_id"], MEASURES, ProfileSettings(ks=[2, 3])).save(spark, path)
-    policy = retraining.DriftPolicy(recent_days=7)
+    policy = retraining.DriftPolicy(recent_days=7, **options)
     feed.run_parts(
         "login_arrivals",
         [week(number, intruders) for number in range(1, len(levels))],
@@ -278,15 +290,48 @@ def weekly_verdicts(spark, feed: Feed, levels: list[float], intruders: int = 0):
 
 
 def test_drift_and_only_drift_swaps_the_model(spark, feed):
-    weeks = weekly_verdicts(spark, feed, [20, 20, 36, 36, 36]).groupby("sent_at")
+    verdicts = weekly_verdicts(spark, feed, [20, 20, 36, 36, 36])
+    weeks = verdicts.groupby("sent_at")
     assert list(weeks.size()) == [900] * 4
     assert list(weeks.model_version.max()) == [0, 0, 1, 1]
     before, during, *after = weeks.alert.mean()
     assert during > 0.9 and max(before, *after) < 0.01
 
+    records = spark.read.parquet(f"{feed.output}/scored").toPandas()
+    drifted, later = records[records.load == 1], records[records.model_version == 1]
+    centers = ProfileModel.load(spark, f"{feed.output}/models/version-1.json").clusters.centers
+    trained_on = brute.scores(brute.measures(drifted))
+    brute.assert_settled(trained_on, centers)
+    members = pd.Series(brute.nearest(trained_on, centers)[1])
+    members = members.groupby(brute.nearest(trained_on, centers)[0])
+    points = brute.scores(brute.measures(later), brute.measures(drifted))
+    labels, distances = brute.nearest(points, centers)
+    thresholds = (1.5 * members.mean() + members.max())[labels].to_numpy()
+    np.testing.assert_allclose([later.dist, later.threshold], [distances, thresholds])
+    assert list(later.status == "anomaly") == list(distances > thresholds)
+
+
+def report_of(spark, feed: Feed, batch: int) -> dict:
+    return Snapshots(spark, f"{feed.output}/decisions").before(batch + 1)["retraining"]
+
+
+def test_a_swap_that_raises_the_thresholds_is_recorded_with_a_warning(spark, feed):
+    weekly_verdicts(spark, feed, [20, 21.5], intruders=12)
+    report = report_of(spark, feed, 0)
+    assert (report["old"]["alerts"], report["new"]["alerts"], report["left_out"]) == (12, 0, 0)
+    assert "the mean threshold grew" in report["warning"]
+
+
+def test_a_refused_model_is_recorded_with_the_reason(spark, feed, monkeypatch):
+    monkeypatch.setattr(retraining, "train", lambda rows, *rest: train(rows.limit(50), *rest))
+    weekly_verdicts(spark, feed, [20, 36])
+    assert "fewer than 200" in report_of(spark, feed, 0)["refused"]
+    assert Snapshots(spark, f"{feed.output}/decisions").latest()["version"] == 0
+
 
-def test_a_retrained_model_does_not_learn_rare_alerts_as_normal(spark, feed):
-    verdicts = weekly_verdicts(spark, feed, [20, 21.5, 21.5], intruders=12)
+def test_on_request_a_retrained_model_does_not_learn_alerts_as_normal(spark, feed):
+    verdicts = weekly_verdicts(spark, feed, [20, 21.5, 21.5], intruders=12, exclude_alerts=True)
     intrusions = verdicts[verdicts.delivery_id % 1000 < 12].groupby("sent_at")
     assert list(intrusions.model_version.max()) == [0, 1]
     assert list(intrusions.alert.sum()) == [12, 12]
+    assert report_of(spark, feed, 0)["left_out"] == 12
