@@ -14,15 +14,19 @@ from habitmap.errors import HabitmapError
 from habitmap.operators.centers import Centers, assign, center_set, valid_vectors
 from habitmap.operators.scoring import cluster_thresholds
 from habitmap.plans import cell_jobs, csv_jobs, exports, history, scoring_jobs, vector_profiles
+from habitmap.plans.family_export import export_families
 from habitmap.plans.k_sweep import sweep_k
 from habitmap.plans.labelling import label_activity
+from habitmap.plans.layouts import LAYOUT_SETTINGS, profile_layouts, score_layouts
 from habitmap.plans.model import DEFAULT_SETTINGS, ProfileModel, ProfileSettings
 from habitmap.plans.per_account import profile_accounts
 from habitmap.plans.profile_state import ProfileState
+from habitmap.plans.refresh import refresh_profile
 from habitmap.plans.training import profile_table
 from habitmap.queries.catalogue import QUERIES
 from habitmap.schemas import ARRIVAL_SCHEMA, CELL_SCHEMA, DAY_SLOTS, FEED_SCHEMA
 from habitmap.session import build_session
+from habitmap.sources.csv_exports import KEY_COLUMNS
 from habitmap.sources.tables import read_csv, write_table
 from habitmap.streaming import alerts, ingest, learning, monitors, retraining
 from habitmap.streaming.runner import read_stream
@@ -43,6 +47,8 @@ OPTIONS = {
     "--strict": {"action": "store_true", "help": "stop on input that would be quarantined"},
     "--store": {"required": True, "help": "the cell table that the profile is published to"},
     "--model": {"required": True, "help": "the model.json of a training run"},
+    "--models": {"required": True, "help": "the output folder of profile-any-csv"},
+    "--families": {"nargs": "+", "help": "the families to export (default: all)"},
     "--history": {"required": True, "help": "the Parquet table of earlier rows"},
     "--accounts": {"required": True, "help": "the Parquet table of the account directory"},
     "--centers": {"required": True, "help": "a Parquet table of center_id, center_set and center"},
@@ -73,6 +79,19 @@ def profile_csv(spark: SparkSession, args: Namespace) -> None:
     csv_jobs.profile_exports(spark, args.source, args.output, _settings(args), args.strict)
 
 
+@command("--keys", *SETTING_OPTIONS)
+def profile_any_csv(spark: SparkSession, args: Namespace) -> None:
+    """Profile CSV files with any numeric columns, separately for each set of columns."""
+    settings = _settings(args, LAYOUT_SETTINGS)
+    profile_layouts(spark, args.source, args.output, args.keys or KEY_COLUMNS, settings)
+
+
+@command("--models", "--keys")
+def score_any_csv(spark: SparkSession, args: Namespace) -> None:
+    """Score CSV files with the models that were saved for their sets of columns."""
+    score_layouts(spark, args.source, args.models, args.output, args.keys or KEY_COLUMNS)
+
+
 @command(*SETTING_OPTIONS, "--store", "--strict")
 def profile_cells(spark: SparkSession, args: Namespace) -> None:
     """Profile a table of login cells and publish the result as cells."""
@@ -99,10 +118,14 @@ def train(spark: SparkSession, args: Namespace) -> None:
     profile_table(rows, args.keys, args.features, args.output, _settings(args))
 
 
-@command("--model")
+@command("--model", "--keys", "--csv")
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Score a table of deliveries with a saved model."""
-    scoring_jobs.score_arrivals(spark.read.parquet(args.source), args.model, args.output)
+    """Score any table with a saved model. Without keys it is taken as deliveries, each once."""
+    rows = read_csv(spark, args.source) if args.csv else spark.read.parquet(args.source)
+    if args.keys:
+        scoring_jobs.score_table(rows, args.keys, args.model, args.output)
+    else:
+        scoring_jobs.score_arrivals(rows, args.model, args.output)
 
 
 @command()
@@ -123,6 +146,12 @@ def load_cells(spark: SparkSession, args: Namespace) -> None:
     cell_jobs.export_wide(spark.read.parquet(args.source), args.output, args.strict)
 
 
+@command("--families")
+def load_families(spark: SparkSession, args: Namespace) -> None:
+    """Turn each family of a table of cells into a wide table with all its qualifiers."""
+    export_families(spark.read.parquet(args.source), args.output, args.families)
+
+
 @command()
 def export_cleaned(spark: SparkSession, args: Namespace) -> None:
     """Write the typed history with its outliers turned into medians."""
@@ -149,6 +178,13 @@ def merge_arrivals(spark: SparkSession, args: Namespace) -> None:
     history.merge_arrivals(spark.read.parquet(args.source), table)
 
 
+@command("--history")
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Refit the model in the output folder on the history with a table of deliveries merged in."""
+    past, arrivals = spark.read.parquet(args.history), spark.read.parquet(args.source)
+    write_table(refresh_profile(past, arrivals, args.output), f"{args.output}/changes")
+
+
 @command("--k-range", "--seed")
 def sweep(spark: SparkSession, args: Namespace) -> None:
     """Choose the number of clusters for a table of day vectors; resumes after a stop."""

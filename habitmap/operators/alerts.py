@@ -7,7 +7,9 @@ from habitmap.functions.dates import week_start
 from habitmap.functions.vectors import squared_gaps
 from habitmap.operators.centers import Centers
 from habitmap.operators.departments import with_department
+from habitmap.operators.neighbours import nearest_neighbours
 from habitmap.operators.scoring import ANOMALY, LOW_DENSITY, is_beyond_threshold
+from habitmap.operators.skew import broadcast_if_small
 
 
 def anomalies(scored: DataFrame) -> DataFrame:
@@ -84,3 +86,17 @@ def department_rates(scored: DataFrame, accounts: DataFrame) -> DataFrame:
             F.count_if(flagged).alias("flagged_accounts"),
         )
     )
+
+
+def precedents(alerting: DataFrame, history: DataFrame, count: int, slack: float = 1) -> DataFrame:
+    """For each distinct alerting vector, the `count` most similar days of the history, in order."""
+    sides = (days.selectExpr("vector_id AS id", "features") for days in (alerting, history))
+    nearest = broadcast_if_small(nearest_neighbours(*sides, count, slack))
+    return history.join(nearest, F.col("vector_id") == F.col("neighbour_id")).selectExpr(
+        "id AS vector_id",
+        "position",
+        "neighbour_id AS precedent_id",
+        "account_id AS precedent_account_id",
+        "login_date AS precedent_date",
+        "dist",
+    )

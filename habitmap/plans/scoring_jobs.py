@@ -1,8 +1,12 @@
 """Scoring new records with a saved model, and new day vectors against the history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from habitmap.frames import require_columns
 from habitmap.functions.numbers import named
 from habitmap.functions.vectors import is_vector
 from habitmap.operators.centers import Centers, with_nearest
@@ -40,6 +44,14 @@ def score_arrivals(arrivals: DataFrame, model_path: str, output: str) -> DataFra
     return write_table(score_deliveries(arrivals, model), f"{output}/scored")
 
 
+def score_table(rows: DataFrame, keys: Sequence[str], model_path: str, output: str) -> DataFrame:
+    """Write every row's `keys` and verdict to `scored`, for any table with the model's features."""
+    model = ProfileModel.load(rows.sparkSession, model_path)
+    require_columns(rows, dict.fromkeys(keys, DataType))
+    scored = model.score(rows).select(*map(named, keys), *VERDICT_COLUMNS)
+    return write_table(scored, f"{output}/scored")
+
+
 def judge_vectors(feed: DataFrame, centers: Centers, thresholds: DataFrame) -> DataFrame:
     """Add `center_id`, `dist`, `threshold` and `status`, which is 'invalid' for a broken vector."""
     is_valid = is_vector("features", centers.width)

@@ -14,6 +14,7 @@ ALPHAS = (0, 0.5, 1, 1.5, 2, 3)
 MIN_DENSITIES = (1, 10, 100, 1000)
 BACKTEST_DAYS = 28
 WORST_PER_DAY = 10
+PRECEDENTS = 5
 
 
 def threshold_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,6 +74,15 @@ def alert_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return alerts.episodes(_anomalies(spark, sf_dir, inputs.given_centers(spark, sf_dir)))
 
 
+def alert_precedents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every alert, the five most similar days of the whole history."""
+    centers = inputs.given_centers(spark, sf_dir)
+    thresholds = scoring.cluster_thresholds(_history(spark, sf_dir, centers))
+    scored = scoring.score(assign(read_table(spark, sf_dir, "vector_feed"), centers), thresholds)
+    alerting = scored.where(scored.status != scoring.NORMAL).select("vector_id", "features")
+    return alerts.precedents(alerting.distinct(), inputs.day_vectors(spark, sf_dir), PRECEDENTS)
+
+
 def _history(spark: SparkSession, folder: str, centers: Centers) -> DataFrame:
     return assign(read_table(spark, folder, "day_vectors"), centers)
 

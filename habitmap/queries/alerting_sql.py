@@ -123,3 +123,17 @@ EPISODES = f"""
     SELECT account_id, min(login_date) AS first_date, max(login_date) AS last_date,
         count(*)::INT AS days, sum(found)::BIGINT AS anomalies, max(excess) AS max_excess
     FROM runs GROUP BY account_id, run"""
+
+NEAREST_PRECEDENTS = f"""
+    WITH {ASSIGNED},
+    pairs AS (
+        SELECT a.vector_id, d.vector_id AS precedent_id, d.account_id AS precedent_account_id,
+            d.login_date AS precedent_date,
+            sqrt({squared_distance("a.features", "d.features")}) AS dist
+        FROM scored a, day_vectors d
+        WHERE (a.threshold IS NULL OR a.dist > a.threshold) AND {is_vector("d.features")}
+    )
+    SELECT vector_id,
+        (row_number() OVER (PARTITION BY vector_id ORDER BY dist, precedent_id))::INT AS position,
+        * EXCLUDE (vector_id)
+    FROM pairs QUALIFY position <= 5"""

@@ -9,8 +9,10 @@ from habitmap.plans import explaining
 from habitmap.plans.cell_jobs import profile_cells
 from habitmap.plans.csv_jobs import profile_exports
 from habitmap.plans.labelling import label_activity
+from habitmap.plans.layouts import profile_layouts
 from habitmap.plans.model import ProfileSettings
 from habitmap.plans.per_account import profile_accounts
+from habitmap.plans.refresh import publish_version, refresh_profile
 from habitmap.plans.scoring_jobs import score_arrivals
 from habitmap.plans.training import model_path, profile_table, train
 from habitmap.queries import inputs
@@ -26,6 +28,12 @@ def csv_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile_exports(spark, exports, fresh_folder(spark, "csv-profile")).profile(spark)
 
 
+def csv_any_columns_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A cluster profile for each layout of the CSV exports, on whatever numbers it has."""
+    exports = inputs.export_folder(spark, sf_dir)
+    return profile_layouts(spark, exports, fresh_folder(spark, "csv-layouts"))
+
+
 def cell_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Euclidean profile of the login cells, published to a copy of the profile store."""
     output = fresh_folder(spark, "cell-profile")
@@ -72,6 +80,13 @@ def train_and_score_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_arrivals(arrivals, model_path(output), output)
 
 
+def profile_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each cluster changes when the history's model is refitted with the arrivals merged in."""
+    activity, models = read_table(spark, sf_dir, "login_activity"), fresh_folder(spark, "refresh")
+    publish_version(spark, train(activity, ["record_id"], MEASURES), models)
+    return refresh_profile(activity, read_table(spark, sf_dir, "login_arrivals"), models)
+
+
 def cluster_descriptions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history's clusters in terms of the ten measures, so that an analyst can name them."""
     activity = read_table(spark, sf_dir, "login_activity")

@@ -7,6 +7,7 @@ from habitmap.operators.features import stack_sources, user_day_features
 from habitmap.plans.cell_jobs import export_wide
 from habitmap.plans.csv_jobs import load_exports
 from habitmap.plans.exports import export_cells
+from habitmap.plans.family_export import export_families, read_families
 from habitmap.plans.history import merge_arrivals, read_history, store_history
 from habitmap.queries import inputs
 from habitmap.schemas import MEASURES
@@ -38,6 +39,13 @@ def cells_to_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export_wide(read_table(spark, sf_dir, "login_cells"), fresh_folder(spark, "wide-cells"))
 
 
+def cell_family_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every family of the cell store as a wide table of its own, read back row by row."""
+    output = fresh_folder(spark, "cell-families")
+    export_families(read_table(spark, sf_dir, "login_cells"), output)
+    return read_families(spark, output)
+
+
 def cell_qualifier_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The undeclared columns of the cell store, and how full and how clean each is."""
     return cells.qualifier_census(read_table(spark, sf_dir, "login_cells"))

@@ -122,3 +122,14 @@ USER_DAY_FEATURES = f"""
     SELECT user_id, ts::DATE AS event_date, {_EVENT_TOTALS},
         count(*) FILTER (event_type IS NULL OR event_type NOT IN {EVENT_TYPES}) AS other_count
     FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2"""
+
+FAMILY_ROWS = f"""
+    WITH live AS (
+        SELECT *, if(contains(qualifier, ':'), split_part(qualifier, ':', 1), '') AS family
+        FROM ({latest_cells("login_cells")}) WHERE live
+    ),
+    widths AS (SELECT family, count(DISTINCT qualifier)::INT AS width FROM live GROUP BY 1)
+    SELECT family, row_key, width,
+        coalesce(list(qualifier ORDER BY qualifier) FILTER (value IS NOT NULL), []) AS qualifiers,
+        coalesce(list(value ORDER BY qualifier) FILTER (value IS NOT NULL), []) AS cell_values
+    FROM live JOIN widths USING (family) GROUP BY 1, 2, 3"""

@@ -1,5 +1,6 @@
 """Every subcommand runs from its arguments to its written results."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,8 @@ PAST_VECTORS = "--history {day_vectors} --centers {given_centers}"
 # Each subcommand with its source, its options and a path that it must leave below the output.
 RUNS = {
     "profile-csv": ("{exports}", FEW, "scores/*.csv"),
+    "profile-any-csv": ("{days}", FEW + " --keys Date", "layouts/*/scores/*.csv"),
+    "score-any-csv": ("{days}", "--models {layouts} --keys Date", "scored/*.parquet"),
     "profile-cells": ("{login_cells}", FEW + " --store {output}/store", "store/*.parquet"),
     "profile-each-account": ("{login_activity}", FEW, "profiles/*.parquet"),
     "label": ("{login_activity}", FEW, "report.json"),
@@ -23,10 +26,12 @@ RUNS = {
     "check-csv": ("{exports}", "", "columns/*.parquet"),
     "load-csv": ("{exports}", "", "activity/load=0/*.parquet"),
     "load-cells": ("{login_cells}", "", "wide/*.parquet"),
+    "load-families": ("{login_cells}", "--families login", "families/q_login_*/*.parquet"),
     "export-cleaned": ("{login_activity}", "", "cleaned/*.parquet"),
     "export-scores": ("{login_activity}", "", "scores/*.csv"),
     "export-cells": ("{login_activity}", "", "cells/*.parquet"),
     "merge-arrivals": ("{login_arrivals}", "--history {login_activity}", "activity/**/*.parquet"),
+    "refresh": ("{login_arrivals}", "--history {login_activity}", "versions/1/model.json"),
     "sweep": ("{day_vectors}", FEW, "best/*.parquet"),
     "profile-vectors": ("{day_vectors}", CENTERS + " --min-density 50", "review/*.parquet"),
     "score-published": ("{vector_feed}", "--store {cluster_cells}", "scored/*.parquet"),
@@ -50,31 +55,39 @@ def run(spark, command_line: str) -> None:
     cli.run(spark, cli.parse_arguments(command_line.split()))
 
 
+def write_days(folder: Path) -> str:
+    # These daily totals are made up for the test: weekdays are busy and weekends quiet.
+    days = [(day, day % 7 < 5) for day in range(1, 29)]
+    lines = [
+        f"{day:02}-02-2025,{busy * 90 + day % 4},{busy * 30.5 + day % 3}" for day, busy in days
+    ]
+    (folder / "days.csv").write_text("\n".join(["Date,desk logins,user's minutes", *lines]))
+    return f"{folder}/days.csv"
+
+
 @pytest.fixture(scope="module")
 def paths(spark, awkward_tables, tmp_path_factory) -> dict[str, str]:
     tables = {path.stem: str(path) for path in Path(awkward_tables).iterdir()}
     trained = tmp_path_factory.mktemp("trained")
     run(spark, f"train {tables['login_activity']} {trained} {RUNS['train'][1]}")
     exports = inputs.export_folder(spark, awkward_tables)
+    tables |= {"days": write_days(trained), "layouts": f"{trained}/any"}
+    run(spark, f"profile-any-csv {tables['days']} {tables['layouts']} {FEW}")
     return tables | {"model": f"{trained}/model.json", "exports": exports, "tables": awkward_tables}
 
 
 @pytest.mark.parametrize("name", [command.__name__.replace("_", "-") for command in cli.COMMANDS])
 def test_a_subcommand_writes_its_results(spark, paths, tmp_path, name):
     source, options, written = RUNS[name]
+    if name == "refresh":
+        shutil.copy(paths["model"], tmp_path)
     run(spark, f"{name} {source} {{output}} {options}".format(output=tmp_path, **paths))
     assert list(tmp_path.glob(written))
 
 
 def test_a_plain_csv_file_keyed_by_date_is_profiled_with_the_given_settings(spark, tmp_path):
-    # These daily totals are made up for the test: weekdays are busy and weekends quiet.
-    days = [(day, day % 7 < 5) for day in range(1, 29)]
-    lines = [
-        f"{day:02}-02-2025,{busy * 90 + day % 4},{busy * 30.5 + day % 3}" for day, busy in days
-    ]
-    (tmp_path / "days.csv").write_text("\n".join(["Date,desk logins,user's minutes", *lines]))
     options = f"--csv --keys Date {FEW} --seed 7 --alpha 2 --min-density 9 --distance euclidean"
-    run(spark, f"train {tmp_path}/days.csv {tmp_path}/out {options}")
+    run(spark, f"train {write_days(tmp_path)} {tmp_path}/out {options}")
 
     model = ProfileModel.load(spark, f"{tmp_path}/out/model.json")
     assert model.settings == ProfileSettings(
@@ -82,3 +95,9 @@ def test_a_plain_csv_file_keyed_by_date_is_profiled_with_the_given_settings(spar
     )
     assert model.features == ["desk logins", "user's minutes"]
     assert [row.density for row in spark.read.parquet(f"{tmp_path}/out/profile").collect()] == [20]
+
+    options = f"--csv --keys Date --model {tmp_path}/out/model.json"
+    run(spark, f"score {tmp_path}/days.csv {tmp_path}/out {options}")
+    verdicts = dict(spark.read.parquet(f"{tmp_path}/out/scored").select("Date", "status").collect())
+    assert len(verdicts) == 28
+    assert (verdicts["01-02-2025"], verdicts["05-02-2025"]) == ("normal", "low_density")

@@ -5,18 +5,20 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from habitmap import limits
 from habitmap.errors import NoClusteringError, SizeLimitError, TooFewPointsError
 from habitmap.frames import small_frame
-from habitmap.operators import centers as center_tables
 from habitmap.operators import kmeans
 from habitmap.operators.centers import Centers, assign, with_nearest
 from habitmap.operators.departments import with_department
 from habitmap.operators.euclidean_silhouette import estimated_silhouettes, exact_silhouettes
+from habitmap.operators.neighbours import nearest_neighbours
 from habitmap.operators.points import Candidate, Points
 from habitmap.operators.silhouette import best_scored, compare_center_sets
 from habitmap.plans import k_sweep
 from habitmap.plans.stages import Stages
-from habitmap.queries import clustering, inputs
+from habitmap.queries import clustering, components, inputs, jobs
+from habitmap.session import unless_set
 from habitmap.sources.tables import read_table
 from tests import brute_force as brute
 from tests.support import Stopped, assert_same_rows, rows_of, stop_on_call, vector_frame
@@ -232,13 +234,13 @@ def test_the_estimate_allows_for_outliers_that_no_sample_holds(spark):
     assert found.silhouette == pytest.approx(exact.mean(), abs=0.01)
 
 
-@pytest.mark.parametrize("block_rows", [7, 1000])
-def test_exact_silhouettes_do_not_depend_on_the_tiling(spark, block_rows):
+@pytest.mark.parametrize("block_rows, wave_steps", [(7, 16), (7, 2), (10, 2), (1000, 16)])
+def test_exact_silhouettes_do_not_depend_on_the_tiling(spark, block_rows, wave_steps):
     points = np.vstack([blobs([40, 25, 1], spread=5), [[0.1, 77.7, 3.3]] * 8])
     labels = np.repeat([0, 1, 2, 3, 4], [40, 25, 1, 4, 4])
     rows = [{"point": i, "label": at, "features": list(points[i])} for i, at in enumerate(labels)]
     labelled = small_frame(spark, rows, "point bigint, label int, features array<double>")
-    found = rows_of(exact_silhouettes(labelled, block_rows).orderBy("label"))
+    found = rows_of(exact_silhouettes(labelled, block_rows, wave_steps).orderBy("label"))
     exact = brute.silhouettes(points, labels, squared=False)
     expected = [exact[labels == label].mean() for label in range(5)]
     assert_allclose([row["silhouette"] for row in found], expected, atol=1e-9)
@@ -265,7 +267,32 @@ def test_without_centers_nothing_is_assigned(spark):
     assert assign(vectors, none).isEmpty()
 
 
-def test_a_table_of_too_many_centers_is_refused(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(center_tables, "MAX_CENTERS", 5)
-    with pytest.raises(SizeLimitError):
-        inputs.given_centers(spark, awkward_tables)
+@pytest.mark.parametrize(
+    "limit, job",
+    [
+        (limits.CENTERS, inputs.given_centers),
+        (limits.DENSE_FEATURES, jobs.reproducible_profile_job),
+        (limits.SPARSE_FEATURES, components.pca_sparse_cells),
+    ],
+)
+def test_input_beyond_the_limit_that_the_caller_set_is_refused(spark, small_tables, limit, job):
+    with unless_set(spark, {limit.setting: "5"}), pytest.raises(SizeLimitError, match=limit.setting):
+        job(spark, small_tables)
+
+
+@pytest.mark.parametrize("slack", [1, 1.5])
+def test_neighbours_are_found_across_cells_and_among_copies(spark, slack):
+    points = np.vstack([blobs([900, 600], spread=4), [[3.0, 3.0, 3.0]] * 700])
+    queries = np.vstack([points[::40] + 0.3, [[500.0, 0.0, 0.0]]])
+    sides = vector_frame(spark, queries), vector_frame(spark, points)
+    rows = nearest_neighbours(*sides, 5, slack, cell_rows=4).orderBy("id", "position").collect()
+    distances = np.linalg.norm(queries[:, None] - points, axis=2)
+    found = np.reshape([row.dist for row in rows], (len(queries), 5))
+    assert_allclose(found.ravel(), [distances[row.id, row.neighbour_id] for row in rows])
+    assert len({(row.id, row.neighbour_id) for row in rows}) == len(rows)
+    assert (found <= slack * np.sort(distances)[:, :5] + 1e-9).all()
+
+
+def test_a_short_history_gives_all_its_rows_as_neighbours(spark):
+    sides = vector_frame(spark, [[0.0]]), vector_frame(spark, [[2.0], [-1.0]])
+    assert sorted(nearest_neighbours(*sides, 5).collect()) == [(0, 0, 2, 2), (0, 1, 1, 1)]

@@ -10,6 +10,7 @@ ERRORS = {
     "cell_profile_job": errors.EmptyInputError,
     "events_profile_job": errors.EmptyInputError,
     "train_and_score_job": errors.EmptyInputError,
+    "profile_refresh_job": errors.EmptyInputError,
     "pca_components": errors.EmptyInputError,
     "pca_scores_export": errors.EmptyInputError,
     "pca_feed_projection": errors.EmptyInputError,
@@ -18,6 +19,7 @@ ERRORS = {
     "k_sweep_resumable": errors.NoClusteringError,
 }
 ROW_COUNTS = {
+    "csv_any_columns_job": 0,
     "per_account_profile_job": 0,
     "pca_by_department": 0,
     "pca_sparse_cells": 0,

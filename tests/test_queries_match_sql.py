@@ -25,6 +25,7 @@ SQL_OF = {
     loading.csv_file_audit: loading_sql.FILE_AUDIT,
     loading.csv_schema_inference: loading_sql.INFERRED_COLUMNS,
     loading.cells_to_wide: loading_sql.WIDE_CELLS,
+    loading.cell_family_export_job: loading_sql.FAMILY_ROWS,
     loading.cell_qualifier_census: loading_sql.QUALIFIER_CENSUS,
     loading.wide_to_cells: loading_sql.ACTIVITY_AS_CELLS,
     loading.append_cells_to_activity: loading_sql.STACKED_SOURCES,
@@ -60,6 +61,7 @@ SQL_OF = {
     alerting.daily_top_anomalies: alerting_sql.WORST_DAILY_ANOMALIES,
     alerting.department_alert_rates: alerting_sql.DEPARTMENT_RATES,
     alerting.alert_episodes: alerting_sql.EPISODES,
+    alerting.alert_precedents: alerting_sql.NEAREST_PRECEDENTS,
     streams.stream_csv_ingest: streams_sql.DAILY_TOTALS,
     streams.stream_cells_to_wide: streams_sql.WIDE_ROWS,
     streams.stream_fence_breaches: streams_sql.DAILY_BREACHES,
