@@ -38,6 +38,12 @@ def lists(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
+def binaries(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each run of values."""
+    buffers = map(pa.py_buffer, [(bounds * values.itemsize).astype(np.int32), values])
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
+
+
 def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of all lists of a column."""
     return pc.list_flatten(column).to_numpy()

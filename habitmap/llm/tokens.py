@@ -1,6 +1,7 @@
 """Token ids of whole documents, by a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from habitmap.llm.arrays import by_size, ranges
+from habitmap.llm.arrays import binaries, by_size, ranges, utf8
 from habitmap.llm.rows import text_or_empty
 
 # Ids are stored as binary, one little-endian unsigned 32-bit number after another.
@@ -20,9 +21,9 @@ ID_TYPE = np.dtype("<u4")
 # A worker forgets the words it has met once they take this much. Their ids take about twice that.
 CACHE_BYTES = 2**25
 
-_TEXT_BYTES = 2**23
+_TEXT_BYTES = 2**22
 _TEXTS_PER_CALL = 1024
-_PROBE = "A probe,  with\tfour\nkinds of space. "
+_PROBE = "A PROBE,  with\tfour\nkinds of Space... and so.on, e.g. this. "
 
 # Ids of several texts one after another, and where each text's ids start and the last one's end.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -38,11 +39,12 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int, by_word: bool = Fals
 
     A null text is empty, so it has just that id. The file is read here and sent to the executors.
     `by_word` encodes each distinct word only once, which is several times faster. It is for
-    tokenizers that drop white space and never merge across it, and is refused for others.
+    tokenizers that ignore case and white space and end a word at a comma or full stop, and is
+    refused for others.
     """
     definition = Path(vocabulary).read_text(encoding="utf-8")
-    if by_word and not TextEncoder(definition).drops_white_space():
-        raise ValueError(f"{vocabulary} depends on white space, so it cannot encode word by word")
+    if by_word and not WordEncoder(definition).agrees_on(_PROBE):
+        raise ValueError(f"{vocabulary} reads case or white space, so it cannot go word by word")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,11 +55,8 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int, by_word: bool = Fals
             kept["encoder"] = (WordEncoder if by_word else TextEncoder)(kept["definition"])
         for batch in by_size(batches, "text", _TEXT_BYTES):
             ids, bounds = kept["encoder"].encode(batch["text"])
-            ended = np.insert(ids, bounds[1:], end_id)
-            offsets = ((bounds + np.arange(len(bounds))) * ID_TYPE.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ended)]
-            column = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
-            yield batch.select(["doc_id"]).append_column("ids", column)
+            ended = binaries(bounds + np.arange(len(bounds)), np.insert(ids, bounds[1:], end_id))
+            yield batch.select(["doc_id"]).append_column("ids", ended)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     return texts.mapInArrow(encode, "doc_id bigint, ids binary")
@@ -75,41 +74,63 @@ class TextEncoder:
         ids, lengths = [np.empty(0, ID_TYPE)], [0]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            found = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(found), ID_TYPE))
             lengths += map(len, found)
         return np.concatenate(ids), np.cumsum(lengths)
 
-    def drops_white_space(self) -> bool:
-        whole, in_words = (self.encode(pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split()))
-        return np.array_equal(whole, in_words)
-
 
 class WordEncoder:
     """Encodes only the words that it has not met yet, and puts each text's ids together."""
 
     def __init__(self, definition: str):
         self.encoder = TextEncoder(definition)
+        added = self.encoder.tokenizer.get_added_tokens_decoder().values()
+        self.special = re.compile(b"|".join(re.escape(t.content.encode().lower()) for t in added))
         self._forget()
 
     def encode(self, texts: pa.Array) -> Encoded:
         if self.words.nbytes > CACHE_BYTES:
             self._forget()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        split = _plain_words([self._lowered(text) for text in utf8(texts)])
         numbers = self._learn(split.values)
         lengths = np.diff(self.bounds)[numbers]
-        word_bounds = np.concatenate([[0], np.cumsum(lengths)])
-        return self.ids[ranges(self.bounds[numbers], lengths)], word_bounds[split.offsets.to_numpy()]
+        text_bounds = np.cumulative_sum(lengths, include_initial=True)[split.offsets.to_numpy()]
+        return self.ids[ranges(self.bounds[numbers], lengths)], text_bounds
+
+    def agrees_on(self, text: str) -> bool:
+        """Whether a text gets the ids that it gets as a whole."""
+        return np.array_equal(*(way.encode(pa.array([text]))[0] for way in (self, self.encoder)))
+
+    def _lowered(self, text: bytes) -> bytes:
+        """A to Z in lower case, unless the text spells a special token, whose case does matter."""
+        return text if self.special.search(lowered := text.lower()) else lowered
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Each word's number among the known ones, which new words join at the end."""
-        known = len(self.words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
-        ids, bounds = self.encoder.encode(coded.dictionary[known:])
+        coded = pc.dictionary_encode(words)
+        # Looking the known words up among the few at hand keeps the hash table small.
+        places = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        new = coded.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self.words) + np.arange(len(new))
+        ids, bounds = self.encoder.encode(new)
         self.bounds = np.concatenate([self.bounds, bounds[1:] + len(self.ids)])
-        self.words, self.ids = coded.dictionary, np.concatenate([self.ids, ids])
-        return coded.indices.to_numpy()[known:]
+        self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate([self.ids, ids])
+        return numbers[coded.indices.to_numpy()]
 
     def _forget(self) -> None:
         self.words = pa.array([], pa.string())
         self.ids, self.bounds = self.encoder.encode(self.words)
+
+
+def _plain_words(texts: list[bytes]) -> pa.ListArray:
+    """Each text's words, without the variants that a comma or full stop after a letter makes."""
+    offsets, letters = np.cumsum([0, *map(len, texts)]), np.frombuffer(b"".join(texts), np.uint8)
+    marks = np.flatnonzero((letters[1:] == ord(",")) | (letters[1:] == ord("."))) + 1
+    marks = marks[(letters[marks - 1] >= ord("a")) & (letters[marks - 1] <= ord("z"))]
+    spaced = binaries(offsets + marks.searchsorted(offsets), np.insert(letters, marks, ord(" ")))
+    return pc.ascii_split_whitespace(spaced.view(pa.string()))

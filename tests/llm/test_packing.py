@@ -76,10 +76,10 @@ def test_costs_vary_far_less_than_when_filling_sequences_one_by_one():
     assert np.std(list(balanced.values())) < 0.75 * np.std(list(in_turn.values()))
 
 
-@given(st.lists(st.text() | st.text("aeΣİ's.1 \t\n\x0b\x1c\x85\u00a0\u0301"), min_size=1))
+@given(st.lists(st.text() | st.text("aeEΣİ'sS.,1 \t\n\x0b\x1c\x85\u00a0\u0301"), min_size=1))
 @settings(deadline=None)
 def test_encoding_word_by_word_changes_no_id(word_encoder, texts):
-    texts = pa.array([*texts, " a<|endoftext|>b  <|startoftext|> "])
+    texts = pa.array([*texts, " a<|endoftext|>b  <|startoftext|> <|EndOfText|>"])
     for by_word, whole in zip(word_encoder.encode(texts), word_encoder.encoder.encode(texts)):
         assert by_word.tolist() == whole.tolist()
 
