@@ -1,6 +1,6 @@
 """A count-min sketch that tells "at most once" from "maybe more often", sharded to any size.
 
-A key's hash picks a shard, and within the shard one counter in each of `DEPTH` rows. The number of
+A key's hash picks a shard, and within the shard one counter in each of three rows. The number of
 shards grows with the input, so the load on a counter stays the same and no task holds more than one
 shard. A single partition touches few of all those counters. Its sketch is therefore kept sparse, as
 sorted 32-bit *codes* that each stand for one counter per row. Counts stop at 2, so a code is listed
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 
 from habitmap.llm.arrays import flat, lists, per_element, run_bounds
 
-DEPTH = 3
 WIDTH_BITS = 22
 
 _SCHEMA = "part bigint, shard bigint, codes array<int>"
@@ -40,10 +39,12 @@ def estimate_repeats(
     def merge(sketches: pa.Table) -> pa.Table:
         entries = _from_rows(sketches)
         codes, estimates = entries.astype(np.uint32), np.full(len(entries), 2)
-        for multiplier in _ROW_MULTIPLIERS[:DEPTH]:
+        for multiplier in _ROW_MULTIPLIERS:
             counters = codes * multiplier >> (32 - width_bits)
-            estimates = np.minimum(estimates, np.bincount(counters)[counters])
-        return _as_rows(per_element(sketches, "part", "codes")[estimates > 1], entries[estimates > 1])
+            merged_row = np.bincount(counters)
+            estimates = np.minimum(estimates, merged_row[counters])
+        repeated = estimates > 1
+        return _as_rows(per_element(sketches, "part", "codes")[repeated], entries[repeated])
 
     sketches = rows.groupBy("part").applyInArrow(sketch, _SCHEMA)
     return sketches.groupBy("shard").applyInArrow(merge, _SCHEMA)

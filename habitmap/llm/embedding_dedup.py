@@ -26,6 +26,9 @@ from habitmap.llm.quantizers import InvertedIndex
 from habitmap.operators.skew import join_lookup
 from habitmap.storage import Store, materialize, scratch_tables
 
+_LISTED = "node bigint, copies bigint, vector array<double>, list bigint"
+_MEMBER_SCHEMA = f"{_LISTED}, code array<tinyint>, error float"
+_PROBE_SCHEMA = f"{_LISTED}, is_own boolean"
 # What a tile found for a vector: how many others it links with, or a node it is connected to.
 _FOUND_SCHEMA = "node bigint, links bigint, root bigint"
 _QUERIES_AT_ONCE = 256
@@ -38,7 +41,7 @@ class SearchSettings:
     """When two vectors link, and how thoroughly and in what portions that is searched."""
 
     cosine: float = 0.95
-    # The share of pairs at exactly that cosine that the probes must reach. Nearer pairs fare better.
+    # The share of pairs at exactly that cosine that the probes must reach. Nearer ones do better.
     recall: float = 0.995
     list_rows: int = 1024
     # The most members, and the most probes, of one list that a task takes on at a time.
@@ -66,7 +69,9 @@ def embedding_groups(vectors: DataFrame, settings: SearchSettings = SearchSettin
     # Two hashes identify a vector's content, and its copies share the `node` that stands for them.
     content = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
     rows = vectors.select(
-        F.col("vec_id").cast("bigint"), F.when(usable, content).alias("content"), vector.alias("vector")
+        F.col("vec_id").cast("bigint"),
+        F.when(usable, content).alias("content"),
+        vector.alias("vector"),
     )
 
     with scratch_tables(vectors.sparkSession) as store:
@@ -99,9 +104,8 @@ def _search(
     )
 
     plain = nodes.select("node", "copies", "vector")
-    columns = "node bigint, copies bigint, vector array<double>, list bigint"
-    members = store(plain.mapInArrow(partial(_file, index), f"{columns}, code array<tinyint>, error float"))
-    probes = members.drop("code", "error").mapInArrow(partial(_probe, index), f"{columns}, is_own boolean")
+    members = store(plain.mapInArrow(partial(_file, index), _MEMBER_SCHEMA))
+    probes = members.drop("code", "error").mapInArrow(partial(_probe, index), _PROBE_SCHEMA)
 
     def block_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count("*") / settings.tile_rows).alias(name))
@@ -150,7 +154,9 @@ def _probe(index: InvertedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[
             yield probes.append_column("is_own", pa.array(probed == own)).filter(probed >= own)
 
 
-def _search_tile(index: InvertedIndex, cosine: float, filed: pa.Table, asking: pa.Table) -> pa.Table:
+def _search_tile(
+    index: InvertedIndex, cosine: float, filed: pa.Table, asking: pa.Table
+) -> pa.Table:
     sides = filed, asking
     nodes, copies = ([side[name].to_numpy() for side in sides] for name in ("node", "copies"))
     links = [np.zeros(len(side), np.int64) for side in sides]
@@ -191,9 +197,12 @@ def _linked_nodes(nodes: DataFrame, found: DataFrame, store: Store) -> DataFrame
     """`n_links` and `component_id` for each content that has copies or links."""
     roots = connected_components(found.where("root IS NOT NULL").select("node", "root"), store)
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = nodes.join(counts, "node", "left").join(roots, "node", "left").selectExpr(
-        "content", "first_id", "copies - 1 + zeroifnull(links) AS n_links", "nvl(root, node) AS root"
+    linked = (
+        nodes.join(counts, "node", "left")
+        .join(roots, "node", "left")
+        .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
+        .withColumn("root", F.coalesce("root", "node"))
+        .where("n_links > 0")
     )
-    linked = linked.where("n_links > 0")
     components = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return linked.join(components, "root").select("content", "n_links", "component_id")

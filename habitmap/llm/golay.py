@@ -48,7 +48,7 @@ _ERROR_PATTERNS = _error_patterns()
 
 
 def nearby_indices(words: np.ndarray) -> np.ndarray:
-    """Per word, the six codewords within four bits, nearest first, or else the only one six times."""
+    """Per word, the six codewords within four bits, nearest first, or the only one six times."""
     return (words[:, None] ^ _ERROR_PATTERNS[_syndromes(words)]) >> _CHECK_BITS
 
 

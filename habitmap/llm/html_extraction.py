@@ -92,7 +92,8 @@ def host_templates(hosted: DataFrame, min_pages: int, min_share: float) -> DataF
 def _tokens(page: Page) -> Iterator[tuple]:
     """Each distinct token with its count, its first position, and what else is known of it."""
     facts = {
-        role: (slot.tag, slot.parent, slot.prose, slot.links) for role, slot in slots_of(page).items()
+        role: (slot.tag, slot.parent, slot.prose, slot.links)
+        for role, slot in slots_of(page).items()
     }
     for block in page.blocks:
         prose = 0 if block.element.is_furniture else len(block.text) - block.link_chars

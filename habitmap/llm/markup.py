@@ -44,6 +44,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile("[a-z]+")
+# Class names that tell an element's topic or surroundings, and not what it is itself.
+_MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)-\S*")
 _FIRST_NAME = re.compile("[a-z_-]+")
 
 
@@ -69,7 +71,7 @@ class Block:
 
 @dataclass(slots=True)
 class Page:
-    """In page order. `tokens` has the roles of all start tags and blocks, and ~role for end tags."""
+    """In page order. `tokens` has the roles of start tags and blocks, and ~role for end tags."""
 
     elements: list[Element] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
@@ -119,7 +121,7 @@ class _Reader:
             self.after_break = True
         elif tag == "a":
             self.in_link = True
-        elif tag in _FURNITURE_TAGS or tag == "span" and self._element(tag, attributes).is_furniture:
+        elif tag in ("button", "label", "span") and self._element(tag, attributes).is_furniture:
             self.muting_tag = self.muting_tag or tag
 
     def end_tag(self, tag: str) -> None:
@@ -152,7 +154,7 @@ class _Reader:
         first_name = "".join(_FIRST_NAME.findall(names)[:1])
         element = Element(tag, _role(f"<{tag} {first_name}", self.current), self.current)
 
-        words = {*_WORD.findall(names), tag}
+        words = {*_WORD.findall(_MODIFIER.sub("", names)), tag}
         in_article = self.open_tags["article"] or self.open_tags["main"] or words & _ARTICLE_WORDS
         is_hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
         if tag in _FURNITURE_TAGS or is_hidden or words & _HEADER_WORDS and not in_article:
@@ -175,8 +177,8 @@ class _Reader:
 
     def _end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            role = _role(text, self.current)
-            self.page.blocks.append(Block(role, self.current, text, min(self.link_chars, len(text))))
+            role, link_chars = _role(text, self.current), min(self.link_chars, len(text))
+            self.page.blocks.append(Block(role, self.current, text, link_chars))
             self.page.tokens.append(role)
         self.pieces, self.link_chars, self.after_break, self.muting_tag = [], 0, False, None
 

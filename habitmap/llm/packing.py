@@ -12,7 +12,6 @@ leaves less than one sequence's worth of padding.
 import heapq
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -73,12 +72,13 @@ def pack(
     )
     pieces = tokens.select("doc_id", "doc_tokens", F.inline(cuts).alias("start", "ids"))
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
-    packer = partial(_pack_pool, pools, capacity, attention_weight)
-    return pooled.groupBy("pool").applyInArrow(lambda pool: packer(pool), PIECE_SCHEMA)
+    return pooled.groupBy("pool").applyInArrow(
+        lambda pool: _pack_pool(pool, pools, capacity, attention_weight), PIECE_SCHEMA
+    )
 
 
 def assemble(pieces: DataFrame) -> DataFrame:
-    """What a trainer reads: per `sequence_id` its `ids`, and the `lengths` of its pieces in order."""
+    """What a trainer reads: per `sequence_id` its `ids`, and its pieces' `lengths` in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     sequences = pieces.groupBy("sequence_id").agg(parts)
@@ -112,7 +112,7 @@ def place(lengths: Sequence[int], capacity: int, attention_weight: float) -> Ite
             heapq.heappush(by_cost, (cost, number, room - length))
 
 
-def _pack_pool(pools: int, capacity: int, attention_weight: float, pool: pa.Table) -> pa.Table:
+def _pack_pool(pool: pa.Table, pools: int, capacity: int, attention_weight: float) -> pa.Table:
     pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
     width, ids = ID_TYPE.itemsize, pool["ids"].to_pylist()
     placed = list(place([len(piece) // width for piece in ids], capacity, attention_weight))

@@ -56,8 +56,11 @@ class ProductQuantizer:
 
 @dataclass(frozen=True)
 class InvertedIndex:
-    """For unit vectors. A query probes each list whose centre is within `slack` of its own list's
-    in squared distance, so queries near a border probe more lists than those deep inside one."""
+    """An index of unit vectors.
+
+    A query probes each list whose centre is at most `slack` farther, in squared distance, than its
+    own list's. So queries near a border probe more lists than those deep inside one.
+    """
 
     coarse: ProductQuantizer
     fine: ProductQuantizer
@@ -65,7 +68,7 @@ class InvertedIndex:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, cosine: float, recall: float) -> Self:
-        """An index of about `lists` lists that finds the share `recall` of pairs at just `cosine`."""
+        """About `lists` lists, probed so as to find the share `recall` of pairs at `cosine`."""
         sample = sample.astype(np.float32)
         side = max(min(math.ceil(math.sqrt(lists)), len(sample) // _ROWS_PER_CENTROID), 1)
         coarse = ProductQuantizer.fit(sample, 2, side)
@@ -87,8 +90,9 @@ class InvertedIndex:
 
     def probes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a vector's number and a list that it has to probe."""
-        first, second = (table.T - table.min(axis=0)[:, None] for table in self.coarse.tables(vectors))
-        (rows, heads), (other_rows, tails) = (np.nonzero(gap <= self.slack) for gap in (first, second))
+        first, second = ((table - table.min(axis=0)).T for table in self.coarse.tables(vectors))
+        rows, heads = np.nonzero(first <= self.slack)
+        other_rows, tails = np.nonzero(second <= self.slack)
         choices = np.bincount(other_rows)
         tails = tails[ranges((np.cumsum(choices) - choices)[rows], choices[rows])]
         rows, heads = np.repeat(rows, choices[rows]), np.repeat(heads, choices[rows])

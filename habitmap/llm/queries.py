@@ -77,7 +77,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that nearly repeat an earlier one, and how many those were."""
+    """Each document without the lines that nearly repeat an earlier one, and their number."""
     return drop_repeated_lines(read_as_stored(spark, folder, "documents").select("doc_id", "text"))
 
 
@@ -91,8 +91,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     docs = read_as_stored(spark, folder, "documents")
     pieces = pack(docs, tokenizer_file(VOCABULARY), END_ID, by_word=True)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,10 +102,10 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document repeat an earlier one's passages, and a digest of the rest."""
-    docs = drop_repeated_passages(read_as_stored(spark, folder, "documents").select("doc_id", "text"))
+    """How many words of each document repeat earlier passages, and a digest of the others."""
+    docs = drop_repeated_passages(read_as_stored(spark, folder, "documents"))
     removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)")
-    counted = docs.select("doc_id", removed.alias("n_removed"), words(text_or_empty()).alias("kept"))
+    counted = docs.withColumns({"n_removed": removed, "kept": words(text_or_empty())})
     return counted.select(
         "doc_id",
         (F.size("kept") + F.col("n_removed")).alias("n_words"),

@@ -70,7 +70,7 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Exactly one row of each group of `near_duplicate_groups`: one with the group's smallest id."""
+    """Exactly one row of each of the `near_duplicate_groups`: one with its smallest id."""
     groups = _groups(docs, shingle_words, max_distance, block_rows)
     identity = F.struct(*DOCUMENT_KEY)
     stays = identity == F.struct("first.doc_id", "first.version")
@@ -93,8 +93,8 @@ def link_fingerprints(
     tables = golay.tables_for(max_distance)
     verified = partial(_verified, tables=tables, max_distance=max_distance)
 
-    def keyed(fingerprints: DataFrame) -> DataFrame:
-        return fingerprints.mapInArrow(partial(_with_keys, tables), "key bigint, fingerprint bigint")
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(partial(_with_keys, tables), "key bigint, fingerprint bigint")
 
     def link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield contracted(verified(*candidates) for candidates in _bucket_mates(batches))

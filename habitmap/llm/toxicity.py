@@ -71,8 +71,8 @@ class ToxicityModel:
         return docs.where(self._scorer()(text_or_empty()) < threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        content = {"grams": self.grams.tolist(), "weights": self.weights.tolist(), "bias": self.bias}
-        write_document(spark, path, content)
+        content = {"grams": self.grams.tolist(), "weights": self.weights.tolist()}
+        write_document(spark, path, content | {"bias": self.bias})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -102,8 +102,8 @@ def train_toxicity(
         verdicts = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
         present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
         drawn = store(present.orderBy(F.xxhash64("doc_id")).limit(max_rows))
-        texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
-        examples = store(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+        texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+        examples = store(texts.groupBy("doc_id", "label").agg(F.min(text_or_empty()).alias("text")))
         examples = examples.select("label", "text").coalesce(_TRAINING_TASKS)
 
         total, toxic = drawn.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -188,4 +188,5 @@ def _vectors(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> Data
             ]
             yield batch.select(["label"]).append_column("features", pa.array(sparse, stored_as))
 
-    return examples.mapInArrow(vectorise, StructType().add("label", "integer").add("features", VectorUDT()))
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    return examples.mapInArrow(vectorise, schema)

@@ -105,7 +105,8 @@ def _canonical(rules: DataFrame) -> DataFrame:
 def _entries(places: DataFrame, depths: list[int], lengths: list[int]) -> DataFrame:
     """Each place's domains and path prefixes, of only those sizes that occur in the list."""
     depth, length = (F.lit(sorted(sizes)).cast("array<int>") for sizes in (depths, lengths))
-    domains = F.transform(depth, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    dot = F.lit(".")
+    domains = F.transform(depth, lambda n: F.call_function("substring_index", "host", dot, -n))
     prefixes = F.transform(length, lambda n: F.left("stem", n))
     with_domains = places.withColumn("rule_host", F.explode(F.array_distinct(domains)))
     return with_domains.withColumn("rule_path", F.explode(F.array_distinct(prefixes)))

@@ -103,7 +103,7 @@ def _window_minima(hashes: Column, window: int) -> Column:
         return F.when(hashes[right] <= hashes[left], right).otherwise(left)
 
     def widened(best: Column, step: int) -> Column:
-        return _with(best, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), smaller))
+        return _with(best, lambda at: F.zip_with(at, F.slice(at, step + 1, F.size(at)), smaller))
 
     best, width = F.sequence(F.lit(0), F.size(hashes) - 1), 1
     while width < window:

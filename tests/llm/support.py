@@ -16,7 +16,7 @@ CLASHING = "row version part line lines words spans removed count size first ide
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENT_SCHEMA) -> DataFrame:
-    """The rows in three partitions, with extra columns whose names could get in an operator's way."""
+    """The rows in three partitions, with extra columns whose names could get in the way."""
     names = [field.split()[0] for field in schema.split(", ")]
     table = small_frame(spark, [dict(zip(names, row)) for row in rows], schema).coalesce(3)
     return table.withColumns({name: F.lit(f"own {name}") for name in CLASHING.split()})

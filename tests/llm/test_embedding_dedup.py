@@ -38,7 +38,8 @@ def test_the_sample_vectors_are_grouped_as_by_brute_force(spark, sample_tables):
 def test_nearly_all_pairs_just_above_the_cosine_are_found_and_none_below(spark):
     random = np.random.default_rng(1)
     seeds = units(random.normal(size=(2000, 64)))
-    above, below = partners(random, seeds[:1500], 0.950001), partners(random, seeds[1500:], 0.949999)
+    above = partners(random, seeds[:1500], 0.950001)
+    below = partners(random, seeds[1500:], 0.949999)
     table = frame(spark, enumerate(np.vstack([seeds, above, below]).tolist()), SCHEMA)
     rows = sorted(embedding_groups(table, SearchSettings(list_rows=20)).collect())
     assert np.mean([row.component_id == row.vec_id - 2000 for row in rows[2000:3500]]) >= 0.98

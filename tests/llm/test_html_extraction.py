@@ -21,6 +21,7 @@ SINGLE_PAGES = {
     "<p>a<b>b</b>\n c<br>d<br><br>e<P>f</div><p title='>'>g": "ab c d\n\ne\n\nf\n\ng",
     "<title>t</title><script>'</p>'</script><!-- <p>c --><style>s</style><p>x<!-- open": "x",
     "<nav>menu</nav><footer>foot</footer><form><label>name</label>go</form>": "",
+    "<div class='page has-sidebar tag-cookies'>recipe<p class=cookie-note>yes?</div>": "recipe",
     "<ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>": "one\n\ntwo\n\na\n\nb\n\nc",
     f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header><div><p>{LONG}"
     "<div class='ad-slot'>buy</div><p hidden>secret<p>the <span class=ad>buy</span> end</div>"

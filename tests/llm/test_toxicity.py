@@ -15,7 +15,7 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def text_of(number: int) -> str:
-    insult = f" you grobnik{'aeiou'[number % 5]}, you Zarkwit! " if number % 4 == 0 else " "
+    insult = f" grobnik{'aeiou'[number % 5]}, Zarkwit! " if number % 4 == 0 else " "
     return prose(20, number) + insult + prose(20, number + 1000)
 
 
