@@ -26,7 +26,7 @@ SINGLE_PASS = replace(RECIPE, corpus_share=0.75, max_epochs=1)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that a model of the folder's labels rejects. Without labels, all stay."""
+    """The documents that a model of the folder's labels accepts. Without labels, that is all."""
     return train_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
@@ -42,7 +42,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that make up the target mixture. None is repeated, and none is without words."""
+    """The documents of the target mixture. None is taken twice, and none is without words."""
     return restore(mix(_exposing(docs, "doc_id", "text", "lang", "source"), SINGLE_PASS))
 
 
