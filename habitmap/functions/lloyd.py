@@ -120,7 +120,9 @@ def in_lexicographic_order(vectors: np.ndarray) -> np.ndarray:
     return vectors[np.lexsort(vectors.T[::-1])]
 
 
-def distinct(points: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def distinct(
+    points: np.ndarray, weights: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct points in lexicographic order, and each one's count or summed weight."""
     order = np.lexsort(points.T[::-1])
     ordered, weights = points[order], np.ones(len(points)) if weights is None else weights[order]

@@ -164,7 +164,7 @@ def _starts(
     picks = {}
     for trial in (trial for trial in trials if trial.k + surplus <= len(vectors)):
         random = trial.random()
-        picks[trial] = [lloyd.spread_out(vectors, weights, trial.k, random) for _ in range(attempts)]
+        picks[trial] = [lloyd.spread_out(vectors, weights, k, random) for k in [trial.k] * attempts]
     improved = lloyd.improve_starts(vectors, weights, [*chain(*picks.values())], SAMPLE_TOLERANCE)
     starts = {}
     for trial, attempted in zip(picks, batched(improved, attempts)):

@@ -65,7 +65,7 @@ def nearest_neighbours(
 
 
 def _grow(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The axis and the cut of each inner node. The root is node 1, and n has children 2n, 2n + 1."""
+    """Each inner node's axis and cut. The root is node 1, and n has the children 2n and 2n + 1."""
     axes, cuts, parts = np.zeros(2**depth, int), np.full(2**depth, np.inf), {1: sample}
     for node in range(1, 2**depth):
         if len(points := parts.pop(node)):
@@ -77,7 +77,8 @@ def _grow(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _descend(axes: np.ndarray, cuts: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    points, rows, nodes = as_matrix(batch["features"]), np.arange(len(batch)), np.ones(len(batch), int)
+    points = as_matrix(batch["features"])
+    rows, nodes = np.arange(len(batch)), np.ones(len(batch), int)
     while nodes[0] < len(axes):
         nodes = 2 * nodes + (points[rows, axes[nodes]] > cuts[nodes])
     return rows, nodes
@@ -127,7 +128,8 @@ def _blocks(vectors: DataFrame, route: Route) -> DataFrame:
             yield pa.RecordBatch.from_pylist(packed, block_type)
 
     sent = vectors.mapInArrow(send, "id bigint, features array<double>, cell bigint")
-    return sent.hint("rebalance", "cell").sortWithinPartitions("cell").mapInArrow(pack, _BLOCK_SCHEMA)
+    by_cell = sent.hint("rebalance", "cell").sortWithinPartitions("cell")
+    return by_cell.mapInArrow(pack, _BLOCK_SCHEMA)
 
 
 def _at_most(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:

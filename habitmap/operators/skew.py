@@ -59,7 +59,8 @@ def join_lookup(
 
     A lookup that measures small enough is broadcast. Otherwise only its entries for the hot keys
     are, so the rows of those keys stay where they are and just the rest is shuffled. If even those
-    entries measure too large, the hot rows are salted. `how` is inner, left, left_semi or left_anti.
+    entries measure too large, the hot rows are salted.
+    `how` is inner, left, left_semi or left_anti.
     """
     on = list(on)
     if fits_broadcast(lookup):

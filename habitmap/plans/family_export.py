@@ -76,7 +76,7 @@ def _plain_name(text: str) -> str:
 
 def _wide(live: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """One family's wide rows, and the qualifier of each column."""
-    found = sorted(bytes(qualifier) for (qualifier,) in live.select("qualifier").distinct().collect())
+    found = sorted(bytes(row.qualifier) for row in live.select("qualifier").distinct().collect())
     columns = {_plain_name(qualifier.decode()): qualifier.decode() for qualifier in found}
     places = [{"qualifier": qualifier, "place": place} for place, qualifier in enumerate(found)]
     numbers = small_frame(live.sparkSession, places, "qualifier binary, place int")

@@ -92,7 +92,8 @@ def profile_layouts(
         except (FitError, SchemaError, SizeLimitError) as error:
             outcomes[layout.name] = {"reason": str(error)}
             continue
-        write_csv(model.project(points).select(model.components.score_columns()), f"{folder}/scores")
+        scores = model.project(points).select(model.components.score_columns())
+        write_csv(scores, f"{folder}/scores")
         write_csv(model.profile(spark), f"{folder}/profile")
         model.renamed(features).save(spark, model_path(folder))
         outcomes[layout.name] = {"folder": folder}

@@ -65,7 +65,7 @@ def refresh_profile(activity: DataFrame, arrivals: DataFrame, models: str) -> Da
 
 
 def refit(model: ProfileModel, records: DataFrame) -> ProfileModel:
-    """New fences and components, and twenty iterations from the old centres as they lie on those."""
+    """New fences and components, and twenty iterations from where the old centres lie on those."""
     settings, old = model.settings, model.components
     rows = usable_rows(records, model.features, settings)
     fences = fit_fences(rows, model.features, settings.fence_factor)

@@ -71,7 +71,8 @@ def train(
     scores, identity = components.project(vectors), ["identity"]
     if not keys and not settings.squared:
         # Plain-distance silhouettes are estimated on samples, so each copy needs its own draw.
-        scores, identity = numbered_copies(scores.select("identity", "scores")), ["identity", "copy"]
+        scores = numbered_copies(scores.select("identity", "scores"))
+        identity.append("copy")
     points = Points.of(scores, identity, "scores", settings.seed)
     clusters = stage("clusters", lambda: asdict(_cluster(points, components, settings)))
     return ProfileModel(settings, fences, components, Clusters(**clusters))

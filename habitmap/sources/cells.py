@@ -126,12 +126,12 @@ def to_wide(cells: DataFrame, qualifiers: Mapping[str, str]) -> DataFrame:
 
 
 def live_integers(cells: DataFrame) -> DataFrame:
-    """The rows of `latest_integers` that are not deletions: the log reduced to its current cells."""
+    """The log reduced to its current cells: the `latest_integers` that are not deletions."""
     return latest_integers(cells).where("live")
 
 
 def bad_cells(cells: DataFrame, live: DataFrame) -> DataFrame:
-    """The `live_integers` that hold no integer, with their bytes. Only such versions are shuffled."""
+    """The `live_integers` that hold no integer, with their bytes. Only those are shuffled."""
     versions = with_integers(cells).where(is_bad()).select(*CELL, "cell_value", "written_at")
     current = versions.distinct().join(live.where(is_bad()), [*CELL, "written_at"])
     return current.select(versions.columns)

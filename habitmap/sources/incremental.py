@@ -62,7 +62,7 @@ class LoadTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A plain Parquet table with one row per key. An upsert rewrites only the partitions it touches.
+    """A plain Parquet table with one row per key. An upsert rewrites the partitions it touches.
 
     `partition` maps the keys to some thousands of numbers or dates at most. Spark replaces
     partitions one by one, so a stop could lose one. An upsert therefore first writes them to

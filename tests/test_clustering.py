@@ -276,7 +276,8 @@ def test_without_centers_nothing_is_assigned(spark):
     ],
 )
 def test_input_beyond_the_limit_that_the_caller_set_is_refused(spark, small_tables, limit, job):
-    with unless_set(spark, {limit.setting: "5"}), pytest.raises(SizeLimitError, match=limit.setting):
+    refusal = pytest.raises(SizeLimitError, match=limit.setting)
+    with unless_set(spark, {limit.setting: "5"}), refusal:
         job(spark, small_tables)
 
 

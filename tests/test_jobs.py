@@ -302,11 +302,12 @@ def test_the_size_of_an_account_decides_only_where_it_is_fitted(spark, sample_ta
         assert_same_rows(spread, in_tasks)
 
 
-def test_an_account_whose_fit_does_not_settle_is_listed(spark, awkward_tables, tmp_path, monkeypatch):
+def test_an_unsettled_account_is_listed(spark, awkward_tables, tmp_path, monkeypatch):
     monkeypatch.setattr(lloyd, "MAX_ITERATIONS", 2)
     monkeypatch.setattr(kmeans.settle, "__defaults__", (-1,))
     profile_accounts(read_table(spark, awkward_tables, "login_activity"), str(tmp_path), QUICK)
-    assert dict(spark.read.parquet(f"{tmp_path}/unprofiled").collect())[1] == "k-means did not settle"
+    reasons = dict(spark.read.parquet(f"{tmp_path}/unprofiled").collect())
+    assert reasons[1] == "k-means did not settle"
     assert spark.read.parquet(f"{tmp_path}/profiles").where("account_id = 1").isEmpty()
 
 

@@ -18,13 +18,14 @@ from tests.test_jobs import assert_best_settled_profile
 
 
 def numbers_by_layout(folder: str) -> dict[str, list[dict]]:
-    layouts = defaultdict(list)
-    for _, file in brute.table(folder, "login_csv_lines").sort_values("line_no").groupby("file_name"):
+    layouts, archive = defaultdict(list), brute.table(folder, "login_csv_lines")
+    for _, file in archive.sort_values("line_no").groupby("file_name"):
         header, *lines = ([field.strip(" ") for field in line.split(",")] for line in file.line)
         for fields in (fields for fields in lines if len(fields) == len(header)):
             texts = {name: fields[header.index(name)] for name in header}
             numbers = {n: float(t) for n, t in texts.items() if re.fullmatch(DECIMAL_PATTERN, t)}
-            layouts[",".join(sorted(texts))].append({n: v for n, v in numbers.items() if np.isfinite(v)})
+            finite = {name: value for name, value in numbers.items() if np.isfinite(value)}
+            layouts[",".join(sorted(texts))].append(finite)
     return layouts
 
 
@@ -41,7 +42,8 @@ def test_every_layout_is_profiled_on_its_own_numbers(spark, tables):
             continue
         points, folder = brute.scores(np.array(values)), outcomes[layout]["folder"]
         ks = range(2, min(10, len(np.unique(points.round(9), axis=0))))
-        assert_best_settled_profile(own, points, ProfileModel.load(spark, f"{folder}/model.json"), ks)
+        model = ProfileModel.load(spark, f"{folder}/model.json")
+        assert_best_settled_profile(own, points, model, ks)
         assert all(row["features"] == features for row in own)
         assert read_csv(spark, f"{folder}/scores").count() == len(points)
         assert read_csv(spark, f"{folder}/profile").count() == len(own)
@@ -62,14 +64,18 @@ def test_any_columns_are_profiled_and_later_exports_scored(spark, tmp_path):
     }
     models = f"{tmp_path}/models"
     profile = rows_of(profile_layouts(spark, export("history", files), models, ["Day"]))
-    described = sorted((row["density"], row["features"], len(row["silhouettes"])) for row in profile)
-    assert described == [(12, ["A", "a", "b.c"], 1), (24, ["A", "a", "b.c"], 1)]
+    described = [(row["density"], row["features"], len(row["silhouettes"])) for row in profile]
+    assert sorted(described) == [(12, ["A", "a", "b.c"], 1), (24, ["A", "a", "b.c"], 1)]
     outcomes = json.loads(Path(models, "layouts.json").read_text())
-    assert "equal" in outcomes["Day,level"]["reason"] and "numeric" in outcomes["Day,note"]["reason"]
+    assert "equal" in outcomes["Day,level"]["reason"]
+    assert "numeric" in outcomes["Day,note"]["reason"]
     reasons = spark.read.parquet(f"{models}/quarantine").select("line", "reason").collect()
     assert dict(reasons) == {"3,n/a,1,1,x": "no usable a", "4": "wrong field count"}
 
-    later = {"new.csv": ["b.c, A ,note,a,Day", "-1,2,y,1,20", "-20,21,y,20,21"], "odd.csv": ["z", "1"]}
+    later = {"new.csv": ["b.c, A ,note,a,Day", "-1,2,y,1,20", "-20,21,y,20,21"]}
+    later["odd.csv"] = ["z", "1"]
     scored = score_layouts(spark, export("later", later), models, f"{tmp_path}/out", ["Day"])
-    assert {row["keys"]["Day"]: row.status for row in scored.collect()} == {"20": "normal", "21": "anomaly"}
-    assert spark.read.parquet(f"{tmp_path}/out/quarantine").collect() == [("odd.csv", "1", "no model")]
+    verdicts = {row["keys"]["Day"]: row.status for row in scored.collect()}
+    assert verdicts == {"20": "normal", "21": "anomaly"}
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    assert quarantined == [("odd.csv", "1", "no model")]

@@ -54,8 +54,9 @@ def test_cells_become_wide_without_a_sort_or_a_join(spark, small_tables, explain
 
 def test_a_family_and_a_refit_s_dates_reach_the_scan(spark, small_tables, explain):
     family = cells.in_family(read_table(spark, small_tables, "login_cells"), "app:")
-    assert re.search(r"GreaterThanOrEqual\(qualifier.*LessThan\(qualifier", explain(family, "formatted"))
-    tables = (read_table(spark, small_tables, name) for name in ("login_activity", "login_arrivals"))
+    plan = explain(family, "formatted")
+    assert "GreaterThanOrEqual(qualifier" in plan and "LessThan(qualifier" in plan
+    tables = (read_table(spark, small_tables, f"login_{name}") for name in ("activity", "arrivals"))
     recent = recent_records(*tables, list(MEASURES), date(2025, 5, 1))
     assert "GreaterThanOrEqual(sent_at" in explain(recent, "formatted")
 

@@ -43,7 +43,7 @@ def test_clusters_are_refitted_from_where_the_old_centres_lie(spark, tables):
 
 
 def test_a_stopped_refresh_leaves_the_old_model_in_use(spark, small_tables, tmp_path, monkeypatch):
-    tables = [read_table(spark, small_tables, name) for name in ("login_activity", "login_arrivals")]
+    tables = [read_table(spark, small_tables, f"login_{name}") for name in ("activity", "arrivals")]
     model = train(tables[0], ["record_id"], MEASURES, ProfileSettings(ks=[3]))
     refresh.publish_version(spark, model, str(tmp_path))
     monkeypatch.setattr(ProfileModel, "save", stop_on_call(ProfileModel.save))

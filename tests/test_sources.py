@@ -85,7 +85,8 @@ def test_restored_exports_read_back_line_for_line(spark, awkward_tables, tmp_pat
 
 def test_exports_may_have_any_name_and_a_byte_order_mark(spark, tmp_path):
     header = ",".join(csv_exports.EXPORT_COLUMNS)
-    headers = dict.fromkeys(["", "n" * 300, "ログイン記録" * 4 + ".csv", "a/../%2F=_*.csv"], header)
+    names = "", "n" * 300, "ログイン記録" * 4 + ".csv", "a/../%2F=_*.csv"
+    headers = dict.fromkeys(names, header)
     rows = [
         {"file_name": name, "line_no": number, "line": line}
         for name, first in (headers | {"marked.csv": f"\ufeff{header}"}).items()
