@@ -8,17 +8,22 @@ Within a part, only the earliest document with a window sends it on; the others
 So a passage that a third of all documents share reaches its group once per part.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from habitmap.llm import count_min
 from habitmap.llm.arrays import flat, lists, ranges, run_bounds, utf8
-from habitmap.llm.rows import DOCUMENT_KEY, document_key, keyed_texts, part_count, restore, set_aside
+from habitmap.llm.rows import (
+    DOCUMENT_KEY,
+    document_key,
+    keyed_texts,
+    part_count,
+    restore,
+    set_aside,
+)
 from habitmap.operators.skew import broadcast_if_small
 from habitmap.storage import materialize, scratch_tables
 
@@ -26,14 +31,17 @@ WINDOW_WORDS = 50
 # A part has about this much text, and a shard of the sketch takes as many windows as a part has.
 PART_BYTES = 2**23
 
-# Windows travel in columns, one row for all that a part sends to one task. They are the window's
-# digest, where it stands, and whether its own part has an earlier document with it.
-_WINDOW_COLUMNS = {"high": "bigint", "low": "bigint", "doc_id": "bigint", "version": "int", "start": "int"}
+# Windows travel in columns, one row for all that a part sends to one task. A window is the halves
+# of its digest and the place where it stands.
+_WINDOW_COLUMNS = dict(high="bigint", low="bigint", doc_id="bigint", version="int", start="int")
 _WINDOWS_SCHEMA = "target bigint, decided boolean, " + ", ".join(
     f"{name} array<{kind}>" for name, kind in _WINDOW_COLUMNS.items()
 )
+_SPANS_SCHEMA = "doc_id bigint, version int, spans array<struct<start int, end int>>"
 _BASE = 0x9E3779B97F4A7C15
 
+Columns = dict[str, np.ndarray]
+
 
 def drop_repeated_passages(
     docs: DataFrame,
@@ -72,20 +80,29 @@ def repeated_spans(docs: DataFrame, window: int, part_bytes: int, width_bits: in
     count = part_count(texts, part_bytes)
     texts = texts.withColumn("part", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(count)))
 
+    def hash_windows(part: pa.Table) -> np.ndarray:
+        return _Windows(part, window).hashes
+
     def digest_suspects(part: pa.Table, answer: pa.Table) -> pa.Table:
         windows = _Windows(part, window)
-        return _addressed(windows.digests(count_min.is_repeat(windows.hashes, answer, count)), count)
+        suspects = windows.digests(count_min.is_repeat(windows.hashes, answer, count))
+        decided = _has_earlier(suspects)
+        return pa.concat_tables(
+            _addressed(_only(suspects, decided == side), side, count) for side in (False, True)
+        )
+
+    def decide(rows: pa.Table) -> pa.Table:
+        if rows["decided"][0].as_py():
+            return rows
+        windows = _unpacked(rows)
+        return _addressed(_only(windows, _has_earlier(windows)), True, count)
 
     with scratch_tables(docs.sparkSession) as store:
-        answers = store(
-            count_min.estimate_repeats(texts, lambda part: _Windows(part, window).hashes, count, width_bits)
-        )
+        answers = store(count_min.estimate_repeats(texts, hash_windows, count, width_bits))
         parts = texts.groupBy("part").cogroup(answers.groupBy("part"))
         suspects = parts.applyInArrow(digest_suspects, _WINDOWS_SCHEMA).groupBy("target", "decided")
-        repeats = suspects.applyInArrow(_repeats, "doc_id bigint, version int, starts array<int>")
-        starts = F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts")
-        per_document = repeats.groupBy(*DOCUMENT_KEY).agg(starts)
-        return materialize(per_document.select(*DOCUMENT_KEY, _spans(window).alias("spans")))
+        repeats = suspects.applyInArrow(decide, _WINDOWS_SCHEMA).groupBy("target")
+        return materialize(repeats.applyInArrow(lambda rows: _spans(rows, window), _SPANS_SCHEMA))
 
 
 class _Windows:
@@ -96,7 +113,8 @@ class _Windows:
         codes = [np.fromiter(map(xxh3_64_intdigest, t.split()), np.uint64) for t in self.texts]
         words = np.array([len(own) for own in codes])
         self.counts = np.maximum(words - size + 1, 0)
-        self.hashes = self._rolled(np.concatenate(codes), ranges(np.cumsum(words) - words, self.counts))
+        starts = ranges(np.cumsum(words) - words, self.counts)
+        self.hashes = self._rolled(np.concatenate(codes), starts)
 
     def _rolled(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Polynomial hashes modulo 2^64, as differences of one running sum."""
@@ -107,7 +125,7 @@ class _Windows:
         sums = np.cumulative_sum(codes * up, include_initial=True)
         return (sums[starts + self.size] - sums[starts]) * down[starts]
 
-    def digests(self, chosen: np.ndarray) -> dict[str, np.ndarray]:
+    def digests(self, chosen: np.ndarray) -> Columns:
         """The `_WINDOW_COLUMNS` of the chosen windows."""
         rows = np.repeat(np.arange(len(self.counts)), self.counts)[chosen]
         starts = ranges(np.zeros_like(self.counts), self.counts)[chosen]
@@ -122,44 +140,43 @@ class _Windows:
         return {"high": high, "low": low, **key, "start": starts.astype(np.int32)}
 
 
-def _has_earlier(windows: dict[str, np.ndarray]) -> np.ndarray:
+def _has_earlier(windows: Columns) -> np.ndarray:
     """Whether, among these windows, one with the same digest has a smaller id."""
     order = np.lexsort((windows["low"], windows["high"]))
-    bounds, ids = run_bounds(windows["high"][order], windows["low"][order]), windows["doc_id"][order]
-    earlier = np.empty(len(order), bool)
+    bounds = run_bounds(windows["high"][order], windows["low"][order])
+    ids, earlier = windows["doc_id"][order], np.empty(len(order), bool)
     earlier[order] = ids > np.repeat(np.minimum.reduceat(ids, bounds[:-1]), np.diff(bounds))
     return earlier
 
 
-def _addressed(windows: dict[str, np.ndarray], targets: int) -> pa.Table:
-    """Open windows go to a task by their digest, and those already decided by their document."""
-    decided = _has_earlier(windows)
-    target = np.where(decided, windows["doc_id"] ^ windows["version"], windows["high"]) % targets
-    # A decided window's digest is no longer needed, and zeros take no room in a shuffle.
-    windows = windows | {half: np.where(decided, 0, windows[half]) for half in ("high", "low")}
-    order = np.lexsort((target, decided))
-    bounds = run_bounds(target[order], decided[order])
-    address = {"target": target[order[bounds[:-1]]], "decided": decided[order[bounds[:-1]]]}
-    return pa.table(address | {name: lists(bounds, own[order]) for name, own in windows.items()})
+def _only(windows: Columns, chosen: np.ndarray) -> Columns:
+    return {name: column[chosen] for name, column in windows.items()}
 
 
-def _repeats(rows: pa.Table) -> pa.Table:
-    """Per document, the `starts` of those windows that an earlier document has too."""
-    windows = {name: flat(rows[name]) for name in _WINDOW_COLUMNS}
-    places = pa.table({name: windows[name] for name in (*DOCUMENT_KEY, "start")})
-    if not rows["decided"][0].as_py():
-        places = places.filter(_has_earlier(windows))
-    listed = places.group_by(DOCUMENT_KEY, use_threads=False).aggregate([("start", "distinct")])
-    return listed.rename_columns({"start_distinct": "starts"})
+def _addressed(windows: Columns, decided: bool, targets: int) -> pa.Table:
+    """Open windows go to a task by their digest, and those decided as repeats by their document."""
+    if decided:
+        # Their digests are no longer needed, and zeros take no room in a shuffle.
+        windows = windows | dict.fromkeys(("high", "low"), np.zeros_like(windows["high"]))
+    target = (windows["doc_id"] ^ windows["version"] if decided else windows["high"]) % targets
+    order = np.argsort(target, kind="stable")
+    bounds = run_bounds(target[order])
+    address = {"target": target[order[bounds[:-1]]], "decided": np.full(len(bounds) - 1, decided)}
+    return pa.table(address | {name: lists(bounds, own[order]) for name, own in windows.items()})
 
 
-def _spans(window: int) -> Column:
-    """Sorted `starts` of windows, merged into spans where the windows overlap or touch."""
+def _unpacked(rows: pa.Table) -> Columns:
+    return {name: flat(rows[name]) for name in _WINDOW_COLUMNS}
 
-    def is_apart(step: int, start: Column, index: Column) -> Column:
-        return F.coalesce(F.abs(F.get("starts", index + step) - start) > window, F.lit(True))
 
-    firsts, lasts = (F.filter("starts", partial(is_apart, step)) for step in (-1, 1))
-    return F.zip_with(
-        firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + window).alias("end"))
-    )
+def _spans(rows: pa.Table, window: int) -> pa.Table:
+    """All repeated windows of some documents, merged into spans where they overlap or touch."""
+    places = [flat(rows[name]) for name in (*DOCUMENT_KEY, "start")]
+    order = np.lexsort(places[::-1])
+    ids, versions, starts = (column[order] for column in places)
+    runs = run_bounds(ids, versions, np.cumsum(np.diff(starts, prepend=0) > window))
+    firsts, lasts = runs[:-1], runs[1:] - 1
+    spans = pa.StructArray.from_arrays([starts[firsts], starts[lasts] + window], ["start", "end"])
+    documents = run_bounds(ids[firsts], versions[firsts])
+    heads, spans = firsts[documents[:-1]], lists(documents, spans)
+    return pa.table({"doc_id": ids[heads], "version": versions[heads], "spans": spans})

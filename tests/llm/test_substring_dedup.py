@@ -64,7 +64,7 @@ def test_many_parts_and_even_a_saturated_sketch_give_the_exact_result(spark, wid
 
 
 def test_the_merged_sketch_keeps_every_repeat_and_few_other_keys(spark):
-    keys = spark.range(60_000).selectExpr("id % 7 AS part", "xxhash64(id % 55_000) AS hash", "id")
+    keys = spark.range(60_000).selectExpr("id % 7 AS part", "xxhash64(id % 55000) AS hash", "id")
 
     def hashes(part):
         return part["hash"].to_numpy().view(np.uint64)
