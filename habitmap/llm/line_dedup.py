@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitmap.llm.rarity import rarity_ranks, rarity_table, word_hashes
+from habitmap.llm.rarity import with_ranks, word_hashes
 from habitmap.llm.rows import DOCUMENT_KEY, document_key, keyed_texts, restore, set_aside, words
 from habitmap.operators.skew import broadcast_if_small, join_lookup
 from habitmap.storage import Store, materialize, scratch_tables
@@ -29,8 +29,8 @@ _LINE_KEY = [*DOCUMENT_KEY, "line_no"]
 # Together, the parities of a line's words in 128 hashed classes.
 _BITMAPS = ["bits_of_all", "bits_of_half"]
 _SUMMARY = [*_LINE_KEY, "size", *_BITMAPS]
-# Lines that agree in all of these are copies.
-_CONTENT = ["digest", "size", *_BITMAPS]
+# Two 64-bit hashes of a line's words. Lines that agree in both are copies.
+_DIGESTS = ["digest", "second_digest"]
 # Near copies find a leader under short runs of words from the end of the prefix on.
 _ANCHORS, _ANCHOR_WORDS = 2, 3
 # Keeps rounding from turning a similarity of exactly the threshold into one just below it.
@@ -68,7 +68,9 @@ def repeated_lines(docs: DataFrame, threshold: float, waves: int, store: Store)
     if not 0 < threshold <= 1 or waves < 1:
         raise ValueError("the threshold must lie in (0, 1], and there must be at least one wave")
     texts = keyed_texts(docs)
-    originals, copies = _split_copies(store(_summaries(texts, threshold)).where("size > 0"), store)
+    with scratch_tables(docs.sparkSession) as store_briefly:
+        originals, copies = _split_copies(_hashed_lines(texts), store_briefly)
+        originals, copies = store(_summaries(originals, threshold)), store(copies)
 
     followers = store(_with_leaders(originals, threshold, store))
     settled = store(_verified(followers, texts, store).withColumn("settled", F.lit(True)))
@@ -92,13 +94,14 @@ def _prefix_length(overlap: Column) -> Column:
     return (F.col("size") - F.ceil(overlap) + 1).cast("int")
 
 
-def _summaries(texts: DataFrame, threshold: float) -> DataFrame:
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    hashed = _lines(texts).select(*_LINE_KEY, word_hashes(F.col("line")).alias("hashes"))
+    digests = {name: F.xxhash64(F.lit(name), "hashes") for name in _DIGESTS}
+    return hashed.withColumns({"size": F.size("hashes"), **digests})
+
+
+def _summaries(lines: DataFrame, threshold: float) -> DataFrame:
     """Per line, all that the filters need: size, bitmaps, prefix, and the keys to find a leader."""
-    lines = _lines(texts)
-    hashed = lines.withColumns({"digest": F.xxhash64("line"), "hashes": word_hashes(F.col("line"))})
-    ranks = F.sort_array(rarity_ranks(F.col("hashes"), F.col("rarity")))
-    ordered = hashed.withColumn("rarity", rarity_table(lines).scalar())
-    ordered = ordered.withColumns({"size": F.size("hashes"), "ranks": ranks})
 
     def bitmap(takes_part: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, rank: Column) -> Column:
@@ -109,12 +112,11 @@ def _summaries(texts: DataFrame, threshold: float) -> DataFrame:
 
     length = _prefix_length(F.col("size") * threshold - _SLACK)
     runs = (F.slice("ranks", length + n * _ANCHOR_WORDS, _ANCHOR_WORDS) for n in range(_ANCHORS))
-    return ordered.select(
+    return with_ranks(lines).select(
         *_LINE_KEY,
         "size",
         bitmap(lambda rank: F.lit(1).cast("bigint")).alias("bits_of_all"),
         bitmap(lambda rank: F.shiftright(rank, 6).bitwiseAND(1)).alias("bits_of_half"),
-        "digest",
         F.slice("ranks", 1, length).alias("prefix"),
         F.array(*(F.when(F.size(run) > 0, F.xxhash64(run)) for run in runs)).alias("anchors"),
     )
@@ -129,14 +131,15 @@ def _repeated(rows: DataFrame, column: str, store: Store) -> DataFrame:
 
 
 def _split_copies(lines: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The first line with each text, and the keys of all later ones."""
-    repeated = _repeated(lines, "digest", store)
-    shared = lines.join(repeated, "digest", "left_semi")
-    first = F.min(F.struct(*lines.columns)).alias("first")
-    firsts = store(shared.groupBy(*_CONTENT).agg(first).select("first.*"))
-    known = join_lookup(shared, firsts.select(*_CONTENT, F.struct(*_LINE_KEY).alias("first")), _CONTENT)
-    copies = known.where(F.struct(*_LINE_KEY) != F.col("first")).select(*_LINE_KEY)
-    return lines.join(repeated, "digest", "left_anti").unionByName(firsts), copies
+    """The first line with each list of words, and the keys of all later ones."""
+    lines = store(lines).where("size > 0")
+    repeated, key = _repeated(lines, "digest", store), F.struct(*_LINE_KEY)
+    shared = store(lines.join(repeated, "digest", "left_semi"))
+    firsts = store(shared.groupBy(*_DIGESTS, "size", "hashes").agg(F.min(key).alias("first")))
+    known = join_lookup(shared.drop("hashes"), firsts.select(*_DIGESTS, "first"), _DIGESTS)
+    single = lines.join(repeated, "digest", "left_anti")
+    originals = single.unionByName(firsts.select("*", "first.*").drop("first"))
+    return originals, known.where(key != F.col("first")).select(*_LINE_KEY)
 
 
 def _may_match(needed: Column) -> Column:
@@ -176,7 +179,8 @@ def _candidates(lines: DataFrame, threshold: float, wave: int, waves: int) -> Da
 
     short = F.slice("prefix", 1, _prefix_length(_overlap_needed("size", "size", threshold)))
     own = postings(lines.where("NOT settled"), F.col("prefix")).alias("own")
-    other = postings(lines, F.when(F.col("settled"), F.col("prefix")).otherwise(short)).alias("other")
+    indexed = F.when(F.col("settled"), F.col("prefix")).otherwise(short)
+    other = postings(lines, indexed).alias("other")
 
     needed = _overlap_needed("own.size", "other.size", threshold)
     enough_follow = F.expr("least(own.size - own.position, other.size - other.position)") >= needed

@@ -1,8 +1,8 @@
 """One order of all words, from rare to common, that a row can look up without a join.
 
-Every word of the corpus is counted, in a table of hashed cells whose size is fixed. Words that
-share a cell look commoner than they are. That can cost a similarity join time but never a match,
-since it only needs the order to be the same everywhere.
+The words of all lines are counted, in a table of hashed cells whose size is fixed. Words that share
+a cell look commoner than they are. That can cost a similarity join time but never a match, since it
+only needs the order to be the same everywhere.
 """
 
 from functools import reduce
@@ -21,38 +21,42 @@ _HASH_BITS = 40
 
 def word_hashes(line: Column) -> Column:
     """The 64-bit hashes of a line's distinct words."""
-    hashes = F.transform(_pieces(line), lambda piece: F.xxhash64(piece))
-    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-
-
-def rarity_table(lines: DataFrame) -> DataFrame:
-    """One row with one array: each cell's count of words in `line`, on a logarithmic scale."""
-    words = lines.select(F.explode(_pieces(F.col("line"))).alias("word"))
-    cells = words.select(F.xxhash64("word").bitwiseAND(CELLS - 1).alias("cell"))
-    # With its last cell counted twice, every block is present and comes out at its full length.
-    ends = lines.sparkSession.range(_BLOCK_CELLS - 1, CELLS, _BLOCK_CELLS, 1)
-    counts = cells.union(ends).union(ends).groupBy("cell").count().where("count > 1")
-
-    level = F.least(F.ceil(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
-    entries = F.sort_array(F.collect_list(F.col("cell") % _BLOCK_CELLS * 128 + level))
-    blocks = counts.groupBy(F.expr(f"cell DIV {_BLOCK_CELLS} AS block")).agg(entries.alias("filled"))
-    gap = "int(entry DIV 128 - coalesce(get(filled, i - 1) DIV 128, -1) - 1)"
-    run = f"array_append(array_repeat(0Y, {gap}), tinyint(entry % 128))"
-    dense = blocks.selectExpr("block", f"flatten(transform(filled, (entry, i) -> {run})) AS levels")
-    return dense.selectExpr("flatten(sort_array(collect_list(struct(block, levels))).levels)")
+    # Splitting at plain spaces takes a third of the time that a pattern does.
+    has_other_space = reduce(or_, (line.contains(space) for space in "\t\v\f\r"))
+    pieces = F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+    hashes = F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
-def rarity_ranks(hashes: Column, table: Column) -> Column:
-    """For each word a number that sorts rarer words first: its level, then bits of its hash."""
+def with_ranks(lines: DataFrame) -> DataFrame:
+    """Stored lines with their word `hashes` as rising `ranks`: a count's level, then hash bits."""
 
     def rank(digest: Column) -> Column:
-        level = F.coalesce(table[digest.bitwiseAND(CELLS - 1)].cast("bigint"), F.lit(0))
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(digest, 64 - _HASH_BITS))
+        level = F.zeroifnull(F.col("levels")[digest.bitwiseAND(CELLS - 1)].cast("bigint"))
+        own_bits = F.shiftrightunsigned(digest, 64 - _HASH_BITS)
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(own_bits)
 
-    return F.transform(hashes, rank)
+    # A function of elements cannot name a subquery, but Spark moves this column into it. That takes
+    # these projections to merge; otherwise the table would be copied into every row.
+    with_table = lines.withColumn("levels", _levels(lines).scalar())
+    ranks = F.sort_array(F.transform("hashes", rank))
+    return with_table.select(*lines.drop("hashes").columns, ranks.alias("ranks"))
 
 
-def _pieces(line: Column) -> Column:
-    """What lies between white space. Splitting at plain spaces takes a third of the time."""
-    has_other_space = reduce(or_, (line.contains(space) for space in "\t\v\f\r"))
-    return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+def _levels(lines: DataFrame) -> DataFrame:
+    """One row with one array: each cell's count of words, on a logarithmic scale up to 127."""
+    cell = F.col("col").bitwiseAND(CELLS - 1).alias("cell")
+    counts = lines.select(F.explode("hashes")).groupBy(cell).count().where("count > 1")
+    level = F.least(F.ceil(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
+    block = F.expr(f"cell DIV {_BLOCK_CELLS}").alias("block")
+    entries = counts.select(block, (F.col("cell") % _BLOCK_CELLS * 128 + level).alias("entry"))
+
+    # An entry just beyond its end makes every block appear, and fills it up with zeros.
+    numbers = lines.sparkSession.range(0, CELLS // _BLOCK_CELLS, numPartitions=1)
+    entries = entries.union(numbers.withColumn("entry", F.lit(_BLOCK_CELLS * 128)))
+    blocks = entries.groupBy("block").agg(F.sort_array(F.collect_list("entry")).alias("filled"))
+    gap = "int(entry DIV 128 - coalesce(get(filled, i - 1) DIV 128, -1) - 1)"
+    run = f"concat(array_repeat(0Y, {gap}), array(tinyint(entry % 128)))"
+    levels = f"slice(flatten(transform(filled, (entry, i) -> {run})), 1, {_BLOCK_CELLS}) AS levels"
+    dense = blocks.selectExpr("block", levels)
+    return dense.selectExpr("flatten(sort_array(collect_list(struct(block, levels))).levels)")

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from habitmap.llm import queries
 from habitmap.llm.line_dedup import drop_repeated_lines, repeated_lines
-from habitmap.llm.rarity import rarity_ranks, rarity_table, word_hashes
+from habitmap.llm.rarity import with_ranks, word_hashes
 from habitmap.storage import materialize
 from tests.llm.support import assert_extras_kept, bag, frame, odd_documents, prose, stored_rows
 from tests.support import rows_of
@@ -81,12 +82,14 @@ def test_a_crowd_of_near_copies_is_settled_without_its_pairs(spark):
     assert max(sizes) < 10 * len(docs)
 
 
-def test_rarer_words_rank_first(spark):
-    lines = frame(spark, zip(["usual " * 500 + "some " * 20, "few\tfew few once"]), "line string")
-    listed = spark.range(1).select(rarity_table(lines).scalar().alias("table"))
-    hashes = word_hashes(F.lit(" once few\tsome  usual few\r"))
-    (ranks,) = listed.select(rarity_ranks(hashes, F.col("table"))).first()
-    assert len(ranks) == 4 and ranks == sorted(ranks)
+def test_rarer_words_rank_first_by_a_table_that_is_in_no_row(spark):
+    words = "once", "few", "some", "usual"
+    docs = [(start, "\t ".join(words[start:])) for start in range(4) for _ in range(5**start)]
+    hashed = frame(spark, docs).select("doc_id", word_hashes(F.col("text")).alias("hashes"))
+    ranked = with_ranks(materialize(hashed))
+    ranks = dict(ranked.collect())
+    assert len(ranks[0]) == 4 and all(ranks[start] == ranks[0][start:] for start in range(4))
+    assert re.search(r"lambdafunction.*Subquery", ranked._jdf.queryExecution().toString())
 
 
 def test_an_empty_table_stays_empty(spark):
