@@ -72,13 +72,21 @@ def repeated_lines(docs: DataFrame, threshold: float, waves: int, store: Store)
         originals, copies = _split_copies(_hashed_lines(texts), store_briefly)
         originals, copies = store(_summaries(originals, threshold)), store(copies)
 
-    followers = store(_with_leaders(originals, threshold, store))
-    settled = store(_verified(followers, texts, store).withColumn("settled", F.lit(True)))
-    marked = originals.join(broadcast_if_small(settled), _LINE_KEY, "left").fillna(False, "settled")
-
-    candidates = (store(_candidates(marked, threshold, wave, waves)) for wave in range(waves))
-    others = _verified(reduce(lambda pairs, more: pairs.union(more), candidates), texts, store)
-    return copies.union(settled.select(*_LINE_KEY)).union(others)
+    def later_lines(*pairs: DataFrame) -> DataFrame:
+        stored = reduce(lambda so_far, more: so_far.union(more), map(store, pairs))
+        return store(_verified(stored, texts, store))
+
+    # A line that has found a match looks no further, though later lines must still find it.
+    followers = later_lines(_with_leaders(originals, threshold, store))
+    settled = broadcast_if_small(followers)
+    others = originals.join(settled, _LINE_KEY, "left_anti")
+    matched = later_lines(*(_among(others, threshold, wave, waves) for wave in range(waves)))
+    unmatched = others.join(broadcast_if_small(matched), _LINE_KEY, "left_anti")
+    listed = store(_postings(originals.join(settled, _LINE_KEY, "left_semi"), F.col("prefix")))
+    is_earlier = _key_of("other") < _key_of("own")
+    sides = _postings(unmatched, F.col("prefix")), broadcast_if_small(listed)
+    stragglers = later_lines(_meetings(*sides, is_earlier, threshold))
+    return copies.union(followers).union(matched).union(stragglers)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -166,29 +174,25 @@ def _with_leaders(lines: DataFrame, threshold: float, store: Store) -> DataFrame
     return _as_pairs(met.where(_may_match(needed) & (_key_of("other") < _key_of("own"))), needed)
 
 
-def _candidates(lines: DataFrame, threshold: float, wave: int, waves: int) -> DataFrame:
-    """The pairs that share a prefix word of this wave, pass the filters, and could remove a line.
-
-    Of two open lines the larger looks for the smaller, whose prefix can then be shorter. A settled
-    line looks for nothing, and is only found by later open ones.
-    """
-
-    def postings(rows: DataFrame, prefix: Column) -> DataFrame:
-        listed = rows.select(*_SUMMARY, "settled", F.posexplode(prefix).alias("position", "word"))
-        return listed.where(F.col("word") % waves == wave)
+def _postings(lines: DataFrame, prefix: Column) -> DataFrame:
+    return lines.select(*_SUMMARY, F.posexplode(prefix).alias("position", "word"))
 
-    short = F.slice("prefix", 1, _prefix_length(_overlap_needed("size", "size", threshold)))
-    own = postings(lines.where("NOT settled"), F.col("prefix")).alias("own")
-    indexed = F.when(F.col("settled"), F.col("prefix")).otherwise(short)
-    other = postings(lines, indexed).alias("other")
 
+def _meetings(own: DataFrame, other: DataFrame, wanted: Column, threshold: float) -> DataFrame:
+    """The `wanted` pairs of two sets of postings that share a word and pass all filters."""
     needed = _overlap_needed("own.size", "other.size", threshold)
     enough_follow = F.expr("least(own.size - own.position, other.size - other.position)") >= needed
-    by_place = F.expr("other.settled OR other.size = own.size")
-    looks_for = F.when(by_place, _key_of("other") < _key_of("own"))
-    looks_for = looks_for.otherwise(F.expr("other.size < own.size"))
-    meets = F.expr("own.word = other.word") & enough_follow & _may_match(needed) & looks_for
-    return _as_pairs(own.join(other, meets), needed)
+    meets = F.expr("own.word = other.word") & enough_follow & _may_match(needed) & wanted
+    return _as_pairs(own.alias("own").join(other.alias("other"), meets), needed)
+
+
+def _among(lines: DataFrame, threshold: float, wave: int, waves: int) -> DataFrame:
+    """One wave of a self-join. Larger lines look for smaller ones, whose prefix can be shorter."""
+    short = F.slice("prefix", 1, _prefix_length(_overlap_needed("size", "size", threshold)))
+    in_wave = F.col("word") % waves == wave
+    sides = (_postings(lines, prefix).where(in_wave) for prefix in (F.col("prefix"), short))
+    is_smaller = F.when(F.expr("other.size = own.size"), _key_of("other") < _key_of("own"))
+    return _meetings(*sides, is_smaller.otherwise(F.expr("other.size < own.size")), threshold)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
