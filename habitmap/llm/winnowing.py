@@ -16,7 +16,7 @@ GRAM_WORDS = 5
 WINDOW_GRAMS = 8
 
 # Thai, Lao, kana and Chinese characters, which are written without spaces: each is a word.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_UNSPACED = "\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff"
 # Other unbroken runs, such as encoded data, make a word of every 32 characters.
 WORD_PATTERN = rf"[^\s{_UNSPACED}]{{1,32}}|[{_UNSPACED}]"
 # Spark copies an array to append to it, so the hash is rolled in stretches of this many grams.
