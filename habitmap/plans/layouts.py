@@ -127,19 +127,20 @@ def score_layouts(
 
 
 def _layouts(spark: SparkSession, source: str, keys: Sequence[str]) -> Iterator[_Layout]:
-    """Parse all data lines once, into a table from which each layout reads only its own."""
+    """Parse all lines once, into a table from which each layout reads only its own."""
 
     def field(name: Column) -> Column:
         return F.trim(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
     lines = csv_exports.with_one_header(csv_exports.read_exports(spark, source))
     names, fields = F.sort_array(F.array_distinct("header")), csv_exports.fields(F.col("line"))
-    lines = lines.where("NOT is_header").withColumns({"names": names, "fields": fields})
+    lines = lines.withColumns({"names": names, "fields": fields})
     key_names, layout = F.lit(sorted(set(keys))).cast("array<string>"), F.array_join("names", ",")
     values = F.transform(F.transform("names", field), parse_decimal)
     parsed = lines.select(
         "file_name",
         "line",
+        "is_header",
         F.map_from_arrays(key_names, F.transform(key_names, field)).alias("keys"),
         F.when(F.size("fields") == F.size("header"), values).alias("values"),
         layout.alias("layout"),
@@ -147,7 +148,7 @@ def _layouts(spark: SparkSession, source: str, keys: Sequence[str]) -> Iterator[
     )
     stored = materialize(parsed, ["part"])
     for name, part in sorted(stored.select("layout", "part").distinct().collect()):
-        yield _Layout(name, stored.where(F.col("part") == part))
+        yield _Layout(name, stored.where(F.col("part") == part).where("NOT is_header"))
 
 
 def _columns(features: Sequence[str]) -> list[str]:

@@ -5,7 +5,6 @@ A model folder has `model.json`, the model in use, and every model that ever was
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from habitmap.errors import EmptyInputError
 from habitmap.frames import small_frame

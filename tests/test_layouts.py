@@ -61,6 +61,7 @@ def test_any_columns_are_profiled_and_later_exports_scored(spark, tmp_path):
         "first.csv": ["Day,a,A,b.c,note", *days, "3,n/a,1,1,x", "4"],
         "flat.csv": ["Day,level", *["1,5"] * 30],
         "words.csv": ["Day,note", "1,none"],
+        "bare.csv": ["only,header"],
     }
     models = f"{tmp_path}/models"
     profile = rows_of(profile_layouts(spark, export("history", files), models, ["Day"]))
@@ -68,7 +69,7 @@ def test_any_columns_are_profiled_and_later_exports_scored(spark, tmp_path):
     assert sorted(described) == [(12, ["A", "a", "b.c"], 1), (24, ["A", "a", "b.c"], 1)]
     outcomes = json.loads(Path(models, "layouts.json").read_text())
     assert "equal" in outcomes["Day,level"]["reason"]
-    assert "numeric" in outcomes["Day,note"]["reason"]
+    assert "numeric" in outcomes["Day,note"]["reason"] and outcomes["header,only"]["reason"]
     reasons = spark.read.parquet(f"{models}/quarantine").select("line", "reason").collect()
     assert dict(reasons) == {"3,n/a,1,1,x": "no usable a", "4": "wrong field count"}
 
