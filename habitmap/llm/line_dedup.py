@@ -15,21 +15,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitmap.llm.rarity import with_ranks, word_hashes
-from habitmap.llm.rows import DOCUMENT_KEY, document_key, keyed_texts, restore, set_aside, words
+from habitmap.llm.rarity import may_recur, pieces, with_ranks
+from habitmap.llm.rows import DOCUMENT_KEY, document_key, keyed_texts, restore, set_aside
 from habitmap.operators.skew import broadcast_if_small, join_lookup
 from habitmap.storage import Store, materialize, scratch_tables
 
 THRESHOLD = 0.8
-# The prefix words are joined in this many parts, one after another, to bound the shuffle files.
-WAVES = 2
+# The prefix words are joined in this many parts, one after another. More parts need less disk.
+WAVES = 1
 
-# Lines are earlier or later in this order.
-_LINE_KEY = [*DOCUMENT_KEY, "line_no"]
+# Lines are earlier or later in this order. A place is a text's version, then the line's number.
+_LINE_KEY = ["doc_id", "place"]
+_NUMBER_BITS = 32
 # Together, the parities of a line's words in 128 hashed classes.
 _BITMAPS = ["bits_of_all", "bits_of_half"]
 _SUMMARY = [*_LINE_KEY, "size", *_BITMAPS]
-# Two 64-bit hashes of a line's words. Lines that agree in both are copies.
+# Two 64-bit hashes of a line's text. Lines that agree in both are copies.
 _DIGESTS = ["digest", "second_digest"]
 # Near copies find a leader under short runs of words from the end of the prefix on.
 _ANCHORS, _ANCHOR_WORDS = 2, 3
@@ -68,29 +69,36 @@ def repeated_lines(docs: DataFrame, threshold: float, waves: int, store: Store)
     if not 0 < threshold <= 1 or waves < 1:
         raise ValueError("the threshold must lie in (0, 1], and there must be at least one wave")
     texts = keyed_texts(docs)
-    with scratch_tables(docs.sparkSession) as store_briefly:
-        originals, copies = _split_copies(_hashed_lines(texts), store_briefly)
-        originals, copies = store(_summaries(originals, threshold)), store(copies)
+    lines = store(_summaries(_lines(texts), threshold))
 
     def later_lines(*pairs: DataFrame) -> DataFrame:
         stored = reduce(lambda so_far, more: so_far.union(more), map(store, pairs))
         return store(_verified(stored, texts, store))
 
     # A line that has found a match looks no further, though later lines must still find it.
-    followers = later_lines(_with_leaders(originals, threshold, store))
-    settled = broadcast_if_small(followers)
-    others = originals.join(settled, _LINE_KEY, "left_anti")
+    anchored, copies = _split_copies(_sharing_anchors(lines, store), store)
+    followers = later_lines(_with_leaders(anchored, threshold, store))
+    others = lines.join(broadcast_if_small(copies.union(followers)), _LINE_KEY, "left_anti")
     matched = later_lines(*(_among(others, threshold, wave, waves) for wave in range(waves)))
-    unmatched = others.join(broadcast_if_small(matched), _LINE_KEY, "left_anti")
-    listed = store(_postings(originals.join(settled, _LINE_KEY, "left_semi"), F.col("prefix")))
+    found = copies.union(followers).union(matched)
+    unmatched = lines.join(broadcast_if_small(found), _LINE_KEY, "left_anti")
+    listed = store(_postings(lines.join(broadcast_if_small(followers), _LINE_KEY, "left_semi")))
     is_earlier = _key_of("other") < _key_of("own")
-    sides = _postings(unmatched, F.col("prefix")), broadcast_if_small(listed)
-    stragglers = later_lines(_meetings(*sides, is_earlier, threshold))
-    return copies.union(followers).union(matched).union(stragglers)
+    met = _meetings(_postings(unmatched), broadcast_if_small(listed), is_earlier, threshold)
+    return found.union(later_lines(met)).select(*_document_and_number())
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    place = F.shiftleft(F.col("version").cast("bigint"), _NUMBER_BITS) + F.col("number")
+    return lines.select("doc_id", place.alias("place"), "line")
+
+
+def _document_and_number() -> list[Column]:
+    """A line's key taken apart: `doc_id`, `version` and `line_no`."""
+    version = F.shiftright("place", _NUMBER_BITS).cast("int")
+    number = F.col("place").bitwiseAND(2**_NUMBER_BITS - 1).cast("int")
+    return [F.col("doc_id"), version.alias("version"), number.alias("line_no")]
 
 
 def _overlap_needed(size: str, other_size: str, threshold: float) -> Column:
@@ -102,29 +110,27 @@ def _prefix_length(overlap: Column) -> Column:
     return (F.col("size") - F.ceil(overlap) + 1).cast("int")
 
 
-def _hashed_lines(texts: DataFrame) -> DataFrame:
-    hashed = _lines(texts).select(*_LINE_KEY, word_hashes(F.col("line")).alias("hashes"))
-    digests = {name: F.xxhash64(F.lit(name), "hashes") for name in _DIGESTS}
-    return hashed.withColumns({"size": F.size("hashes"), **digests})
-
+def _parities(takes_part: Callable[[Column], Column]) -> Column:
+    """A bitmap in which each of the `ranks` flips its class's bit, if `takes_part` is 1 for it."""
 
-def _summaries(lines: DataFrame, threshold: float) -> DataFrame:
-    """Per line, all that the filters need: size, bitmaps, prefix, and the keys to find a leader."""
+    def flip(bits: Column, rank: Column) -> Column:
+        own_class = rank.bitwiseAND(63).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", takes_part(rank), own_class))
 
-    def bitmap(takes_part: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, rank: Column) -> Column:
-            place = rank.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", takes_part(rank), place))
+    return F.aggregate("ranks", F.lit(0).cast("bigint"), flip)
 
-        return F.aggregate("ranks", F.lit(0).cast("bigint"), flip)
 
+def _summaries(lines: DataFrame, threshold: float) -> DataFrame:
+    """Per line, all that the filters need: size, bitmaps, prefix, and the keys to find a leader."""
     length = _prefix_length(F.col("size") * threshold - _SLACK)
     runs = (F.slice("ranks", length + n * _ANCHOR_WORDS, _ANCHOR_WORDS) for n in range(_ANCHORS))
-    return with_ranks(lines).select(
+    ranked = with_ranks(lines).withColumn("size", F.size("ranks"))
+    return ranked.select(
         *_LINE_KEY,
         "size",
-        bitmap(lambda rank: F.lit(1).cast("bigint")).alias("bits_of_all"),
-        bitmap(lambda rank: F.shiftright(rank, 6).bitwiseAND(1)).alias("bits_of_half"),
+        _parities(lambda rank: F.lit(1).cast("bigint")).alias("bits_of_all"),
+        _parities(lambda rank: F.shiftright(rank, 6).bitwiseAND(1)).alias("bits_of_half"),
+        *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGESTS),
         F.slice("ranks", 1, length).alias("prefix"),
         F.array(*(F.when(F.size(run) > 0, F.xxhash64(run)) for run in runs)).alias("anchors"),
     )
@@ -134,20 +140,24 @@ def _key_of(side: str) -> Column:
     return F.struct(*(f"{side}.{name}" for name in _LINE_KEY))
 
 
-def _repeated(rows: DataFrame, column: str, store: Store) -> DataFrame:
-    return broadcast_if_small(store(rows.groupBy(column).count().where("count > 1").drop("count")))
+def _sharing_anchors(lines: DataFrame, store: Store) -> DataFrame:
+    """Each line once for every anchor that another line has too. Blank lines have none."""
+    anchored = lines.select(*_SUMMARY, *_DIGESTS, F.posexplode("anchors").alias("nth", "anchor"))
+    shared = store(anchored.groupBy("anchor").count().where("count > 1").select("anchor"))
+    return store(join_lookup(anchored, shared, ["anchor"], "left_semi"))
+
 
+def _split_copies(anchored: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The rows of the first line with each text, and the keys of all later lines.
 
-def _split_copies(lines: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The first line with each list of words, and the keys of all later ones."""
-    lines = store(lines).where("size > 0")
-    repeated, key = _repeated(lines, "digest", store), F.struct(*_LINE_KEY)
-    shared = store(lines.join(repeated, "digest", "left_semi"))
-    firsts = store(shared.groupBy(*_DIGESTS, "size", "hashes").agg(F.min(key).alias("first")))
-    known = join_lookup(shared.drop("hashes"), firsts.select(*_DIGESTS, "first"), _DIGESTS)
-    single = lines.join(repeated, "digest", "left_anti")
-    originals = single.unionByName(firsts.select("*", "first.*").drop("first"))
-    return originals, known.where(key != F.col("first")).select(*_LINE_KEY)
+    Every line with a word has a first anchor, which its copies share, so all copies are here.
+    """
+    key, lines = F.struct(*_LINE_KEY), anchored.where("nth = 0")
+    groups = lines.groupBy(*_DIGESTS).agg(F.min(key).alias("first"), F.count("*").alias("count"))
+    firsts = store(groups.where("count > 1").drop("count"))
+    known = join_lookup(anchored, firsts, _DIGESTS, "left")
+    is_first = key == F.coalesce("first", key)
+    return known.where(is_first), store(known.where(~is_first).where("nth = 0").select(*_LINE_KEY))
 
 
 def _may_match(needed: Column) -> Column:
@@ -164,18 +174,18 @@ def _as_pairs(met: DataFrame, needed: Column) -> DataFrame:
     return met.select(later, earlier, needed.alias("needed")).distinct()
 
 
-def _with_leaders(lines: DataFrame, threshold: float, store: Store) -> DataFrame:
+def _with_leaders(anchored: DataFrame, threshold: float, store: Store) -> DataFrame:
     """Each line with the first line of each of its anchors, where the two may match."""
-    anchored = lines.select(F.struct(*_SUMMARY).alias("own"), F.explode("anchors").alias("anchor"))
-    shared = anchored.join(_repeated(anchored, "anchor", store), "anchor", "left_semi")
-    leaders = store(shared.groupBy("anchor").agg(F.min("own").alias("other")))
+    lines = anchored.select(F.struct(*_SUMMARY).alias("own"), "anchor")
+    crowds = lines.groupBy("anchor").agg(F.min("own").alias("other"), F.count("*").alias("count"))
     needed = _overlap_needed("own.size", "other.size", threshold)
-    met = join_lookup(anchored, leaders, ["anchor"])
+    met = join_lookup(lines, store(crowds.where("count > 1").drop("count")), ["anchor"])
     return _as_pairs(met.where(_may_match(needed) & (_key_of("other") < _key_of("own"))), needed)
 
 
-def _postings(lines: DataFrame, prefix: Column) -> DataFrame:
-    return lines.select(*_SUMMARY, F.posexplode(prefix).alias("position", "word"))
+def _postings(lines: DataFrame) -> DataFrame:
+    postings = lines.select(*_SUMMARY, F.posexplode("prefix").alias("position", "word"))
+    return postings.where(may_recur(F.col("word")))
 
 
 def _meetings(own: DataFrame, other: DataFrame, wanted: Column, threshold: float) -> DataFrame:
@@ -187,23 +197,30 @@ def _meetings(own: DataFrame, other: DataFrame, wanted: Column, threshold: float
 
 
 def _among(lines: DataFrame, threshold: float, wave: int, waves: int) -> DataFrame:
-    """One wave of a self-join. Larger lines look for smaller ones, whose prefix can be shorter."""
-    short = F.slice("prefix", 1, _prefix_length(_overlap_needed("size", "size", threshold)))
-    in_wave = F.col("word") % waves == wave
-    sides = (_postings(lines, prefix).where(in_wave) for prefix in (F.col("prefix"), short))
-    is_smaller = F.when(F.expr("other.size = own.size"), _key_of("other") < _key_of("own"))
-    return _meetings(*sides, is_smaller.otherwise(F.expr("other.size < own.size")), threshold)
+    """One wave of a self-join. Larger lines look for smaller ones, whose prefix can be shorter.
+
+    The short prefixes and what follows them are joined apart, so that Spark shuffles the short
+    ones once and reuses that for all three of their sides.
+    """
+    postings = _postings(lines).where(F.col("word") % waves == wave)
+    is_short = F.col("position") < _prefix_length(_overlap_needed("size", "size", threshold))
+    short, rest = postings.where(is_short), postings.where(~is_short)
+    if_equal = F.when(F.expr("other.size = own.size"), _key_of("other") < _key_of("own"))
+    is_smaller = if_equal.otherwise(F.expr("other.size < own.size"))
+    by_short, by_rest = (_meetings(own, short, is_smaller, threshold) for own in (short, rest))
+    return by_short.union(by_rest)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """The later lines of those pairs whose texts really share the words needed."""
-    involved = pairs.select(F.inline(F.array("later", "earlier"))).distinct()
-    involved = broadcast_if_small(store(involved))
+    involved = store(pairs.select(F.inline(F.array("later", "earlier"))).distinct())
+    involved = broadcast_if_small(involved.select(*_document_and_number(), "place"))
     lines = _lines(texts.join(involved, DOCUMENT_KEY, "left_semi"))
     lines = lines.join(involved, _LINE_KEY, "left_semi").distinct()
     lines = store(lines.select(F.struct(*_LINE_KEY).alias("key"), "line"))
 
     both = pairs.distinct().join(lines.toDF("later", "line"), "later")
     both = both.join(lines.toDF("earlier", "earlier_line"), "earlier")
-    shared = F.size(F.array_intersect(words(F.col("line")), words(F.col("earlier_line"))))
-    return both.where(shared >= F.col("needed")).select("later.*").distinct()
+    shared = F.array_intersect(pieces(F.col("line")), pieces(F.col("earlier_line")))
+    is_match = F.size(F.array_remove(shared, "")) >= F.col("needed")
+    return both.where(is_match).select("later.*").distinct()

@@ -19,17 +19,26 @@ _LEVELS_PER_DOUBLING = 3
 _HASH_BITS = 40
 
 
-def word_hashes(line: Column) -> Column:
-    """The 64-bit hashes of a line's distinct words."""
+def pieces(line: Column) -> Column:
+    """A line's words, and an empty string wherever white space has no word beside it."""
     # Splitting at plain spaces takes a third of the time that a pattern does.
     has_other_space = reduce(or_, (line.contains(space) for space in "\t\v\f\r"))
-    pieces = F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
-    hashes = F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
+    return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+
+
+def _word_hashes(line: Column) -> Column:
+    """The 64-bit hashes of a line's distinct words."""
+    hashes = F.array_distinct(F.transform(pieces(line), lambda piece: F.xxhash64(piece)))
     return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
+def may_recur(rank: Column) -> Column:
+    """False only for a word that occurs once in all lines, so that no two of them share it."""
+    return rank >= 2**_HASH_BITS
+
+
 def with_ranks(lines: DataFrame) -> DataFrame:
-    """Stored lines with their word `hashes` as rising `ranks`: a count's level, then hash bits."""
+    """Each `line` with its distinct words as rising `ranks`: a count's level, then hash bits."""
 
     def rank(digest: Column) -> Column:
         level = F.zeroifnull(F.col("levels")[digest.bitwiseAND(CELLS - 1)].cast("bigint"))
@@ -39,14 +48,14 @@ def with_ranks(lines: DataFrame) -> DataFrame:
     # A function of elements cannot name a subquery, but Spark moves this column into it. That takes
     # these projections to merge; otherwise the table would be copied into every row.
     with_table = lines.withColumn("levels", _levels(lines).scalar())
-    ranks = F.sort_array(F.transform("hashes", rank))
-    return with_table.select(*lines.drop("hashes").columns, ranks.alias("ranks"))
+    ranks = F.sort_array(F.transform(_word_hashes(F.col("line")), rank))
+    return with_table.select(*lines.columns, ranks.alias("ranks"))
 
 
 def _levels(lines: DataFrame) -> DataFrame:
     """One row with one array: each cell's count of words, on a logarithmic scale up to 127."""
-    cell = F.col("col").bitwiseAND(CELLS - 1).alias("cell")
-    counts = lines.select(F.explode("hashes")).groupBy(cell).count().where("count > 1")
+    cell = F.xxhash64("col").bitwiseAND(CELLS - 1).alias("cell")
+    counts = lines.select(F.explode(pieces(F.col("line")))).groupBy(cell).count().where("count > 1")
     level = F.least(F.ceil(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
     block = F.expr(f"cell DIV {_BLOCK_CELLS}").alias("block")
     entries = counts.select(block, (F.col("cell") % _BLOCK_CELLS * 128 + level).alias("entry"))

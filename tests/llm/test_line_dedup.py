@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from habitmap.llm import queries
 from habitmap.llm.line_dedup import drop_repeated_lines, repeated_lines
-from habitmap.llm.rarity import with_ranks, word_hashes
+from habitmap.llm.rarity import may_recur, with_ranks
 from habitmap.storage import materialize
 from tests.llm.support import assert_extras_kept, bag, frame, odd_documents, prose, stored_rows
 from tests.support import rows_of
@@ -85,11 +85,13 @@ def test_a_crowd_of_near_copies_is_settled_without_its_pairs(spark):
 def test_rarer_words_rank_first_by_a_table_that_is_in_no_row(spark):
     words = "once", "few", "some", "usual"
     docs = [(start, "\t ".join(words[start:])) for start in range(4) for _ in range(5**start)]
-    hashed = frame(spark, docs).select("doc_id", word_hashes(F.col("text")).alias("hashes"))
-    ranked = with_ranks(materialize(hashed))
+    lines = frame(spark, docs).select("doc_id", F.col("text").alias("line"))
+    ranked = with_ranks(materialize(lines)).select("doc_id", "ranks")
     ranks = dict(ranked.collect())
     assert len(ranks[0]) == 4 and all(ranks[start] == ranks[0][start:] for start in range(4))
     assert re.search(r"lambdafunction.*Subquery", ranked._jdf.queryExecution().toString())
+    recurring = ranked.where("doc_id = 0").select(F.transform("ranks", may_recur))
+    assert recurring.first()[0] == [False, True, True, True]
 
 
 def test_an_empty_table_stays_empty(spark):
