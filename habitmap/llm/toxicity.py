@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from habitmap.llm.arrays import matrix
 from habitmap.llm.rows import text_or_empty
 from habitmap.storage import read_document, scratch_tables, write_document
 
@@ -107,7 +108,7 @@ def train_toxicity(
         examples = examples.select("label", "text").coalesce(_TRAINING_TASKS)
 
         total, toxic = drawn.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        grams, ratios = _telling_grams(_document_counts(examples))
+        grams, ratios = _telling_grams(examples)
         if not len(grams):
             return ToxicityModel(grams, ratios, math.log((toxic + 1) / (total - toxic + 1)))
         regression = LogisticRegression(regParam=penalty / total, standardization=False, tol=1e-5)
@@ -141,40 +142,41 @@ def _features(texts: pa.Array, grams: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield np.searchsorted(grams, found), np.log1p(counts * (1000 / (len(text) + _LENGTH_PRIOR)))
 
 
-def _document_counts(examples: DataFrame) -> np.ndarray:
-    """For every hashed n-gram, in how many clean and in how many toxic examples it occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2**_HASH_BITS), np.int32)
-        for batch in batches:
-            for label, text in zip(batch["label"].to_pylist(), batch["text"]):
-                counts[label][hashed_grams(text.as_py())] += 1
-        for number, part in enumerate(counts.reshape(_TRAINING_TASKS, -1)):
-            yield pa.record_batch({"slice": [number], "counts": [part.tobytes()]})
-
-    def merge(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_buffer(), np.int32) for part in parts["counts"])
-        return pa.table({"slice": parts["slice"][:1], "counts": [total.tobytes()]})
-
-    schema = "slice bigint, counts binary"
-    slices = examples.mapInArrow(count, schema).groupBy("slice").applyInArrow(merge, schema)
-    merged = b"".join(slices.toArrow().sort_by("slice")["counts"].to_pylist())
-    return np.frombuffer(merged, np.int32).reshape(2, -1)
-
-
-def _telling_grams(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams whose counts differ clearly between the classes, and their log-count ratios."""
-    totals = counts.sum(axis=1, keepdims=True)
-    if not totals.all():
-        return np.empty(0, int), np.empty(0)
-    grams = np.flatnonzero(counts[0] + counts[1] > 1)
-    seen, shares = counts[:, grams].astype(np.float32), (totals / totals.sum()).astype(np.float32)
+def _telling_grams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that tell the classes apart best, and their ratios. Only these are collected."""
+    counts = examples.mapInArrow(_count_grams, "start bigint, counts binary, totals array<bigint>")
+    telling = counts.groupBy("start").applyInArrow(
+        _judge_slice, "gram bigint, ratio float, evidence float"
+    )
+    best = telling.orderBy(F.desc("evidence"), "gram").limit(MAX_FEATURES).toArrow().sort_by("gram")
+    return best["gram"].to_numpy(), best["ratio"].to_numpy().astype(float)
+
+
+def _count_grams(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's clean and toxic examples each hashed n-gram occurs, in slices."""
+    counts = np.zeros((2, 2**_HASH_BITS), np.int32)
+    for batch in examples:
+        for label, text in zip(batch["label"].to_pylist(), batch["text"]):
+            counts[label][hashed_grams(text.as_py())] += 1
+    totals = counts.sum(axis=1).tolist()
+    for number, part in enumerate(np.hsplit(counts, _TRAINING_TASKS)):
+        start = number * part.shape[1]
+        yield pa.record_batch({"start": [start], "counts": [part.tobytes()], "totals": [totals]})
+
+
+def _judge_slice(parts: pa.Table) -> pa.Table:
+    """The n-grams of a slice whose merged counts differ clearly between the classes."""
+    counts = sum(np.frombuffer(part.as_buffer(), np.int32) for part in parts["counts"])
+    counts, totals = counts.reshape(2, -1), matrix(parts["totals"]).sum(axis=0)[:, None]
+    grams = np.flatnonzero((counts[0] + counts[1] > 1) & totals.all())
+    seen = counts[:, grams].astype(np.float32)
+    shares = (totals / max(totals.sum(), 1)).astype(np.float32)
     # Smoothing by the classes' shares gives an n-gram without evidence the ratio 0.
     clean, toxic = np.log1p(seen / shares)
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / (seen.sum(axis=0) * shares))).sum(axis=0)
-    telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (abs(toxic - clean) >= MIN_RATIO))
-    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:MAX_FEATURES]])
-    return grams[best], (toxic[best] - clean[best]).astype(float)
+    start, ratios = parts["start"][0].as_py(), toxic - clean
+    judged = pa.table({"gram": start + grams, "ratio": ratios, "evidence": evidence})
+    return judged.filter((evidence >= MIN_EVIDENCE) & (abs(ratios) >= MIN_RATIO))
 
 
 def _vectors(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> DataFrame:
