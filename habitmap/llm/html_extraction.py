@@ -3,7 +3,9 @@
 A token's *occurrence vector* says how often it stands on each page of its host. Tokens that come
 from the same piece of a template share that vector. The vector is never built: a sum of hashes
 stands for it, which tasks add up piecewise, so a host may have any share of all pages and no HTML
-is shuffled for it. A second pass takes each page's template away.
+is shuffled for it. A page has all of a class's tokens or none, and the classes it has are its
+*layout*. A second pass gives each page just those and takes them away, so no template is larger
+than its page, however many layouts the host has.
 """
 
 from collections import Counter
@@ -19,11 +21,10 @@ from habitmap.llm.markup import Page, parse
 from habitmap.llm.templates import Template, slots_of
 from habitmap.llm.url_filter import host_of
 from habitmap.operators.skew import join_lookup
-from habitmap.storage import materialize, scratch_tables
+from habitmap.storage import Store, materialize, scratch_tables
 
-# A token can be part of a template if it is on this many of its host's pages and on this share.
-# The share also bounds a template: it has at most five times the tokens of an average page.
-MIN_PAGES, MIN_SHARE = 3, 0.2
+# A token can be part of a template if it is on this many of its host's pages.
+MIN_PAGES = 3
 
 _TOKEN_SCHEMA = (
     "host string, page bigint, role bigint, occurrences int, position int,"
@@ -32,16 +33,14 @@ _TOKEN_SCHEMA = (
 _HTML_BYTES = 2**21
 
 
-def extract_main_text(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per row: `page_id`, `url`, and the `text` of the article in its whole `html`.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined in page order by an empty line. Menus, headers, footers, sidebars, notices, adverts,
     forms, scripts and reader comments are left out.
 
-    A null or empty page has an empty text. A page without a host, or whose host has too few pages
+    A null or empty page has an empty text. A page without a host, or whose layout has too few pages
     for a template, is judged by its own structure; among equal regions the first wins. Repeated
     rows and null ids each get their row. Other columns are ignored, and no pages give no rows.
     """
@@ -50,15 +49,16 @@ def extract_main_text(
         "url",
         host_of(F.col("url")).alias("host"),
         F.coalesce("html", F.lit("")).alias("html"),
-    )
-    templates = host_templates(hosted, min_pages, min_share)
-    with_templates = join_lookup(hosted, templates, ["host"], "left")
+    ).withColumn("page", F.xxhash64("host", "page_id", "html"))
+    layouts, templates = layout_templates(hosted, min_pages)
+    with_layouts = join_lookup(hosted, layouts, ["page"], "left")
+    with_templates = join_lookup(with_layouts, templates, ["layout"], "left")
     return with_templates.mapInArrow(_extract, "page_id bigint, url string, text string")
 
 
-def host_templates(hosted: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per `host`, the frequent equivalence `classes` of the tokens in its pages' `html`."""
-    hosted, schema = hosted.where("host != ''"), arrow_schema(_TOKEN_SCHEMA)
+def layout_templates(hosted: DataFrame, min_pages: int) -> tuple[DataFrame, DataFrame]:
+    """The `layout` of each `page` that has one, and the equivalence `classes` of each `layout`."""
+    schema = arrow_schema(_TOKEN_SCHEMA)
 
     def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "html", _HTML_BYTES):
@@ -66,27 +66,50 @@ def host_templates(hosted: DataFrame, min_pages: int, min_share: float) -> DataF
             rows = [(*key, *token) for *key, html in pages for token in _tokens(parse(html))]
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
 
-    keyed = hosted.select("host", F.xxhash64("page_id", "html"), "html")
-    tokens = keyed.mapInArrow(list_tokens, _TOKEN_SCHEMA).groupBy("host", "role", "tag", "parent")
-    vectors = tokens.agg(
+    keyed = hosted.where("host != ''").select("host", "page", "html")
+    with scratch_tables(hosted.sparkSession) as store:
+        tokens = store(keyed.mapInArrow(list_tokens, _TOKEN_SCHEMA))
+        classes = store(_classes(tokens, min_pages, store))
+
+        tags = tokens.where("tag IS NOT NULL").select("host", "page", F.col("role").alias("lead"))
+        held = join_lookup(tags, classes.select("host", "lead"), ["host", "lead"])
+        leads = held.groupBy("host", "page").agg(F.sort_array(F.collect_set("lead")).alias("leads"))
+        layouts = store(leads.withColumn("layout", F.xxhash64("host", "leads")))
+
+        parts = layouts.drop("page").distinct().withColumn("lead", F.explode("leads")).drop("leads")
+        templates = join_lookup(parts, classes, ["host", "lead"]).groupBy("layout")
+        ranked = F.sort_array(F.collect_list(F.struct("support", "tags", "tokens")), asc=False)
+        return (
+            materialize(layouts.select("page", "layout")),
+            materialize(templates.agg(ranked["tokens"].alias("classes"))),
+        )
+
+
+def _classes(tokens: DataFrame, min_pages: int, store: Store) -> DataFrame:
+    """Each host's classes of `tokens`. The role of one of its tags, the `lead`, names a class."""
+    vectors = tokens.groupBy("host", "role", "tag", "parent").agg(
         F.count("*").alias("support"),
         F.sum(F.hash("page", "occurrences")).alias("vector"),
         (F.max("occurrences") > 1).alias("repeats"),
-        *(F.avg(name).alias(name) for name in ("position", "prose", "links")),
+        F.sum("prose").alias("prose"),
+        *(F.avg(name).alias(name) for name in ("position", "links")),
+    )
+    shared, key = store(vectors.where(F.col("support") >= min_pages)), ["host", "support", "vector"]
+    # Texts that recur without any markup of their own are repeated content, not template.
+    members = store(shared.join(shared.where("tag IS NOT NULL").select(key), key, "left_semi"))
+
+    # Layouts may word a shared slot differently, so its prose is what none of them accounts for.
+    texts = members.where("tag IS NULL AND parent IS NOT NULL")
+    worded = texts.groupBy("host", F.col("parent").alias("role")).agg(F.sum("prose").alias("fixed"))
+    prose = (F.col("prose") - F.zeroifnull("fixed")) / F.col("support")
+    members = members.join(worded, ["host", "role"], "left").withColumn("prose", prose)
+
+    token = F.struct("position", "role", "tag", "parent", "repeats", "prose", "links")
+    return members.groupBy(key).agg(
+        F.sort_array(F.collect_list(token)).alias("tokens"),
+        F.count("tag").alias("tags"),
+        F.min(F.when(F.isnotnull("tag"), F.col("role"))).alias("lead"),
     )
-
-    with scratch_tables(hosted.sparkSession) as store:
-        sizes = store(hosted.groupBy("host").agg(F.count("*").alias("pages")))
-        shared = store(vectors.where(F.col("support") >= min_pages))
-        frequent = join_lookup(shared, sizes, ["host"]).where(f"support >= {min_share} * pages")
-        token = F.struct("position", "role", "tag", "parent", "repeats", "prose", "links")
-        classes = frequent.groupBy("host", "support", "vector").agg(
-            F.sort_array(F.collect_list(token)).alias("tokens"), F.count("tag").alias("tags")
-        )
-        # Texts that recur without any markup of their own are repeated content, not template.
-        ranked = F.sort_array(F.collect_list(F.struct("support", "tags", "tokens")), asc=False)
-        hosts = classes.where("tags > 0").groupBy("host")
-        return materialize(hosts.agg(ranked["tokens"].alias("classes")))
 
 
 def _tokens(page: Page) -> Iterator[tuple]:
@@ -105,9 +128,9 @@ def _tokens(page: Page) -> Iterator[tuple]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "html", 4 * _HTML_BYTES):
-        templates, texts = {}, []
-        for host, classes, html in zip(batch["host"].to_pylist(), batch["classes"], batch["html"]):
-            if host not in templates:
-                templates[host] = Template(classes.as_py() or [])
-            texts.append(templates[host].main_text(parse(html.as_py())))
+        templates, texts, layouts = {}, [], batch["layout"].to_pylist()
+        for layout, classes, html in zip(layouts, batch["classes"], batch["html"]):
+            if layout not in templates:
+                templates[layout] = Template(classes.as_py() or [])
+            texts.append(templates[layout].main_text(parse(html.as_py())))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))

@@ -1,4 +1,4 @@
-"""A host's template, and what is left of one of its pages when the template is taken away.
+"""A layout's template, and what is left of one of its pages when the template is taken away.
 
 The template is made of equivalence classes: tokens that occur equally often on each of the host's
 pages. A class is valid on a page if its tokens keep their order there and it nests with the other
@@ -8,7 +8,7 @@ and the main text is that of the slots in the region that holds the most prose a
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from habitmap.llm.markup import REGION_TAGS, Block, Page
@@ -17,6 +17,8 @@ from habitmap.llm.markup import REGION_TAGS, Block, Page
 _RECORD_WEIGHT = 0.2
 # The template's wording counts a little too, for hosts whose pages all show the same article.
 _WORDING_WEIGHT = 0.1
+# Pages that have this share of their main text in common are copies of one article.
+_COPY_SHARE = 0.8
 
 
 @dataclass(slots=True)
@@ -47,11 +49,15 @@ def slots_of(page: Page) -> dict[int, Slot]:
 
 
 class Template:
-    """Built from a host's classes, most widely used first, each with its tokens in page order."""
+    """Built from a layout's classes, most widely used first, each with its tokens in page order.
+
+    The `prose` of a tag's token is that which varies from page to page, without any wording.
+    """
 
     def __init__(self, classes: Iterable[list[Mapping[str, Any]]]):
+        self.classes = list(classes)
         self.places, self.sizes, self.slots, wording = {}, [], {}, Counter()
-        for number, tokens in enumerate(classes):
+        for number, tokens in enumerate(self.classes):
             self.sizes.append(len(tokens))
             for index, token in enumerate(tokens):
                 self.places[token["role"]] = number, index
@@ -60,18 +66,28 @@ class Template:
                     self.slots[token["role"]] = Slot(*facts)
                 else:
                     wording[token["parent"]] += token["prose"]
+        # A class with varying text in a region of its own is a frame for content, never content.
+        regions = {self._region(role) for role, slot in self.slots.items() if slot.prose}
+        self.frames = {self.places[role][0] for role in regions if role in self.places}
+        # What sets a layout apart is woven through the markup that it shares with other layouts.
+        self.woven = set(filter(self._spans_regions, range(len(self.classes))))
         for role, slot in self.slots.items():
             slot.wording = wording[role]
+            slot.prose += slot.wording
 
     def main_text(self, page: Page) -> str:
         """The headline and the blocks of the main region that are neither wording nor furniture."""
-        slots = {role: self.slots.get(role, own) for role, own in slots_of(page).items()}
-        main = _main_slots(slots)
         wording = self.valid_tokens(page)
         blocks = [block for block in page.blocks if not block.element.is_furniture]
+        slots = {role: self.slots.get(role, own) for role, own in slots_of(page).items()}
+        for role in self._worded_slots(blocks, wording):
+            slots[role] = replace(slots[role], prose=slots[role].wording)
+        main = _main_slots(slots)
         chosen = [block for block in blocks if block.element.role in main]
+        if (copied := self._copied_article(chosen, wording)) is not None:
+            return Template(self.classes[:copied] + self.classes[copied + 1 :]).main_text(page)
         # Where nearly all is the same on every page, the pages are copies and not a template.
-        if sum(slots[role].wording - 0.8 * slots[role].prose for role in main) < 0:
+        if sum(slots[role].wording - _COPY_SHARE * slots[role].prose for role in main) < 0:
             chosen = [block for block in chosen if block.role not in wording]
             blocks = [block for block in blocks if block.role not in wording]
         return "\n\n".join(block.text for block in _headline(blocks, chosen) + chosen)
@@ -83,8 +99,45 @@ class Template:
             tokens = [token for token in tokens if self.places[token][0] != invalid]
         return set(tokens)
 
+    def _region(self, role: int) -> int | None:
+        """The nearest region at or above a slot."""
+        while role in self.slots and self.slots[role].tag not in REGION_TAGS:
+            role = self.slots[role].parent
+        return role
+
+    def _spans_regions(self, number: int) -> bool:
+        """Whether a class stands once on each of its pages, and in more than one region."""
+        tokens = self.classes[number]
+        slots = {token["role" if token["tag"] else "parent"] for token in tokens} - {None}
+        return len(set(map(self._region, slots))) > 1 and not tokens[0]["repeats"]
+
+    def _worded_slots(self, blocks: list[Block], wording: set[int]) -> set[int]:
+        """The slots that hold only a frame's wording here, whatever other layouts put in them."""
+        fixed = {role for role in wording if self.places[role][0] in self.frames}
+        filled = {block.element.role for block in blocks if block.role not in fixed}
+        return {block.element.role for block in blocks} - filled
+
+    def _copied_article(self, chosen: list[Block], wording: set[int]) -> int | None:
+        """A class that fills a wider one's main slots with the headline or nearly all the text."""
+        lengths, guests, headed = Counter(), set(), set()
+        for block in chosen:
+            number = self.places[block.role][0] if block.role in wording else None
+            lengths[number] += len(block.text)
+            if number is None or number in self.frames:
+                continue
+            slot = self.slots[block.element.role]
+            if self.places[block.element.role][0] != number:
+                guests.add(number)
+                if slot.tag == "h1":
+                    headed.add(number)
+        for number in sorted(guests, reverse=True):
+            share = lengths[number] / (lengths[number] + lengths[None])
+            if number in headed or share >= _COPY_SHARE:
+                return number
+        return None
+
     def _first_invalid(self, tokens: list[int]) -> int | None:
-        """A class that is out of order, or the rarer of two that overlap without nesting."""
+        """A class that is out of order, or the rarer of two that overlap, unless it is woven."""
         expected, unfinished = [0] * len(self.sizes), []
         for number, index in map(self.places.get, tokens):
             if index != expected[number]:
@@ -92,10 +145,12 @@ class Template:
             if index == 0:
                 unfinished.append(number)
             elif unfinished[-1] != number:
-                return max(number, unfinished[-1])
+                for inner in reversed(unfinished[unfinished.index(number) + 1 :]):
+                    if max(number, inner) not in self.woven:
+                        return max(number, inner)
             expected[number] = (index + 1) % self.sizes[number]
             if expected[number] == 0:
-                unfinished.pop()
+                unfinished.remove(number)
         return max(unfinished, default=None)
 
 

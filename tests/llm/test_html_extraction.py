@@ -87,6 +87,42 @@ def test_the_template_finds_what_no_single_page_shows(spark, request, large):
     assert tuple(row.text for row in found) == articles
 
 
+def in_layout(layout: str, numbers: range, renamed: str = "qrstuvwx") -> list[tuple[str, str]]:
+    """Unmarked pages with a wording of their own, in which the `renamed` class names differ too."""
+    pages = []
+    for page, article in map(unmarked_page, numbers):
+        page = re.sub(f"(class='?)([{renamed}])", rf"\1{layout}\2", page)
+        pages.append((re.sub("(biscuits|letter|readers|rights)", rf"{layout} \1", page), article))
+    return pages
+
+
+def assert_articles_on_one_host(spark, pages: list[tuple[str, str]]) -> None:
+    rows = [(n, f"http://large.example/{n}", page) for n, (page, _) in enumerate(pages)]
+    found = sorted(extract_main_text(frame(spark, rows, SCHEMA)).collect())
+    assert [row.text for row in found] == [article for _, article in pages]
+
+
+@pytest.mark.parametrize("name", ["story", "r"], ids=["own markup", "shared markup"])
+def test_a_rare_layout_of_a_large_host_has_its_template(spark, name):
+    articles = [prose(200, 2000 + n) for n in range(300)]
+    common = [(f"<div class={name}><p>{article}</div>", article) for article in articles]
+    assert_articles_on_one_host(spark, [*map(unmarked_page, range(12)), *common])
+
+
+@pytest.mark.parametrize("renamed", ["qrstuvwx", "x"])
+def test_six_equally_common_layouts_each_have_their_template(spark, renamed):
+    layouts = (in_layout(x, range(8 * n, 8 * n + 8), renamed) for n, x in enumerate("bcefgh"))
+    assert_articles_on_one_host(spark, [page for layout in layouts for page in layout])
+
+
+def test_copies_of_an_article_with_rare_markup_are_no_layout(spark):
+    page, article = unmarked_page(40)
+    quoting = page.replace("<div class=t>", "<blockquote>So it goes.</blockquote><div class=t>")
+    copies = [quoting.replace(prose(20, 740), prose(20, 800 + n)) for n in range(3)]
+    expected = [(copy, f"{article}\n\nSo it goes.") for copy in copies]
+    assert_articles_on_one_host(spark, [*map(unmarked_page, range(30)), *expected])
+
+
 def test_repeated_content_and_odd_rows_keep_their_text(spark):
     copy, huge = f"<nav>menu</nav><div><h1>Title</h1><p>{LONG}</div>", prose(200_000, seed=1)
     rows = [(1, "http://copies.example/", copy, f"Title\n\n{LONG}")] * 5
