@@ -16,19 +16,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitmap.frames import spread
-from habitmap.llm.arrays import lists, matrix
+from habitmap.llm.arrays import flat, lists, matrix, run_bounds
 from habitmap.llm.components import connected_components, contracted
 from habitmap.llm.quantizers import InvertedIndex
 from habitmap.operators.skew import join_lookup
 from habitmap.storage import Store, materialize, scratch_tables
 
-_LISTED = "node bigint, copies bigint, vector array<double>, list bigint"
-_MEMBER_SCHEMA = f"{_LISTED}, code array<tinyint>, error float"
-_PROBE_SCHEMA = f"{_LISTED}, is_own boolean"
+_MEMBER_SCHEMA = (
+    "node bigint, copies bigint, vector array<double>, list bigint,"
+    " code array<tinyint>, error float, probed array<bigint>"
+)
 # What a tile found for a vector: how many others it links with, or a node it is connected to.
 _FOUND_SCHEMA = "node bigint, links bigint, root bigint"
 _QUERIES_AT_ONCE = 256
@@ -105,7 +107,9 @@ def _search(
 
     plain = nodes.select("node", "copies", "vector")
     members = store(plain.mapInArrow(partial(_file, index), _MEMBER_SCHEMA))
-    probes = members.drop("code", "error").mapInArrow(partial(_probe, index), _PROBE_SCHEMA)
+    # Aliased, so that Spark can tell the columns of a tile's two sides apart.
+    aliases = (f"{name} AS {name}" for name in plain.columns)
+    probes = members.selectExpr(*aliases, "list AS home", "explode(probed) AS list")
 
     def block_counts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count("*") / settings.tile_rows).alias(name))
@@ -131,7 +135,7 @@ def _units(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _file(index: InvertedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector with its list, its residual's code, and how far that code is off."""
+    """Each vector with its list, its residual's code, how far that is off, and what it probes."""
     for batch in batches:
         vectors = _units(batch["vector"])
         own = index.lists_of(vectors)
@@ -139,19 +143,16 @@ def _file(index: InvertedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         codes = index.fine.encode(residuals)
         errors = np.linalg.norm(residuals - index.fine.decode(codes), axis=1)
         code = lists(np.arange(len(codes) + 1) * codes.shape[1], codes.astype(np.int8).ravel())
-        names = [*batch.schema.names, "list", "code", "error"]
-        yield pa.record_batch([*batch.columns, own, code, errors], names=names)
+        names = [*batch.schema.names, "list", "code", "error", "probed"]
+        probed = _probed(index, vectors)
+        yield pa.record_batch([*batch.columns, own, code, errors, probed], names=names)
 
 
-def _probe(index: InvertedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector once per list it probes. Two lists' pairs are left to the higher of the two."""
-    for whole in batches:
-        for start in range(0, len(whole), _QUERIES_AT_ONCE):
-            batch = whole.slice(start, _QUERIES_AT_ONCE)
-            rows, probed = index.probes(_units(batch["vector"]))
-            own = batch["list"].to_numpy()[rows]
-            probes = batch.drop_columns("list").take(rows).append_column("list", pa.array(probed))
-            yield probes.append_column("is_own", pa.array(probed == own)).filter(probed >= own)
+def _probed(index: InvertedIndex, vectors: np.ndarray) -> pa.ListArray:
+    """For each vector the lists that it probes, its own among them."""
+    starts = range(0, len(vectors), _QUERIES_AT_ONCE)
+    probes = (index.probes(vectors[start : start + _QUERIES_AT_ONCE]) for start in starts)
+    return pa.concat_arrays([lists(run_bounds(rows), probed) for rows, probed in probes])
 
 
 def _search_tile(
@@ -176,7 +177,12 @@ def _search_tile(
 def _near_pairs(
     index: InvertedIndex, cosine: float, filed: pa.Table, asking: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers in both tables of the pairs that link. Within a list, the lower node asks."""
+    """Row numbers in both tables of the pairs that link.
+
+    Where two vectors probe each other's lists the lower node asks, so that the pair counts once.
+    """
+    homes, home_of = np.unique(asking["home"].to_numpy(), return_inverse=True)
+    probes_back = _probing(filed, homes)
     members, codes = _units(filed["vector"]), matrix(filed["code"]).view(np.uint8)
     reach = (math.sqrt(2 - 2 * cosine) + filed["error"].to_numpy()[:, None] + _ROUNDING) ** 2
     for start in range(0, len(asking), _QUERIES_AT_ONCE):
@@ -185,7 +191,7 @@ def _near_pairs(
         residuals = index.residuals(queries, some["list"].to_numpy())
         shortlist = index.fine.asymmetric_distances(codes, residuals) <= reach
         is_higher = filed["node"].to_numpy()[:, None] > some["node"].to_numpy()
-        shortlist &= is_higher | ~some["is_own"].to_numpy()
+        shortlist &= is_higher | ~probes_back[:, home_of[start : start + len(some)]]
 
         rows, columns = np.flatnonzero(shortlist.any(axis=1)), np.flatnonzero(shortlist.any(axis=0))
         exact = members[rows] @ queries[columns].T >= cosine
@@ -193,6 +199,15 @@ def _near_pairs(
         yield rows[found_rows], start + columns[found_columns]
 
 
+def _probing(filed: pa.Table, homes: np.ndarray) -> np.ndarray:
+    """Whether each member (row) probes each of these sorted lists (column)."""
+    probed = flat(filed["probed"])
+    rows = np.repeat(np.arange(len(filed)), pc.list_value_length(filed["probed"]).to_numpy())
+    probing, among = np.zeros((len(filed), len(homes)), bool), np.isin(probed, homes)
+    probing[rows[among], np.searchsorted(homes, probed[among])] = True
+    return probing
+
+
 def _linked_nodes(nodes: DataFrame, found: DataFrame, store: Store) -> DataFrame:
     """`n_links` and `component_id` for each content that has copies or links."""
     roots = connected_components(found.where("root IS NOT NULL").select("node", "root"), store)

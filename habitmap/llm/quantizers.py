@@ -19,6 +19,9 @@ CODEBOOK_SIZE = 256
 _ROWS_PER_CENTROID = 16
 _KMEANS_PASSES = 8
 _BLOCK_ROWS = 1024
+_BLOCK_PAIRS = 2**22
+# This many of the sample's rows are turned towards their neighbours to calibrate the probes.
+_CALIBRATION_ROWS = 8192
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,11 @@ class InvertedIndex:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, cosine: float, recall: float) -> Self:
-        """About `lists` lists, probed so as to find the share `recall` of pairs at `cosine`."""
+        """About `lists` lists, probed so as to find the share `recall` of pairs at `cosine`.
+
+        Where components are correlated, neighbours differ along the very axes that divide the
+        lists. So the share must hold towards the sample's own neighbours as well as at random.
+        """
         sample = sample.astype(np.float32)
         side = max(min(math.ceil(math.sqrt(lists)), len(sample) // _ROWS_PER_CENTROID), 1)
         coarse = ProductQuantizer.fit(sample, 2, side)
@@ -76,9 +83,14 @@ class InvertedIndex:
         subspaces = min(math.ceil(sample.shape[1] / SUBSPACE_WIDTH), MAX_SUBSPACES)
         fine = ProductQuantizer.fit(residuals, subspaces, CODEBOOK_SIZE)
 
-        to_other_list = sample - coarse.decode(coarse.encode(_turned(sample, cosine)))
-        needed = (to_other_list**2).sum(axis=1) - (residuals**2).sum(axis=1)
-        return cls(coarse, fine, max(float(np.quantile(needed, recall, method="higher")), 0) + 1e-5)
+        slack = 0
+        noise = np.random.default_rng(0).standard_normal(sample.shape, np.float32)
+        for targets in (noise, _neighbours(sample[:_CALIBRATION_ROWS], sample, cosine)):
+            rows, to_own_list = sample[: len(targets)], residuals[: len(targets)]
+            to_other_list = rows - coarse.decode(coarse.encode(_turned(rows, targets, cosine)))
+            needed = (to_other_list**2).sum(axis=1) - (to_own_list**2).sum(axis=1)
+            slack = max(slack, float(np.quantile(needed, recall, method="higher")))
+        return cls(coarse, fine, slack + 1e-5)
 
     def lists_of(self, vectors: np.ndarray) -> np.ndarray:
         first, second = self.coarse.encode(vectors).T
@@ -124,9 +136,18 @@ def _kmeans(points: np.ndarray, size: int) -> np.ndarray:
     return centroids
 
 
-def _turned(vectors: np.ndarray, cosine: float) -> np.ndarray:
-    """Each unit vector, turned in a random direction until it has this cosine with what it was."""
-    aside = np.random.default_rng(0).standard_normal(vectors.shape, np.float32)
-    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+def _neighbours(vectors: np.ndarray, sample: np.ndarray, cosine: float) -> np.ndarray:
+    """For each of the sample's first `vectors`, the other row that is closest to this cosine."""
+    found, step = [], max(_BLOCK_PAIRS // len(sample), 1)
+    for start in range(0, len(vectors), step):
+        gaps = abs(vectors[start : start + step] @ sample.T - cosine)
+        np.fill_diagonal(gaps[:, start:], np.inf)
+        found.append(gaps.argmin(axis=1))
+    return sample[np.concatenate(found)]
+
+
+def _turned(vectors: np.ndarray, targets: np.ndarray, cosine: float) -> np.ndarray:
+    """Each unit vector, turned towards its target until it has this cosine with what it was."""
+    aside = targets - (targets * vectors).sum(axis=1, keepdims=True) * vectors
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     return cosine * vectors + math.sqrt(1 - cosine**2) * aside

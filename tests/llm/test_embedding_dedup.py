@@ -46,6 +46,21 @@ def test_nearly_all_pairs_just_above_the_cosine_are_found_and_none_below(spark):
     assert all(row.kept and not row.n_links for row in rows[1500:2000] + rows[3500:])
 
 
+@pytest.mark.parametrize("rank, width", [(8, 64), (16, 64), (32, 384)])
+def test_correlated_vectors_in_many_lists_reach_the_recall(spark, rank, width):
+    random = np.random.default_rng(4)
+    seeds = units(random.normal(size=(2000, rank)))
+    axes = np.linalg.qr(random.normal(size=(width, rank))).Q.T
+    vectors = np.vstack([seeds, partners(random, seeds, 0.951)]) @ axes
+    settings = SearchSettings(list_rows=16)
+    rows = embedding_groups(frame(spark, enumerate(vectors.tolist()), SCHEMA), settings).collect()
+    found = np.array([row.n_links for row in sorted(rows)])
+    expected = (vectors @ vectors.T >= settings.cosine).sum(axis=1) - 1
+    assert (found <= expected).all()
+    recall = found.sum() / expected.sum()
+    assert recall >= settings.recall
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_crowd_cut_into_tiles_has_every_link_counted_once(spark):
     random = np.random.default_rng(2)
