@@ -94,6 +94,7 @@ def stream_retrain_on_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = fresh_folder(spark, "stream-retraining")
     history, first_model = read_table(spark, sf_dir, "login_activity"), model_path(output)
     train(history, ["record_id"], MEASURES).save(spark, first_model)
-    arrivals = stream_table(spark, sf_dir, "login_arrivals")
+    # A new model takes over from the next batch, so each file is a batch of its own.
+    arrivals = stream_table(spark, sf_dir, "login_arrivals", batch_files=1)
     retraining.start_retraining(arrivals, history, first_model, output).awaitTermination()
     return retraining.read_verdicts(spark, output)

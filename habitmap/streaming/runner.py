@@ -23,19 +23,28 @@ STATE_SETTINGS = {
 }
 
 
-def stream_reader(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
+def stream_reader(spark: SparkSession, batch_files: int | None = None) -> DataStreamReader:
+    """Reads micro-batches of `batch_files` files, or else of `BATCH_BYTES`, oldest files first."""
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+    if batch_files is None:
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.option("maxFilesPerTrigger", batch_files)
 
 
-def read_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, schema: str, batch_files: int | None = None
+) -> DataFrame:
     """The Parquet files that land in a folder, under a declared schema."""
-    return stream_reader(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
+    reader = stream_reader(spark, batch_files)
+    return reader.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A login table as a stream, read where it lies."""
+def stream_table(
+    spark: SparkSession, folder: str, name: str, batch_files: int | None = None
+) -> DataFrame:
+    """A login table as a stream, read where it lies, `batch_files` files at a time if given."""
     # A stream's path must be a folder unless it is a pattern, which may also match a single file.
-    return read_stream(spark, f"{folder}/{{{name}.parquet}}", TABLE_SCHEMAS[name])
+    return read_stream(spark, f"{folder}/{{{name}.parquet}}", TABLE_SCHEMAS[name], batch_files)
 
 
 def start(

@@ -260,6 +260,28 @@ def test_every_delivery_is_judged_by_the_model_of_its_time(spark, sample_tables)
     assert_verdicts(retraining.read_verdicts(spark, output), sample_tables, centers)
 
 
+def test_a_stored_feed_of_several_files_meets_the_refitted_model(spark, small_tables, tmp_path):
+    history = pq.read_table(f"{small_tables}/login_activity.parquet")
+    pq.write_table(history, tmp_path / "login_activity.parquet")
+    landing, random = tmp_path / "login_arrivals.parquet", np.random.default_rng(9)
+    landing.mkdir()
+    # Made up for the test: logins far busier than the history's, some of them delivered twice.
+    sent = datetime(2025, 7, 1, tzinfo=UTC)
+    rows = [
+        {"delivery_id": key, "record_id": key, "login_date": sent.date(), "sent_at": sent}
+        | dict(zip(MEASURES, random.poisson(500 + 200 * (key % 2), 10).tolist()))
+        for key in range(400)
+    ]
+    for number, part in enumerate([rows[:300], rows[250:]]):
+        file = landing / f"{number}.parquet"
+        pq.write_table(small_frame(spark, part, ARRIVAL_SCHEMA).toArrow(), file)
+        os.utime(file, (sent.timestamp() + 60 * number,) * 2)
+
+    verdicts = streams.stream_retrain_on_drift(spark, str(tmp_path)).collect()
+    versions = sorted((row.delivery_id, row.model_version) for row in verdicts)
+    assert versions == [(key, int(key >= 300)) for key in range(400)]
+
+
 def weekly_verdicts(spark, feed: Feed, levels: list[float], intruders: int = 0, **options):
     """Train on one week of quiet and busy accounts, then deliver a week at each further level.
 
