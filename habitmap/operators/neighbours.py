@@ -2,12 +2,13 @@
 
 A k-d tree, grown on a bounded sample, cuts the history into cells, whose bounding boxes are then
 measured on all rows. A query first searches the nearest box. That gives it a radius, and it goes on
-to just the boxes that reach inside it. Both sides are packed into blocks of bounded size, so a cell
-full of copies or a crowd of queries is spread over tasks.
+to just the boxes that reach inside it, and in those to just the rings of points that do. Both sides
+are packed into blocks of bounded size, so a cell full of copies or a crowd of queries is spread
+over tasks.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,18 +16,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitmap.frames import arrow_schema, small_frame
-from habitmap.functions.blocks import as_matrix, squared_distances
+from habitmap.frames import arrow_schema, small_frame, spread
+from habitmap.functions.blocks import as_matrix
+from habitmap.functions.rings import nearest_within
 from habitmap.storage import materialize, scratch_tables
 
 CELL_ROWS = 1024
-# Every task holds all boxes. Beyond 2^16 cells they grow in size instead of in number.
+# An unusual query reaches a fixed share of the cells and is copied to each. So beyond 2^10 cells
+# they grow in size instead of in number, until they hold `LARGE_CELL_ROWS`.
+USUAL_DEPTH = 10
+LARGE_CELL_ROWS = 2**19
+# Every task holds all boxes, so there are never more than 2^16.
 MAX_DEPTH = 16
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 10_000
 NEIGHBOUR_SCHEMA = "id bigint, neighbour_id bigint, dist double, position int"
 
 _SAMPLE_PER_CELL = 8
-_BLOCK_SCHEMA = "cell bigint, ids binary, points binary, low array<double>, high array<double>"
+_ROUTED_ROWS = 2048
+_SENT_SCHEMA = "id bigint, features array<double>, radius double, cell bigint"
+_BLOCK_SCHEMA = (
+    "cell bigint, ids binary, points binary, radii binary, low array<double>, high array<double>"
+)
 _FOUND_SCHEMA = "id bigint, neighbour_id bigint, dist double"
 
 # For a batch, pairs of a row's number and a cell that the row goes to.
@@ -44,24 +54,27 @@ def nearest_neighbours(
     spark, size = history.sparkSession, history.count()
     if not size:
         return small_frame(spark, [], NEIGHBOUR_SCHEMA)
-    depth = min((size // cell_rows).bit_length(), MAX_DEPTH)
+    usual = min((size // cell_rows).bit_length(), USUAL_DEPTH)
+    depth = min(max(usual, (size // LARGE_CELL_ROWS).bit_length()), MAX_DEPTH)
     sample = history.orderBy(F.xxhash64("id")).limit(_SAMPLE_PER_CELL << depth).toArrow()
     tree = _grow(as_matrix(sample["features"]), depth)
 
     with scratch_tables(spark) as store:
-        blocks = store(_blocks(history, partial(_descend, *tree)))
+        blocks = store(_blocks(history.withColumn("radius", F.lit(0.0)), partial(_descend, *tree)))
         boxes = _boxes(blocks, len(sample["features"][0]))
 
-        def search(asking: DataFrame) -> DataFrame:
-            visits = _blocks(asking, partial(_visit, *boxes)).select("cell", "ids", "points")
-            met = visits.toDF("cell", "query_ids", "queries").join(blocks.hint("merge"), "cell")
+        def search(asking: DataFrame, is_first: bool) -> DataFrame:
+            visits = _blocks(asking, partial(_visit, *boxes, is_first))
+            visits = visits.selectExpr("cell", "ids AS query_ids", "points AS queries", "radii")
+            met = visits.join(blocks.select("cell", "ids", "points").hint("merge"), "cell")
             return met.mapInArrow(partial(_search_blocks, count), _FOUND_SCHEMA)
 
         asking = store(queries.select("id", "features"))
-        first = store(_best(search(asking), count))
+        first = store(_best(search(asking.withColumn("radius", F.lit(math.inf)), True), count))
         radii = first.where(F.col("position") == count).select("id", F.col("dist") / slack)
         bounded = asking.join(radii.toDF("id", "radius"), "id", "left").fillna(math.inf, "radius")
-        return materialize(_best(first.drop("position").union(search(bounded)), count))
+        others = search(spread(bounded, "features"), False)
+        return materialize(_best(first.drop("position").union(others), count))
 
 
 def _grow(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,14 +107,14 @@ def _boxes(blocks: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _visit(
-    cells: np.ndarray, low: np.ndarray, high: np.ndarray, batch: pa.RecordBatch
+    cells: np.ndarray, low: np.ndarray, high: np.ndarray, is_first: bool, batch: pa.RecordBatch
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's nearest box or, once it has a `radius`, all other boxes within that."""
+    """Each query's nearest box at first, and after that all other boxes within its `radius`."""
     found = []
     for row, point in enumerate(as_matrix(batch["features"])):
         gaps = np.linalg.norm(point - point.clip(low, high), axis=1)
         chosen = np.arange(len(cells)) == gaps.argmin()
-        if "radius" in batch.schema.names:
+        if not is_first:
             chosen = ~chosen & (gaps <= batch["radius"][row].as_py() * (1 + 1e-12))
         found.append(cells[chosen])
     return np.repeat(np.arange(len(batch)), [len(own) for own in found]), np.concatenate(found)
@@ -112,41 +125,39 @@ def _blocks(vectors: DataFrame, route: Route) -> DataFrame:
     block_type = arrow_schema(_BLOCK_SCHEMA)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _at_most(batches, BLOCK_ROWS):
-            rows, cells = route(batch)
-            yield batch.select(["id", "features"]).take(rows).append_column("cell", pa.array(cells))
+        for batch in _at_most(batches, _ROUTED_ROWS):
+            routes = pa.record_batch(list(route(batch)), names=["row", "cell"])
+            for some in _at_most([routes], BLOCK_ROWS):
+                yield batch.take(some["row"]).append_column("cell", some["cell"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _at_most(batches, BLOCK_ROWS):
             cells, starts = np.unique(batch["cell"], return_index=True)
-            columns = batch["id"].to_numpy(), as_matrix(batch["features"])
+            columns = batch["id"], as_matrix(batch["features"]), batch["radius"]
+            parts = (np.split(np.asarray(own), starts[1:]) for own in columns)
             packed = [
                 {"cell": cell, "ids": ids.tobytes(), "points": points.tobytes()}
-                | {"low": points.min(axis=0), "high": points.max(axis=0)}
-                for cell, ids, points in zip(cells, *(np.split(own, starts[1:]) for own in columns))
+                | {"radii": radii.tobytes(), "low": points.min(axis=0), "high": points.max(axis=0)}
+                for cell, ids, points, radii in zip(cells, *parts)
             ]
             yield pa.RecordBatch.from_pylist(packed, block_type)
 
-    sent = vectors.mapInArrow(send, "id bigint, features array<double>, cell bigint")
+    sent = vectors.select("id", "features", "radius").mapInArrow(send, _SENT_SCHEMA)
     by_cell = sent.hint("rebalance", "cell").sortWithinPartitions("cell")
     return by_cell.mapInArrow(pack, _BLOCK_SCHEMA)
 
 
-def _at_most(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def _at_most(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
 def _search_blocks(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for met in (row for batch in _at_most(batches, 1) for row in batch.to_pylist()):
         ids, query_ids = (np.frombuffer(met[name], np.int64) for name in ("ids", "query_ids"))
-        points = np.frombuffer(met["points"]).reshape(len(ids), -1)[ids.argsort()]
+        points = np.frombuffer(met["points"]).reshape(len(ids), -1)
         queries = np.frombuffer(met["queries"]).reshape(len(query_ids), -1)
-        distances, rows = squared_distances(points, queries), np.arange(len(queries))
-        for _ in range(min(count, len(ids))):
-            nearest = np.nanargmin(distances, axis=1)
-            columns = [query_ids, np.sort(ids)[nearest], np.sqrt(distances[rows, nearest])]
-            yield pa.record_batch(columns, names=["id", "neighbour_id", "dist"])
-            distances[rows, nearest] = np.nan
+        rows, *found = nearest_within(ids, points, queries, np.frombuffer(met["radii"]), count)
+        yield pa.record_batch([query_ids[rows], *found], names=["id", "neighbour_id", "dist"])
 
 
 def _best(found: DataFrame, count: int) -> DataFrame:
