@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from habitmap.llm.arrays import binaries, by_size, ranges, utf8
+from habitmap.llm.arrays import binaries, by_size, lists, utf8
 from habitmap.llm.rows import text_or_empty
 
 # Ids are stored as binary, one little-endian unsigned 32-bit number after another.
 ID_TYPE = np.dtype("<u4")
-# A worker forgets the words it has met once they take this much. Their ids take about twice that.
+# A worker forgets the words it has met once they and their ids take this much.
 CACHE_BYTES = 2**25
 
-_TEXT_BYTES = 2**22
+# Encoding takes many times the size of the texts at hand.
+_TEXT_BYTES = 2**20
 _TEXTS_PER_CALL = 1024
+_KNOWN_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.list_(pa.from_numpy_dtype(ID_TYPE))})
 _PROBE = "A PROBE,  with\tfour\nkinds of Space... and so.on, e.g. this. "
 
 # Ids of several texts one after another, and where each text's ids start and the last one's end.
@@ -90,14 +92,17 @@ class WordEncoder:
         self.special = re.compile(b"|".join(re.escape(t.content.encode().lower()) for t in added))
         self._forget()
 
+    @property
+    def words(self) -> pa.ChunkedArray:
+        return self.known["word"]
+
     def encode(self, texts: pa.Array) -> Encoded:
-        if self.words.nbytes > CACHE_BYTES:
+        if self.known.nbytes > CACHE_BYTES:
             self._forget()
         split = _plain_words([self._lowered(text) for text in utf8(texts)])
-        numbers = self._learn(split.values)
-        lengths = np.diff(self.bounds)[numbers]
-        text_bounds = np.cumulative_sum(lengths, include_initial=True)[split.offsets.to_numpy()]
-        return self.ids[ranges(self.bounds[numbers], lengths)], text_bounds
+        coded = pc.dictionary_encode(split.values)
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        return ids.values.to_numpy(), ids.offsets.take(split.offsets).to_numpy()
 
     def agrees_on(self, text: str) -> bool:
         """Whether a text gets the ids that it gets as a whole."""
@@ -107,24 +112,22 @@ class WordEncoder:
         """A to Z in lower case, unless the text spells a special token, whose case does matter."""
         return text if self.special.search(lowered := text.lower()) else lowered
 
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Each word's number among the known ones, which new words join at the end."""
-        coded = pc.dictionary_encode(words)
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. New ones join the known words, which are not copied for it."""
         # Looking the known words up among the few at hand keeps the hash table small.
-        places = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
-        numbers = np.full(len(coded.dictionary), -1)
-        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        places = pc.index_in(self.words, words)
+        met, met_ids = places.drop_null().to_numpy(), self.known["ids"].filter(places.is_valid())
 
-        new = coded.dictionary.filter(numbers < 0)
-        numbers[numbers < 0] = len(self.words) + np.arange(len(new))
-        ids, bounds = self.encoder.encode(new)
-        self.bounds = np.concatenate([self.bounds, bounds[1:] + len(self.ids)])
-        self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate([self.ids, ids])
-        return numbers[coded.indices.to_numpy()]
+        new = np.delete(np.arange(len(words)), met)
+        ids, bounds = self.encoder.encode(new_words := words.take(new))
+        new_ids = lists(bounds, ids)
+        if len(new):
+            learnt = pa.table([new_words, new_ids], schema=_KNOWN_SCHEMA)
+            self.known = pa.concat_tables([self.known, learnt])
+        return pa.concat_arrays([*met_ids.chunks, new_ids]).take(np.append(met, new).argsort())
 
     def _forget(self) -> None:
-        self.words = pa.array([], pa.string())
-        self.ids, self.bounds = self.encoder.encode(self.words)
+        self.known = _KNOWN_SCHEMA.empty_table()
 
 
 def _plain_words(texts: list[bytes]) -> pa.ListArray:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from habitmap.llm import queries, tokens
+from habitmap.llm.arrays import by_size
 from habitmap.llm.packing import assemble, pack, place
 from habitmap.llm.tokens import WordEncoder, tokenize, tokenizer_file
 from tests.llm.support import bag, frame, odd_documents, prose, stored_rows
@@ -92,6 +94,21 @@ def test_the_words_remembered_are_bounded(word_encoder, monkeypatch):
         assert len(word_encoder.words) <= 400
 
 
+def test_a_large_batch_of_texts_is_encoded_in_little_memory(word_encoder):
+    batch = pa.record_batch({"text": [prose(1000, seed=1)] * 1500})
+    before, most = pa.total_allocated_bytes(), 0
+    tracemalloc.start()
+    try:
+        for part in by_size([batch], "text", tokens._TEXT_BYTES):
+            ids, bounds = word_encoder.encode(part["text"])
+            assert len(bounds) == len(part) + 1 and bounds[-1] == len(ids)
+            held = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+            most = max(most, held)
+    finally:
+        tracemalloc.stop()
+    assert batch.nbytes > 2**22 and most < 2**24
+
+
 def test_a_tokenizer_that_reads_spaces_gets_whole_texts(spark):
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  spaces,\nand a line"
     expected = ids_of(Tokenizer.from_file(path), text)
