@@ -12,6 +12,7 @@ pre-aggregated `groupBy`, so no group or repeated value can overload a task.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -37,7 +38,7 @@ BIN_BITS = 8
 SLICES = 32_768
 # It cuts a larger one into fewer slices, so that each task's counts are far fewer than its rows.
 WIDE_SLICES = 2048
-# The slices collected in one pass. With many brackets open, each gets fewer and takes more passes.
+# The slices counted in one pass. With many brackets open, each gets fewer and takes more passes.
 COLLECTED_SLICES = 2**21
 
 
@@ -58,11 +59,13 @@ def column_quantiles(
 ) -> dict[str, dict[str, float | None]]:
     """For each column, `n` and the named quantiles. Null and NaN are skipped.
 
-    Only bin counts are collected. Later passes read just the columns that are still open.
+    Only the bins that hold a wanted position are collected. Later passes read just the columns
+    that are still open.
     """
     values = _stacked(frame, map(sql.measure, columns))
-    histograms = _collect_bins(values.withColumn("bin", _coarse_bin(F.col("value"))), columns)
-    counts = {column: int(bins["size"].sum()) for column, bins in histograms.items()}
+    binned = values.withColumn("bin", _coarse_bin(F.col("value")))
+    histograms = _collect_bins(binned, columns, _wanted_positions(quantiles))
+    counts = {column: bins["n"].iloc[0].item() for column, bins in histograms.items()}
     searches = {
         (column, position): _enclose(column, histograms[column], position)
         for column, n in counts.items()
@@ -71,7 +74,11 @@ def column_quantiles(
     }
     while brackets := sorted({found for found, _ in searches.values() if found.low < found.high}):
         share = min(slices, max(COLLECTED_SLICES // len(brackets), 2))
-        histograms = _collect_bins(_sliced(frame, brackets, share), brackets)
+        inside = defaultdict(list)
+        for bracket, position in searches.values():
+            inside[bracket].append(position)
+        positions = F.array(*(constant_array(inside[own]) for own in brackets))[F.col("series")]
+        histograms = _collect_bins(_sliced(frame, brackets, share), brackets, positions)
         for search, (bracket, position) in searches.items():
             if bracket in histograms:
                 searches[search] = _enclose(bracket.column, histograms[bracket], position)
@@ -188,18 +195,19 @@ def _sliced(frame: DataFrame, brackets: Sequence[_Bracket], slices: int) -> Data
     return values.withColumn("bin", _slice(F.col("value"), bounds[0], bounds[1], bounds[2], slices))
 
 
-def _collect_bins(values: DataFrame, labels: Sequence) -> dict:
-    """The ascending bins of each series that has values, under the series' label."""
-    bins = values.groupBy("series", "bin").agg(*_bin_contents()).drop("bin").toArrow().to_pandas()
-    return {labels[series]: rows for series, rows in bins.sort_values("low").groupby("series")}
+def _collect_bins(values: DataFrame, labels: Sequence, positions: Column) -> dict:
+    """The ascending bins that hold any of a series' `positions`, under the series' label."""
+    bins = _counted(values.groupBy("series", "bin").agg(*_bin_contents()).drop("bin"), ["series"])
+    is_wanted = F.exists(positions, lambda at: (at - F.col("start")).between(0, F.col("size") - 1))
+    wanted = bins.where(is_wanted).toArrow().to_pandas()
+    return {labels[series]: rows for series, rows in wanted.sort_values("start").groupby("series")}
 
 
 def _enclose(column: str, bins: pd.DataFrame, position: int) -> tuple[_Bracket, int]:
     """The bin that holds a position, and the position counted from the start of that bin."""
-    ends = bins["size"].to_numpy().cumsum()
-    index = np.searchsorted(ends, position, side="right")
-    low, high, size = (bins[name].iloc[index].item() for name in ("low", "high", "size"))
-    return _Bracket(column, low, high, size), position - (int(ends[index]) - size)
+    index = bins["start"].searchsorted(position, side="right") - 1
+    *bracket, start = (bins[name].iloc[index].item() for name in ("low", "high", "size", "start"))
+    return _Bracket(column, *bracket), position - start
 
 
 def _binned(values: DataFrame) -> DataFrame:
@@ -211,12 +219,18 @@ def _first_brackets(
     bins: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Two searches for each group and quantile, each with the bin that holds its position."""
+    searches = F.posexplode(_wanted_positions(quantiles)).alias("search", "position")
+    return _enclosing(_counted(bins, keys).select("*", searches))
+
+
+def _wanted_positions(quantiles: Mapping[str, float]) -> Column:
+    """The two `_positions` of every quantile among `n` values."""
     last = F.col("n") - 1
-    positions = [edge(last * q) for q in quantiles.values() for edge in (F.floor, F.ceil)]
-    counted = _with_start(bins, keys).withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
-    return _enclosing(
-        counted.select("*", F.posexplode(F.array(*positions)).alias("search", "position"))
-    )
+    return F.array(*(edge(last * q) for q in quantiles.values() for edge in (F.floor, F.ceil)))
+
+
+def _counted(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _with_start(bins, keys).withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
 
 
 def _window_brackets(

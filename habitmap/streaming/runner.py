@@ -1,13 +1,14 @@
 """Reading feeds as streams, and starting queries on them."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from habitmap.frames import cached
 from habitmap.schemas import TABLE_SCHEMAS
-from habitmap.session import unless_set
+from habitmap.session import overriding, unless_set
 
 # A backlog is worked off in micro-batches of about this size.
 BATCH_BYTES = 64 * 2**30
@@ -21,6 +22,11 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+STATE_STORES_SETTING = "spark.habitmap.stateStores"
+# A checkpoint keeps its number of stores for good, and a cluster may be far from its full size yet.
+MIN_CLUSTER_STORES = 16
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def stream_reader(spark: SparkSession, batch_files: int | None = None) -> DataStreamReader:
@@ -47,6 +53,18 @@ def stream_table(
     return read_stream(spark, f"{folder}/{{{name}.parquet}}", TABLE_SCHEMAS[name], batch_files)
 
 
+def few_state_stores(spark: SparkSession) -> AbstractContextManager[None]:
+    """A query started in this block has a state store per core, or `STATE_STORES_SETTING` of them.
+
+    In every batch, however small, each store's task reports back with a metric of every store.
+    So a stream of many batches cannot afford one for each of the session's shuffle partitions.
+    """
+    context = spark.sparkContext
+    fewest = 1 if context.master.startswith("local") else MIN_CLUSTER_STORES
+    stores = min(max(context.defaultParallelism, fewest), int(spark.conf.get(_PARTITIONS)))
+    return overriding(spark, _PARTITIONS, spark.conf.get(STATE_STORES_SETTING, str(stores)))
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -55,7 +73,7 @@ def start(
     settings = dict(STATE_SETTINGS)
     if spark.sparkContext.master.startswith("local"):
         # Streams are not planned adaptively, and one machine has no use for 200 state stores.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     with unless_set(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
 

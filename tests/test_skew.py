@@ -105,6 +105,19 @@ def test_many_open_brackets_share_one_budget_of_collected_slices(spark, monkeypa
     assert quantiles.column_quantiles(rows, rows.columns) == expected and max(sizes) <= 2100
 
 
+def test_only_the_bins_of_wanted_positions_are_collected(spark, monkeypatch):
+    rows = spark.range(20_001).selectExpr("1e6 + id / 4 AS x")
+    sizes, collect = [], type(rows).toArrow
+
+    def recorded(frame):
+        sizes.append(len(table := collect(frame)))
+        return table
+
+    monkeypatch.setattr(type(rows), "toArrow", recorded)
+    expected = {"n": 20_001, "q1": 1_001_250, "med": 1_002_500, "q3": 1_003_750}
+    assert quantiles.column_quantiles(rows, ["x"]) == {"x": expected} and max(sizes) <= 3
+
+
 def test_task_results_are_merged_through_several_levels(spark):
     numbers = spark.range(0, 1000, numPartitions=20)
     total = aggregate_batches(numbers, lambda batch: batch[0].to_numpy().sum(), np.add, fan_in=3)

@@ -282,6 +282,19 @@ def test_a_stored_feed_of_several_files_meets_the_refitted_model(spark, small_ta
     assert versions == [(key, int(key >= 300)) for key in range(400)]
 
 
+@pytest.mark.parametrize("asked", [None, 3])
+def test_retraining_keeps_few_state_stores_whatever_the_shuffle_partitions(spark, feed, asked):
+    cores, key = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    session = feed.spark = spark.newSession()
+    session.conf.set(key, 3 * cores)
+    if asked:
+        session.conf.set("spark.habitmap.stateStores", asked)
+    assert len(weekly_verdicts(session, feed, [20, 20])) == 900
+    stores = list(Path(feed.output, "checkpoint", "state", "0").glob("[0-9]*"))
+    assert len(stores) == (asked or cores)
+    assert session.conf.get(key) == str(3 * cores)
+
+
 def weekly_verdicts(spark, feed: Feed, levels: list[float], intruders: int = 0, **options):
     """Train on one week of quiet and busy accounts, then deliver a week at each further level.
 
