@@ -5,19 +5,20 @@ they share a word among their first few, their *prefixes*, so lines meet under t
 positional and bitmap filters reject nearly all meetings within the join, and the Jaccard similarity
 of the rest is verified on the words themselves (Xiao and others, 2008; Sandes and others, 2017).
 
-Copies and crowds of near copies are settled beforehand, each line against one earlier leader, so
-that they never meet pair by pair. Spark SQL functions only.
+Copies are settled first, by hashes of whole lines, and are never split into words. Crowds of near
+copies come next, each line against one earlier leader, so that they never meet pair by pair.
+Spark SQL functions only.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitmap.llm.rarity import may_recur, pieces, with_ranks
+from habitmap.llm.rarity import COUNTING, has_words, may_recur, pieces, with_ranks
 from habitmap.llm.rows import DOCUMENT_KEY, document_key, keyed_texts, restore, set_aside
 from habitmap.operators.skew import broadcast_if_small, join_lookup
+from habitmap.session import unless_set
 from habitmap.storage import Store, materialize, scratch_tables
 
 THRESHOLD = 0.8
@@ -27,15 +28,21 @@ WAVES = 1
 # Lines are earlier or later in this order. A place is a text's version, then the line's number.
 _LINE_KEY = ["doc_id", "place"]
 _NUMBER_BITS = 32
-# Together, the parities of a line's words in 128 hashed classes.
+# The parities of a line's words in 64 hashed classes. Where the words outnumber the classes, those
+# of a hashed half of the words split each class in two.
 _BITMAPS = ["bits_of_all", "bits_of_half"]
+_CLASSES = 64
 _SUMMARY = [*_LINE_KEY, "size", *_BITMAPS]
 # Two 64-bit hashes of a line's text. Lines that agree in both are copies.
 _DIGESTS = ["digest", "second_digest"]
 # Near copies find a leader under short runs of words from the end of the prefix on.
 _ANCHORS, _ANCHOR_WORDS = 2, 3
+# Fewer lines than this under one anchor have so few pairs that they are left to the join.
+_CROWD = 5
 # Keeps rounding from turning a similarity of exactly the threshold into one just below it.
 _SLACK = 1e-7
+# The scratch tables are mostly hashes, for which Parquet would build dictionaries in vain.
+_PLAIN_TABLES = {"parquet.enable.dictionary": "false"}
 
 
 def drop_repeated_lines(
@@ -47,7 +54,7 @@ def drop_repeated_lines(
     are; a text that loses all of its lines is empty. Rows without an id take no part and stay as
     they are. Repeated rows are one document and get the same result. An empty table stays empty.
     """
-    with scratch_tables(docs.sparkSession) as store:
+    with scratch_tables(docs.sparkSession) as store, unless_set(docs.sparkSession, _PLAIN_TABLES):
         repeats = repeated_lines(docs, threshold, waves, store).groupBy(*DOCUMENT_KEY)
         removed = materialize(repeats.agg(F.collect_set("line_no").alias("removed")))
 
@@ -69,23 +76,26 @@ def repeated_lines(docs: DataFrame, threshold: float, waves: int, store: Store)
     if not 0 < threshold <= 1 or waves < 1:
         raise ValueError("the threshold must lie in (0, 1], and there must be at least one wave")
     texts = keyed_texts(docs)
-    lines = store(_summaries(_lines(texts), threshold))
+    copies = _copies(_lines(texts), store)
+    originals = _lines(texts).join(broadcast_if_small(copies), _LINE_KEY, "left_anti")
+    with unless_set(docs.sparkSession, COUNTING):
+        lines = store(_summaries(originals, threshold))
 
     def later_lines(*pairs: DataFrame) -> DataFrame:
         stored = reduce(lambda so_far, more: so_far.union(more), map(store, pairs))
         return store(_verified(stored, texts, store))
 
     # A line that has found a match looks no further, though later lines must still find it.
-    anchored, copies = _split_copies(_sharing_anchors(lines, store), store)
-    followers = later_lines(_with_leaders(anchored, threshold, store))
-    others = lines.join(broadcast_if_small(copies.union(followers)), _LINE_KEY, "left_anti")
+    followers = later_lines(_with_leaders(_sharing_anchors(lines, store), threshold, store))
+    settled = broadcast_if_small(followers)
+    others = lines.join(settled, _LINE_KEY, "left_anti")
     matched = later_lines(*(_among(others, threshold, wave, waves) for wave in range(waves)))
-    found = copies.union(followers).union(matched)
+    found = followers.union(matched)
     unmatched = lines.join(broadcast_if_small(found), _LINE_KEY, "left_anti")
-    listed = store(_postings(lines.join(broadcast_if_small(followers), _LINE_KEY, "left_semi")))
+    listed = store(_postings(lines.join(settled, _LINE_KEY, "left_semi")))
     is_earlier = _key_of("other") < _key_of("own")
     met = _meetings(_postings(unmatched), broadcast_if_small(listed), is_earlier, threshold)
-    return found.union(later_lines(met)).select(*_document_and_number())
+    return copies.union(found).union(later_lines(met)).select(*_document_and_number())
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -101,6 +111,16 @@ def _document_and_number() -> list[Column]:
     return [F.col("doc_id"), version.alias("version"), number.alias("line_no")]
 
 
+def _copies(lines: DataFrame, store: Store) -> DataFrame:
+    """The keys of the lines, other than blank ones, whose very text an earlier line has."""
+    digests = (F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGESTS)
+    lines = store(lines.where(has_words(F.col("line"))).select(*_LINE_KEY, *digests))
+    key = F.struct(*_LINE_KEY)
+    groups = lines.groupBy(*_DIGESTS).agg(F.min(key).alias("first"), F.count("*").alias("count"))
+    firsts = store(groups.where("count > 1").drop("count"))
+    return store(join_lookup(lines, firsts, _DIGESTS).where(key > F.col("first")).select(_LINE_KEY))
+
+
 def _overlap_needed(size: str, other_size: str, threshold: float) -> Column:
     """How many words two sets of these sizes must share to reach the threshold."""
     return (F.col(size) + F.col(other_size)) * (threshold / (1 + threshold)) - _SLACK
@@ -110,12 +130,14 @@ def _prefix_length(overlap: Column) -> Column:
     return (F.col("size") - F.ceil(overlap) + 1).cast("int")
 
 
-def _parities(takes_part: Callable[[Column], Column]) -> Column:
-    """A bitmap in which each of the `ranks` flips its class's bit, if `takes_part` is 1 for it."""
+def _parities(one_in: int) -> Column:
+    """A bitmap in which a hashed share of the `ranks` each flip their class's bit."""
+    # Spark interprets a function of elements, so looking a bit up costs less than computing it.
+    bits = (f"shiftleft({int(n < _CLASSES)}L, {n})" for n in range(_CLASSES * one_in))
+    bit_of = F.expr(f"array({', '.join(bits)})")
 
-    def flip(bits: Column, rank: Column) -> Column:
-        own_class = rank.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", takes_part(rank), own_class))
+    def flip(bitmap: Column, rank: Column) -> Column:
+        return bitmap.bitwiseXOR(bit_of[rank.bitwiseAND(_CLASSES * one_in - 1)])
 
     return F.aggregate("ranks", F.lit(0).cast("bigint"), flip)
 
@@ -128,9 +150,8 @@ def _summaries(lines: DataFrame, threshold: float) -> DataFrame:
     return ranked.select(
         *_LINE_KEY,
         "size",
-        _parities(lambda rank: F.lit(1).cast("bigint")).alias("bits_of_all"),
-        _parities(lambda rank: F.shiftright(rank, 6).bitwiseAND(1)).alias("bits_of_half"),
-        *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGESTS),
+        _parities(one_in=1).alias("bits_of_all"),
+        F.when(F.col("size") > _CLASSES, _parities(one_in=2)).alias("bits_of_half"),
         F.slice("ranks", 1, length).alias("prefix"),
         F.array(*(F.when(F.size(run) > 0, F.xxhash64(run)) for run in runs)).alias("anchors"),
     )
@@ -141,31 +162,23 @@ def _key_of(side: str) -> Column:
 
 
 def _sharing_anchors(lines: DataFrame, store: Store) -> DataFrame:
-    """Each line once for every anchor that another line has too. Blank lines have none."""
-    anchored = lines.select(*_SUMMARY, *_DIGESTS, F.posexplode("anchors").alias("nth", "anchor"))
-    shared = store(anchored.groupBy("anchor").count().where("count > 1").select("anchor"))
-    return store(join_lookup(anchored, shared, ["anchor"], "left_semi"))
+    """Each line once for every anchor that it shares with a crowd. Blank lines have none."""
+    anchored = lines.select(*_SUMMARY, F.explode("anchors").alias("anchor"))
+    crowded = anchored.groupBy("anchor").count().where(F.col("count") >= _CROWD).select("anchor")
+    return store(join_lookup(anchored, store(crowded), ["anchor"], "left_semi"))
 
 
-def _split_copies(anchored: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The rows of the first line with each text, and the keys of all later lines.
+def _may_match(needed: Column) -> Column:
+    """The bitmap filter, by which each differing parity takes a differing word, and the lengths.
 
-    Every line with a word has a first anchor, which its copies share, so all copies are here.
+    The first test rejects nearly every pair, so that a join seldom gets to the others.
     """
-    key, lines = F.struct(*_LINE_KEY), anchored.where("nth = 0")
-    groups = lines.groupBy(*_DIGESTS).agg(F.min(key).alias("first"), F.count("*").alias("count"))
-    firsts = store(groups.where("count > 1").drop("count"))
-    known = join_lookup(anchored, firsts, _DIGESTS, "left")
-    is_first = key == F.coalesce("first", key)
-    return known.where(is_first), store(known.where(~is_first).where("nth = 0").select(*_LINE_KEY))
-
-
-def _may_match(needed: Column) -> Column:
-    """The length filter, and the bitmap filter: each differing parity takes a differing word."""
     size, other_size = F.col("own.size"), F.col("other.size")
     whole, half = (F.col(f"own.{bits}").bitwiseXOR(F.col(f"other.{bits}")) for bits in _BITMAPS)
-    differing = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
-    return (F.least(size, other_size) >= needed) & (size + other_size - differing >= 2 * needed)
+    in_halves = F.zeroifnull(F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)))
+    spare = size + other_size - 2 * needed
+    few_differ = (F.bit_count(whole) <= spare) & (in_halves <= spare)
+    return few_differ & (F.least(size, other_size) >= needed)
 
 
 def _as_pairs(met: DataFrame, needed: Column) -> DataFrame:
@@ -177,9 +190,9 @@ def _as_pairs(met: DataFrame, needed: Column) -> DataFrame:
 def _with_leaders(anchored: DataFrame, threshold: float, store: Store) -> DataFrame:
     """Each line with the first line of each of its anchors, where the two may match."""
     lines = anchored.select(F.struct(*_SUMMARY).alias("own"), "anchor")
-    crowds = lines.groupBy("anchor").agg(F.min("own").alias("other"), F.count("*").alias("count"))
+    leaders = store(lines.groupBy("anchor").agg(F.min("own").alias("other")))
     needed = _overlap_needed("own.size", "other.size", threshold)
-    met = join_lookup(lines, store(crowds.where("count > 1").drop("count")), ["anchor"])
+    met = join_lookup(lines, leaders, ["anchor"])
     return _as_pairs(met.where(_may_match(needed) & (_key_of("other") < _key_of("own"))), needed)
 
 
@@ -192,7 +205,7 @@ def _meetings(own: DataFrame, other: DataFrame, wanted: Column, threshold: float
     """The `wanted` pairs of two sets of postings that share a word and pass all filters."""
     needed = _overlap_needed("own.size", "other.size", threshold)
     enough_follow = F.expr("least(own.size - own.position, other.size - other.position)") >= needed
-    meets = F.expr("own.word = other.word") & enough_follow & _may_match(needed) & wanted
+    meets = F.expr("own.word = other.word") & _may_match(needed) & enough_follow & wanted
     return _as_pairs(own.alias("own").join(other.alias("other"), meets), needed)
 
 
@@ -214,8 +227,8 @@ def _among(lines: DataFrame, threshold: float, wave: int, waves: int) -> DataFra
 def _verified(pairs: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """The later lines of those pairs whose texts really share the words needed."""
     involved = store(pairs.select(F.inline(F.array("later", "earlier"))).distinct())
-    involved = broadcast_if_small(involved.select(*_document_and_number(), "place"))
-    lines = _lines(texts.join(involved, DOCUMENT_KEY, "left_semi"))
+    involved = broadcast_if_small(involved)
+    lines = _lines(texts.join(involved, "doc_id", "left_semi"))
     lines = lines.join(involved, _LINE_KEY, "left_semi").distinct()
     lines = store(lines.select(F.struct(*_LINE_KEY).alias("key"), "line"))
 

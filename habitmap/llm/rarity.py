@@ -13,23 +13,32 @@ from pyspark.sql import functions as F
 
 # The table has one byte per cell, so every task holds 4 MB.
 CELLS = 2**22
+# Settings under which to compute ranks. A task meets far more cells than the 2**16 that Spark's
+# fastest table for aggregation has room for by default.
+COUNTING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 _BLOCK_CELLS = 2**16
 _LEVELS_PER_DOUBLING = 3
 _HASH_BITS = 40
+_OTHER_SPACES = "\t\v\f\r"
+
+
+def has_words(line: Column) -> Column:
+    return F.ltrim(line, F.lit(f" {_OTHER_SPACES}")) != ""
 
 
 def pieces(line: Column) -> Column:
     """A line's words, and an empty string wherever white space has no word beside it."""
-    # Splitting at plain spaces takes a third of the time that a pattern does.
-    has_other_space = reduce(or_, (line.contains(space) for space in "\t\v\f\r"))
-    return F.when(has_other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+    # Splitting at plain spaces takes a third of the time that a pattern does, and Spark searches
+    # bytes much faster than strings.
+    found = (F.contains(line.cast("binary"), F.lit(space.encode())) for space in _OTHER_SPACES)
+    return F.when(reduce(or_, found), F.split(line, r"\s")).otherwise(F.split(line, " "))
 
 
 def _word_hashes(line: Column) -> Column:
     """The 64-bit hashes of a line's distinct words."""
-    hashes = F.array_distinct(F.transform(pieces(line), lambda piece: F.xxhash64(piece)))
-    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+    hashes = F.transform(pieces(line), lambda piece: F.xxhash64(piece))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def may_recur(rank: Column) -> Column:
@@ -64,8 +73,8 @@ def _levels(lines: DataFrame) -> DataFrame:
     numbers = lines.sparkSession.range(0, CELLS // _BLOCK_CELLS, numPartitions=1)
     entries = entries.union(numbers.withColumn("entry", F.lit(_BLOCK_CELLS * 128)))
     blocks = entries.groupBy("block").agg(F.sort_array(F.collect_list("entry")).alias("filled"))
-    gap = "int(entry DIV 128 - coalesce(get(filled, i - 1) DIV 128, -1) - 1)"
-    run = f"concat(array_repeat(0Y, {gap}), array(tinyint(entry % 128)))"
+    gap = "int(shiftright(entry, 7) - coalesce(shiftright(get(filled, i - 1), 7), -1) - 1)"
+    run = f"concat(array_repeat(0Y, {gap}), array(tinyint(entry & 127)))"
     levels = f"slice(flatten(transform(filled, (entry, i) -> {run})), 1, {_BLOCK_CELLS}) AS levels"
     dense = blocks.selectExpr("block", levels)
     return dense.selectExpr("flatten(sort_array(collect_list(struct(block, levels))).levels)")

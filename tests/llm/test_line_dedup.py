@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from habitmap.llm import queries
+from habitmap.llm import line_dedup, queries
 from habitmap.llm.line_dedup import drop_repeated_lines, repeated_lines
 from habitmap.llm.rarity import may_recur, with_ranks
 from habitmap.storage import materialize
@@ -82,6 +82,29 @@ def test_a_crowd_of_near_copies_is_settled_without_its_pairs(spark):
     assert max(sizes) < 10 * len(docs)
 
 
+def test_copies_are_settled_before_their_words_are_counted_and_ranked(spark, monkeypatch):
+    notice, ranked = prose(12, seed=100), Counter()
+    docs = [(n, f"{notice}\n{prose(12, seed=n)}\n \t\n{notice}") for n in range(20)]
+
+    def recorded(lines):
+        ranked.update(row.line for row in lines.collect() if row.line.strip())
+        return with_ranks(lines)
+
+    monkeypatch.setattr(line_dedup, "with_ranks", recorded)
+    rows = rows_of(drop_repeated_lines(frame(spark, docs)))
+    assert bag(rows, "doc_id", "text", "n_removed") == by_brute_force(docs, "0.8")
+    assert ranked == Counter([notice, *(prose(12, seed=n) for n in range(20))])
+
+
+def test_lines_with_one_bitmap_and_with_two_match_in_either_order(spark):
+    docs = []
+    for n, sizes in enumerate([(64, 80), (80, 64), (52, 65), (65, 52), (64, 81), (65, 51)]):
+        lines = (" ".join(f"w{n}.{word}" for word in range(size)) for size in sizes)
+        docs.append((n, "\n".join(lines)))
+    rows = rows_of(drop_repeated_lines(frame(spark, docs)))
+    assert bag(rows, "doc_id", "n_removed") == Counter(enumerate([1, 1, 1, 1, 0, 0]))
+
+
 def test_rarer_words_rank_first_by_a_table_that_is_in_no_row(spark):
     words = "once", "few", "some", "usual"
     docs = [(start, "\t ".join(words[start:])) for start in range(4) for _ in range(5**start)]
