cell_family_export_job: read wide families back in slices of columns

Symptom: Exporting and reading back 4.9 million cell versions took 8,104 CPU seconds a GB.
Evidence: Reading back took 52 of 151 JVM seconds. Spark scans only up to 100 columns as batches, so each row of a 1,500-column family was built in full and then searched by an interpreted lambda.
Fix: Read 64 columns at a time, skip a slice where a row has nothing in it, and gather the filled cells by row key. Narrower families still need no shuffle, and the written tables are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2875 -> 2328 s, shuffle 3.61 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 2.25 GB, longest task 107 -> 62 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 15629 -> 11637 s, shuffle 21.63 -> 22.84 GB, spill 10.84 -> 11.09 GB, read 9.81 -> 12.62 GB, longest task 428 -> 242 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 3214 -> 1969 s, shuffle 3.62 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 2.25 GB, longest task 124 -> 47 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -19,6 +19,9 @@ from habitmap.storage import materialize, read_document, write_document
 ROW_SCHEMA = (
     "family string, row_key string, width int, qualifiers array<string>, cell_values array<bigint>"
 )
+# The most columns of a family that are read together. Spark scans only up to 100 as column
+# batches, and close to that number the scan's method is too long for the JIT compiler.
+SLICE_COLUMNS = 64
 
 
 def export_families(cells: DataFrame, output: str, families: Sequence[str] | None = None) -> None:
@@ -53,19 +56,50 @@ def read_families(spark: SparkSession, output: str) -> DataFrame:
     for family, listed in read_document(spark, f"{output}/families.json").items():
         columns = listed["columns"]
         names = f"array({', '.join(map(sql.string, columns.values()))})"
-        wide = spark.read.parquet(f"{output}/{listed['table']}")
-        filled = F.expr(f"filter(sequence(0, {len(columns) - 1}), i -> cells[i] IS NOT NULL)")
-        packed = wide.selectExpr("row_key", f"array({', '.join(columns)}) AS cells")
         rows.append(
-            packed.withColumn("filled", filled).selectExpr(
+            _read_filled(spark, f"{output}/{listed['table']}", list(columns)).selectExpr(
                 sql.string(family),
                 "row_key",
                 str(len(columns)),
-                f"transform(filled, i -> {names}[i])",
-                "transform(filled, i -> cells[i])",
+                f"transform(places, place -> {names}[place])",
+                "cell_values",
             )
         )
-    return reduce(lambda all_rows, more: all_rows.union(more), rows)
+    return _union(rows)
+
+
+def _read_filled(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
+    """Every `row_key` with the `places` of its filled columns and their `cell_values`."""
+    slices = [
+        _read_slice(spark, table, columns[first : first + SLICE_COLUMNS], first)
+        for first in range(0, len(columns), SLICE_COLUMNS)
+    ]
+    if len(slices) == 1:
+        return slices[0]
+    parts = F.sort_array(F.collect_list(F.struct("places", "cell_values"))).alias("parts")
+    rows = _union(slices).groupBy("row_key").agg(parts)
+    return rows.selectExpr(
+        "row_key", "flatten(parts.places) AS places", "flatten(parts.cell_values) AS cell_values"
+    )
+
+
+def _read_slice(spark: SparkSession, table: str, columns: list[str], first: int) -> DataFrame:
+    """`_read_filled` for some adjacent columns, which start at the place `first`."""
+    names, typed = ", ".join(columns), ", ".join(f"{name} bigint" for name in columns)
+    wide = spark.read.schema(f"row_key string, {typed}").parquet(table)
+    # The first slice keeps its empty rows, so that a row without any integer is not lost.
+    rows = wide.where(f"coalesce({names}) IS NOT NULL") if first else wide
+    filled = F.expr("filter(sequence(0, size(cells) - 1), i -> cells[i] IS NOT NULL)")
+    packed = rows.selectExpr("row_key", f"array({names}) AS cells")
+    return packed.withColumn("filled", filled).selectExpr(
+        "row_key",
+        f"transform(filled, i -> {first} + i) AS places",
+        "transform(filled, i -> cells[i]) AS cell_values",
+    )
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda all_rows, more: all_rows.union(more), frames)
 
 
 def _plain_name(text: str) -> str:
