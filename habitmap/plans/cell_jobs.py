@@ -24,7 +24,7 @@ def export_wide(cells: DataFrame, output: str, strict: bool = False) -> DataFram
 
     Live cells that hold no integer go to `quarantine` first, and `strict` stops on them.
     """
-    with cached(cell_store.live_integers(cells)) as live:
+    with cached(cell_store.live_integers(cells, bad_bytes=True)) as live:
         quarantine(cells, live, output, strict)
         wide = cell_store.pivot_latest(live, cell_store.MEASURE_QUALIFIERS)
         return write_table(wide[WIDE_COLUMNS], f"{output}/wide")

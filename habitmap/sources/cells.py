@@ -54,10 +54,18 @@ def with_integers(cells: DataFrame) -> DataFrame:
     )
 
 
-def latest_integers(cells: DataFrame) -> DataFrame:
-    """One row per cell with `live`, `value` and `written_at`, deleted cells included."""
-    # Parsing first leaves only fixed-width values, which Spark aggregates without sorting.
-    return latest_versions(with_integers(cells), ["live", "value"])
+def latest_integers(cells: DataFrame, bad_bytes: bool = False) -> DataFrame:
+    """One row per cell with `live`, `value` and `written_at`, deleted cells included.
+
+    With `bad_bytes`, the live cells that hold no integer keep their `cell_value` as well.
+    """
+    if not bad_bytes:
+        # Parsing first leaves only fixed-width values, which Spark aggregates without sorting.
+        return latest_versions(with_integers(cells), ["live", "value"])
+    # Carrying bytes takes a sort, which compares text in place but copies binary keys each time.
+    latest = with_integers(latest_versions(cells.withColumns({key: text(key) for key in CELL})))
+    keys = {key: F.col(key).cast(cells.schema[key].dataType) for key in CELL}
+    return latest.withColumns(keys | {"cell_value": F.when(is_bad(), F.col("cell_value"))})
 
 
 def is_bad() -> Column:
@@ -125,16 +133,21 @@ def to_wide(cells: DataFrame, qualifiers: Mapping[str, str]) -> DataFrame:
     return pivot_latest(wanted.unionByName(others), qualifiers).where("live_cells > 0")
 
 
-def live_integers(cells: DataFrame) -> DataFrame:
+def live_integers(cells: DataFrame, bad_bytes: bool = False) -> DataFrame:
     """The log reduced to its current cells: the `latest_integers` that are not deletions."""
-    return latest_integers(cells).where("live")
+    return latest_integers(cells, bad_bytes).where("live")
 
 
 def bad_cells(cells: DataFrame, live: DataFrame) -> DataFrame:
-    """The `live_integers` that hold no integer, with their bytes. Only those are shuffled."""
-    versions = with_integers(cells).where(is_bad()).select(*CELL, "cell_value", "written_at")
-    current = versions.distinct().join(live.where(is_bad()), [*CELL, "written_at"])
-    return current.select(versions.columns)
+    """The `live_integers` that have both keys but hold no integer, with their bytes.
+
+    Unless `live` kept its `bad_bytes`, `cells` is read again for them. Only those are shuffled.
+    """
+    columns, bad = [*CELL, "cell_value", "written_at"], live.where(is_bad())
+    if "cell_value" in live.columns:
+        return bad.dropna(subset=CELL).select(columns)
+    versions = with_integers(cells).where(is_bad()).select(columns)
+    return versions.distinct().join(bad, [*CELL, "written_at"]).select(columns)
 
 
 def refuse_bad_cells(bad: DataFrame) -> None:

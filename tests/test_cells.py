@@ -4,11 +4,30 @@ import re
 from datetime import UTC, datetime, timedelta
 
 from habitmap.frames import small_frame
+from habitmap.plans.cell_jobs import export_wide
 from habitmap.plans.family_export import export_families, read_families
 from habitmap.schemas import CELL_SCHEMA
+from habitmap.sources import cells
+from tests.support import assert_same_rows
 
 # All cells in this module, the damaged ones too, are made up for the tests.
 START = datetime(2025, 1, 1, tzinfo=UTC)
+ODD_VERSIONS = [
+    ("mended", "login:lockouts", b" 5 ", 2),
+    ("mended", "login:lockouts", b"n/a", 1),
+    ("spoilt", "login:lockouts", b"\xff\x00", 3),
+    ("spoilt", "login:lockouts", b"\xff\x00", 3),
+    ("spoilt", "login:lockouts", b"5.0", 2),
+    ("spoilt", "login:lockouts", b"9", 1),
+    ("spoilt", "app:mail", b"", 1),
+    ("deleted", "app:mail", None, 2),
+    ("deleted", "app:mail", b"n/a", 1),
+    ("undated", "app:mail", b"n/a", None),
+    ("half dated", "app:mail", b"8", None),
+    ("half dated", "app:mail", b"-1", 1),
+    (None, "login:lockouts", b"n/a", 1),
+    ("", None, b"n/a", 1),
+]
 
 
 def cell_log(spark, versions):
@@ -46,3 +65,18 @@ def test_a_wide_family_is_read_back_whole_from_column_batches(spark, tmp_path, c
     }
     assert rows.count() == 6
     assert set(re.findall(r"Batched: (\w+)", capsys.readouterr().out)) == {"true"}
+
+
+def test_only_the_current_bad_cells_are_quarantined_each_once(spark, tmp_path):
+    log = cell_log(spark, ODD_VERSIONS)
+    wide = export_wide(log, str(tmp_path)).select("row_key", "lockouts", "other_cells", "bad_cells")
+    assert sorted(map(tuple, wide.collect()), key=str) == [
+        ("", None, 0, 0),
+        ("half dated", None, 1, 0),
+        ("mended", 5, 0, 0),
+        ("spoilt", None, 1, 2),
+        (None, None, 0, 1),
+    ]
+    bad = [("spoilt", "login:lockouts", b"\xff\x00", 3), ("spoilt", "app:mail", b"", 1)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), cell_log(spark, bad))
+    assert_same_rows(cells.bad_cells(log, cells.live_integers(log)), cell_log(spark, bad))

@@ -64,7 +64,7 @@ def test_a_family_and_a_refit_s_dates_reach_the_scan(spark, small_tables, explai
 @pytest.mark.parametrize(
     "job, most",
     [
-        (lambda log, output: cell_jobs.export_wide(log, output), 2),
+        (lambda log, output: cell_jobs.export_wide(log, output), 1),
         (lambda log, output: cell_jobs.profile_cells(log, f"{output}/store", output), 2),
         (lambda log, output: cells.qualifier_census(log).collect(), 1),
     ],
