cell_qualifier_census: shuffle most versions once, by row key

Symptom: A census of 19 MB of cells wrote and read 293 MB of shuffle.
Evidence: Nearly every version crossed two exchanges, 129 MB to drop copies and 148 MB to find each cell's latest. Both scattered a row's cells, so counting the live row keys took another 16 MB.
Fix: Shuffle by row key once and settle copies and latest versions in one sorted pass. Hot row keys, fewer than 10,000 at any size, keep the two spread-out steps; only their list is broadcast. The parsed versions are stored instead of the latest cells, and one aggregate gives the totals of qualifiers and rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 713 -> 620 s, shuffle 3.40 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.94 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 738 -> 512 MB; at 6 GB of input CPU 3778 -> 1805 s, shuffle 18.77 -> 6.69 GB, spill 5.21 -> 0.00 GB, read 4.15 -> 5.70 GB, longest task 79 -> 28 s, peak JVM execution memory of a task 940 -> 403 MB; with hot keys, at 1 GB of input CPU 519 -> 627 s, shuffle 3.40 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.94 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 738 -> 512 MB.

@@ -6,19 +6,22 @@ value there marks a deletion. Any source of such rows will do, a connector as we
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from habitmap.errors import BadInputError
 from habitmap.functions import sql
 from habitmap.functions.numbers import named, nearest_integer, parse_integer
+from habitmap.operators.skew import HOT_SHARE, split_by_size
 from habitmap.schemas import MEASURES
 from habitmap.storage import materialize
 
 CELL = ("row_key", "qualifier")
 LOGIN_FAMILY = "login:"
 MEASURE_QUALIFIERS = {name: LOGIN_FAMILY + name for name in MEASURES}
+# A row key with no more versions than this is never hot, however small the log is.
+ROW_VERSIONS = 1000
 
 
 def text(column: str) -> Column:
@@ -159,14 +162,11 @@ def refuse_bad_cells(bad: DataFrame) -> None:
 
 def qualifier_census(cells: DataFrame) -> DataFrame:
     """One row per qualifier: how full it is, how often rewritten, how clean, and its range."""
-    versions = with_integers(cells).select(*CELL, "written_at", "live", "value").distinct()
-    counted = latest_versions(versions, ["live", "value"], [F.count("*").alias("versions")])
-    latest = materialize(counted.drop("written_at"))
-    live_rows = latest.where("live").agg(F.count_distinct("row_key")).scalar()
-    qualifier = F.col("qualifier")
-    return (
-        latest.groupBy(text("qualifier"))
+    totals = materialize(
+        _counted_cells(cells)
+        .groupingSets([["qualifier"], ["row_key"]], *CELL)
         .agg(
+            (F.grouping("qualifier") == 1).alias("of_row"),
             F.sum("versions").alias("versions"),
             F.count_if("live").alias("live_cells"),
             F.count_if(~F.col("live")).alias("deleted_cells"),
@@ -174,17 +174,19 @@ def qualifier_census(cells: DataFrame) -> DataFrame:
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-        .select(
-            qualifier,
-            F.when(qualifier.contains(":"), F.substring_index(qualifier, ":", 1)).alias("family"),
-            "versions",
-            "live_cells",
-            "deleted_cells",
-            "bad_cells",
-            F.try_divide(F.col("live_cells"), live_rows).alias("coverage"),
-            "min_value",
-            "max_value",
-        )
+    )
+    live_rows = totals.where("of_row AND live_cells > 0").agg(F.count("row_key")).scalar()
+    qualifier = F.col("qualifier")
+    return totals.where("NOT of_row").select(
+        qualifier,
+        F.when(qualifier.contains(":"), F.substring_index(qualifier, ":", 1)).alias("family"),
+        "versions",
+        "live_cells",
+        "deleted_cells",
+        "bad_cells",
+        F.try_divide(F.col("live_cells"), live_rows).alias("coverage"),
+        "min_value",
+        "max_value",
     )
 
 
@@ -213,6 +215,37 @@ def to_integer_cells(frame: DataFrame, key: str, qualifiers: Mapping[str, str])
     return to_cells(frame, named(key), values)
 
 
+def _counted_cells(cells: DataFrame) -> DataFrame:
+    """One row per cell, with its latest `live` and `value` and its number of distinct `versions`.
+
+    Most versions are shuffled once, by row key. Those of a hot row key would crowd one task, so
+    they are spread to drop their copies, and then merged in a second shuffle.
+    """
+    log = Observation()
+    versions = with_integers(cells).select(*map(text, CELL), "written_at", "live", "value")
+    # Finding the hot row keys takes a pass of its own, and the source is to be read only once.
+    versions = materialize(versions.observe(log, F.count("*").alias("versions")))
+    most = max(ROW_VERSIONS, int(log.get["versions"] * HOT_SHARE))
+    ordinary, hot, _ = split_by_size(versions, "row_key", most)
+    counted = _counted_by_row(ordinary)
+    if hot is None:
+        return counted
+    merged = latest_versions(hot.distinct(), ["live", "value"], [F.count("*").alias("versions")])
+    return counted.unionByName(merged.drop("written_at"))
+
+
+def _counted_by_row(versions: DataFrame) -> DataFrame:
+    """`_counted_cells` in one shuffle. It keeps a row's cells together, so it compresses well."""
+    in_order = Window.partitionBy(*CELL).orderBy("written_at", "live", "value")
+    ranked = versions.repartition("row_key").withColumns(
+        {"versions": F.dense_rank().over(in_order), "last": F.lead("live").over(in_order).isNull()}
+    )
+    # As in `latest_versions`, a version without a time never gives a cell its value.
+    is_dated = F.col("written_at").isNotNull()
+    latest = [F.when(is_dated, F.col(name)).alias(name) for name in ("live", "value")]
+    return ranked.where("last").select(*CELL, *latest, "versions")
+
+
 def _slot(qualifiers: Mapping[str, str]) -> str:
     """SQL for the place of a cell's qualifier among the named ones, from 1; 0 for any other."""
     names = ", ".join(map(sql.string, qualifiers.values()))

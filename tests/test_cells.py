@@ -3,11 +3,14 @@
 import re
 from datetime import UTC, datetime, timedelta
 
+import pytest
+
 from habitmap.frames import small_frame
 from habitmap.plans.cell_jobs import export_wide
 from habitmap.plans.family_export import export_families, read_families
 from habitmap.schemas import CELL_SCHEMA
 from habitmap.sources import cells
+from habitmap.storage import materialize
 from tests.support import assert_same_rows
 
 # All cells in this module, the damaged ones too, are made up for the tests.
@@ -80,3 +83,39 @@ def test_only_the_current_bad_cells_are_quarantined_each_once(spark, tmp_path):
     bad = [("spoilt", "login:lockouts", b"\xff\x00", 3), ("spoilt", "app:mail", b"", 1)]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), cell_log(spark, bad))
     assert_same_rows(cells.bad_cells(log, cells.live_integers(log)), cell_log(spark, bad))
+
+
+@pytest.mark.parametrize("row_versions", [1000, 2, 0], ids=["none hot", "one hot", "all hot"])
+def test_the_census_counts_hot_and_ordinary_rows_alike(spark, monkeypatch, row_versions):
+    monkeypatch.setattr(cells, "ROW_VERSIONS", row_versions)
+    census = cells.qualifier_census(cell_log(spark, ODD_VERSIONS))
+    assert sorted(map(tuple, census.collect()), key=str) == [
+        ("app:mail", "app", 6, 2, 1, 1, 0.5, -1, -1),
+        ("login:lockouts", "login", 6, 3, 0, 2, 0.75, 5, 5),
+        (None, None, 1, 1, 0, 1, 0.25, None, None),
+    ]
+
+
+def test_the_census_shuffles_ordinary_versions_once(spark, monkeypatch, capsys):
+    def explained(frame):
+        frame.explain()
+        return materialize(frame)
+
+    monkeypatch.setattr(cells, "materialize", explained)
+    cells.qualifier_census(cell_log(spark, ODD_VERSIONS))
+    below_the_totals = capsys.readouterr().out.split("Expand")[-1]
+    assert below_the_totals.count("Exchange") == 1
+
+
+def test_the_census_never_gathers_a_hot_row_in_one_task(spark, monkeypatch):
+    gathered, count = set(), cells._counted_by_row
+
+    def recorded(versions):
+        gathered.update(row.row_key for row in versions.collect())
+        return count(versions)
+
+    monkeypatch.setattr(cells, "_counted_by_row", recorded)
+    versions = [("kiosk", "app:mail", b"%d" % n, n) for n in range(2000)]
+    census = cells.qualifier_census(cell_log(spark, [*versions, ("desk", "app:mail", b"3", 0)]))
+    assert census.collect() == [("app:mail", "app", 2001, 2, 0, 0, 1.0, 3, 1999)]
+    assert gathered == {"desk"}
